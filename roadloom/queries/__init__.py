@@ -17,4 +17,4 @@ def equivalent_sql(name: str) -> str:
     A line ``-- include <part>`` in a statement stands for the shared definitions in ``sql/parts``.
     """
     text = (resources.files(__name__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
-    return re.sub(r"(?m)^-- include (\w+)$", lambda line: equivalent_sql(f"parts/{line[1]}").rstrip(), text)
+    return re.sub(r"(?m)^-- include (\w+)", lambda line: equivalent_sql(f"parts/{line[1]}").rstrip(), text)
