@@ -47,13 +47,13 @@ def merge_repeats(line: ColumnOrName) -> Column:
 
 
 def distance(a: Column, b: Column) -> Column:
-    dx, dy = b.x - a.x, b.y - a.y
-    return F.sqrt(dx * dx + dy * dy)
+    return F.sqrt(F.pow(b.x - a.x, 2) + F.pow(b.y - a.y, 2))
 
 
 def sum_over_segments(line: ColumnOrName, measure: Callable[[Column, Column], Column]) -> Column:
     """Add up ``measure(a, b)`` over consecutive points, in drawing order."""
-    steps = F.transform(line, lambda p, i: F.when(i > 0, measure(F.get(line, i - 1), p)).otherwise(0.0))
+    following = F.slice(line, 2, F.array_size(line))
+    steps = F.zip_with(line, following, lambda a, b: F.when(b.isNull(), 0.0).otherwise(measure(a, b)))
     return F.aggregate(steps, F.lit(0.0), lambda total, step: total + step)
 
 

@@ -67,6 +67,6 @@ def _tour(tree_links: DataFrame, forest: Forest) -> DataFrame:
     # Arriving over one link, the walk leaves over the next link of that vertex. It stops short of its start.
     leaving = arcs.join(rings, "tail").selectExpr("edge_id", "NOT forward AS forward", "if(arc = last, first, arc + 1) AS next")
     steps = arcs.join(leaving, ["edge_id", "forward"]).selectExpr("edge_id", "arc AS tail", "next AS head", "1D AS cost", "place")
-    walked = spread(build_hierarchy(steps.join(starts, "head", "left_anti")), materialize(seeds_at(starts, "head")))
+    walked = spread(build_hierarchy(steps.join(starts, "head", "left_anti")), seeds_at(starts, "head"))
     ranked = arcs.drop("cost").join(walked.selectExpr("vertex AS arc", "search AS tree", "cost"), "arc")
     return with_position(ranked.select("edge_id", "forward", "tail", "tree", "cost"), "tree", "cost")[0]

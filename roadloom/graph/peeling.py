@@ -34,7 +34,7 @@ def peel_layers(links: DataFrame) -> DataFrame:
     borders = _borders(regions)
     known, progress = borders.selectExpr("*", "CAST(NULL AS BIGINT) AS layer"), None
     for number in count(1):
-        reports = cogroup(regions.links, known, ["region"], regions.count, _peel_region, "vertex bigint, highest array<bigint>")
+        reports = cogroup(regions.links, known, "region", regions.count, _peel_region, "vertex bigint, highest array<bigint>")
         second_highest = F.expr("sort_array(flatten(collect_list(highest)), false)[1] + 1 AS layer")
         layers, reached = measured(
             reports.groupBy("vertex").agg(second_highest, F.expr("count(*) > 1 AS on_border")).where(f"layer < {NEVER}"),

@@ -33,14 +33,16 @@ TASKS_PER_CORE = 16
 
 
 def cogroup(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], groups: int, kernel: Callable[..., pa.Table], schema: str
+    left: DataFrame, right: DataFrame, key: str, groups: int, kernel: Callable[..., pa.Table], schema: str
 ) -> DataFrame:
-    """Run ``kernel(key, left rows, right rows)`` on about ``groups`` groups.
+    """Run ``kernel`` on the left and right rows of about ``groups`` groups, numbered from 0 in ``key``.
 
-    The number of tasks is set here, because the groups are heavy in work and light in bytes.
+    The groups are heavy in work and light in bytes, so they are dealt out to the tasks in turn.
     """
-    tasks = max(1, min(2 * groups, TASKS_PER_CORE * parallelism(left.sparkSession)))
-    left, right = (side.repartition(tasks, *keys).groupBy(*keys) for side in (left, right))
+    tasks = max(1, min(groups, TASKS_PER_CORE * parallelism(left.sparkSession)))
+    left, right = (
+        side.withColumn(key, F.col(key).cast("int")).repartitionById(tasks, key).groupBy(key) for side in (left, right)
+    )
     return left.cogroup(right).applyInArrow(kernel, schema)
 
 
@@ -85,4 +87,4 @@ class Regions:
             return kernel(LocalGraph(key[0].as_py(), rows, vertices, tail, head, is_inner))
 
         inner = self.vertex_spread().where("false" if alone else "inner").select("region", "vertex")
-        return cogroup(self.links, inner, ["region"], self.count, run, schema)
+        return cogroup(self.links, inner, "region", self.count, run, schema)

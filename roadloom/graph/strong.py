@@ -31,7 +31,7 @@ def strong_components(links: DataFrame) -> DataFrame:
     blocks = members.groupBy("search").agg(F.expr("min(vertex) AS smallest"), F.expr("count(*) AS size"))
     seeds = seeds_at(blocks, "search").union(seeds_at(blocks, "search", backward=True))
     hubs = materialize(
-        climb(hierarchy, materialize(seeds), flood_backward=True)
+        climb(hierarchy, materialize(seeds))
         .groupBy("search", "vertex")
         .agg(F.expr("bool_or(NOT backward) AS reaches"), F.expr("bool_or(backward) AS is_reached"))
     )

@@ -14,7 +14,7 @@ from roadloom.functions.projection import tile_of
 from roadloom.operators.lines import clean_lines, segments_of
 from roadloom.operators.ordering import with_position, with_shifted
 from roadloom.operators.patch import Patch
-from roadloom.operators.skew import join_summary
+from roadloom.operators.skew import join_summary, one_per_key
 
 
 def change_type() -> Column:
@@ -27,14 +27,13 @@ def change_type() -> Column:
 
 def latest_mutations(mutations: DataFrame) -> DataFrame:
     """Each way's highest-seq mutation."""
-    last = F.expr("max_by(struct(seq, geometry, tags), seq) AS last")
-    return mutations.groupBy("osm_id").agg(last).select("osm_id", "last.*")
+    return one_per_key(mutations.select("osm_id", "seq", "geometry", "tags"), "osm_id", "seq DESC")
 
 
 def way_states(ways: DataFrame, mutations: DataFrame) -> DataFrame:
     """The distinct mutations with a ``position`` by way and seq, each way led by its stored row (null seq)."""
     stored = ways.join(mutations.select("osm_id"), "osm_id", "left_semi")
-    states = mutations.dropDuplicates(["seq"]).unionByName(stored, allowMissingColumns=True)
+    states = one_per_key(mutations, "seq").unionByName(stored, allowMissingColumns=True)
     return with_position(states, "osm_id", "seq")[0]
 
 

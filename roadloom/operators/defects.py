@@ -13,6 +13,8 @@ from roadloom.operators.skew import join_many_to_many, join_summary
 from roadloom.workspace import materialize
 
 SEGMENT = ["ax", "ay", "bx", "by"]
+# Comparing all segments with each other takes work quadratic in a cell's load, so cells are smaller.
+FINE_CELL = 64.0
 
 
 def _side(a: str, b: str, p: str) -> str:
@@ -37,7 +39,7 @@ def level_crossings(lines: DataFrame) -> DataFrame:
         AND signum({_side("a", "b", "c")}) * signum({_side("a", "b", "d")}) < 0
         AND signum({_side("c", "d", "a")}) * signum({_side("c", "d", "b")}) < 0
     """
-    pairs = spatial_join(Shapes.segments(shapes), Shapes.segments(shapes.toDF(*second), "c", "d"), crossing)
+    pairs = spatial_join(Shapes.segments(shapes), Shapes.segments(shapes.toDF(*second), "c", "d"), crossing, FINE_CELL)
     owners = segments.selectExpr(*first, "struct(osm_id, pos) AS one")
     share = f"{_side('c', 'd', 'a')} / ({_side('c', 'd', 'a')} - {_side('c', 'd', 'b')})"
     return (

@@ -16,9 +16,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 from functools import reduce
-from typing import Literal
+from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadloom.operators.skew import SLICE_ROWS
@@ -36,7 +36,7 @@ REACH = 2.0**31
 SLACK = 1e-5
 
 LARGE_SHAPE_CELLS = 256
-CROWD = 256
+CROWD = 1024
 BROADCAST_ROWS = 500_000
 
 
@@ -103,30 +103,30 @@ class Shapes:
         if self.kind == "point":
             cells = {"cell_x": cell_index(self.ax, size), "cell_y": cell_index(self.ay, size)}
             return self.over(self.rows.withColumns({name: F.expr(sql) for name, sql in cells.items()}))
-        rows = self.rows
-        for name, (low, high) in zip(CELL, (self._x_range(), self._y_range(size))):
-            first, last = cell_index(low, size), cell_index(high, size)
-            if nested:
-                first = f"greatest({first}, {name} * {FANOUT})"
-                last = f"least({last}, {name} * {FANOUT} + {FANOUT - 1})"
-            rows = rows.withColumn(name, F.expr(f"explode(if({first} <= {last}, sequence({first}, {last}), NULL))"))
-        return self.over(rows)
 
-    def _x_range(self) -> tuple[str, str]:
-        return f"least({self.ax}, {self.bx})", f"greatest({self.ax}, {self.bx})"
+        def cells_between(name: str, *bounds: str) -> Column:
+            ends = [cell_index(bound, size) for bound in bounds]
+            if nested:
+                ends = [f"least(greatest({end}, {name} * {FANOUT}), {name} * {FANOUT} + {FANOUT - 1})" for end in ends]
+            return F.expr(f"explode(sequence({', '.join(ends)}))")
 
-    def _y_range(self, size: float) -> tuple[str, str]:
-        """The heights that a shape reaches within grid column ``cell_x``."""
         ax, ay, bx, by = self.ax, self.ay, self.bx, self.by
-        low, high = f"least({ay}, {by})", f"greatest({ay}, {by})"
+        columns = self.rows.withColumn("cell_x", cells_between("cell_x", ax, bx))
         if self.kind == "box":
-            return low, high
-        # The width is null for an upright or out-of-reach segment, which then keeps its full height.
-        width = f"if({ax} != {bx} AND greatest(abs({ax}), abs({ay}), abs({bx}), abs({by})) < {REACH}D, {bx} - {ax}, NULL)"
-        left, right = self._x_range()
-        sides = f"greatest({left}, cell_x * {size}D)", f"least({right}, (cell_x + 1) * {size}D)"
-        heights = ", ".join(f"{ay} + ({x} - {ax}) / {width} * ({by} - {ay})" for x in sides)
-        return f"greatest({low}, least({heights}) - {SLACK}D)", f"least({high}, greatest({heights}) + {SLACK}D)"
+            return self.over(columns.withColumn("cell_y", cells_between("cell_y", ay, by)))
+
+        # Within a column, a segment spans the heights at which it meets the column's two sides.
+        # One that is upright or out of reach has no slope, and keeps its full height.
+        sloped = f"abs({bx} - {ax}) > {SLACK}D AND abs({ax}) + abs({ay}) + abs({bx}) + abs({by}) < {REACH}D"
+        low, high = (f"{ay} + ((cell_x + int(slope {side} 0)) * {size}D - {ax}) * slope" for side in ("<", ">="))
+        heights = f"greatest(least({ay}, {by}), {low} - {SLACK}D)", f"least(greatest({ay}, {by}), {high} + {SLACK}D)"
+        columns = columns.withColumn("slope", F.expr(f"if({sloped}, ({by} - {ay}) / ({bx} - {ax}), NULL)"))
+        return self.over(columns.withColumn("cell_y", cells_between("cell_y", *heights)).drop("slope"))
+
+    def extents(self) -> list[tuple[str, str]]:
+        """SQL for a shape's lowest and highest x, and its lowest and highest y."""
+        axes = [(self.ax, self.bx), (self.ay, self.by)]
+        return [(f"least({a}, {b})", f"greatest({a}, {b})") for a, b in axes] if self.kind == "segment" else axes
 
 
 def spatial_join(left: Shapes, right: Shapes, condition: str = "true", size: float = CELL_SIZE) -> DataFrame:
@@ -146,15 +146,16 @@ def spatial_filter(left: Shapes, right: Shapes, size: float = CELL_SIZE) -> Data
 
 def _join(left: Shapes, right: Shapes, pairing: _Pairing, size: float) -> DataFrame:
     (small_left, large_left), (small_right, large_right) = left.by_size(size), right.by_size(size)
-    left_sizes, right_sizes, fullest = together(
+    loads = small_right.on_grid(size).rows.groupBy(*CELL).count()
+    left_sizes, right_sizes, (fullest, n_small) = together(
         left.rows.sparkSession,
-        lambda: _measure(left, size),
-        lambda: _measure(right, size),
-        lambda: small_right.on_grid(size).rows.groupBy(*CELL).count().agg(F.max("count")).collect()[0][0] or 0,
+        lambda: _Sizes.of(left, size),
+        lambda: _Sizes.of(right, size),
+        lambda: loads.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").collect()[0],
     )
     pairing = replace(pairing, crowded=fullest + right_sizes.large > CROWD)
-    if not _sprawls(left_sizes) and not _sprawls(right_sizes):
-        few = right_sizes.cells <= BROADCAST_ROWS
+    if not left_sizes.sprawl and not right_sizes.sprawl:
+        few = max(n_small, right_sizes.cells) <= BROADCAST_ROWS
         return pairing.pairs(left.on_grid(size), right.on_grid(size), size, few)
 
     small_left, small_right = small_left.on_grid(size), small_right.on_grid(size)
@@ -162,7 +163,7 @@ def _join(left: Shapes, right: Shapes, pairing: _Pairing, size: float) -> DataFr
     if left_sizes.large:
         large_left = large_left.over(materialize(large_left.rows))
         placed = placed.unionByName(_descend(large_left, small_right, size, left_sizes.span).rows)
-    found = [pairing.pairs(left.over(placed), small_right, size, right_sizes.cells <= BROADCAST_ROWS)]
+    found = [pairing.pairs(left.over(placed), small_right, size, n_small <= BROADCAST_ROWS)]
     if right_sizes.large:
         large_right = large_right.over(materialize(large_right.rows))
         found.append(pairing.pairs(small_left, _descend(large_right, small_left, size, right_sizes.span), size))
@@ -171,21 +172,28 @@ def _join(left: Shapes, right: Shapes, pairing: _Pairing, size: float) -> DataFr
     return reduce(DataFrame.unionByName, found)
 
 
-def _measure(shapes: Shapes, size: float) -> Row:
-    cells = shapes.cell_count(size)
-    return shapes.rows.selectExpr(
-        "count(*) AS shapes",
-        f"coalesce(sum({cells}), 0) AS cells",
-        f"coalesce(max({cells}), 0) AS largest",
-        f"count_if({cells} > {LARGE_SHAPE_CELLS}) AS large",
-        f"coalesce(max(greatest({', '.join(shapes.span(size))})), 0) AS span",
-    ).collect()[0]
+class _Sizes(NamedTuple):
+    """How many shapes there are, how many are large, and how many cells all, and the largest, touch and span."""
+
+    shapes: int = 0
+    large: int = 0
+    cells: float = 0
+    largest: float = 0
+    span: float = 0
 
+    @classmethod
+    def of(cls, shapes: Shapes, size: float) -> _Sizes:
+        if shapes.kind == "point":
+            return cls()
+        cells, span = shapes.cell_count(size), f"greatest({', '.join(shapes.span(size))})"
+        totals = ["count(*)", f"count_if({cells} > {LARGE_SHAPE_CELLS})", f"sum({cells})", f"max({cells})", f"max({span})"]
+        return cls(*[value or 0 for value in shapes.rows.selectExpr(*totals).collect()[0]])
 
-def _sprawls(sizes: Row) -> bool:
-    """Whether listing every cell of the large shapes would cost more than pruning them level by level."""
-    allowance = LARGE_SHAPE_CELLS**2
-    return sizes.large > 0 and (sizes.largest > allowance or sizes.cells > FANOUT * sizes.shapes + allowance)
+    @property
+    def sprawl(self) -> bool:
+        """Whether listing every cell of the large shapes would cost more than pruning them level by level."""
+        allowance = LARGE_SHAPE_CELLS**2
+        return self.large > 0 and (self.largest > allowance or self.cells > FANOUT * self.shapes + allowance)
 
 
 def coarse_levels(span: float) -> int:
@@ -262,15 +270,11 @@ class _Pairing:
     def _compare(self, left: Shapes, right: Shapes, size: float, keys: list[str] = CELL) -> DataFrame:
         renamed = {key: f"other_{key}" for key in keys}
         tests = [f"{key} = {other}" for key, other in renamed.items()]
-        for name, (la, lb), (ra, rb) in (
-            ("cell_x", (left.ax, left.bx), (right.ax, right.bx)),
-            ("cell_y", (left.ay, left.by), (right.ay, right.by)),
-        ):
-            start = f"greatest(least({la}, {lb}), least({ra}, {rb}))"
-            tests.append(f"{start} <= least(greatest({la}, {lb}), greatest({ra}, {rb}))")
+        for name, (left_low, left_high), (right_low, right_high) in zip(CELL, left.extents(), right.extents()):
+            tests.append(f"{left_low} <= {right_high} AND {right_low} <= {left_high}")
             if left.kind == right.kind == "box" and self.how == "inner":
                 # Two boxes share many cells. Only the one with the corner of their overlap reports them.
-                tests.append(f"{cell_index(start, size)} = {name}")
+                tests.append(f"{name} = " + cell_index(f"greatest({left_low}, {right_low})", size))
         on = F.expr(" AND ".join([*tests, f"({self.condition})"]))
         joined = left.rows.join(right.rows.withColumnsRenamed(renamed), on, self.how)
         return joined.drop(*keys, *renamed.values())

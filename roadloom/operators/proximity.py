@@ -163,15 +163,14 @@ def nearest_vertices(places: DataFrame, vertices: DataFrame, radius: float) -> D
 
 
 def project_onto_segments(pairs: DataFrame) -> DataFrame:
-    """Add the segment's closest point to ``px, py`` as ``snap_x, snap_y``, and its ``distance``."""
-    dot = "(px - ax) * (bx - ax) + (py - ay) * (by - ay)"
-    share = f"coalesce(try_divide({dot}, (bx - ax) * (bx - ax) + (by - ay) * (by - ay)), 0D) AS share"
-    snapped = [
-        f"CASE WHEN share <= 0 THEN a{v} WHEN share >= 1 THEN b{v} ELSE a{v} + share * (b{v} - a{v}) END AS snap_{v}"
-        for v in POINT
-    ]
-    distance = "sqrt((snap_x - px) * (snap_x - px) + (snap_y - py) * (snap_y - py)) AS distance"
-    return pairs.selectExpr("*", share).selectExpr("*", *snapped).selectExpr("*", distance).drop("share")
+    """Add the ``distance`` from ``px, py`` to each segment, and at which ``share`` of its length that is least."""
+    kept = pairs.columns
+    return (
+        pairs.selectExpr("*", "bx - ax AS dx", "by - ay AS dy", "px - ax AS ex", "py - ay AS ey")
+        .selectExpr("*", "least(greatest(try_divide(ex * dx + ey * dy, dx * dx + dy * dy), 0D), 1D) AS share")
+        .selectExpr(*kept, "share", "ex - share * dx AS gap_x", "ey - share * dy AS gap_y")
+        .selectExpr(*kept, "share", "sqrt(gap_x * gap_x + gap_y * gap_y) AS distance")
+    )
 
 
 def closest(candidates: DataFrame, keys: list[str], choice: list[str]) -> DataFrame:
@@ -191,13 +190,13 @@ def nearest_edges(places: DataFrame, edges: DataFrame, radius: float) -> DataFra
     """Per distinct place with a clean edge line within ``radius``, the closest point on the nearest one."""
     squares = _search_squares(places, edges.select(first_point("geometry").alias("p")).select("p.*"), radius)
     near = project_onto_segments(spatial_join(Shapes.segments(segments_of(edges, "edge_id")), squares))
-    near = near.where("distance <= reach").withColumn("offset", F.expr("hypot(snap_x - ax, snap_y - ay)"))
-    best = closest(near, PLACE, ["edge_id", "pos", "snap_x", "snap_y", "offset"]).where(f"distance <= {radius}D")
-    along = line_length("passed") + F.col("offset")
-    fraction = F.least(F.try_divide(along, line_length("geometry")), F.lit(1.0))
+    best = closest(near.where("distance <= reach"), PLACE, ["edge_id", "pos", "share"]).where(f"distance <= {radius}D")
+    snap = ", ".join(f"geometry[pos].{v} + share * (geometry[pos + 1].{v} - geometry[pos].{v}) AS {v}" for v in POINT)
+    fraction = F.least(F.try_divide(line_length("passed"), line_length("geometry")), F.lit(1.0))
     return (
         best.join(edges.select("edge_id", "geometry"), "edge_id")
-        .withColumn("passed", F.expr("slice(geometry, 1, pos + 1)"))
+        .selectExpr("*", f"struct({snap}) AS snap")
+        .selectExpr("*", "array_append(slice(geometry, 1, pos + 1), snap) AS passed")
         .withColumns({"distance": F.expr(f"if(distance < {TIE}D, 0D, distance)"), "fraction": fraction})
-        .select(*PLACE, "edge_id", "distance", "snap_x", "snap_y", "fraction")
+        .selectExpr(*PLACE, "edge_id", "distance", "snap.x AS snap_x", "snap.y AS snap_y", "fraction")
     )

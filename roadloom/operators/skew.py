@@ -1,4 +1,4 @@
-"""Joins that stay spread out when one key is far more common than the others."""
+"""Steps that stay spread out when one key is far more common than the others."""
 
 from __future__ import annotations
 
@@ -11,6 +11,16 @@ from roadloom.workspace import counted, parallelism
 SLICE_ROWS = 256
 
 
+def one_per_key(rows: DataFrame, key: str, order: str | None = None) -> DataFrame:
+    """The first row per key in the SQL ``order``, or any one where the rows of a key are copies.
+
+    Spark applies a limit on the row number before the shuffle too, so a hot key sends one row per task.
+    On rows with maps and arrays this is several times faster than ``dropDuplicates`` or ``max_by``.
+    """
+    rank = f"row_number() OVER (PARTITION BY {key} ORDER BY {order or key}) AS _rank"
+    return rows.selectExpr("*", rank).where("_rank = 1").drop("_rank")
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join rows, among which a key may be hot, to an aggregate over the same key.
 

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from roadloom.functions import tags
 from roadloom.operators import assembly, elements, reports
+from roadloom.operators.skew import one_per_key
 from roadloom.plans import imports, updates
 from roadloom.queries.layouts import edge_rows, way_rows
 from roadloom.sources import change_files, extracts
 from roadloom.sources.mapping import ROADS, Mapping
 from roadloom.sources.store import Store, publish_tables, write_table
-from roadloom.sources.tables import load
+from roadloom.sources.tables import load, load_spread
 from roadloom.workspace import materialize, scratch_folder
 
 CAR_ROAD_CLASSES = "motorway motorway_link trunk primary secondary tertiary unclassified residential".split()
@@ -34,7 +35,7 @@ def _extract_folder(spark: SparkSession, data_dir: str) -> str:
 
 
 def _decoded_map(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return load(spark, data_dir, "map_nodes"), load(spark, data_dir, "map_ways")
+    return load(spark, data_dir, "map_nodes"), load_spread(spark, data_dir, "map_ways")
 
 
 def import_extract(spark: SparkSession, data_dir: str, output: str | None = None, mapping: Mapping = ROADS) -> DataFrame:
@@ -86,7 +87,7 @@ def apply_custom_mapping(
     spark: SparkSession, data_dir: str, output: str | None = None, mapping: Mapping = TRANSPORT_LAYERS
 ) -> DataFrame:
     """Sort raw ways into one stored table per target of a mapping. Nodes are not consulted."""
-    store = imports.sort_raw_ways(load(spark, data_dir, "map_ways"), output, mapping)
+    store = imports.sort_raw_ways(load_spread(spark, data_dir, "map_ways"), output, mapping)
     columns = ["osm_id", "matched_value", "tags['name'] AS name", "size(refs) AS n_refs"]
     targets = [store.read(name).selectExpr(f"'{name}' AS target_table", *columns) for name in mapping.tables]
     return reduce(DataFrame.union, targets)
@@ -95,7 +96,7 @@ def apply_custom_mapping(
 def exclude_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every way's tags without the bookkeeping keys, and how many were removed."""
     return (
-        load(spark, data_dir, "map_ways")
+        load_spread(spark, data_dir, "map_ways")
         .select("osm_id", tags.tag_list(tags.exclude_tags("tags")).alias("kept"), tags.tag_count("tags").alias("n"))
         .selectExpr("osm_id", "kept AS tags", "n - size(kept) AS n_removed")
         .distinct()
@@ -105,7 +106,7 @@ def exclude_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_ways(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the roads that an import cannot turn into lines, each with its reason."""
     nodes, raw_ways = _decoded_map(spark, data_dir)
-    roads = assembly.roads_among(raw_ways).dropDuplicates(["osm_id"])
+    roads = one_per_key(assembly.roads_among(raw_ways), "osm_id")
     rejected = assembly.rejected(assembly.assemble_ways(roads, nodes.dropDuplicates(["node_id"])))
     return write_table(rejected, output, "rejected_ways").selectExpr("osm_id", "reason", "size(refs) AS n_refs", "n_missing")
 
@@ -142,4 +143,5 @@ def editor_road_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_tag_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which tag keys roads carry and how varied their values are, to design mappings and cost rules."""
-    return reports.tag_cardinality(assembly.roads_among(load(spark, data_dir, "map_ways")).dropDuplicates(["osm_id"]))
+    roads = assembly.roads_among(load_spread(spark, data_dir, "map_ways"))
+    return reports.tag_cardinality(one_per_key(roads, "osm_id"))

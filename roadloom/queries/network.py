@@ -14,12 +14,12 @@ from roadloom.operators.lines import clean_lines
 from roadloom.operators.skew import join_many_to_many, join_summary
 from roadloom.plans import upkeep
 from roadloom.sources.store import Store, publish_tables, write_table
-from roadloom.sources.tables import load
+from roadloom.sources.tables import load, load_spread
 from roadloom.workspace import materialize
 
 
 def _edge_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_lines(load(spark, data_dir, "network_edges"))
+    return clean_lines(load_spread(spark, data_dir, "network_edges"))
 
 
 def _positions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -80,7 +80,7 @@ def export_geojson_tiles(spark: SparkSession, data_dir: str, output: str | None
         for end, at in (("start", 1), ("end", -1))
         for axis, name in enumerate(("lon", "lat"))
     ]
-    return upkeep.export_tiles(load(spark, data_dir, "network_edges"), output).selectExpr(
+    return upkeep.export_tiles(load_spread(spark, data_dir, "network_edges"), output).selectExpr(
         "id AS edge_id", "tile_x", "tile_y", "size(geometry.coordinates) AS n_points", *ends, "properties.highway", "properties.name"
     )
 
@@ -118,14 +118,14 @@ def maxspeed_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ground_length_costs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the edges with costs in true metres instead of projected units, which grow with latitude."""
-    measured = costing.with_ground_costs(load(spark, data_dir, "network_edges"))
+    measured = costing.with_ground_costs(load_spread(spark, data_dir, "network_edges"))
     stored = write_table(measured.withColumn("cost", F.col("new_cost")).drop("new_cost"), output, "edges")
     return stored.where("ground_m IS NOT NULL").selectExpr("edge_id", "ground_m", "stretch", "cost AS new_cost")
 
 
 def turn_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every possible turn from one edge into another with its angle, the basis for turn costs."""
-    return costing.turns(clean_lines(usable_edges(load(spark, data_dir, "network_edges"))))
+    return costing.turns(clean_lines(usable_edges(load_spread(spark, data_dir, "network_edges"))))
 
 
 def vertex_degrees(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadloom.learning.road_attributes import predict_road_classes, predict_speed_limits
 from roadloom.learning.travel_time import predict_travel_times
-from roadloom.sources.tables import load
+from roadloom.sources.tables import load, load_spread
 
 
 def predict_maxspeed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A speed limit for every road, learned from the tagged ones, for better travel-time costs."""
-    return predict_speed_limits(load(spark, data_dir, "road_ways"), output)
+    return predict_speed_limits(load_spread(spark, data_dir, "road_ways"), output)
 
 
 def predict_road_class(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A road class for every way, so that those with an unknown or mistyped one get a sensible cost."""
-    return predict_road_classes(load(spark, data_dir, "road_ways"), output)
+    return predict_road_classes(load_spread(spark, data_dir, "road_ways"), output)
 
 
 def predict_travel_time(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -8,17 +8,21 @@ from roadloom.operators import defects, edges, junctions, proximity, reports
 from roadloom.operators.lines import clean_lines, measure_points
 from roadloom.plans.build import build_graph
 from roadloom.queries.layouts import edge_rows
-from roadloom.sources.tables import load
+from roadloom.sources.tables import load_spread
 from roadloom.workspace import materialize
 
 
+def _roads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_spread(spark, data_dir, "road_ways")
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_lines(load(spark, data_dir, "road_ways"))
+    return clean_lines(_roads(spark, data_dir))
 
 
 def build_junctions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Find, number and store the graph's vertices, and count the ways and way ends at each."""
-    store = build_graph(load(spark, data_dir, "road_ways"), output, rule=None)
+    store = build_graph(_roads(spark, data_dir), output, rule=None)
     used = store.read("junctions").join(junctions.count_junction_use(store.read("ways")), junctions.POINT)
     return used.select("vertex_id", "x", "y", "n_ways", "n_ends")
 
@@ -27,7 +31,7 @@ def build_network(
     spark: SparkSession, data_dir: str, output: str | None = None, rule: edges.EdgeRule = edges.standard_edges
 ) -> DataFrame:
     """Split the roads at junctions into stored, routable edges with vertices, cost, class and name."""
-    return edge_rows(build_graph(load(spark, data_dir, "road_ways"), output, rule=rule).read("edges"))
+    return edge_rows(build_graph(_roads(spark, data_dir), output, rule=rule).read("edges"))
 
 
 def split_at_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +45,7 @@ def directed_cost_edges(
     spark: SparkSession, data_dir: str, output: str | None = None, rule: edges.EdgeRule = edges.directed_edges
 ) -> DataFrame:
     """Store edges under a custom rule: by default, costs per direction that respect one-way and access tags."""
-    return build_graph(load(spark, data_dir, "road_ways"), output, rule=rule).read("edges").drop("edge_id", "geometry")
+    return build_graph(_roads(spark, data_dir), output, rule=rule).read("edges").drop("edge_id", "geometry")
 
 
 def road_class_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,17 +18,29 @@ from roadloom.plans.build import build_graph
 from roadloom.plans.updates import merge_mutations, refresh_graph
 from roadloom.queries.layouts import CLASS_AND_NAME, edge_rows, image_sizes
 from roadloom.sources.store import Store, write_table
-from roadloom.sources.tables import load
+from roadloom.sources.tables import load, load_spread
 from roadloom.workspace import materialize, measured, together
 
 
+def _roads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_spread(spark, data_dir, "road_ways")
+
+
+def _log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load(spark, data_dir, "way_change_log")
+
+
+def _mutations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load(spark, data_dir, "way_mutations")
+
+
 def _pending(spark: SparkSession, data_dir: str) -> Patch:
-    return changes.line_patch(materialize(changes.compact_changes(load(spark, data_dir, "way_change_log"))))
+    return changes.line_patch(materialize(changes.compact_changes(_log(spark, data_dir))))
 
 
 def _graph_and_pending(spark: SparkSession, data_dir: str) -> tuple[refresh.RoadGraph, Patch]:
     """The lines and junctions of the stored roads, without edges, and what the log would do to them."""
-    lines = clean_lines(load(spark, data_dir, "road_ways"))
+    lines = clean_lines(_roads(spark, data_dir))
     (junctions, ids), changed = together(
         spark,
         lambda: measured(build_junctions(lines), last="coalesce(max(vertex_id), 0)"),
@@ -45,36 +57,36 @@ def _edges_of(graph: refresh.RoadGraph, way_ids: DataFrame) -> DataFrame:
 def _flagged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines after the log, each with whether it ``changed``."""
     changed = _pending(spark, data_dir)
-    lines = clean_lines(load(spark, data_dir, "road_ways")).withColumn("changed", F.lit(False))
+    lines = clean_lines(_roads(spark, data_dir)).withColumn("changed", F.lit(False))
     return materialize(Patch(changed.rows.withColumn("changed", F.lit(True)), changed.replaced).apply(lines).drop("tags"))
 
 
 def refresh_junctions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the junctions, apply the log, and say of each whether it was kept, added or retired."""
-    store = build_graph(load(spark, data_dir, "road_ways"), output, rule=None)
+    store = build_graph(_roads(spark, data_dir), output, rule=None)
     before = store.read("junctions").withColumnRenamed("vertex_id", "old_vertex_id")
-    after = refresh_graph(store, load(spark, data_dir, "way_change_log")).read("junctions")
+    after = refresh_graph(store, _log(spark, data_dir)).read("junctions")
     status = "CASE WHEN old_vertex_id IS NULL THEN 'added' WHEN vertex_id IS NULL THEN 'retired' ELSE 'kept' END"
     return before.join(after, POINT, "full").selectExpr(*POINT, f"{status} AS status", "old_vertex_id", "vertex_id")
 
 
 def refresh_network(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the graph and apply the log, cutting affected neighbours anew, so that it equals a rebuild."""
-    store = build_graph(load(spark, data_dir, "road_ways"), output)
-    return edge_rows(refresh_graph(store, load(spark, data_dir, "way_change_log"), "repair").read("edges"))
+    store = build_graph(_roads(spark, data_dir), output)
+    return edge_rows(refresh_graph(store, _log(spark, data_dir), "repair").read("edges"))
 
 
 def refresh_network_append(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the graph and apply the log lightly: junctions are only added, and only logged ways are cut."""
-    store = build_graph(load(spark, data_dir, "road_ways"), output)
-    return edge_rows(refresh_graph(store, load(spark, data_dir, "way_change_log"), "append").read("edges"))
+    store = build_graph(_roads(spark, data_dir), output)
+    return edge_rows(refresh_graph(store, _log(spark, data_dir), "append").read("edges"))
 
 
 def edges_of_changed_ways(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges that the pending log will retract, so that routes over them can be invalidated."""
     graph, changed = _graph_and_pending(spark, data_dir)
     fate = F.expr("max_by(if(new_geometry IS NULL, 'deleted', 'replaced'), seq) AS fate")
-    fates = load(spark, data_dir, "way_change_log").groupBy("osm_id").agg(fate)
+    fates = _log(spark, data_dir).groupBy("osm_id").agg(fate)
     edges = edge_rows(_edges_of(graph, changed.replaced))
     return edges.drop("edge_id", "source_vertex_id", "target_vertex_id").join(fates, "osm_id")
 
@@ -95,7 +107,7 @@ def append_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cut_off_by_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roads that the log would cut off from the main network, or join to it."""
-    lines = clean_lines(load(spark, data_dir, "road_ways"))
+    lines = clean_lines(_roads(spark, data_dir))
     return main_network_changes(lines, _pending(spark, data_dir).apply(lines))
 
 
@@ -111,7 +123,7 @@ def candidate_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capture_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn upserts and deletes of roads into a stored change log with before and after images."""
-    log = changes.capture_changes(load(spark, data_dir, "road_ways"), load(spark, data_dir, "way_mutations"))
+    log = changes.capture_changes(_roads(spark, data_dir), _mutations(spark, data_dir))
     return write_table(log, output, "way_changes").select(
         "seq",
         "osm_id",
@@ -124,7 +136,7 @@ def capture_changes(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def compact_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Reduce the log to one stored, classified net change per way."""
-    net = write_table(changes.compact_changes(load(spark, data_dir, "way_change_log")), output, "net_changes")
+    net = write_table(changes.compact_changes(_log(spark, data_dir)), output, "net_changes")
     new_tags = [tag("new_tags", key).alias(f"new_{key}") for key in ("highway", "name")]
     counts = ["n_rows", "first_seq", "last_seq"]
     return net.select("osm_id", changes.change_type().alias("net_op"), *counts, *image_sizes(), *new_tags)
@@ -132,14 +144,14 @@ def compact_changes(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def change_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each log row beside its way's net change, which shows the writes that later ones make pointless."""
-    rows = changes.change_bounds(load(spark, data_dir, "way_change_log")).withColumn("op", changes.change_type())
+    rows = changes.change_bounds(_log(spark, data_dir)).withColumn("op", changes.change_type())
     net = rows.selectExpr("seq", "osm_id", "op", "seq < net.last_seq AS superseded", "net.*")
     return net.select("seq", "osm_id", "op", "superseded", changes.change_type().alias("net_op"), *image_sizes())
 
 
 def classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log as a work list of way versions to remove and to add. An edit is one of each."""
-    removed, added = changes.classify_changes(changes.compact_changes(load(spark, data_dir, "way_change_log")))
+    removed, added = changes.classify_changes(changes.compact_changes(_log(spark, data_dir)))
     work = removed.withColumn("step", F.lit("remove")).union(added.drop("tags").withColumn("step", F.lit("add")))
     return work.select("osm_id", "step", F.size("geometry").alias("n_points"), checked_length("geometry").alias("length"))
 
@@ -147,8 +159,8 @@ def classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_way_mutations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the roads, merge a batch of upserts and deletes into them, and list the survivors."""
     store = Store(spark, output).clear()
-    store.write("ways", load(spark, data_dir, "road_ways"))
-    merge_mutations(store.publish(), load(spark, data_dir, "way_mutations"))
+    store.write("ways", _roads(spark, data_dir))
+    merge_mutations(store.publish(), _mutations(spark, data_dir))
     ways = store.read("ways").withColumns({"length": checked_length("geometry"), "n_tags": tag_count("tags")})
     if "way_versions" in store:
         ways = ways.join(store.read("way_versions"), "osm_id", "left")
@@ -159,12 +171,12 @@ def merge_way_mutations(spark: SparkSession, data_dir: str, output: str | None =
 
 def audit_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log rows that do not chain onto the stored roads, which betray unlogged writes."""
-    return changes.audit_log(load(spark, data_dir, "road_ways"), load(spark, data_dir, "way_change_log"))
+    return changes.audit_log(_roads(spark, data_dir), _log(spark, data_dir))
 
 
 def way_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every version of every road with its period of validity."""
-    versions = history.way_versions(load(spark, data_dir, "road_ways"), load(spark, data_dir, "way_mutations"))
+    versions = history.way_versions(_roads(spark, data_dir), _mutations(spark, data_dir))
     return write_table(versions, output, "way_history").selectExpr(
         "osm_id", "version_no", "valid_from", "valid_to", "size(geometry) AS n_points", *CLASS_AND_NAME
     )
@@ -172,20 +184,20 @@ def way_history(spark: SparkSession, data_dir: str, output: str | None = None) -
 
 def tag_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The net tag edits on surviving roads, which decide whose costs must be computed again."""
-    net = changes.compact_changes(load(spark, data_dir, "way_change_log"))
-    return changes.diff_tags(load(spark, data_dir, "road_ways"), net)
+    net = changes.compact_changes(_log(spark, data_dir))
+    return changes.diff_tags(_roads(spark, data_dir), net)
 
 
 def expired_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zoom 14 tiles that logged changes touch, so that what is cached there can be renewed."""
-    return changes.touched_tiles(load(spark, data_dir, "way_change_log"))
+    return changes.touched_tiles(_log(spark, data_dir))
 
 
 def daily_network_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the number and length of roads develop from day to day, by class."""
-    return history.daily_lengths(load(spark, data_dir, "road_ways"), load(spark, data_dir, "way_mutations"))
+    return history.daily_lengths(_roads(spark, data_dir), _mutations(spark, data_dir))
 
 
 def suspicious_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each logged change by how unusual it is, so that vandalism is caught before it reaches the graph."""
-    return score_edits(load(spark, data_dir, "road_ways"), load(spark, data_dir, "way_change_log"))
+    return score_edits(_roads(spark, data_dir), _log(spark, data_dir))

@@ -16,19 +16,19 @@ NEGLIGIBLE = 1e-7
 
 def service_areas(hierarchy: Hierarchy, origins: DataFrame, budget: float) -> DataFrame:
     """Every vertex within ``budget`` of each ``vertex`` of ``origins``, with the least cost of getting there."""
-    reached = spread(hierarchy, materialize(seeds_at(origins, "vertex", budget=budget)))
+    reached = spread(hierarchy, seeds_at(origins.distinct(), "vertex", budget=budget))
     return reached.selectExpr("search AS origin_id", "vertex AS vertex_id", "cost AS total_cost")
 
 
 def nearest_origins(hierarchy: Hierarchy, origins: DataFrame) -> DataFrame:
     """Each reachable ``vertex`` with its nearest ``origin`` and the ``cost`` from it, in one search."""
-    seeds = materialize(seeds_at(origins, "vertex", search="0L"))
+    seeds = seeds_at(origins.distinct(), "vertex", search="0L")
     return spread(hierarchy, seeds, trace=True).select("vertex", "cost", "origin")
 
 
 def route_tree(hierarchy: Hierarchy, arcs: DataFrame, root: DataFrame) -> DataFrame:
     """Each vertex that the one ``vertex`` of ``root`` reaches, with its cost and the last step of its route."""
-    costs = materialize(spread(hierarchy, materialize(seeds_at(root, "vertex"))).select("search", "vertex", "cost"))
+    costs = materialize(spread(hierarchy, seeds_at(root, "vertex")).select("search", "vertex", "cost"))
     tight = materialize(
         _with_values(arcs, costs, "total")
         .where(f"tail != head AND tail_total + cost <= head_total * (1 + {ROUNDING}D)")

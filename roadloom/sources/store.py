@@ -80,7 +80,7 @@ class Store:
     def write_measured(self, name: str, rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
         """Like ``write``, and also return the named aggregates over the rows."""
         folder = self._new_folder(name)
-        written = write_parquet(rows, self._resolve(folder), **measures)
+        written = write_parquet(rows, self._resolve(folder), measures)
         self._tables[name] = {"base": folder, "schema": rows.schema.jsonValue()}
         return written
 

@@ -5,6 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadloom import schemas
+from roadloom.sources.files import SharedPath
+from roadloom.workspace import parallelism
+
+# Compressed bytes that are worth a task of their own, and the usual size of a Parquet row group.
+SPREAD_BYTES = 256 << 10
+ROW_GROUP_BYTES = 128 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -14,3 +20,14 @@ def table_path(data_dir: str, name: str) -> str:
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
+
+
+def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like ``load``, for jobs that do much work per row.
+
+    A row group is read by one task. A table too small to have one for every core is dealt out by
+    its first column, the key; a larger one is read as it lies.
+    """
+    rows, size = load(spark, data_dir, name), SharedPath(spark, table_path(data_dir, name)).size()
+    tasks = min(parallelism(spark), size // SPREAD_BYTES)
+    return rows.repartition(tasks, rows.columns[0]) if tasks > 1 + size // ROW_GROUP_BYTES else rows

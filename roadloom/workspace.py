@@ -20,6 +20,10 @@ from pyspark.sql import functions as F
 
 from roadloom.sources.files import SharedPath
 
+# Spark decides on broadcasts by file size. Tables of ids and flags can compress a hundredfold, which
+# would pass a huge one off as small, so they are written unpacked.
+_UNPACKED = {"compression": "none", "parquet.enable.dictionary": "false"}
+
 _RUN = f"roadloom-{uuid.uuid4().hex}"
 _made: set[str] = set()
 _scope: contextvars.ContextVar[str | None] = contextvars.ContextVar("scratch_scope", default=None)
@@ -64,19 +68,22 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         SharedPath(spark, folder).delete()
 
 
-def write_parquet(rows: DataFrame, path: str, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+def write_parquet(
+    rows: DataFrame, path: str, measures: dict[str, str], options: dict[str, str] | None = None
+) -> tuple[DataFrame, dict[str, Any]]:
     """Write to a new folder. Returns the written rows and the named aggregates, taken in the same pass."""
     observation = Observation()
     observed = rows
     if measures:
         observed = rows.observe(observation, *[F.expr(f"{sql} AS {name}") for name, sql in measures.items()])
-    observed.write.parquet(path)
+    observed.write.options(**options or {}).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get if measures else {}
 
 
 def measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize``, and also return the named aggregates over the rows."""
-    return write_parquet(rows, scratch_folder(rows.sparkSession, "table"), **measures)
+    options = None if "string" in rows.schema.simpleString() else _UNPACKED
+    return write_parquet(rows, scratch_folder(rows.sparkSession, "table"), measures, options)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -102,4 +109,8 @@ def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
 def parallelism(spark: SparkSession) -> int:
     """How many tasks a stage should have when its cost lies in computing rather than in bytes."""
-    return max(spark.sparkContext.defaultParallelism, 2)
+    cores = max(spark.sparkContext.defaultParallelism, 2)
+    if spark.sparkContext.master.startswith("local"):
+        return cores
+    # Under dynamic allocation, the cores present at this moment understate the cluster.
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -4,7 +4,7 @@ import pytest
 
 from roadloom.graph import peeling, regions
 from roadloom.operators import grid, ordering, skew
-from roadloom.routing import search
+from roadloom.routing import relaxation, search
 from roadloom.session import get_session
 from roadloom.sources import store
 from tests.support.awkward import awkward_tables
@@ -17,8 +17,8 @@ TIGHT_LIMITS = [
     (grid, "CROWD", 40),
     (regions, "MIN_REGION_ROWS", 16),
     (regions, "REGION_ROWS", 160),
-    (search, "LABELS_PER_TASK", 100),
-    (search, "CELLS_PER_BATCH", 256),
+    (search, "MAX_LABELS_PER_TASK", 100),
+    (relaxation, "CELLS_PER_BATCH", 256),
     (peeling, "PASSES_PER_LEVEL", 3),
     (store, "REWRITE_BYTES", 0),
 ]
