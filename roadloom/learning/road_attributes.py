@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from roadloom.learning.training import publish_model, with_fold
 from roadloom.operators.junctions import POINT
 from roadloom.operators.lines import clean_lines, points_of
 from roadloom.operators.skew import join_summary
-from roadloom.workspace import materialize, parallelism
+from roadloom.workspace import materialize
 
 ROAD_CLASSES = (
     "motorway motorway_link trunk primary secondary tertiary unclassified residential "
@@ -26,12 +26,19 @@ ROAD_CLASSES = (
 SPEED_STEP = 5
 SPEED_CLASSES = 32
 
-SHAPE_FEATURES = ["length", "straightness", "n_points", "linked_ends", "linked_between"]
-VOCABULARY = 128
+# A way gets a word such as "length>40" for each of these marks that it exceeds.
+SHAPE_MARKS = {
+    "length": (20, 40, 60, 100, 200, 400, 1000, 3000),
+    "straightness": (0.5, 0.9, 0.99),
+    "n_points": (2, 3, 5, 10),
+    "linked_ends": (0, 1),
+    "linked_between": (0, 2, 5),
+}
+VOCABULARY = 160
 
 
 def way_features(ways: DataFrame, hidden_key: str) -> DataFrame:
-    """Each way with ``words`` for its tags, and numbers for its shape and connections.
+    """Each way with ``words`` that describe its tags, its shape and its connections.
 
     The key to be predicted, and its variants such as ``maxspeed:forward``, give no words.
     """
@@ -45,35 +52,43 @@ def way_features(ways: DataFrame, hidden_key: str) -> DataFrame:
     visible = f"map_filter(coalesce(tags, map()), (key, value) -> split_part(key, ':', 1) != '{hidden_key}')"
     # Of a name only the last word, such as "Lane", says anything about the road.
     pair = "concat_ws('=', key, if(key = 'name', substring_index(value, ' ', -1), value))"
-    words = f"concat(map_keys({visible}), map_values(transform_values({visible}, (key, value) -> {pair})))"
+    marks = [f"if({name} > {mark}, '{name}>{mark}', NULL)" for name in SHAPE_MARKS for mark in SHAPE_MARKS[name]]
+    words = f"""concat(
+        map_keys(visible),
+        map_values(transform_values(visible, (key, value) -> {pair})),
+        array_compact(array('way', {", ".join(marks)}))
+    ) AS words"""
     span = distance(first_point("geometry"), last_point("geometry"))
     return (
-        ways.withColumn("length", F.least(F.coalesce(checked_length("geometry"), F.lit(0.0)), F.lit(1e12)))
-        .withColumns({"straightness": F.least(F.try_divide(span, "length"), F.lit(1.0)), "n_points": F.size("geometry")})
-        .withColumn("words", F.expr(words))
-        .drop("geometry")
+        ways.withColumns({"length": checked_length("geometry"), "n_points": F.size("geometry")})
+        .withColumns({"straightness": F.try_divide(span, "length"), "visible": F.expr(visible)})
         .join(links, "osm_id", "left")
-        .fillna(0, SHAPE_FEATURES)
+        .selectExpr("osm_id", "tags", words)
     )
 
 
 def _examples(ways: DataFrame, hidden_key: str, label: Column) -> DataFrame:
-    rows = with_fold(way_features(ways, hidden_key).withColumn("label", label).drop("tags"), "osm_id", "label")
-    return materialize(rows.repartition(parallelism(ways.sparkSession), "osm_id").sortWithinPartitions("osm_id"))
+    labelled = way_features(ways, hidden_key).withColumn("label", label).drop("tags")
+    return materialize(with_fold(labelled, "osm_id", "label"))
 
 
 def _fit_forest(train: DataFrame, n_classes: int) -> PipelineModel:
-    """Learn the class number in the column ``target``."""
-    stages = [
-        CountVectorizer(inputCol="words", outputCol="tag_vector", vocabSize=VOCABULARY, binary=True),
-        VectorAssembler(inputCols=["tag_vector", *SHAPE_FEATURES], outputCol="features"),
-        RandomForestClassifier(
-            labelCol="target", numTrees=12, maxDepth=8, maxBins=16, minInstancesPerNode=3, featureSubsetStrategy="0.5", seed=1
-        ),
-    ]
-    # Every way has one word in common, so that the vocabulary is never empty.
-    train = train.withColumn("words", F.array_append("words", "="))
-    return Pipeline(stages=stages).fit(train.withMetadata("target", {"ml_attr": {"type": "nominal", "num_vals": n_classes}}))
+    """Learn the class number in the column ``target``.
+
+    Yes-or-no features need no sampled split points and the trees see all rows, so the model does not
+    depend on how the rows are partitioned.
+    """
+    counts = train.selectExpr("explode(words) AS word").groupBy("word").count()
+    vocabulary = [row.word for row in counts.orderBy(F.desc("count"), "word").limit(VOCABULARY).collect()]
+    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
+    yes_or_no = {"attrs": {"binary": [{"idx": at} for at in range(len(vocabulary))]}, "num_attrs": len(vocabulary)}
+    examples = (
+        encoder.transform(train)
+        .withMetadata("features", {"ml_attr": yes_or_no})
+        .withMetadata("target", {"ml_attr": {"type": "nominal", "num_vals": n_classes}})
+    )
+    forest = RandomForestClassifier(labelCol="target", bootstrap=False, featureSubsetStrategy="0.4", seed=1)
+    return PipelineModel([encoder, forest.setNumTrees(10).setMaxDepth(9).setMinInstancesPerNode(3).fit(examples)])
 
 
 def predict_road_classes(ways: DataFrame, output: str | None = None) -> DataFrame:

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadloom.operators.grid import SLACK, Shapes, spatial_join
+from roadloom.operators.grid import Shapes, spatial_join
 from roadloom.operators.junctions import POINT
 from roadloom.operators.lines import interior_points_of, points_of, segments_of
-from roadloom.operators.proximity import closest, project_onto_segments, squares_around
+from roadloom.operators.proximity import closest, landmarks_of, project_onto_segments, search_squares
 from roadloom.operators.skew import join_many_to_many, join_summary
 from roadloom.workspace import materialize
 
@@ -71,11 +71,12 @@ def loose_ends(lines: DataFrame) -> DataFrame:
 
 def near_misses(lines: DataFrame, max_gap: float = 2.0, min_gap: float = 0.001) -> DataFrame:
     """The loose ends that stop more than ``min_gap`` and at most ``max_gap`` short of another way."""
-    ends = materialize(loose_ends(lines))
+    ends = loose_ends(lines)
+    squares = search_squares(ends, landmarks_of(lines, "osm_id"), max_gap, own_id="osm_id")
     others = segments_of(lines.withColumnRenamed("osm_id", "near_osm_id"), "near_osm_id")
-    pairs = spatial_join(Shapes.segments(others), squares_around(ends, f"{max_gap + SLACK}D"), "osm_id != near_osm_id")
+    near = project_onto_segments(spatial_join(Shapes.segments(others), squares, "osm_id != near_osm_id"))
     return (
-        closest(project_onto_segments(pairs), ends.columns, ["near_osm_id"])
+        closest(near.where("distance <= reach"), ends.columns, ["near_osm_id"])
         .where(f"distance > {min_gap}D AND distance <= {max_gap}D")
         .selectExpr("osm_id", "side", "px AS x", "py AS y", "near_osm_id", "distance AS gap")
     )

@@ -93,21 +93,21 @@ class Shapes:
 
     def on_grid(self, size: float) -> Shapes:
         """One row per shape and cell that it touches."""
-        return self._cover(size, nested=False)
+        return self._cover(size, None)
 
-    def refined(self, size: float) -> Shapes:
-        """Move rows that are on the next coarser grid to the cells of ``size`` inside their own cell."""
-        return self._cover(size, nested=True)
+    def refined(self, size: float, fanout: int = FANOUT) -> Shapes:
+        """Move rows from a grid that is ``fanout`` times coarser to the cells of ``size`` inside their own cell."""
+        return self._cover(size, fanout)
 
-    def _cover(self, size: float, nested: bool) -> Shapes:
+    def _cover(self, size: float, fanout: int | None) -> Shapes:
         if self.kind == "point":
             cells = {"cell_x": cell_index(self.ax, size), "cell_y": cell_index(self.ay, size)}
             return self.over(self.rows.withColumns({name: F.expr(sql) for name, sql in cells.items()}))
 
         def cells_between(name: str, *bounds: str) -> Column:
             ends = [cell_index(bound, size) for bound in bounds]
-            if nested:
-                ends = [f"least(greatest({end}, {name} * {FANOUT}), {name} * {FANOUT} + {FANOUT - 1})" for end in ends]
+            if fanout:
+                ends = [f"least(greatest({end}, {name} * {fanout}), {name} * {fanout} + {fanout - 1})" for end in ends]
             return F.expr(f"explode(sequence({', '.join(ends)}))")
 
         ax, ay, bx, by = self.ax, self.ay, self.bx, self.by
@@ -196,15 +196,15 @@ class _Sizes(NamedTuple):
         return self.large > 0 and (self.largest > allowance or self.cells > FANOUT * self.shapes + allowance)
 
 
-def coarse_levels(span: float) -> int:
-    """How many times the grid must be coarsened until ``span`` cells fit into one step of refinement."""
+def coarse_levels(span: float, fanout: int = FANOUT) -> int:
+    """How many times the grid must be coarsened until ``span`` cells have become ``FANOUT`` or fewer."""
     levels = 0
-    while span > FANOUT ** (levels + 1):
+    while span > FANOUT * fanout**levels:
         levels += 1
     return levels
 
 
-def coarser_cells(levels: int) -> list[str]:
+def _coarser_cells(levels: int) -> list[str]:
     """SQL for the cell that holds a row's cell, ``levels`` grids further up."""
     bits = levels * (FANOUT.bit_length() - 1)
     return [f"shiftright({name}, {bits}) AS {name}" for name in CELL]
@@ -216,7 +216,7 @@ def _descend(large: Shapes, other: Shapes, size: float, span: float) -> Shapes:
     levels = coarse_levels(span)
     placed = large.on_grid(size * FANOUT**levels)
     for level in range(levels, 0, -1):
-        kept = placed.within(occupied.selectExpr(*coarser_cells(level)).distinct())
+        kept = placed.within(occupied.selectExpr(*_coarser_cells(level)).distinct())
         spread = kept.rows.repartition(parallelism(occupied.sparkSession))
         placed = kept.over(spread).refined(size * FANOUT ** (level - 1))
     return placed.within(occupied)
@@ -246,7 +246,7 @@ class _Pairing:
         finer = size / FANOUT
         work = (
             _loads(left.refined(finer), right.refined(finer))
-            .selectExpr(*coarser_cells(1), "n_left * n_right AS work")
+            .selectExpr(*_coarser_cells(1), "n_left * n_right AS work")
             .groupBy(*CELL)
             .agg(F.sum("work").alias("work"))
         )

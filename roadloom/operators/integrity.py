@@ -11,6 +11,7 @@ from roadloom.functions.costs import is_valid_cost
 from roadloom.functions.geometry import first_point, is_usable_line, last_point, way_endpoints
 from roadloom.operators.edges import attach_vertex_ids
 from roadloom.operators.junctions import POINT
+from roadloom.operators.skew import join_summary
 
 SIDES = ("source", "target")
 END_IDS = ["source_vertex_id", "target_vertex_id"]
@@ -64,7 +65,7 @@ def _with_end_points(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     """Add ``source`` and ``target``: where the named vertices are stored, or null."""
     for side in SIDES:
         places = vertices.selectExpr(f"vertex_id AS {side}_vertex_id", f"struct(x, y) AS {side}")
-        edges = edges.join(places, f"{side}_vertex_id", "left")
+        edges = join_summary(edges, places, f"{side}_vertex_id", "left")
     return edges
 
 
@@ -75,7 +76,7 @@ def _repeats(rows: DataFrame, keys: list[str], shown: str, rule: str) -> DataFra
 
 def find_violations(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """One row (``rule, id, violations``) per edge or vertex and rule that it breaks."""
-    once = vertices.groupBy("vertex_id").agg(F.expr("min(struct(x, y)) AS p")).hint("rebalance")
+    once = vertices.groupBy("vertex_id").agg(F.expr("min(struct(x, y)) AS p"))
     ends = edges.select(
         "edge_id",
         "osm_id",

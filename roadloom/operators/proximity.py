@@ -3,23 +3,26 @@
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadloom.functions.geometry import bbox, first_point, is_finite, line_length
+from roadloom.functions.geometry import bbox, is_finite, line_length
 from roadloom.operators import grid
 from roadloom.operators.grid import CELL, Shapes, cell_index, spatial_filter, spatial_join
 from roadloom.operators.junctions import POINT
 from roadloom.operators.lines import interior_points_of, points_of, segments_of
 from roadloom.operators.skew import join_many_to_many, join_summary
-from roadloom.workspace import materialize, measured, together
+from roadloom.workspace import materialize, measured, parallelism, together
 
 PLACE = ["px", "py"]
 # Distances that differ by no more than this count as equal.
 TIE = 1e-6
 # How many ever finer grids are probed for a first guess at the nearest neighbour.
-GUESS_LEVELS = 7
+GUESS_LEVELS = 6
+# Counting refines in small steps, so that its work follows the rim of a box and not its area.
+COUNT_FANOUT = 4
 
 
 def boxes_of(lines: DataFrame, key: str = "osm_id", name: str = "box") -> DataFrame:
@@ -43,45 +46,59 @@ def count_in_boxes(boxes: DataFrame, points: DataFrame) -> DataFrame:
     A box may span the map, so points are counted by the cell. Where a box holds all points of a cell
     it takes their total; only the cells on its rim are refined or compared point by point.
     """
-    shapes, size = Shapes.boxes(boxes), grid.CELL_SIZE
-    span = f"greatest({', '.join(shapes.span(size))})"
+    shapes, tasks = Shapes.boxes(boxes), parallelism(boxes.sparkSession)
+    span = f"greatest({', '.join(shapes.span(grid.CELL_SIZE))})"
     (boxes, widest), (base, fullest) = together(
         boxes.sparkSession,
         lambda: measured(boxes.selectExpr("*", f"{span} AS span"), span="coalesce(max(span), 0)"),
-        lambda: measured(_cell_summaries(points, size), n="coalesce(max(n), 0)"),
+        lambda: _cell_summaries(points, grid.CELL_SIZE),
     )
     counts, rim = [], None
-    level = grid.coarse_levels(widest["span"])
-    while level >= 0 or (fullest["n"] > grid.CROWD and size > grid.SMALLEST_CELL):
-        size = grid.CELL_SIZE * grid.FANOUT**level
-        placed = [] if rim is None else [shapes.over(rim).refined(size).rows]
+    for level in count(grid.coarse_levels(widest["span"], COUNT_FANOUT), -1):
+        size, limit = grid.CELL_SIZE * COUNT_FANOUT**level, grid.FANOUT * COUNT_FANOUT**level
+        cells, fullest = (_coarsened(base, level), fullest) if level >= 0 else _cell_summaries(points, size)
+        placed = [] if rim is None else [shapes.over(rim.repartition(tasks)).refined(size, COUNT_FANOUT).rows]
         if level >= 0:
-            entering = f"span > {grid.FANOUT**level if level else 0} AND span <= {grid.FANOUT ** (level + 1)}"
-            placed.append(shapes.over(boxes.where(entering).drop("span")).on_grid(size).rows)
-        cells = base if level == 0 else _cell_summaries(points, size)
-        holds_all = "box.xmin <= xmin AND xmax <= box.xmax AND box.ymin <= ymin AND ymax <= box.ymax"
-        met, fullest = measured(
-            join_summary(reduce(DataFrame.unionByName, placed), cells, CELL)
-            .where("box.xmin <= xmax AND xmin <= box.xmax AND box.ymin <= ymax AND ymin <= box.ymax")
-            .selectExpr("osm_id", "box", *CELL, "n", f"{holds_all} AS holds_all"),
-            n="coalesce(max(if(holds_all, 0, n)), 0)",
-        )
+            entering = boxes.where(f"span <= {limit} AND span > {limit / COUNT_FANOUT if level else 0}")
+            placed.append(shapes.over(entering.drop("span")).on_grid(size).rows)
+        met = _meet_cells(reduce(DataFrame.unionByName, placed), cells)
+        last = level <= 0 and (fullest["n"] <= grid.CROWD or size <= grid.SMALLEST_CELL)
+        met = met if last else materialize(met)
         counts.append(met.where("holds_all").select("osm_id", "box", "n"))
         rim = met.where("NOT holds_all")
         if level <= 0:
-            sparse = f"n <= {grid.CROWD} OR {size <= grid.SMALLEST_CELL}"
-            compared = rim.where(sparse).join(Shapes.points(points).on_grid(size).rows, CELL)
+            sparse, gridded = f"{last} OR n <= {grid.CROWD}", Shapes.points(points).on_grid(size)
+            compared = rim.where(sparse).join(gridded.rows, CELL)
             inside = compared.where("x BETWEEN box.xmin AND box.xmax AND y BETWEEN box.ymin AND box.ymax")
             counts.append(inside.selectExpr("osm_id", "box", "1L AS n"))
-            rim = rim.where(f"NOT ({sparse})")
+            rim, points = rim.where(f"NOT ({sparse})"), gridded.within(cells.where(f"NOT ({sparse})")).rows
+        if last:
+            return reduce(DataFrame.union, counts).groupBy("osm_id", "box").agg(F.sum("n").alias("n_in_box"))
         rim = rim.select("osm_id", "box", *CELL)
-        level -= 1
-    return reduce(DataFrame.union, counts).groupBy("osm_id", "box").agg(F.sum("n").alias("n_in_box"))
 
 
-def _cell_summaries(points: DataFrame, size: float) -> DataFrame:
+def _meet_cells(boxes: DataFrame, cells: DataFrame) -> DataFrame:
+    holds_all = "box.xmin <= xmin AND xmax <= box.xmax AND box.ymin <= ymin AND ymax <= box.ymax"
+    return (
+        boxes.join(cells.hint("shuffle_hash"), CELL)
+        .where("box.xmin <= xmax AND xmin <= box.xmax AND box.ymin <= ymax AND ymin <= box.ymax")
+        .selectExpr("osm_id", "box", *CELL, "n", f"{holds_all} AS holds_all")
+    )
+
+
+def _cell_summaries(points: DataFrame, size: float) -> tuple[DataFrame, dict[str, int]]:
+    """The number ``n`` of points in each cell and their box, and the largest ``n``."""
     extremes = [F.expr(f"{end}({axis}) AS {axis}{end}") for end in ("min", "max") for axis in POINT]
-    return Shapes.points(points).on_grid(size).rows.groupBy(*CELL).agg(F.expr("count(*) AS n"), *extremes)
+    cells = Shapes.points(points).on_grid(size).rows.groupBy(*CELL)
+    return measured(cells.agg(F.expr("count(*) AS n"), *extremes), n="coalesce(max(n), 0)")
+
+
+def _coarsened(summaries: DataFrame, level: int) -> DataFrame:
+    if not level:
+        return summaries
+    extremes = [F.expr(f"{end}({axis}{end}) AS {axis}{end}") for end in ("min", "max") for axis in POINT]
+    cells = summaries.groupBy(*[F.expr(f"floor({name} / {COUNT_FANOUT**level}) AS {name}") for name in CELL])
+    return cells.agg(F.expr("sum(n) AS n"), *extremes)
 
 
 def junction_counts_by_box(lines: DataFrame, junctions: DataFrame) -> DataFrame:
@@ -130,30 +147,39 @@ def edges_in_windows(edges: DataFrame, places: DataFrame, reach: float) -> DataF
     return pairs.selectExpr(*PLACE, "edge_id", "osm_id", f"{inside} AS inside")
 
 
-def _search_squares(places: DataFrame, landmarks: DataFrame, radius: float) -> Shapes:
+def landmarks_of(lines: DataFrame, key: str) -> DataFrame:
+    """The first point of each line, under its key."""
+    return lines.selectExpr(f"{key} AS id", "geometry[0].x AS x", "geometry[0].y AS y")
+
+
+def search_squares(places: DataFrame, landmarks: DataFrame, radius: float, own_id: str = "NULL") -> Shapes:
     """Squares that are sure to hold each place's nearest target, and are small where targets are dense.
 
-    ``landmarks`` are points on the targets. One per cell, on grids of several sizes, bounds the
-    distance to the nearest target, so a city is not searched with the radius that the country needs.
+    ``landmarks`` (``id, x, y``) are one point on each target. Two per cell, on grids of several sizes,
+    bound the distance to the nearest target, so a city is not searched with the radius that the
+    country needs. A place ignores the target whose id is in its column ``own_id``.
     """
 
     def cells(x: str, y: str) -> str:
         sizes = [radius / 4**level for level in range(GUESS_LEVELS)]
         keys = [f"xxhash64({size}D, {cell_index(x, size)}, {cell_index(y, size)})" for size in sizes]
-        return f"explode(array({', '.join(keys)})) AS cell"
+        return f"stack({len(keys)}, {', '.join(keys)}) AS cell"
 
-    probes = places.selectExpr(*PLACE, cells(*PLACE))
-    marks = landmarks.selectExpr(*POINT, cells(*POINT)).dropDuplicates(["cell"])
-    reach = F.expr(f"least(min(hypot(x - px, y - py)), {radius}D) + {grid.SLACK}D AS reach")
-    bounded = join_summary(probes, marks, "cell", "left").groupBy(*PLACE).agg(reach)
-    return squares_around(materialize(bounded), "reach")
+    ends = ("min", "max")
+    chosen = [F.expr(f"{end}_by({name}, id) AS {end}_{name}") for end in ends for name in ("id", *POINT)]
+    marks = landmarks.selectExpr("*", cells(*POINT)).groupBy("cell").agg(*chosen)
+    gaps = ", ".join(f"if({end}_id <=> {own_id}, NULL, hypot({end}_x - px, {end}_y - py))" for end in ends)
+    reach = F.expr(f"min(least({gaps}, {radius}D)) + {grid.SLACK}D AS reach")
+    probed = join_summary(places.selectExpr("*", cells(*PLACE)), marks, "cell", "left")
+    return squares_around(materialize(probed.groupBy(*places.columns).agg(reach)), "reach")
 
 
 def nearest_vertices(places: DataFrame, vertices: DataFrame, radius: float) -> DataFrame:
     """Per distinct place ``px, py`` with a vertex within ``radius``, the nearest; the smallest id wins ties."""
     vertices = vertices.where(is_finite("x") & is_finite("y"))
+    squares = search_squares(places, vertices.selectExpr("vertex_id AS id", *POINT), radius)
     return (
-        spatial_join(Shapes.points(vertices), _search_squares(places, vertices, radius))
+        spatial_join(Shapes.points(vertices), squares)
         .selectExpr(*PLACE, "sqrt((x - px) * (x - px) + (y - py) * (y - py)) AS distance", "vertex_id")
         .where(f"distance <= {radius}D")
         .groupBy(*PLACE)
@@ -188,7 +214,7 @@ def closest(candidates: DataFrame, keys: list[str], choice: list[str]) -> DataFr
 
 def nearest_edges(places: DataFrame, edges: DataFrame, radius: float) -> DataFrame:
     """Per distinct place with a clean edge line within ``radius``, the closest point on the nearest one."""
-    squares = _search_squares(places, edges.select(first_point("geometry").alias("p")).select("p.*"), radius)
+    squares = search_squares(places, landmarks_of(edges, "edge_id"), radius)
     near = project_onto_segments(spatial_join(Shapes.segments(segments_of(edges, "edge_id")), squares))
     best = closest(near.where("distance <= reach"), PLACE, ["edge_id", "pos", "share"]).where(f"distance <= {radius}D")
     snap = ", ".join(f"geometry[pos].{v} + share * (geometry[pos + 1].{v} - geometry[pos].{v}) AS {v}" for v in POINT)

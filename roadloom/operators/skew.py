@@ -25,9 +25,10 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how:
     """Join rows, among which a key may be hot, to an aggregate over the same key.
 
     Adaptive execution splits a hot partition only if both sides come straight out of a shuffle.
-    An aggregate would pass on its own partitioning instead, so it is rebalanced first.
+    An aggregate would pass on its own partitioning instead. Coalescing to more partitions than there
+    are moves no row but hides that partitioning, so the summary is shuffled for the join.
     """
-    return rows.join(summary.hint("rebalance"), on, how)
+    return rows.join(summary.coalesce(1 << 24), on, how)
 
 
 def join_many_to_many(left: DataFrame, right: DataFrame, keys: list[str], spread_by: str) -> DataFrame:

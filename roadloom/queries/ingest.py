@@ -107,14 +107,14 @@ def rejected_ways(spark: SparkSession, data_dir: str, output: str | None = None)
     """Quarantine the roads that an import cannot turn into lines, each with its reason."""
     nodes, raw_ways = _decoded_map(spark, data_dir)
     roads = one_per_key(assembly.roads_among(raw_ways), "osm_id")
-    rejected = assembly.rejected(assembly.assemble_ways(roads, nodes.dropDuplicates(["node_id"])))
+    rejected = assembly.rejected(assembly.assemble_ways(roads, assembly.distinct_nodes(nodes)))
     return write_table(rejected, output, "rejected_ways").selectExpr("osm_id", "reason", "size(refs) AS n_refs", "n_missing")
 
 
 def merge_node_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the nodes, upsert the change feed into them by version, and list the survivors."""
     store = Store(spark, output).clear()
-    store.write("nodes", elements.as_stored(load(spark, data_dir, "map_nodes").dropDuplicates(["node_id"]), elements.NODE))
+    store.write("nodes", elements.as_stored(assembly.distinct_nodes(load(spark, data_dir, "map_nodes")), elements.NODE))
     updates.merge_nodes(store.publish(), load(spark, data_dir, "element_changes"))
     surviving = store.read("nodes").where("NOT deleted")
     return surviving.selectExpr("node_id", "lon_e7", "lat_e7", "version", "origin IS NOT NULL AS changed")

@@ -33,7 +33,8 @@ class Store:
 
     ``write`` and ``merge`` change only this object's view; ``publish`` makes that view everyone's.
     ``notes`` is a small JSON document that is published with the tables, for counters and progress.
-    Without a folder, the store lives in the shared scratch space until the application ends.
+    ``written`` lists the folders that this object has made. Without a folder, the store lives in the
+    shared scratch space until the application ends.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
@@ -43,6 +44,7 @@ class Store:
         manifest = json.loads(self._manifest(self.release).read_text()) if self.release else {}
         self.notes: dict[str, Any] = manifest.get("notes", {})
         self._tables: dict[str, dict[str, Any]] = manifest.get("tables", {})
+        self.written: list[str] = []
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -133,7 +135,9 @@ class Store:
         return self.spark.read.schema(schema).parquet(self._resolve(table[part]))
 
     def _new_folder(self, name: str) -> str:
-        return f"{name}/{self.release + 1:08d}-{uuid.uuid4().hex[:12]}"
+        folder = f"{name}/{self.release + 1:08d}-{uuid.uuid4().hex[:12]}"
+        self.written.append(self._resolve(folder))
+        return folder
 
     def _resolve(self, folder: str) -> str:
         return f"{self.folder}/{folder}"
