@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from roadloom.functions.geometry import ColumnOrName, as_column, is_finite, line_length
-from roadloom.functions.tags import ONEWAY_BACKWARD, is_one_of, runs_backward, runs_forward, tag
+from roadloom.functions.tags import ONEWAY_BACKWARD, is_closed, is_one_of, runs_backward, runs_forward, tag
 
 CostRule = Callable[[Column, Column], Column]
 
@@ -53,5 +53,4 @@ def reverse_cost(line: Column, tags: Column) -> Column:
 
 
 def _cost_if(allowed: Column, line: Column, tags: Column) -> Column:
-    closed = is_one_of(tag(tags, "access"), "no", "private")
-    return F.when(allowed & ~closed, length_cost(line, tags)).otherwise(BARRED)
+    return F.when(allowed & ~is_closed(tags), length_cost(line, tags)).otherwise(BARRED)

@@ -76,6 +76,10 @@ def maxspeed_kmh(tags: ColumnOrName) -> Column:
     return F.when(number > 0, number * F.when(text.endswith("mph"), KMH_PER_MPH).otherwise(1.0))
 
 
+def is_closed(tags: ColumnOrName) -> Column:
+    return is_one_of(tag(tags, "access"), "no", "private")
+
+
 def runs_forward(oneway: Column) -> Column:
     return ~is_one_of(oneway, ONEWAY_BACKWARD)
 

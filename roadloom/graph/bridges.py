@@ -31,7 +31,8 @@ def bridges(links: DataFrame) -> DataFrame:
 
     first_visit = tour.groupBy("tail").agg(F.min("position").alias("position"))
     chords = links.join(forest.edge_ids(), "edge_id", "left_anti")
-    chords = join_summary(join_summary(chords, first_visit.toDF("tail", "a"), "tail"), first_visit.toDF("head", "b"), "head")
+    chords = join_summary(chords, first_visit.toDF("tail", "a"), "tail")
+    chords = join_summary(chords, first_visit.toDF("head", "b"), "head")
     pulls = (
         chords.selectExpr("stack(2, a, b, b, a) AS (position, far)")
         .selectExpr("position", "CAST(far - position AS DECIMAL(18, 0)) AS gap", "CAST(far + position AS DECIMAL(18, 0)) AS both")

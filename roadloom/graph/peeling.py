@@ -22,6 +22,7 @@ from roadloom.graph.regions import Regions, cogroup
 from roadloom.operators.skew import join_summary
 from roadloom.workspace import materialize, measured
 
+REPORTS = "vertex bigint, highest array<bigint>"
 NEVER = 1 << 62
 # If this many passes do not settle the borders, regions are merged so that fewer branches cross them.
 PASSES_PER_LEVEL = 8
@@ -34,10 +35,12 @@ def peel_layers(links: DataFrame) -> DataFrame:
     borders = _borders(regions)
     known, progress = borders.selectExpr("*", "CAST(NULL AS BIGINT) AS layer"), None
     for number in count(1):
-        reports = cogroup(regions.links, known, "region", regions.count, _peel_region, "vertex bigint, highest array<bigint>")
+        reports = cogroup(regions.links, known, "region", regions.count, _peel_region, REPORTS)
+        # A vertex has at most one report, of two numbers, from each region.
         second_highest = F.expr("sort_array(flatten(collect_list(highest)), false)[1] + 1 AS layer")
+        combined = reports.groupBy("vertex").agg(second_highest, F.expr("count(*) > 1 AS on_border"))
         layers, reached = measured(
-            reports.groupBy("vertex").agg(second_highest, F.expr("count(*) > 1 AS on_border")).where(f"layer < {NEVER}"),
+            combined.where(f"layer < {NEVER}"),
             n="count_if(on_border)",
             total="sum(if(on_border, layer, 0))",
         )

@@ -12,26 +12,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadloom.functions.geometry import bbox, is_usable_line, line_length
-from roadloom.functions.tags import maxspeed_kmh
+from roadloom.functions.tags import is_closed, maxspeed_kmh
 from roadloom.learning.road_attributes import ROAD_CLASSES
 from roadloom.operators.changes import change_type
+from roadloom.operators.edges import BOX_COLUMNS
 from roadloom.operators.ordering import with_position, with_shifted
 from roadloom.workspace import counted
 
-_EDITED = "op = 'update'"
 # Each signal is zero or null for a harmless change and grows with the damage.
-SIGNALS = {
-    "moved": "greatest(" + ", ".join(f"abs(new.box.{s} - old.box.{s})" for s in ("xmin", "ymin", "xmax", "ymax")) + ")",
+EDIT_SIGNALS = {
+    "moved": f"greatest({', '.join(f'abs(new.box.{side} - old.box.{side})' for side in BOX_COLUMNS)})",
     "length_changed": "10 * abs(log2((new.length + 1) / (old.length + 1)))",
+    "class_changed": "abs(new.importance - old.importance)",
+    "speed_changed": "abs(new.speed - old.speed)",
+    "tags_removed": "array_size(array_except(map_keys(old_tags), coalesce(map_keys(new_tags), array())))",
+    "renamed": "levenshtein(old_tags['name'], new_tags['name'])",
+    "closed": "if(new.closed AND NOT old.closed, 1 + old.importance, 0)",
+    "direction_changed": "if(old_tags['oneway'] <=> new_tags['oneway'], 0, 1 + old.importance)",
+}
+SIGNALS = {
     "line_broken": "if(op IN ('insert', 'update') AND new.length IS NULL, 1, 0)",
     "road_deleted": "if(op = 'delete', old.length * (1 + old.importance), 0)",
     "long_new_road": "if(op = 'insert', greatest(new.length * (1 + new.importance) - 2000, 0), 0)",
-    "class_changed": f"if({_EDITED}, abs(new.importance - old.importance), 0)",
-    "speed_changed": f"if({_EDITED}, abs(new.speed - old.speed), 0)",
-    "tags_removed": f"if({_EDITED}, array_size(array_except(map_keys(old_tags), coalesce(map_keys(new_tags), array()))), 0)",
-    "renamed": f"if({_EDITED}, levenshtein(old_tags['name'], new_tags['name']), 0)",
-    "closed": f"if({_EDITED} AND new_tags['access'] IN ('no', 'private') AND NOT old_tags['access'] <=> new_tags['access'], 1 + old.importance, 0)",
-    "direction_changed": f"if({_EDITED} AND NOT old_tags['oneway'] <=> new_tags['oneway'], 1 + old.importance, 0)",
+    **{name: f"if(op = 'update', {value}, 0)" for name, value in EDIT_SIGNALS.items()},
 }
 # Histogram bins are a factor of the square root of two wide, and the last one is open-ended.
 BINS = 64
@@ -45,6 +48,7 @@ def score_edits(ways: DataFrame, log: DataFrame) -> DataFrame:
     readings = measured.selectExpr("seq", "osm_id", "op", "explode_outer(map_filter(bins, (signal, bin) -> bin > 0)) AS (signal, bin)")
     as_extreme = "sum(count) OVER (PARTITION BY signal ORDER BY bin DESC)"
     histogram = readings.groupBy("signal", "bin").count()
+    # At most one row per signal and bin, however long the log is, so it is safe to broadcast.
     surprises = histogram.selectExpr("signal", "bin", f"log2({n_changes} / {as_extreme}) AS bits")
     reasons = f"sort_array(collect_list(struct(bits, signal)) FILTER (WHERE bits >= {REASON_BITS}), false).signal"
     return (
@@ -69,6 +73,7 @@ def _signals(ways: DataFrame, log: DataFrame) -> DataFrame:
             F.when(usable, line_length(line)).alias("length"),
             F.coalesce(F.array_position(F.lit(ROAD_CLASSES[::-1]), tags["highway"]), F.lit(0)).alias("importance"),
             maxspeed_kmh(tags).alias("speed"),
+            is_closed(tags).alias("closed"),
         )
     bins = [f"'{name}', least(ceil(2 * log2(1 + coalesce({value}, 0))), {BINS})" for name, value in SIGNALS.items()]
     return rows.withColumns(images).selectExpr("seq", "osm_id", "op", f"map({', '.join(bins)}) AS bins")

@@ -10,7 +10,7 @@ from roadloom.operators.lines import clean_lines
 from roadloom.operators.patch import Patch
 from roadloom.sources.geojson import read_tiles, write_tiles
 from roadloom.sources.store import Store, publish_tables
-from roadloom.workspace import counted, materialize
+from roadloom.workspace import counted, materialize, together
 
 
 def register_edge_ends(store: Store, edges: DataFrame) -> DataFrame:
@@ -45,9 +45,14 @@ def export_for_routing(edges: DataFrame, vertices: DataFrame, output: str | None
 
 
 def export_tiles(edges: DataFrame, output: str | None, zoom: int = 10) -> DataFrame:
-    """Publish the edges as GeoJSON under the name ``tiles`` and return the features as read back."""
+    """Publish the edges as GeoJSON under the name ``tiles``, if all can be read back. Returns those features."""
     store = Store(edges.sparkSession, output)
     folder = store.reserve("tiles")
-    write_tiles(clean_lines(edges), folder, zoom)
+    lines = clean_lines(edges)
+    _, n_lines = together(store.spark, lambda: write_tiles(lines, folder, zoom), lines.count)
+    features = read_tiles(store.spark, folder)
+    n_read = features.where("id IS NOT NULL").count()
+    if n_read != n_lines:
+        raise OSError(f"wrote {n_lines} features to {folder} but read back {n_read}")
     store.publish()
-    return read_tiles(store.spark, folder)
+    return features

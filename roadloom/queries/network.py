@@ -104,7 +104,7 @@ def index_edges(spark: SparkSession, data_dir: str, output: str | None = None) -
 def speed_cost_edges(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store one table per travel profile with each edge's length over the speed of its road class."""
     speeds = load(spark, data_dir, "speed_profiles")
-    costs = materialize(costing.profile_costs(_edge_lines(spark, data_dir), speeds))
+    costs = costing.profile_costs(_edge_lines(spark, data_dir), speeds)
     store = Store(spark, output)
     costs.write.partitionBy("profile").parquet(store.reserve("edge_costs"))
     store.publish()

@@ -1,6 +1,8 @@
 WITH
 -- include edge_lines,
-usable AS (FROM lines WHERE source_vertex_id IS NOT NULL AND target_vertex_id IS NOT NULL AND isfinite(cost) AND cost >= 0),
+usable AS (
+    FROM lines WHERE source_vertex_id IS NOT NULL AND target_vertex_id IS NOT NULL AND isfinite(cost) AND cost >= 0
+),
 runs AS (
     SELECT edge_id, name, forward, leaves, reaches,
            degrees(atan2(line[2].y - line[1].y, line[2].x - line[1].x)) AS first_heading,

@@ -57,8 +57,9 @@ def _edges_of(graph: refresh.RoadGraph, way_ids: DataFrame) -> DataFrame:
 def _flagged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines after the log, each with whether it ``changed``."""
     changed = _pending(spark, data_dir)
+    flagged = Patch(changed.rows.withColumn("changed", F.lit(True)), changed.replaced)
     lines = clean_lines(_roads(spark, data_dir)).withColumn("changed", F.lit(False))
-    return materialize(Patch(changed.rows.withColumn("changed", F.lit(True)), changed.replaced).apply(lines).drop("tags"))
+    return materialize(flagged.apply(lines).drop("tags"))
 
 
 def refresh_junctions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

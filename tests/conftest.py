@@ -32,7 +32,9 @@ def pytest_addoption(parser):
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "3g",
+        # On tiny tables the optimizing compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "3",
         # Results must not depend on the session's time zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
