@@ -35,7 +35,11 @@ def bridges(links: DataFrame) -> DataFrame:
     chords = join_summary(chords, first_visit.toDF("head", "b"), "head")
     pulls = (
         chords.selectExpr("stack(2, a, b, b, a) AS (position, far)")
-        .selectExpr("position", "CAST(far - position AS DECIMAL(18, 0)) AS gap", "CAST(far + position AS DECIMAL(18, 0)) AS both")
+        .selectExpr(
+            "position",
+            "CAST(far - position AS DECIMAL(18, 0)) AS gap",
+            "CAST(far + position AS DECIMAL(18, 0)) AS both",
+        )
         .groupBy("position")
         .agg(F.expr("sum(gap) AS linear"), F.expr("sum(gap * both) AS square"))
     )
@@ -54,7 +58,9 @@ def bridges(links: DataFrame) -> DataFrame:
     )
     sizes = tour.groupBy("tree").agg(F.expr("count(*) div 2 + 1 AS size"))
     return join_summary(subtrees, sizes, "tree").selectExpr(
-        "edge_id", "if(target_is_below, size - below, below) AS source_side", "if(target_is_below, below, size - below) AS target_side"
+        "edge_id",
+        "if(target_is_below, size - below, below) AS source_side",
+        "if(target_is_below, below, size - below) AS target_side",
     )
 
 
@@ -66,8 +72,12 @@ def _tour(tree_links: DataFrame, forest: Forest) -> DataFrame:
     starts = rings.join(forest.absorbed().toDF("tail"), "tail", "left_anti").selectExpr("first AS head")
 
     # Arriving over one link, the walk leaves over the next link of that vertex. It stops short of its start.
-    leaving = arcs.join(rings, "tail").selectExpr("edge_id", "NOT forward AS forward", "if(arc = last, first, arc + 1) AS next")
-    steps = arcs.join(leaving, ["edge_id", "forward"]).selectExpr("edge_id", "arc AS tail", "next AS head", "1D AS cost", "place")
+    leaving = arcs.join(rings, "tail").selectExpr(
+        "edge_id", "NOT forward AS forward", "if(arc = last, first, arc + 1) AS next"
+    )
+    steps = arcs.join(leaving, ["edge_id", "forward"]).selectExpr(
+        "edge_id", "arc AS tail", "next AS head", "1D AS cost", "place"
+    )
     walked = spread(build_hierarchy(steps.join(starts, "head", "left_anti")), seeds_at(starts, "head"))
     ranked = arcs.drop("cost").join(walked.selectExpr("vertex AS arc", "search AS tree", "cost"), "arc")
     return with_position(ranked.select("edge_id", "forward", "tail", "tree", "cost"), "tree", "cost")[0]

@@ -33,17 +33,23 @@ CLUSTERED = (
 )
 
 
-def partition_vertices(links: DataFrame, vertices: DataFrame, parts: int | None = None, imbalance: float = 0.1) -> DataFrame:
+def partition_vertices(
+    links: DataFrame, vertices: DataFrame, parts: int | None = None, imbalance: float = 0.1
+) -> DataFrame:
     """Each stored or linked vertex with its ``region_id`` and its number of edges into other regions.
 
     No region's size differs from the average by more than the share ``imbalance``, or by one vertex.
     """
     stored = vertices.select(F.col("vertex_id").alias("vertex"), curve_key(F.col("x"), F.col("y")).alias("place"))
-    placed, n_vertices = counted(stored.union(ends_of(links, "place")).groupBy("vertex").agg(F.min("place").alias("place")))
+    placed, n_vertices = counted(
+        stored.union(ends_of(links, "place")).groupBy("vertex").agg(F.min("place").alias("place"))
+    )
     parts = parts or max(MIN_PARTS, math.ceil(n_vertices / VERTICES_PER_PART))
     members = _clusters(links, max(1, int(imbalance * n_vertices / parts))).components().label(placed, "vertex")
 
-    clusters = members.groupBy("component").agg(F.expr("count(*) AS size"), F.expr("percentile_approx(place, 0.5, 100) AS place"))
+    clusters = members.groupBy("component").agg(
+        F.expr("count(*) AS size"), F.expr("percentile_approx(place, 0.5, 100) AS place")
+    )
     lined_up = with_running_totals(with_position(clusters, "place", "component")[0], [], upto="size")
     dealt = lined_up.selectExpr("component", f"floor((upto - size / 2) * {parts} / {max(n_vertices, 1)}) AS region_id")
     assigned = materialize(join_summary(members, dealt, "component").select("vertex", "region_id"))
@@ -59,7 +65,9 @@ def _clusters(links: DataFrame, max_size: int) -> Forest:
     weighted = links.selectExpr("tail", "head", "place", "1D AS weight", "1L AS tail_size", "1L AS head_size")
     regions, merges = Regions.of(weighted), []
     while regions:
-        rows, rest = measured(regions.apply(partial(_cluster_region, max_size=max_size), CLUSTERED), fullest="max(n_open)")
+        rows, rest = measured(
+            regions.apply(partial(_cluster_region, max_size=max_size), CLUSTERED), fullest="max(n_open)"
+        )
         merges.append(rows.where("merged").select("tail", "head"))
         regions = regions.count > 1 and rest["fullest"] and regions.merged(rows.where("NOT merged"), rest["fullest"])
     return Forest(merges)

@@ -36,7 +36,9 @@ def strong_components(links: DataFrame) -> DataFrame:
         .agg(F.expr("bool_or(NOT backward) AS reaches"), F.expr("bool_or(backward) AS is_reached"))
     )
     mutual = hubs.where("reaches AND is_reached").join(blocks, "search")
-    gathered = mutual.groupBy("vertex").agg(F.expr("struct(sum(size) AS n_vertices, min(smallest) AS component_id) AS part"))
+    gathered = mutual.groupBy("vertex").agg(
+        F.expr("struct(sum(size) AS n_vertices, min(smallest) AS component_id) AS part")
+    )
     parts, largest = measured(
         join_summary(mutual, gathered, "vertex").groupBy("search").agg(F.max("part").alias("part")),
         block="min_by(search, struct(-part.n_vertices, part.component_id))",
@@ -46,9 +48,12 @@ def strong_components(links: DataFrame) -> DataFrame:
     relation = (
         hubs.join(of_main.selectExpr("vertex", "reaches AS main_reaches", "is_reached AS main_is_reached"), "vertex")
         .groupBy("search")
-        .agg(F.expr("bool_or(main_reaches AND is_reached) AS entered"), F.expr("bool_or(reaches AND main_is_reached) AS exited"))
+        .agg(
+            F.expr("bool_or(main_reaches AND is_reached) AS entered"),
+            F.expr("bool_or(reaches AND main_is_reached) AS exited"),
+        )
     )
-    role = "CASE WHEN entered AND exited THEN 'main' WHEN entered THEN 'no_exit' WHEN exited THEN 'no_entry' ELSE 'apart' END"
+    role = "if(entered, if(exited, 'main', 'no_exit'), if(exited, 'no_entry', 'apart'))"
     return join_summary(members, parts.join(relation, "search", "left"), "search").selectExpr(
         "vertex AS vertex_id", "part.component_id", "part.n_vertices", f"{role} AS role"
     )

@@ -45,7 +45,9 @@ REASON_BITS = 6
 def score_edits(ways: DataFrame, log: DataFrame) -> DataFrame:
     """Each log row with its ``score`` in bits, and the ``reasons`` that stand out, strongest first."""
     measured, n_changes = counted(_signals(ways, log))
-    readings = measured.selectExpr("seq", "osm_id", "op", "explode_outer(map_filter(bins, (signal, bin) -> bin > 0)) AS (signal, bin)")
+    readings = measured.selectExpr(
+        "seq", "osm_id", "op", "explode_outer(map_filter(bins, (signal, bin) -> bin > 0)) AS (signal, bin)"
+    )
     as_extreme = "sum(count) OVER (PARTITION BY signal ORDER BY bin DESC)"
     histogram = readings.groupBy("signal", "bin").count()
     # At most one row per signal and bin, however long the log is, so it is safe to broadcast.

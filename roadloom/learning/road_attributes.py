@@ -126,4 +126,6 @@ def predict_speed_limits(ways: DataFrame, output: str | None = None) -> DataFram
             (at, chance) -> if(at.below >= 0.5, at, struct(at.below + chance AS below, at.kmh + {SPEED_STEP} AS kmh))
         ).kmh"""
     predictions = rows.selectExpr("osm_id", "fold", "label AS label_kmh", f"{predicted} AS predicted_kmh")
-    return publish_model(output, model, predictions, "avg(abs({guess} - label_kmh))", "predicted_kmh", f"{median or 0}D")
+    return publish_model(
+        output, model, predictions, "avg(abs({guess} - label_kmh))", "predicted_kmh", f"{median or 0}D"
+    )

@@ -27,7 +27,9 @@ def trips(requests: DataFrame, vertices: DataFrame) -> DataFrame:
     """The distinct requests between stored vertices, with ``reach`` (log distance), UTC ``hour`` and label."""
     rows = requests.dropDuplicates(["request_id"])
     for side in ("source", "target"):
-        rows = rows.join(vertices.selectExpr(f"vertex_id AS {side}_vertex_id", f"struct(x, y) AS {side}"), f"{side}_vertex_id")
+        rows = rows.join(
+            vertices.selectExpr(f"vertex_id AS {side}_vertex_id", f"struct(x, y) AS {side}"), f"{side}_vertex_id"
+        )
     return rows.select(
         "request_id",
         "profile",

@@ -37,7 +37,10 @@ def with_profile_speeds(edges: DataFrame, speeds: DataFrame) -> DataFrame:
         .join(listed, ["profile", "highway"], "left")
         .join(defaults, "profile", "left")
         .selectExpr(
-            "profile", *edges.columns, "if(is_listed, listed_kmh, default_kmh) AS speed_kmh", "is_listed IS NULL AS used_default"
+            "profile",
+            *edges.columns,
+            "if(is_listed, listed_kmh, default_kmh) AS speed_kmh",
+            "is_listed IS NULL AS used_default",
         )
         .where(is_valid_speed("speed_kmh"))
     )

@@ -63,7 +63,11 @@ def loose_ends(lines: DataFrame) -> DataFrame:
     return (
         points_of(lines, "osm_id")
         .groupBy(*POINT)
-        .agg(F.expr("count(*) = 1 AND bool_or(is_end) AS loose"), F.max("osm_id").alias("osm_id"), F.max("pos").alias("pos"))
+        .agg(
+            F.expr("count(*) = 1 AND bool_or(is_end) AS loose"),
+            F.max("osm_id").alias("osm_id"),
+            F.max("pos").alias("pos"),
+        )
         .where("loose")
         .selectExpr("osm_id", "if(pos = 0, 'start', 'end') AS side", "x AS px", "y AS py")
     )

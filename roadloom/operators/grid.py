@@ -186,7 +186,13 @@ class _Sizes(NamedTuple):
         if shapes.kind == "point":
             return cls()
         cells, span = shapes.cell_count(size), f"greatest({', '.join(shapes.span(size))})"
-        totals = ["count(*)", f"count_if({cells} > {LARGE_SHAPE_CELLS})", f"sum({cells})", f"max({cells})", f"max({span})"]
+        totals = [
+            "count(*)",
+            f"count_if({cells} > {LARGE_SHAPE_CELLS})",
+            f"sum({cells})",
+            f"max({cells})",
+            f"max({span})",
+        ]
         return cls(*[value or 0 for value in shapes.rows.selectExpr(*totals).collect()[0]])
 
     @property

@@ -20,7 +20,9 @@ def summarize_classes(lines: DataFrame, junctions: DataFrame) -> DataFrame:
     """
     classes = lines.select("osm_id", tag("tags", "highway").alias("highway"), line_length("geometry").alias("length"))
     visits = passages(lines, junctions).join(classes, "osm_id").groupBy("highway", *POINT).count()
-    shares = classes.selectExpr("highway", "1L AS n_ways", "-1L AS n_edges", "0L AS n_vertices", "length AS total_length")
+    shares = classes.selectExpr(
+        "highway", "1L AS n_ways", "-1L AS n_edges", "0L AS n_vertices", "length AS total_length"
+    )
     shares = shares.union(visits.selectExpr("highway", "0L", "count", "1L", "0D"))
     return shares.groupBy("highway").agg(*[F.sum(name).alias(name) for name in shares.columns[1:]])
 

@@ -37,7 +37,9 @@ def _decoded_map(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     return load(spark, data_dir, "map_nodes"), load_spread(spark, data_dir, "map_ways")
 
 
-def import_extract(spark: SparkSession, data_dir: str, output: str | None = None, mapping: Mapping = ROADS) -> DataFrame:
+def import_extract(
+    spark: SparkSession, data_dir: str, output: str | None = None, mapping: Mapping = ROADS
+) -> DataFrame:
     """The full import: from binary extract files to a stored graph that can follow a change feed."""
     return edge_rows(imports.import_extract(spark, _extract_folder(spark, data_dir), output, mapping).read("edges"))
 
@@ -47,7 +49,9 @@ def import_ways(spark: SparkSession, data_dir: str, output: str | None = None, m
     return way_rows(imports.import_ways(*_decoded_map(spark, data_dir), output, mapping, updatable=False).read("ways"))
 
 
-def import_network(spark: SparkSession, data_dir: str, output: str | None = None, mapping: Mapping = ROADS) -> DataFrame:
+def import_network(
+    spark: SparkSession, data_dir: str, output: str | None = None, mapping: Mapping = ROADS
+) -> DataFrame:
     """Build and store the routable graph of decoded nodes and raw ways."""
     store = imports.import_network(*_decoded_map(spark, data_dir), output, mapping, updatable=False)
     return edge_rows(store.read("edges"))
@@ -107,7 +111,9 @@ def rejected_ways(spark: SparkSession, data_dir: str, output: str | None = None)
     nodes, raw_ways = _decoded_map(spark, data_dir)
     roads = one_per_key(assembly.roads_among(raw_ways), "osm_id")
     rejected = assembly.rejected(assembly.assemble_ways(roads, assembly.distinct_nodes(nodes)))
-    return write_table(rejected, output, "rejected_ways").selectExpr("osm_id", "reason", "size(refs) AS n_refs", "n_missing")
+    return write_table(rejected, output, "rejected_ways").selectExpr(
+        "osm_id", "reason", "size(refs) AS n_refs", "n_missing"
+    )
 
 
 def merge_node_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -81,7 +81,13 @@ def export_geojson_tiles(spark: SparkSession, data_dir: str, output: str | None
         for axis, name in enumerate(("lon", "lat"))
     ]
     return upkeep.export_tiles(load_spread(spark, data_dir, "network_edges"), output).selectExpr(
-        "id AS edge_id", "tile_x", "tile_y", "size(geometry.coordinates) AS n_points", *ends, "properties.highway", "properties.name"
+        "id AS edge_id",
+        "tile_x",
+        "tile_y",
+        "size(geometry.coordinates) AS n_points",
+        *ends,
+        "properties.highway",
+        "properties.name",
     )
 
 
@@ -113,7 +119,9 @@ def speed_cost_edges(spark: SparkSession, data_dir: str, output: str | None = No
 
 def maxspeed_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Real driving times per road from posted speed limits, falling back on the road class."""
-    return costing.driving_times(clean_lines(load(spark, data_dir, "road_ways")), load(spark, data_dir, "speed_profiles"))
+    return costing.driving_times(
+        clean_lines(load(spark, data_dir, "road_ways")), load(spark, data_dir, "speed_profiles")
+    )
 
 
 def ground_length_costs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

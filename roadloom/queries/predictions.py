@@ -21,4 +21,6 @@ def predict_road_class(spark: SparkSession, data_dir: str, output: str | None =
 
 def predict_travel_time(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A duration for every request, learned from the trips that were made."""
-    return predict_travel_times(load(spark, data_dir, "route_requests"), load(spark, data_dir, "network_vertices"), output)
+    return predict_travel_times(
+        load(spark, data_dir, "route_requests"), load(spark, data_dir, "network_vertices"), output
+    )

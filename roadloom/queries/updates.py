@@ -154,7 +154,9 @@ def classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log as a work list of way versions to remove and to add. An edit is one of each."""
     removed, added = changes.classify_changes(changes.compact_changes(_log(spark, data_dir)))
     work = removed.withColumn("step", F.lit("remove")).union(added.drop("tags").withColumn("step", F.lit("add")))
-    return work.select("osm_id", "step", F.size("geometry").alias("n_points"), checked_length("geometry").alias("length"))
+    return work.select(
+        "osm_id", "step", F.size("geometry").alias("n_points"), checked_length("geometry").alias("length")
+    )
 
 
 def merge_way_mutations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -43,11 +43,17 @@ def route_tree(hierarchy: Hierarchy, arcs: DataFrame, root: DataFrame) -> DataFr
     if n_plateau:
         entries = entries.join(plateau.selectExpr("tail AS vertex"), "vertex", "left_semi")
         hops = materialize(nearest_origins(build_hierarchy(plateau.withColumn("cost", F.lit(1.0))), entries))
-        steps = steps.unionByName(_with_values(plateau, hops, "hops").where("tail_hops < head_hops").select(*steps.columns))
+        steps = steps.unionByName(
+            _with_values(plateau, hops, "hops").where("tail_hops < head_hops").select(*steps.columns)
+        )
 
     last = steps.groupBy(F.col("head").alias("vertex")).agg(F.expr("min(struct(edge_id, tail)) AS last"))
     return costs.join(last, "vertex", "left").selectExpr(
-        "vertex AS vertex_id", "search AS root_id", "cost AS total_cost", "last.edge_id AS via_edge_id", "last.tail AS parent_id"
+        "vertex AS vertex_id",
+        "search AS root_id",
+        "cost AS total_cost",
+        "last.edge_id AS via_edge_id",
+        "last.tail AS parent_id",
     )
 
 

@@ -34,7 +34,10 @@ def track_latest_elements(changes: DataFrame, state: str, interval: str | None =
         changes.selectExpr(*CHANGE_KEY, "action", "seq", "lon_e7", "lat_e7", "array_size(refs) AS n_refs")
         .dropDuplicates(CHANGE_KEY)
         .groupBy("kind", "element_id")
-        .agg(F.expr("max(struct(version, action, seq, lon_e7, lat_e7, n_refs)) AS last"), F.expr("count(*) AS n_versions"))
+        .agg(
+            F.expr("max(struct(version, action, seq, lon_e7, lat_e7, n_refs)) AS last"),
+            F.expr("count(*) AS n_versions"),
+        )
         .select("kind", "element_id", "last.*", "n_versions")
     )
     return run_into_store(latest, state, "latest_elements", _upsert("latest_elements", "kind", "element_id"), interval)
@@ -45,7 +48,9 @@ def track_change_rates(
 ) -> StreamingQuery:
     """Keep ``change_rates``: edits per UTC hour, kind and action, and how long publication took."""
     rates = (
-        changes.selectExpr(*CHANGE_KEY, "action", "edited_at", "unix_micros(published_at) - unix_micros(edited_at) AS lag")
+        changes.selectExpr(
+            *CHANGE_KEY, "action", "edited_at", "unix_micros(published_at) - unix_micros(edited_at) AS lag"
+        )
         .dropDuplicates(CHANGE_KEY)
         .withColumn("lag_s", F.expr("(lag - pmod(lag, 1000000)) div 1000000"))
         .groupBy(F.window("edited_at", "1 hour").start.alias("hour_start"), "kind", "action")
@@ -55,7 +60,9 @@ def track_change_rates(
             F.expr("max(lag_s) AS max_lag_s"),
         )
     )
-    return run_into_store(rates, state, "change_rates", _upsert("change_rates", "hour_start", "kind", "action"), interval)
+    return run_into_store(
+        rates, state, "change_rates", _upsert("change_rates", "hour_start", "kind", "action"), interval
+    )
 
 
 def track_edit_sessions(
@@ -139,7 +146,9 @@ def track_request_demand(
 
     def step(store: Store, batch: DataFrame) -> bool:
         windows = batch.select("window_start").distinct()
-        known = store.merge("origin_demand", batch.join(squares, "vertex_id"), batch.select("window_start", "vertex_id"))
+        known = store.merge(
+            "origin_demand", batch.join(squares, "vertex_id"), batch.select("window_start", "vertex_id")
+        )
         demand = (
             known.join(windows, "window_start", "left_semi")
             .groupBy("window_start", "cell_x", "cell_y")

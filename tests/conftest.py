@@ -1,14 +1,16 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from roadloom.graph import peeling, regions
 from roadloom.operators import grid, ordering, skew
+from roadloom.queries.catalog import all_queries
 from roadloom.routing import relaxation, search
 from roadloom.session import get_session
 from roadloom.sources import store
 from tests.support.awkward import awkward_tables
-from tests.support.tables import Dataset, write_tables
+from tests.support.tables import Dataset, rows_of, write_tables
 
 # The limits at which the library changes strategy, lowered so that a few rows reach them.
 TIGHT_LIMITS = [
@@ -33,14 +35,13 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "3g",
-        # On tiny tables the optimizing compiler costs more time than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.default.parallelism": "4",
         "spark.sql.shuffle.partitions": "3",
         # Results must not depend on the session's time zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = get_session("local[4]", settings)
+    session = get_session("local[8]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -69,7 +70,32 @@ def awkward(spark, tmp_path_factory):
 
 @pytest.fixture(params=["given", "awkward"])
 def data(request):
-    """The given tables under the usual limits, and awkward ones under limits that force every fallback."""
-    if request.param == "awkward":
-        request.getfixturevalue("tight_limits")
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def outcomes(spark):
+    """Finished query runs, by dataset and query name."""
+    return {}
+
+
+@pytest.fixture
+def actual(request, spark, data, outcomes):
+    """The rows of the query that the test's ``query`` mark names.
+
+    The given tables run under the usual limits, the awkward ones under limits that force every
+    fallback. Small Spark jobs mostly wait, so the queries of all selected tests run side by side.
+    """
+    dataset = request.node.callspec.params["data"]
+    if dataset not in outcomes:
+        if dataset == "awkward":
+            request.getfixturevalue("tight_limits")
+        marks = [(item, item.get_closest_marker("query")) for item in request.session.items]
+        names = [mark.args[0] for item, mark in marks if mark and item.callspec.params["data"] == dataset]
+
+        def run(name):
+            return rows_of(all_queries()[name](spark, data.folder))
+
+        with ThreadPoolExecutor(4) as pool:
+            outcomes[dataset] = {name: pool.submit(run, name) for name in names}
+    return outcomes[dataset][request.node.get_closest_marker("query").args[0]].result()

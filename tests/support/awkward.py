@@ -78,7 +78,10 @@ def _lattice_line(rng, step=50.0, corner=0.0):
 def _roads(rng):
     drawn = [_lattice_line(rng) for _ in range(45)] + [_lattice_line(rng, 0.25, 600) for _ in range(40)]
     drawn += [*SPECIAL_LINES, *[drawn[0]] * 5, drawn[0][::-1]]
-    ways = [{"osm_id": 2**40 * (n % 3) + n - 6, "geometry": g, "tags": _sometimes(rng, _tags(rng))} for n, g in enumerate(drawn)]
+    ways = [
+        {"osm_id": 2**40 * (n % 3) + n - 6, "geometry": g, "tags": _sometimes(rng, _tags(rng))}
+        for n, g in enumerate(drawn)
+    ]
 
     def writes(count):
         ids = [way["osm_id"] for way in rng.sample(ways, 25)] + list(range(900, 910))
@@ -144,7 +147,9 @@ def _files(rng, tables):
         {**way, "refs": [ref or 0 for ref in way["refs"]], "tags": {k: v or "" for k, v in way["tags"].items()}}
         for way in tables["map_ways"]
     ]
-    rivals = [{**node, "version": 2, "lon_e7": node["lon_e7"] + 4000.3, "tags": {"": "a", "b": ""}} for node in nodes[:9]]
+    rivals = [
+        {**node, "version": 2, "lon_e7": node["lon_e7"] + 4000.3, "tags": {"": "a", "b": ""}} for node in nodes[:9]
+    ]
     files = {
         "a b.osm.pbf": [
             osm_files.data_block(nodes[:30], dense=False, granularity=10, offset=-700),
@@ -161,10 +166,16 @@ def _files(rng, tables):
 
     # Every file redraws its records' actions, so that equal versions of an element disagree.
     changes, change_files = tables["element_changes"], []
-    for feed, seq in [("minute", n) for n in (7, 8, 11, 999, 1000, 1001, 2 * 10**9)] + [("_a/b", 8), ("_a/b", 10), ("", -2)]:
+    for feed, seq in [("minute", n) for n in (7, 8, 11, 999, 1000, 1001, 2 * 10**9)] + [
+        ("_a/b", 8),
+        ("_a/b", 10),
+        ("", -2),
+    ]:
         records = [{**row, "action": _sometimes(rng, row["action"], "delete")} for row in rng.choices(changes, k=25)]
         payload = osm_files.change_file([] if seq == 11 else records)
-        change_files.append(dict(feed=feed, seq=seq, published_at=_moment(rng), payload=payload[:-9] if seq == 999 else payload))
+        change_files.append(
+            dict(feed=feed, seq=seq, published_at=_moment(rng), payload=payload[:-9] if seq == 999 else payload)
+        )
     return {"extract_blocks": blocks, "change_files": _repeated(rng, change_files)}
 
 
@@ -172,7 +183,10 @@ def _network(rng):
     places = {7 * (12 * i + j) - 300: (130.0 * i - 400, 130.0 * j - 4400) for i in range(12) for j in range(12)}
     ids = list(places)
     pairs = [(a, a + step) for a in ids for step in (7, 84) if a + step in places and rng.random() < 0.6]
-    pairs += [(ids[40], other) for other in rng.sample(ids[:70], 12)] + rng.sample(pairs, 8) + [(ids[5], ids[5]), (5000, 5000)]
+    pairs += [(ids[40], other) for other in rng.sample(ids[:70], 12)] + rng.sample(pairs, 8) + [
+        (ids[5], ids[5]),
+        (5000, 5000),
+    ]
     pairs += [(6000 + n, 6001 + n) for n in range(25)] + [(7000 + n, 7000 + (n + 1) % 5) for n in range(5)]
     places.update({6000 + n: (5000.0 + 40 * n, 0.0) for n in range(26)})
 
@@ -189,7 +203,9 @@ def _network(rng):
                 "source_vertex_id": _sometimes(rng, source, None, 0.02),
                 "target_vertex_id": _sometimes(rng, target, None, 0.02),
                 "geometry": _sometimes(rng, line(a, *bends, b), rng.choice(SPECIAL_LINES), 0.08),
-                "cost": _sometimes(rng, rng.choice([0.0, 0.1, 0.2, 100.0, 100.0, 250.0]), rng.choice([None, -1.0, NAN, INF]), 0.04),
+                "cost": _sometimes(
+                    rng, rng.choice([0.0, 0.1, 0.2, 100.0, 100.0, 250.0]), rng.choice([None, -1.0, NAN, INF]), 0.04
+                ),
                 "highway": tags.get("highway"),
                 "name": rng.choice(TAG_VALUES["name"]),
                 "oneway": _sometimes(rng, rng.choice(TAG_VALUES["oneway"]), None, 0.5),
@@ -201,7 +217,9 @@ def _network(rng):
     def request(number):
         source = _sometimes(rng, rng.choice([*places, 5000, 4001]), ids[40], 0.3)
         far = rng.choice([(None, 0.0), (NAN, 0.0), (0.0, 0.0), (3600.0, 3800.0), (1e300, -1e300)])
-        near = _sometimes(rng, (65.0 * rng.randrange(24) - 400, 65.0 * rng.randrange(24) - 4400), (-270.0, -4270.0), 0.2)
+        near = _sometimes(
+            rng, (65.0 * rng.randrange(24) - 400, 65.0 * rng.randrange(24) - 4400), (-270.0, -4270.0), 0.2
+        )
         return {
             "request_id": number,
             "requested_at": _moment(rng),

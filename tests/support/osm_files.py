@@ -178,7 +178,9 @@ def change_file(records):
             attributes["timestamp"] = f"{record['edited_at']:%Y-%m-%dT%H:%M:%SZ}"
         head = " ".join(f'{name}="{value}"' for name, value in attributes.items() if value is not None)
         body = "".join(f'<nd ref="{ref}"/>' for ref in record.get("refs") or [])
-        body += "".join(f"<tag k={quoteattr(k)} v={quoteattr(v or '')}/>" for k, v in (record.get("tags") or {}).items())
+        body += "".join(
+            f"<tag k={quoteattr(k)} v={quoteattr(v or '')}/>" for k, v in (record.get("tags") or {}).items()
+        )
         blocks.append(f"<{record['action']}><{record['kind']} {head}>{body}</{record['kind']}></{record['action']}>")
     return gzip.compress(f"<osmChange>{''.join(blocks)}</osmChange>".encode())
 

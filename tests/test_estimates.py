@@ -9,32 +9,34 @@ import pytest
 
 from roadloom.learning import road_attributes, travel_time
 from roadloom.learning.training import load_model
-from roadloom.queries import ingest, network, predictions, updates
+from roadloom.queries import predictions, updates
 from roadloom.sources.store import Store
 from roadloom.sources.tables import load
 from tests.support import roads
 from tests.support.tables import assert_same_rows, line, rows_of, write_tables
 
 
-def test_cost_quantiles_hold_the_right_ranks(spark, data):
+@pytest.mark.query("approx_cost_quantiles")
+def test_cost_quantiles_hold_the_right_ranks(actual, data):
     costs = defaultdict(list)
     for edge in data.rows("network_edges"):
         if edge["cost"] is not None and 0 <= edge["cost"] < math.inf:
             costs[edge["highway"]].append(edge["cost"])
-    actual = rows_of(network.approx_cost_quantiles(spark, data.folder))
-    assert_same_rows(actual, [dict(highway=h, n_edges=len(c), min_cost=min(c), max_cost=max(c)) for h, c in costs.items()])
+    assert_same_rows(
+        actual, [dict(highway=h, n_edges=len(c), min_cost=min(c), max_cost=max(c)) for h, c in costs.items()]
+    )
     for row in actual:
         ranked, n = sorted(costs[row["highway"]]), row["n_edges"]
         for q in (50, 90, 99):
             assert row[f"p{q}"] in ranked[max((q - 1) * n // 100 - 1, 0) : math.ceil((q + 1) * n / 100)]
 
 
-def test_tag_cardinality_is_close(spark, data):
+@pytest.mark.query("approx_tag_cardinality")
+def test_tag_cardinality_is_close(actual, data):
     values = defaultdict(list)
     for way in data.distinct("map_ways", "osm_id"):
         for key, value in way["tags"].items() if "highway" in way["tags"] else ():
             values[key].append(value)
-    actual = rows_of(ingest.approx_tag_cardinality(spark, data.folder))
     excluded = {key: key == "created_by" or key.startswith(("source", "tiger:")) for key in values}
     assert_same_rows(actual, [dict(tag_key=key, n_ways=len(values[key]), excluded=excluded[key]) for key in values])
     for row in actual:
@@ -53,9 +55,11 @@ def douglas_peucker_size(points):
     return 2 if gaps[at] <= 5 else douglas_peucker_size(points[: at + 1]) + douglas_peucker_size(points[at:]) - 1
 
 
-def test_simplified_lines_stay_close_with_few_points(spark, data):
-    lines = {edge["edge_id"]: points for edge in data.rows("network_edges") if (points := roads.clean(edge["geometry"]))}
-    actual = rows_of(network.simplify_edges(spark, data.folder))
+@pytest.mark.query("simplify_edges")
+def test_simplified_lines_stay_close_with_few_points(actual, data):
+    lines = {
+        edge["edge_id"]: points for edge in data.rows("network_edges") if (points := roads.clean(edge["geometry"]))
+    }
     assert_same_rows(actual, [dict(edge_id=edge_id, n_points=len(points)) for edge_id, points in lines.items()])
     for row in actual:
         points, kept = lines[row["edge_id"]], row["kept"]
@@ -87,7 +91,9 @@ def test_road_classes_beat_the_commonest_and_the_saved_model_repeats_them(spark,
 
     model, _ = load_model(Store(spark, str(tmp_path)))
     again = model.transform(road_attributes.way_features(load(spark, larger.folder, "road_ways"), "highway"))
-    classes = {osm_id: road_attributes.ROAD_CLASSES[int(number)] for osm_id, number in again["osm_id", "prediction"].collect()}
+    classes = {
+        osm_id: road_attributes.ROAD_CLASSES[int(number)] for osm_id, number in again["osm_id", "prediction"].collect()
+    }
     assert classes == {row["osm_id"]: row["predicted"] for row in rows}
 
 
@@ -118,7 +124,9 @@ def test_held_out_labels_do_not_reach_the_model(spark, awkward, tmp_path, query,
     for request in tables["route_requests"]:
         if request["request_id"] % 5 == 0:
             request["travel_s"] = 1e6
-    original, altered = (rows_of(query(spark, d.folder)[key, column]) for d in (awkward, write_tables(tmp_path, tables)))
+    original, altered = (
+        rows_of(query(spark, d.folder)[key, column]) for d in (awkward, write_tables(tmp_path, tables))
+    )
     assert_same_rows(altered, original)
     assert all(row[column] in road_attributes.ROAD_CLASSES or 0 < row[column] < math.inf for row in original)
 
@@ -126,7 +134,9 @@ def test_held_out_labels_do_not_reach_the_model(spark, awkward, tmp_path, query,
 def test_planted_vandalism_scores_highest(spark, larger, tmp_path):
     ways, log = larger.rows("road_ways"), larger.rows("way_change_log")
     logged = {row["osm_id"] for row in log}
-    victim = next(way for way in ways if way["osm_id"] not in logged and (way["tags"] or {}).get("highway") == "primary")
+    victim = next(
+        way for way in ways if way["osm_id"] not in logged and (way["tags"] or {}).get("highway") == "primary"
+    )
     # A made-up edit that drags a main road far away and strips its tags, and one that changes nothing.
     dragged = victim["geometry"][:1] + line((0, 0))
     same = dict(osm_id=victim["osm_id"], old_geometry=victim["geometry"])

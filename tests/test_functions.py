@@ -62,7 +62,9 @@ def test_ground_length_is_half_the_planar_length_at_sixty_degrees(evaluate):
     assert evaluate(projection.ground_length(LINE), [(0, y), (100, y)]) == pytest.approx(50)
 
 
-@pytest.mark.parametrize("points, tag_values, cost", [([(0, 0), (3, 4)], {}, 5), ([(0, 0), (3, 4)], None, None), (None, {}, None)])
+@pytest.mark.parametrize(
+    "points, tag_values, cost", [([(0, 0), (3, 4)], {}, 5), ([(0, 0), (3, 4)], None, None), (None, {}, None)]
+)
 def test_length_cost_is_null_if_either_argument_is(evaluate, points, tag_values, cost):
     assert evaluate(costs.length_cost(F.col(LINE), F.col(TAGS)), points, tag_values) == cost
 

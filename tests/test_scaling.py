@@ -93,7 +93,9 @@ def test_boxes_of_every_size_meet_exactly_once_in_a_crowd(spark, tight_limits):
         return x, y, x + rng.uniform(0, scale) / 8, y + rng.uniform(0, scale) / 8
 
     boxes = [box(scale) for scale in [4] * 150 + [1e3, 1e5, 1e7, 1e12] * 8] + [(-1e9, -1e9, 1e9, 1e9)]
-    frame = spark.createDataFrame(enumerate(boxes), "osm_id long, box struct<xmin double, ymin double, xmax double, ymax double>")
+    frame = spark.createDataFrame(
+        enumerate(boxes), "osm_id long, box struct<xmin double, ymin double, xmax double, ymax double>"
+    )
     frame = workspace.materialize(frame)
 
     def overlap(a, b):

@@ -53,7 +53,9 @@ def test_unsound_graphs_are_refused(spark, junctions, target, message):
 def test_the_check_counts_repeated_keys(spark):
     vertices = spark.createDataFrame([(1, 0.0, 0.0), (1, 0.0, 0.0), (2, 0.0, 0.0)], schemas.VERTICES)
     ring = (5, None, 1, 2, line((0, 0), (1, 1), (0, 0)), 1.0, None, None, None)
-    found = dict(check_network(vertices, spark.createDataFrame([ring] * 3, schemas.EDGES)).where("violations > 0").collect())
+    found = dict(
+        check_network(vertices, spark.createDataFrame([ring] * 3, schemas.EDGES)).where("violations > 0").collect()
+    )
     assert found == {"duplicate_edge_id": 2, "duplicate_vertex_id": 1, "duplicate_point": 2, "null_osm_id": 3}
 
 
@@ -140,7 +142,9 @@ def test_import_follow_and_check_from_the_command_line(spark, tmp_path, extracts
         path.write_bytes(content)
     assert main(["follow", "--changes", str(changes), "--state", state]) == 0
     store = Store(spark, state)
-    roads.assert_network(rows_of(edge_rows(store.read("edges"))), roads.edge_rows(roads.imported_map(snapshot, records)))
+    roads.assert_network(
+        rows_of(edge_rows(store.read("edges"))), roads.edge_rows(roads.imported_map(snapshot, records))
+    )
     assert store.read("applied_files").collect() == [("minute", 41)]
     assert store.read("bad_files").select("seq").collect() == [(43,)]
 

@@ -78,7 +78,9 @@ def test_a_running_stream_clears_away_only_its_own_old_folders(spark, tmp_path,
     def step(store, batch):
         return store.write("last", batch) is not None
 
-    query = runner.run_into_store(watch_folder(spark, str(landing), "id bigint"), earlier.folder, "ids", step, "0 seconds")
+    query = runner.run_into_store(
+        watch_folder(spark, str(landing), "id bigint"), earlier.folder, "ids", step, "0 seconds"
+    )
     try:
         for number in range(4):
             write_rows(tmp_path / "next.parquet", "id bigint", [{"id": number}])

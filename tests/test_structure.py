@@ -33,16 +33,18 @@ def kruskal(edges):
     return chosen
 
 
-def test_connected_components(spark, data, edges):
+@pytest.mark.query("connected_components")
+def test_connected_components(actual, edges):
     leaving, expected = Counter(edge["source_vertex_id"] for edge in edges.values()), []
     for group in components(edges.values()):
         totals = dict(component_id=min(group), n_vertices=len(group), n_edges=sum(leaving[vertex] for vertex in group))
         expected += [dict(vertex_id=vertex, **totals) for vertex in group]
-    assert_same_rows(rows_of(structure.connected_components(spark, data.folder)), expected)
+    assert_same_rows(actual, expected)
 
 
-def test_spanning_forest(spark, data, edges):
-    assert_same_rows(rows_of(structure.spanning_forest(spark, data.folder)), kruskal(edges.values()))
+@pytest.mark.query("spanning_forest")
+def test_spanning_forest(actual, edges):
+    assert_same_rows(actual, kruskal(edges.values()))
 
 
 def test_spanning_forest_when_regions_cannot_merge(spark, awkward, tight_limits, monkeypatch):
@@ -51,7 +53,8 @@ def test_spanning_forest_when_regions_cannot_merge(spark, awkward, tight_limits,
     assert_same_rows(rows_of(structure.spanning_forest(spark, awkward.folder)), expected)
 
 
-def test_strong_components(spark, data, edges):
+@pytest.mark.query("strong_components")
+def test_strong_components(actual, edges):
     forward, backward = (graphs.adjacency(edges.values(), True, reverse) for reverse in (False, True))
     left, found = set(forward), []
     while left:
@@ -62,14 +65,20 @@ def test_strong_components(spark, data, edges):
     entered, exited = graphs.distances(forward, main), graphs.distances(backward, main)
     roles = {(True, True): "main", (True, False): "no_exit", (False, True): "no_entry", (False, False): "apart"}
     expected = [
-        dict(vertex_id=vertex, component_id=smallest, n_vertices=len(group), role=roles[vertex in entered, vertex in exited])
+        dict(
+            vertex_id=vertex,
+            component_id=smallest,
+            n_vertices=len(group),
+            role=roles[vertex in entered, vertex in exited],
+        )
         for group, smallest in zip(found, map(min, found))
         for vertex in group
     ]
-    assert_same_rows(rows_of(structure.strong_components(spark, data.folder)), expected)
+    assert_same_rows(actual, expected)
 
 
-def test_contract_chains(spark, data, edges):
+@pytest.mark.query("contract_chains")
+def test_contract_chains(actual, edges):
     meeting = defaultdict(list)
     for edge_id, edge in edges.items():
         for vertex in ends(edge):
@@ -77,14 +86,20 @@ def test_contract_chains(spark, data, edges):
     through = {vertex: ids for vertex, ids in meeting.items() if len(ids) == len(set(ids)) == 2}
     expected = []
     for chain in graphs.groups(edges, through.values()):
-        a, b = sorted(vertex for edge_id in chain for vertex in ends(edges[edge_id]) if vertex not in through) or (None, None)
+        a, b = sorted(vertex for edge_id in chain for vertex in ends(edges[edge_id]) if vertex not in through) or (
+            None,
+            None,
+        )
         total = sum(edges[edge_id]["cost"] for edge_id in chain)
         expected.append(dict(chain_id=min(chain), end_a=a, end_b=b, n_edges=len(chain), total_cost=total))
-    assert_same_rows(rows_of(structure.contract_chains(spark, data.folder)), expected)
+    assert_same_rows(actual, expected)
 
 
-def test_peel_dead_ends(spark, data, edges):
-    neighbours = {vertex: {other for other, _ in arcs} - {vertex} for vertex, arcs in graphs.adjacency(edges.values()).items()}
+@pytest.mark.query("peel_dead_ends")
+def test_peel_dead_ends(actual, edges):
+    neighbours = {
+        vertex: {other for other, _ in arcs} - {vertex} for vertex, arcs in graphs.adjacency(edges.values()).items()
+    }
     left, expected = set(neighbours), []
     for layer in count(1):
         peeled = {vertex for vertex in left if len(neighbours[vertex] & left) <= 1}
@@ -93,10 +108,11 @@ def test_peel_dead_ends(spark, data, edges):
         left -= peeled
         expected += [dict(vertex_id=vertex, round_no=layer, in_core=False) for vertex in peeled]
     expected += [dict(vertex_id=vertex, round_no=None, in_core=True) for vertex in left]
-    assert_same_rows(rows_of(structure.peel_dead_ends(spark, data.folder)), expected)
+    assert_same_rows(actual, expected)
 
 
-def test_critical_edges(spark, data, edges):
+@pytest.mark.query("critical_edges")
+def test_critical_edges(actual, edges):
     size = {vertex: len(group) for group in components(edges.values()) for vertex in group}
     meeting = defaultdict(list)
     for edge in edges.values():
@@ -108,7 +124,9 @@ def test_critical_edges(spark, data, edges):
         seen, waiting = [{end} for end in ends(closed)], [[end] for end in ends(closed)]
         while all(waiting):
             side = len(seen[1]) < len(seen[0])
-            found = {end for edge in meeting[waiting[side].pop(0)] if edge is not closed for end in ends(edge)} - seen[side]
+            found = {end for edge in meeting[waiting[side].pop(0)] if edge is not closed for end in ends(edge)} - seen[
+                side
+            ]
             if found & seen[not side]:
                 return None
             seen[side] |= found
@@ -120,10 +138,11 @@ def test_critical_edges(spark, data, edges):
         for edge_id, edge in edges.items()
         if len(set(ends(edge))) == 2 and (side := source_side(edge))
     ]
-    assert_same_rows(rows_of(structure.critical_edges(spark, data.folder)), expected)
+    assert_same_rows(actual, expected)
 
 
-def test_merge_streets(spark, data, edges):
+@pytest.mark.query("merge_streets")
+def test_merge_streets(actual, edges):
     meeting = defaultdict(list)
     for edge_id, edge in edges.items():
         if name := re.sub(" +", " ", (edge["name"] or "").strip(" ")).lower():
@@ -140,7 +159,7 @@ def test_merge_streets(spark, data, edges):
         }
         for street in graphs.groups(named, [link for ids in meeting.values() for link in pairwise(ids)])
     ]
-    assert_same_rows(rows_of(structure.merge_streets(spark, data.folder)), expected)
+    assert_same_rows(actual, expected)
 
 
 def test_every_vertex_is_in_one_balanced_region(spark, data, edges):
