@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadloom.operators import grid
 from roadloom.operators.grid import Shapes, spatial_join
 from roadloom.operators.junctions import POINT
-from roadloom.operators.lines import interior_points_of, points_of, segments_of
+from roadloom.operators.lines import distinct_lines, interior_points_of, points_of, segments_of
 from roadloom.operators.proximity import closest, landmarks_of, project_onto_segments, search_squares
 from roadloom.operators.skew import join_many_to_many, join_summary
 from roadloom.workspace import materialize
 
 SEGMENT = ["ax", "ay", "bx", "by"]
+FIRST, SECOND = ["level", *SEGMENT], ["other_level", "cx", "cy", "dx", "dy"]
 # Comparing all segments with each other takes work quadratic in a cell's load, so cells are smaller.
 FINE_CELL = 64.0
+# This many of the busiest points get a join of their own; the general join copes with the rest.
+MAX_HUBS = 8
 
 
 def _side(a: str, b: str, p: str) -> str:
@@ -31,21 +37,13 @@ def level_crossings(lines: DataFrame) -> DataFrame:
     on_ground = lines.where("coalesce(tags['bridge'], 'no') = 'no' AND coalesce(tags['tunnel'], 'no') = 'no'")
     levelled = on_ground.selectExpr("osm_id", "geometry", "coalesce(tags['layer'], '0') AS level")
     segments = segments_of(levelled, "osm_id", "level")
-    first, second = ["level", *SEGMENT], ["other_level", "cx", "cy", "dx", "dy"]
-    shapes = materialize(segments.select(*first).distinct())
-
-    crossing = f"""
-        level = other_level AND (ax < cx OR (ax = cx AND ay < cy))
-        AND signum({_side("a", "b", "c")}) * signum({_side("a", "b", "d")}) < 0
-        AND signum({_side("c", "d", "a")}) * signum({_side("c", "d", "b")}) < 0
-    """
-    pairs = spatial_join(Shapes.segments(shapes), Shapes.segments(shapes.toDF(*second), "c", "d"), crossing, FINE_CELL)
-    owners = segments.selectExpr(*first, "struct(osm_id, pos) AS one")
+    pairs = _crossing_pairs(materialize(segments.select(*FIRST).distinct()))
+    owners = segments.selectExpr(*FIRST, "struct(osm_id, pos) AS one")
     share = f"{_side('c', 'd', 'a')} / ({_side('c', 'd', 'a')} - {_side('c', 'd', 'b')})"
     return (
         materialize(pairs.distinct())
-        .join(owners, first)
-        .join(owners.toDF(*second, "other"), second)
+        .join(owners, FIRST)
+        .join(owners.toDF(*SECOND, "other"), SECOND)
         .where("one.osm_id != other.osm_id")
         .selectExpr(
             "least(one, other).osm_id AS osm_id_a",
@@ -58,6 +56,28 @@ def level_crossings(lines: DataFrame) -> DataFrame:
     )
 
 
+def _crossing_pairs(segments: DataFrame) -> DataFrame:
+    """The pairs of distinct segments that cross, each in one order but possibly repeated.
+
+    Segments with a common end cannot cross, yet no grid separates them. So where very many meet at
+    one point, they are compared only with the others.
+    """
+
+    def crossing(left: DataFrame, right: DataFrame, condition: str = "true") -> DataFrame:
+        sides = [f"signum({_side(a, b, c)}) * signum({_side(a, b, d)}) < 0" for a, b, c, d in ("abcd", "cdab")]
+        test = " AND ".join([condition, "level = other_level", *sides])
+        return spatial_join(Shapes.segments(left), Shapes.segments(right.toDF(*SECOND), "c", "d"), test, FINE_CELL)
+
+    degrees = segments.selectExpr("stack(2, ax, ay, bx, by) AS (x, y)").groupBy(*POINT).count()
+    hubs = degrees.where(f"count > {grid.CROWD}").orderBy(F.desc("count"), *POINT).limit(MAX_HUBS).collect()
+    found = []
+    for x, y, _ in hubs:
+        at_hub = F.expr(f"(ax = {x}D AND ay = {y}D) OR (bx = {x}D AND by = {y}D)")
+        spokes, segments = segments.where(at_hub), segments.where(~at_hub)
+        found.append(crossing(segments, spokes))
+    return reduce(DataFrame.unionByName, found, crossing(segments, segments, "(ax < cx OR (ax = cx AND ay < cy))"))
+
+
 def loose_ends(lines: DataFrame) -> DataFrame:
     """The way ends (``osm_id, side, px, py``) that no other position of any way lists."""
     return (
@@ -75,9 +95,9 @@ def loose_ends(lines: DataFrame) -> DataFrame:
 
 def near_misses(lines: DataFrame, max_gap: float = 2.0, min_gap: float = 0.001) -> DataFrame:
     """The loose ends that stop more than ``min_gap`` and at most ``max_gap`` short of another way."""
-    ends = loose_ends(lines)
-    squares = search_squares(ends, landmarks_of(lines, "osm_id"), max_gap, own_id="osm_id")
-    others = segments_of(lines.withColumnRenamed("osm_id", "near_osm_id"), "near_osm_id")
+    ends, targets = loose_ends(lines), materialize(distinct_lines(lines, "osm_id"))
+    squares = search_squares(ends, landmarks_of(targets, "osm_id"), max_gap, own_id="osm_id")
+    others = segments_of(targets.withColumnRenamed("osm_id", "near_osm_id"), "near_osm_id")
     near = project_onto_segments(spatial_join(Shapes.segments(others), squares, "osm_id != near_osm_id"))
     return (
         closest(near.where("distance <= reach"), ends.columns, ["near_osm_id"])

@@ -14,6 +14,7 @@ Either way every pair is found; the grid only decides how much work that takes.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Literal, NamedTuple
@@ -21,7 +22,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadloom.operators.skew import SLICE_ROWS
+from roadloom.operators.skew import SLICE_ROWS, sized
 from roadloom.workspace import counted, materialize, parallelism, together
 
 CELL = ["cell_x", "cell_y"]
@@ -35,9 +36,9 @@ REACH = 2.0**31
 # Rounding may put a computed point on a segment this far from the true one.
 SLACK = 1e-5
 
+# A shape is large above this many cells, and a cell is crowded above this many shapes of each side.
 LARGE_SHAPE_CELLS = 256
 CROWD = 1024
-BROADCAST_ROWS = 500_000
 
 
 def cell_index(value: str, size: float) -> str:
@@ -155,15 +156,14 @@ def _join(left: Shapes, right: Shapes, pairing: _Pairing, size: float) -> DataFr
     )
     pairing = replace(pairing, crowded=fullest + right_sizes.large > CROWD)
     if not left_sizes.sprawl and not right_sizes.sprawl:
-        few = max(n_small, right_sizes.cells) <= BROADCAST_ROWS
-        return pairing.pairs(left.on_grid(size), right.on_grid(size), size, few)
+        return pairing.pairs(left.on_grid(size), right.on_grid(size), size, max(n_small, right_sizes.cells))
 
     small_left, small_right = small_left.on_grid(size), small_right.on_grid(size)
     placed = small_left.rows
     if left_sizes.large:
         large_left = large_left.over(materialize(large_left.rows))
         placed = placed.unionByName(_descend(large_left, small_right, size, left_sizes.span).rows)
-    found = [pairing.pairs(left.over(placed), small_right, size, n_small <= BROADCAST_ROWS)]
+    found = [pairing.pairs(left.over(placed), small_right, size, n_small)]
     if right_sizes.large:
         large_right = large_right.over(materialize(large_right.rows))
         found.append(pairing.pairs(small_left, _descend(large_right, small_left, size, right_sizes.span), size))
@@ -236,8 +236,8 @@ class _Pairing:
     how: str
     crowded: bool = False
 
-    def pairs(self, left: Shapes, right: Shapes, size: float, few: bool = False) -> DataFrame:
-        others = right.over(right.rows.hint("broadcast" if few else "merge"))
+    def pairs(self, left: Shapes, right: Shapes, size: float, n_right: float = math.inf) -> DataFrame:
+        others = right.over(sized(right.rows, n_right))
         crowds, n_crowds = None, 0
         if self.crowded:
             crowds, n_crowds = counted(_loads(left, right).where(f"least(n_left, n_right) > {CROWD}"))

@@ -15,6 +15,11 @@ def clean_lines(rows: DataFrame) -> DataFrame:
     return rows.where(is_usable_line("geometry")).withColumn("geometry", merge_repeats("geometry"))
 
 
+def distinct_lines(lines: DataFrame, key: str) -> DataFrame:
+    """Each distinct ``geometry`` once, under the smallest key that has it."""
+    return lines.groupBy("geometry").agg(F.min(key).alias(key))
+
+
 def points_of(lines: DataFrame, *keep: str) -> DataFrame:
     """One row per listed point: the kept columns, ``pos`` from 0, ``x``, ``y`` and ``is_end``."""
     points = lines.selectExpr(*keep, "size(geometry) - 1 AS last", "posexplode_outer(geometry) AS (pos, p)")

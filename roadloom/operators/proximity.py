@@ -2,31 +2,26 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadloom.functions.geometry import bbox, is_finite, line_length
-from roadloom.operators import grid
-from roadloom.operators.grid import CELL, Shapes, cell_index, spatial_filter, spatial_join
+from roadloom.operators.box_counts import count_in_boxes
+from roadloom.operators.grid import SLACK, Shapes, cell_index, spatial_filter, spatial_join
 from roadloom.operators.junctions import POINT
-from roadloom.operators.lines import interior_points_of, points_of, segments_of
+from roadloom.operators.lines import distinct_lines, interior_points_of, points_of, segments_of
 from roadloom.operators.skew import join_many_to_many, join_summary
-from roadloom.workspace import materialize, measured, parallelism, together
+from roadloom.workspace import materialize
 
 PLACE = ["px", "py"]
 # Distances that differ by no more than this count as equal.
 TIE = 1e-6
 # How many ever finer grids are probed for a first guess at the nearest neighbour.
 GUESS_LEVELS = 6
-# Counting refines in small steps, so that its work follows the rim of a box and not its area.
-COUNT_FANOUT = 4
 
 
-def boxes_of(lines: DataFrame, key: str = "osm_id", name: str = "box") -> DataFrame:
-    return lines.select(F.expr(key), bbox("geometry").alias(name))
+def boxes_of(lines: DataFrame) -> DataFrame:
+    return lines.select("osm_id", bbox("geometry").alias("box"))
 
 
 def squares_around(places: DataFrame, reach: str, name: str = "box") -> Shapes:
@@ -40,67 +35,6 @@ def junctions_in_bbox(lines: DataFrame, junctions: DataFrame) -> DataFrame:
     return spatial_join(Shapes.boxes(boxes_of(lines)), Shapes.points(junctions)).drop("box")
 
 
-def count_in_boxes(boxes: DataFrame, points: DataFrame) -> DataFrame:
-    """Per row of ``osm_id, box`` that holds any, the number of distinct ``points`` inside, as ``n_in_box``.
-
-    A box may span the map, so points are counted by the cell. Where a box holds all points of a cell
-    it takes their total; only the cells on its rim are refined or compared point by point.
-    """
-    shapes, tasks = Shapes.boxes(boxes), parallelism(boxes.sparkSession)
-    span = f"greatest({', '.join(shapes.span(grid.CELL_SIZE))})"
-    (boxes, widest), (base, fullest) = together(
-        boxes.sparkSession,
-        lambda: measured(boxes.selectExpr("*", f"{span} AS span"), span="coalesce(max(span), 0)"),
-        lambda: _cell_summaries(points, grid.CELL_SIZE),
-    )
-    counts, rim = [], None
-    for level in count(grid.coarse_levels(widest["span"], COUNT_FANOUT), -1):
-        size, limit = grid.CELL_SIZE * COUNT_FANOUT**level, grid.FANOUT * COUNT_FANOUT**level
-        cells, fullest = (_coarsened(base, level), fullest) if level >= 0 else _cell_summaries(points, size)
-        placed = [] if rim is None else [shapes.over(rim.repartition(tasks)).refined(size, COUNT_FANOUT).rows]
-        if level >= 0:
-            entering = boxes.where(f"span <= {limit} AND span > {limit / COUNT_FANOUT if level else 0}")
-            placed.append(shapes.over(entering.drop("span")).on_grid(size).rows)
-        met = _meet_cells(reduce(DataFrame.unionByName, placed), cells)
-        last = level <= 0 and (fullest["n"] <= grid.CROWD or size <= grid.SMALLEST_CELL)
-        met = met if last else materialize(met)
-        counts.append(met.where("holds_all").select("osm_id", "box", "n"))
-        rim = met.where("NOT holds_all")
-        if level <= 0:
-            sparse, gridded = f"{last} OR n <= {grid.CROWD}", Shapes.points(points).on_grid(size)
-            compared = rim.where(sparse).join(gridded.rows, CELL)
-            inside = compared.where("x BETWEEN box.xmin AND box.xmax AND y BETWEEN box.ymin AND box.ymax")
-            counts.append(inside.selectExpr("osm_id", "box", "1L AS n"))
-            rim, points = rim.where(f"NOT ({sparse})"), gridded.within(cells.where(f"NOT ({sparse})")).rows
-        if last:
-            return reduce(DataFrame.union, counts).groupBy("osm_id", "box").agg(F.sum("n").alias("n_in_box"))
-        rim = rim.select("osm_id", "box", *CELL)
-
-
-def _meet_cells(boxes: DataFrame, cells: DataFrame) -> DataFrame:
-    holds_all = "box.xmin <= xmin AND xmax <= box.xmax AND box.ymin <= ymin AND ymax <= box.ymax"
-    return (
-        boxes.join(cells.hint("shuffle_hash"), CELL)
-        .where("box.xmin <= xmax AND xmin <= box.xmax AND box.ymin <= ymax AND ymin <= box.ymax")
-        .selectExpr("osm_id", "box", *CELL, "n", f"{holds_all} AS holds_all")
-    )
-
-
-def _cell_summaries(points: DataFrame, size: float) -> tuple[DataFrame, dict[str, int]]:
-    """The number ``n`` of points in each cell and their box, and the largest ``n``."""
-    extremes = [F.expr(f"{end}({axis}) AS {axis}{end}") for end in ("min", "max") for axis in POINT]
-    cells = Shapes.points(points).on_grid(size).rows.groupBy(*CELL)
-    return measured(cells.agg(F.expr("count(*) AS n"), *extremes), n="coalesce(max(n), 0)")
-
-
-def _coarsened(summaries: DataFrame, level: int) -> DataFrame:
-    if not level:
-        return summaries
-    extremes = [F.expr(f"{end}({axis}{end}) AS {axis}{end}") for end in ("min", "max") for axis in POINT]
-    cells = summaries.groupBy(*[F.expr(f"floor({name} / {COUNT_FANOUT**level}) AS {name}") for name in CELL])
-    return cells.agg(F.expr("sum(n) AS n"), *extremes)
-
-
 def junction_counts_by_box(lines: DataFrame, junctions: DataFrame) -> DataFrame:
     """Each way's box with the number of junctions in it and the number of those that the way lists."""
     listed = points_of(lines, "osm_id").join(junctions, POINT, "left_semi")
@@ -169,7 +103,7 @@ def search_squares(places: DataFrame, landmarks: DataFrame, radius: float, own_i
     chosen = [F.expr(f"{end}_by({name}, id) AS {end}_{name}") for end in ends for name in ("id", *POINT)]
     marks = landmarks.selectExpr("*", cells(*POINT)).groupBy("cell").agg(*chosen)
     gaps = ", ".join(f"if({end}_id <=> {own_id}, NULL, hypot({end}_x - px, {end}_y - py))" for end in ends)
-    reach = F.expr(f"min(least({gaps}, {radius}D)) + {grid.SLACK}D AS reach")
+    reach = F.expr(f"min(least({gaps}, {radius}D)) + {SLACK}D AS reach")
     probed = join_summary(places.selectExpr("*", cells(*PLACE)), marks, "cell", "left")
     return squares_around(materialize(probed.groupBy(*places.columns).agg(reach)), "reach")
 
@@ -214,6 +148,7 @@ def closest(candidates: DataFrame, keys: list[str], choice: list[str]) -> DataFr
 
 def nearest_edges(places: DataFrame, edges: DataFrame, radius: float) -> DataFrame:
     """Per distinct place with a clean edge line within ``radius``, the closest point on the nearest one."""
+    edges = materialize(distinct_lines(edges, "edge_id"))
     squares = search_squares(places, landmarks_of(edges, "edge_id"), radius)
     near = project_onto_segments(spatial_join(Shapes.segments(segments_of(edges, "edge_id")), squares))
     best = closest(near.where("distance <= reach"), PLACE, ["edge_id", "pos", "share"]).where(f"distance <= {radius}D")

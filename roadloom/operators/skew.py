@@ -9,6 +9,16 @@ from roadloom.workspace import counted, parallelism
 
 # A hot key's rows are cut into slices of about this size before they meet their partners.
 SLICE_ROWS = 256
+# The most rows, of a few numbers each, that are broadcast.
+BROADCAST_ROWS = 500_000
+
+
+def sized(rows: DataFrame, n_rows: float) -> DataFrame:
+    """Mark narrow rows, of which there are at most ``n_rows``, for a broadcast join or else a sort-merge join.
+
+    Left to its estimates, which ignore ``explode``, Spark might broadcast the other side instead.
+    """
+    return rows.hint("broadcast" if n_rows <= BROADCAST_ROWS else "merge")
 
 
 def one_per_key(rows: DataFrame, key: str, order: str | None = None) -> DataFrame:

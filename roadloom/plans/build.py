@@ -10,6 +10,7 @@ from roadloom.operators.junctions import Split, build_junctions
 from roadloom.operators.lines import clean_lines
 from roadloom.operators.refresh import RoadGraph
 from roadloom.sources.store import Store
+from roadloom.workspace import scratch_scope
 
 
 def build_graph(
@@ -20,7 +21,8 @@ def build_graph(
     ``rule`` chooses the columns and costs of the edges; with None, no edges are built.
     """
     store = Store(ways.sparkSession, output).clear()
-    stage_graph(store, clean_lines(ways.select("osm_id", "geometry", "tags")), split, rule)
+    with scratch_scope(store.spark):
+        stage_graph(store, clean_lines(ways.select("osm_id", "geometry", "tags")), split, rule)
     return store.publish()
 
 

@@ -57,12 +57,13 @@ def import_network(
     return edge_rows(store.read("edges"))
 
 
-def import_layers(
-    spark: SparkSession, data_dir: str, output: str | None = None, mapping: Mapping = TRANSPORT_LAYERS
-) -> DataFrame:
+def import_layers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Import roads, railways and waterways as separate tables of lines in one pass over the nodes."""
-    store = imports.import_layers(*_decoded_map(spark, data_dir), output, mapping)
-    layers = [way_rows(store.read(name)).selectExpr(f"'{name}' AS target_table", "*") for name in mapping.tables]
+    store = imports.import_ways(*_decoded_map(spark, data_dir), output, TRANSPORT_LAYERS, updatable=False)
+    layers = [
+        way_rows(store.read(imports.layer_table(name))).selectExpr(f"'{name}' AS target_table", "*")
+        for name in TRANSPORT_LAYERS.tables
+    ]
     return reduce(DataFrame.union, layers)
 
 

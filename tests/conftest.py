@@ -16,6 +16,7 @@ from tests.support.tables import Dataset, rows_of, write_tables
 TIGHT_LIMITS = [
     (ordering, "BLOCK_ROWS", 7),
     (skew, "SLICE_ROWS", 3),
+    (skew, "BROADCAST_ROWS", 3),
     (grid, "CROWD", 40),
     (regions, "MIN_REGION_ROWS", 16),
     (regions, "REGION_ROWS", 160),

@@ -12,12 +12,15 @@ import pytest
 from roadloom import workspace
 from roadloom.operators import edges, grid, junctions, ordering
 from roadloom.operators.assembly import assemble_ways, distinct_nodes
+from roadloom.operators.box_counts import count_in_boxes
 from roadloom.operators.grid import Shapes
 from roadloom.operators.lines import clean_lines
-from roadloom.operators.proximity import count_in_boxes
 from roadloom.operators.skew import join_summary, one_per_key
+from roadloom.queries import equivalent_sql
+from roadloom.queries.topology import unnoded_crossings
 from roadloom.sources.store import write_table
 from roadloom.sources.tables import load
+from tests.support.tables import assert_same_rows, line, rows_of, write_tables
 
 
 def plan_of(frame):
@@ -110,6 +113,14 @@ def test_boxes_of_every_size_meet_exactly_once_in_a_crowd(spark, tight_limits):
     assert dict(counts["osm_id", "n_in_box"].collect()) == expected
 
 
+def test_crossings_around_a_hub_are_all_found(spark, tmp_path, tight_limits):
+    spokes = [line((0, 0), (x, 50)) for x in range(-50, 50)] + [line((x, -9), (70, 60)) for x in range(60)]
+    drawn = [*spokes, line((-99, 7), (99, 8)), line((-80, 0), (-80, 20))]
+    star = write_tables(tmp_path, {"road_ways": [dict(osm_id=n, geometry=g) for n, g in enumerate(drawn)]})
+    expected = star.sql(equivalent_sql("unnoded_crossings"))
+    assert_same_rows(rows_of(unnoded_crossings(spark, star.folder)), expected)
+
+
 def test_intermediate_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
     with workspace.scratch_scope(spark):
         (rows,) = workspace.together(spark, lambda: workspace.materialize(spark.range(3)))

@@ -16,6 +16,7 @@ from roadloom.queries import ingest, network
 from roadloom.queries.layouts import edge_rows
 from roadloom.queries.updates import merge_way_mutations
 from roadloom.sources.change_files import change_file_path
+from roadloom.sources.mapping import ROADS
 from roadloom.sources.store import Store
 from roadloom.sources.tables import load
 from tests.support import osm_files, roads
@@ -126,8 +127,12 @@ def extracts(tmp_path):
 def test_import_follow_and_check_from_the_command_line(spark, tmp_path, extracts, capsys):
     folder, snapshot = extracts
     state, changes = str(tmp_path / "state"), tmp_path / "changes"
-    assert main(["import", "--extracts", folder, "--output", state]) == 0
+    fences = {"mapping": {"barrier": ["fence"]}, "columns": [{"name": "id", "type": "id"}]}
+    mapping = tmp_path / "mapping.json"
+    mapping.write_text(json.dumps({**ROADS.document, "tables": {**ROADS.document["tables"], "fences": fences}}))
+    assert main(["import", "--extracts", folder, "--output", state, "--mapping", str(mapping)]) == 0
     store = Store(spark, state)
+    assert store.read("layer_fences").collect() == [(2,)]
     assert store.read("ways").select("osm_id", "tags").collect() == [(1, ROAD)]
     assert store.read("rejected_ways").select("osm_id", "reason").collect() == [(3, "missing_node")]
     assert store.read("bad_blocks").select("block_no").collect() == [(2,)]
@@ -145,6 +150,7 @@ def test_import_follow_and_check_from_the_command_line(spark, tmp_path, extracts
     roads.assert_network(
         rows_of(edge_rows(store.read("edges"))), roads.edge_rows(roads.imported_map(snapshot, records))
     )
+    assert store.read("layer_fences").isEmpty()
     assert store.read("applied_files").collect() == [("minute", 41)]
     assert store.read("bad_files").select("seq").collect() == [(43,)]
 
