@@ -12,14 +12,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from roadloom import schemas
+from roadloom.graph.arcs import links_of, two_way_arcs, vertices_of
 from roadloom.operators.edges import standard_edges
 from roadloom.operators.integrity import check_network
-from roadloom.plans import build, imports, updates
+from roadloom.plans import build, exports, imports, updates
 from roadloom.queries.catalog import all_queries
+from roadloom.routing.hierarchy import build_hierarchy
+from roadloom.routing.routes import distinct_requests, request_paths
 from roadloom.session import get_session
+from roadloom.sources.extracts import list_extracts
 from roadloom.sources.mapping import ROADS, Mapping, MappingError
 from roadloom.sources.replay import watch_folder
-from roadloom.sources.store import Store
+from roadloom.sources.store import Store, publish_tables
 from roadloom.streaming import network
 
 INTERVAL_UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
@@ -46,6 +50,8 @@ OPTIONS = {
     "records": dict(required=True, help="Parquet table of node and way change records"),
     "stream": dict(required=True, help="folder in which Parquet files of way mutations land"),
     "changes": dict(required=True, help="folder in which change files land, as <feed>/000/123/456.osc.gz"),
+    "requests": dict(required=True, help="Parquet table of request_id, source_vertex_id, target_vertex_id"),
+    "format": dict(required=True, choices=["routing", "geojson", "csv"], help="for a router, a map or a database"),
     "output": dict(required=True, help="folder to publish the tables in"),
     "state": dict(required=True, help="folder of an earlier import or build"),
     "mapping": dict(type=_mapping, default=ROADS, help="YAML or JSON mapping; by default, all highways"),
@@ -65,6 +71,8 @@ def _describe(store: Store) -> None:
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the graph of PBF extracts."""
+    if list_extracts(spark, args.extracts).isEmpty():
+        raise SystemExit(f"{args.extracts} holds no *.pbf files; {args.output} is left as it is")
     settings = args.mapping, not args.no_updates, args.split, args.rule
     _describe(imports.import_extract(spark, args.extracts, args.output, *settings))
 
@@ -117,6 +125,26 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> int:
     return int(any(violations.values()))
 
 
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the edges of a stored graph for another system."""
+    store = Store(spark, args.state)
+    if args.format == "routing":
+        exports.export_for_routing(store.read("edges"), store.read("junctions"), args.output)
+    elif args.format == "geojson":
+        exports.export_tiles(store.read("edges"), args.output)
+    else:
+        exports.export_csv(store.read("edges"), args.output)
+    _describe(Store(spark, args.output))
+
+
+def _route(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Find each request's cheapest route in a stored graph, taking edges in both directions."""
+    links = links_of(Store(spark, args.state).read("edges"))
+    requests = distinct_requests(spark.read.schema(schemas.ROUTE_REQUESTS).parquet(args.requests))
+    routes = request_paths(build_hierarchy(two_way_arcs(links)), vertices_of(links), requests)
+    _describe(publish_tables(args.output, {"routes": routes}))
+
+
 def _tables(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show where the current tables of a store lie."""
     _describe(Store(spark, args.state))
@@ -139,6 +167,8 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], int | Non
     "maintain": (_maintain, "stream state interval files-per-batch mode rule"),
     "follow": (_follow, "changes state interval files-per-batch mode rule"),
     "check": (_check, "state"),
+    "export": (_export, "state format output"),
+    "route": (_route, "state requests output"),
     "tables": (_tables, "state"),
 }
 

@@ -146,6 +146,7 @@ def spatial_filter(left: Shapes, right: Shapes, size: float = CELL_SIZE) -> Data
 
 
 def _join(left: Shapes, right: Shapes, pairing: _Pairing, size: float) -> DataFrame:
+    """Pair small shapes with all others on this grid, and large ones with each other on a coarser one."""
     (small_left, large_left), (small_right, large_right) = left.by_size(size), right.by_size(size)
     loads = small_right.on_grid(size).rows.groupBy(*CELL).count()
     left_sizes, right_sizes, (fullest, n_small) = together(
@@ -202,10 +203,10 @@ class _Sizes(NamedTuple):
         return self.large > 0 and (self.largest > allowance or self.cells > FANOUT * self.shapes + allowance)
 
 
-def coarse_levels(span: float, fanout: int = FANOUT) -> int:
+def _coarse_levels(span: float) -> int:
     """How many times the grid must be coarsened until ``span`` cells have become ``FANOUT`` or fewer."""
     levels = 0
-    while span > FANOUT * fanout**levels:
+    while span > FANOUT ** (levels + 1):
         levels += 1
     return levels
 
@@ -219,7 +220,7 @@ def _coarser_cells(levels: int) -> list[str]:
 def _descend(large: Shapes, other: Shapes, size: float, span: float) -> Shapes:
     """Lay large shapes on the grid, leaving out the areas where ``other`` has nothing."""
     occupied = materialize(other.rows.select(*CELL).distinct())
-    levels = coarse_levels(span)
+    levels = _coarse_levels(span)
     placed = large.on_grid(size * FANOUT**levels)
     for level in range(levels, 0, -1):
         kept = placed.within(occupied.selectExpr(*_coarser_cells(level)).distinct())
@@ -230,13 +231,14 @@ def _descend(large: Shapes, other: Shapes, size: float, span: float) -> Shapes:
 
 @dataclass(frozen=True)
 class _Pairing:
-    """Pairs up shapes that lie on the same grid."""
+    """Pairs up shapes that lie on the same grid. ``crowded`` is false if no cell can be."""
 
     condition: str
     how: str
     crowded: bool = False
 
     def pairs(self, left: Shapes, right: Shapes, size: float, n_right: float = math.inf) -> DataFrame:
+        """Compare within calm cells. Subdivide the crowded ones, or salt them where that would not help."""
         others = right.over(sized(right.rows, n_right))
         crowds, n_crowds = None, 0
         if self.crowded:

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from roadloom.operators.integrity import named_vertices, routing_edges, screen_for_routing, stale_vertices
+from roadloom.operators.integrity import named_vertices, stale_vertices
 from roadloom.operators.junctions import absent_junctions, distinct_endpoints
 from roadloom.operators.lines import clean_lines
 from roadloom.operators.patch import Patch
-from roadloom.sources.geojson import read_tiles, write_tiles
-from roadloom.sources.store import Store, publish_tables
-from roadloom.workspace import counted, materialize, together
+from roadloom.sources.store import Store
+from roadloom.workspace import counted
 
 
 def register_edge_ends(store: Store, edges: DataFrame) -> DataFrame:
@@ -35,24 +34,3 @@ def prune_vertices(store: Store, edges: DataFrame) -> DataFrame:
         store.merge("vertices", stale.where("false"), stale.select("vertex_id"))
         store.publish()
     return stale
-
-
-def export_for_routing(edges: DataFrame, vertices: DataFrame, output: str | None) -> Store:
-    """Publish ``routing_edges`` for a router, and ``held_edges`` with the reason for keeping each back."""
-    screened = materialize(screen_for_routing(edges, vertices))
-    passed, held = screened.where("reason IS NULL"), screened.where("reason IS NOT NULL")
-    return publish_tables(output, {"routing_edges": routing_edges(passed), "held_edges": held})
-
-
-def export_tiles(edges: DataFrame, output: str | None, zoom: int = 10) -> DataFrame:
-    """Publish the edges as GeoJSON under the name ``tiles``, if all can be read back. Returns those features."""
-    store = Store(edges.sparkSession, output)
-    folder = store.reserve("tiles")
-    lines = clean_lines(edges)
-    _, n_lines = together(store.spark, lambda: write_tiles(lines, folder, zoom), lines.count)
-    features = read_tiles(store.spark, folder)
-    n_read = features.where("id IS NOT NULL").count()
-    if n_read != n_lines:
-        raise OSError(f"wrote {n_lines} features to {folder} but read back {n_read}")
-    store.publish()
-    return features

@@ -12,7 +12,7 @@ from roadloom.operators import costing, integrity, proximity, reports
 from roadloom.operators.edges import cluster_edges
 from roadloom.operators.lines import clean_lines
 from roadloom.operators.skew import join_many_to_many, join_summary
-from roadloom.plans import upkeep
+from roadloom.plans import exports, upkeep
 from roadloom.sources.store import Store, publish_tables, write_table
 from roadloom.sources.tables import load, load_spread
 from roadloom.workspace import materialize
@@ -70,7 +70,7 @@ def prune_stale_vertices(spark: SparkSession, data_dir: str, output: str | None
 def export_routing_edges(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the plain table that a router expects, and quarantine the edges that it could not use."""
     edges, vertices = load(spark, data_dir, "network_edges"), load(spark, data_dir, "network_vertices")
-    return upkeep.export_for_routing(edges, vertices, output).read("routing_edges")
+    return exports.export_for_routing(edges, vertices, output).read("routing_edges")
 
 
 def export_geojson_tiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -80,7 +80,7 @@ def export_geojson_tiles(spark: SparkSession, data_dir: str, output: str | None
         for end, at in (("start", 1), ("end", -1))
         for axis, name in enumerate(("lon", "lat"))
     ]
-    return upkeep.export_tiles(load_spread(spark, data_dir, "network_edges"), output).selectExpr(
+    return exports.export_tiles(load_spread(spark, data_dir, "network_edges"), output).selectExpr(
         "id AS edge_id",
         "tile_x",
         "tile_y",
@@ -91,6 +91,13 @@ def export_geojson_tiles(spark: SparkSession, data_dir: str, output: str | None
     )
 
 
+def export_edges_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Export the edges as CSV that a spatial database can load, and list their lines as read back."""
+    return exports.export_csv(load_spread(spark, data_dir, "network_edges"), output).selectExpr(
+        "edge_id", "source_vertex_id", "target_vertex_id", "cost", "geometry.x AS xs", "geometry.y AS ys"
+    )
+
+
 def simplify_edges(spark: SparkSession, data_dir: str, output: str | None = None, tolerance: float = 5.0) -> DataFrame:
     """Store the edges with lines thinned for display, and list the positions that each keeps."""
     thinned = (

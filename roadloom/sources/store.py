@@ -7,8 +7,10 @@ what they read. Nothing is overwritten or deleted.
 
 from __future__ import annotations
 
+import copy
 import json
 import uuid
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadloom.sources.files import SharedPath
-from roadloom.workspace import scratch_folder, together, write_parquet
+from roadloom.workspace import scratch_folder, scratch_scope, together, write_parquet
 
 # A table below this size is cheaper to write again than to patch.
 REWRITE_BYTES = 256 << 20
@@ -100,6 +102,16 @@ class Store:
             return self.read(name)
         return self.write(name, rows.unionByName(self.read(name).join(replaced, keys, "left_anti")))
 
+    def update(self, stage: Callable[[], bool]) -> Store:
+        """Run ``stage``, and publish what it wrote if it returns true. If it fails, this view stays as it was."""
+        before = copy.deepcopy((self.notes, self._tables))
+        try:
+            with scratch_scope(self.spark):
+                return self.publish() if stage() else self
+        except BaseException:
+            self.notes, self._tables = before
+            raise
+
     def publish(self) -> Store:
         manifest = json.dumps({"notes": self.notes, "tables": self._tables}, sort_keys=True)
         try:

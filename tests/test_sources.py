@@ -8,8 +8,8 @@ import pytest
 
 from roadloom import schemas
 from roadloom.operators.assembly import apply_mapping
-from roadloom.plans.upkeep import export_tiles
-from roadloom.sources import change_files, store
+from roadloom.plans.exports import export_tiles
+from roadloom.sources import change_files, store, wkt_csv
 from roadloom.sources.extracts import read_extract
 from roadloom.sources.files import from_folder_name, to_folder_name
 from roadloom.sources.mapping import ROADS, Mapping, MappingError
@@ -80,6 +80,13 @@ def test_exported_tiles_hold_one_geojson_feature_per_line(spark, awkward, tmp_pa
     assert {(feature["type"], feature["geometry"]["type"]) for feature in features} == {("Feature", "LineString")}
 
 
+def test_lines_survive_csv_to_the_last_digit(spark, tmp_path):
+    rows = [dict(name=' a, "b"\n\\', geometry=line((0.1 + 0.2, -1e-9), (20037508.342789244, 1 / 3)))]
+    lines = spark.createDataFrame(rows, f"name string, geometry {schemas.LINE}")
+    wkt_csv.write_lines(lines, str(tmp_path / "lines"))
+    assert rows_of(wkt_csv.read_lines(spark, str(tmp_path / "lines"), lines.schema)) == rows
+
+
 def test_the_example_mapping_is_the_default():
     assert Mapping.from_file(Path(__file__).parent.parent / "examples" / "roads.yaml") == ROADS
 

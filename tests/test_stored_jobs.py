@@ -20,7 +20,7 @@ from roadloom.sources.mapping import ROADS
 from roadloom.sources.store import Store
 from roadloom.sources.tables import load
 from tests.support import osm_files, roads
-from tests.support.tables import ROAD, line, rows_of, ways_frame
+from tests.support.tables import ROAD, line, rows_of, ways_frame, write_rows
 
 STREET, FAR_STREET = [(0, 0), (130, 0), (260, 0)], [(0, 900), (5, 900)]
 
@@ -77,7 +77,7 @@ def test_refreshes_keep_ids_never_reuse_them_and_ignore_a_consumed_log(spark, tm
     release = store.release
     assert updates.refresh_graph(Store(spark, str(tmp_path)), log(1, [(65, 0), (65, 9)])).release == release
     with pytest.raises(ValueError, match="other columns"):
-        updates.refresh_graph(Store(spark, str(tmp_path)), log(3, STREET), rule=edge_rule(["surface"]))
+        updates.refresh_graph(store, log(3, STREET), rule=edge_rule(["surface"]))
 
     updates.refresh_graph(store, log(3, [(65, 0), (65, 9)]), rule=standard_edges)
     assert len(vertex_ids() - original - retired) == 2
@@ -159,6 +159,22 @@ def test_import_follow_and_check_from_the_command_line(spark, tmp_path, extracts
     assert len(json.loads(capsys.readouterr().out)) == 10
 
 
+def test_build_export_and_route_from_the_command_line(spark, tmp_path):
+    paths = {name: str(tmp_path / name) for name in ("ways", "state", "exports", "requests", "routes")}
+    ways_frame(spark, STREET, [(130, 0), (130, 40)]).write.parquet(paths["ways"])
+    main(["build", "--ways", paths["ways"], "--output", paths["state"]])
+    for form in ("routing", "geojson", "csv"):
+        main(["export", "--state", paths["state"], "--format", form, "--output", paths["exports"]])
+    assert Store(spark, paths["exports"]).names() == ["edges_csv", "held_edges", "routing_edges", "tiles"]
+
+    vertex = {(row.x, row.y): row.vertex_id for row in Store(spark, paths["state"]).read("junctions").collect()}
+    request = dict(request_id=1, source_vertex_id=vertex[0, 0], target_vertex_id=vertex[130, 40])
+    write_rows(paths["requests"], schemas.ROUTE_REQUESTS, [request])
+    main(["route", "--state", paths["state"], "--requests", paths["requests"], "--output", paths["routes"]])
+    (route,) = Store(spark, paths["routes"]).read("routes").collect()
+    assert (route.total_cost, route.vertex_ids) == (170, [vertex[0, 0], vertex[130, 0], vertex[130, 40]])
+
+
 def test_an_import_without_updates_cannot_be_updated(spark, awkward, tmp_path, extracts):
     state = str(tmp_path / "state")
     main(["import", "--extracts", extracts[0], "--output", state, "--no-updates", "--split", "vertex"])
