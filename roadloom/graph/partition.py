@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from roadloom.functions.geometry import curve_key
 from roadloom.graph.arcs import ends_of, two_way_arcs
 from roadloom.graph.arrays import LocalGraph, follow_to_roots, scramble
-from roadloom.graph.forest import Forest
+from roadloom.graph.forest import Components
 from roadloom.graph.regions import Regions
 from roadloom.operators.ordering import with_position, with_running_totals
 from roadloom.operators.skew import join_summary
@@ -45,7 +45,7 @@ def partition_vertices(
         stored.union(ends_of(links, "place")).groupBy("vertex").agg(F.min("place").alias("place"))
     )
     parts = parts or max(MIN_PARTS, math.ceil(n_vertices / VERTICES_PER_PART))
-    members = _clusters(links, max(1, int(imbalance * n_vertices / parts))).components().label(placed, "vertex")
+    members = _clusters(links, max(1, int(imbalance * n_vertices / parts))).label(placed, "vertex")
 
     clusters = members.groupBy("component").agg(
         F.expr("count(*) AS size"), F.expr("percentile_approx(place, 0.5, 100) AS place")
@@ -61,16 +61,15 @@ def partition_vertices(
     )
 
 
-def _clusters(links: DataFrame, max_size: int) -> Forest:
+def _clusters(links: DataFrame, max_size: int) -> Components:
     weighted = links.selectExpr("tail", "head", "place", "1D AS weight", "1L AS tail_size", "1L AS head_size")
     regions, merges = Regions.of(weighted), []
-    while regions:
-        rows, rest = measured(
-            regions.apply(partial(_cluster_region, max_size=max_size), CLUSTERED), fullest="max(n_open)"
-        )
+    kernel = partial(_cluster_region, max_size=max_size)
+    while regions is not None:
+        rows, rest = measured(regions.apply(kernel, CLUSTERED), fullest="max(n_open)")
         merges.append(rows.where("merged").select("tail", "head"))
-        regions = regions.count > 1 and rest["fullest"] and regions.merged(rows.where("NOT merged"), rest["fullest"])
-    return Forest(merges)
+        regions = regions.merged(rows.where("NOT merged"), rest["fullest"]) if rest["fullest"] else None
+    return Components.after(merges)
 
 
 def _cluster_region(graph: LocalGraph, max_size: int) -> pa.Table:

@@ -64,10 +64,10 @@ class Regions:
     def merged(self, remainder: DataFrame, fullest: int) -> Regions | None:
         """The next level, for remaining links of which no region has more than ``fullest``.
 
-        None if even two such regions would be too much for one task.
+        None if there is only one region, or if even two would be too much for one task.
         """
         fan_in = max(2, REGION_ROWS // fullest)
-        if fan_in * fullest > MAX_REGION_ROWS:
+        if self.count <= 1 or fan_in * fullest > MAX_REGION_ROWS:
             return None
         links = remainder.select(*self.links.columns).withColumn("region", F.expr(f"region div {fan_in}"))
         return Regions(links, math.ceil(self.count / fan_in), fan_in * fullest)

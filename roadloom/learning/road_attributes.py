@@ -79,7 +79,11 @@ def _fit_forest(train: DataFrame, n_classes: int) -> PipelineModel:
     depend on how the rows are partitioned.
     """
     counts = train.selectExpr("explode(words) AS word").groupBy("word").count()
-    vocabulary = [row.word for row in counts.orderBy(F.desc("count"), "word").limit(VOCABULARY).collect()]
+    commonest = dict(counts.orderBy(F.desc("count"), "word").limit(VOCABULARY).collect())
+    if max(commonest.values()) == 1:
+        # A tree needs at least as many rows as a feature has values.
+        train = train.union(train)
+    vocabulary = list(commonest)
     encoder = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
     yes_or_no = {"attrs": {"binary": [{"idx": at} for at in range(len(vocabulary))]}, "num_attrs": len(vocabulary)}
     examples = (

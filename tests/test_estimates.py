@@ -13,7 +13,7 @@ from roadloom.queries import predictions, updates
 from roadloom.sources.store import Store
 from roadloom.sources.tables import load
 from tests.support import roads
-from tests.support.tables import assert_same_rows, line, rows_of, write_tables
+from tests.support.tables import assert_same_rows, line, rows_of, ways_frame, write_tables
 
 
 @pytest.mark.query("approx_cost_quantiles")
@@ -131,6 +131,11 @@ def test_held_out_labels_do_not_reach_the_model(spark, awkward, tmp_path, query,
     assert all(row[column] in road_attributes.ROAD_CLASSES or 0 < row[column] < math.inf for row in original)
 
 
+def test_one_labelled_road_is_enough_to_learn_from(spark):
+    ways = ways_frame(spark, [(0, 0), (9, 9)])
+    assert road_attributes.predict_road_classes(ways).collect() == [(1, "train", "residential", "residential")]
+
+
 def test_planted_vandalism_scores_highest(spark, larger, tmp_path):
     ways, log = larger.rows("road_ways"), larger.rows("way_change_log")
     logged = {row["osm_id"] for row in log}
