@@ -29,6 +29,7 @@ TIGHT_LIMITS = [
 
 def pytest_addoption(parser):
     parser.addoption("--scale", default="sf0.001", help="the folder below TEST_DATA_DIR to run the queries on")
+    parser.addoption("--seed", type=int, default=1, help="which awkward map to draw")
 
 
 @pytest.fixture(scope="session")
@@ -65,8 +66,8 @@ def larger():
 
 
 @pytest.fixture(scope="session")
-def awkward(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
+def awkward(request, spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(request.config.getoption("--seed")))
 
 
 @pytest.fixture(params=["given", "awkward"])
