@@ -121,11 +121,11 @@ class _Matcher:
 
 
 def _best_apart(supported: list[tuple[int, Match]]) -> list[Match]:
-    """The matches by falling support, without those that overlap a better one."""
+    """The matches by falling support, without those that lie mostly within better ones."""
     taken = np.zeros(max((match.end for _, match in supported), default=0), bool)
     best = []
     for _, match in sorted(supported, key=lambda pair: (-pair[0], pair[1].license, pair[1].start)):
-        if not taken[match.start : match.end].any():
+        if taken[match.start : match.end].mean() < 0.5:
             taken[match.start : match.end] = True
             best.append(match)
     return best
@@ -137,9 +137,9 @@ def scan_licenses(
     """Add ``licenses``: each passage whose Dice coefficient with a template reaches ``threshold``.
 
     A match has ``license``, ``dice``, and ``start`` and ``end`` in characters. Matches are ordered by support,
-    the shared bigrams less the differing ones, then by licence and place. Of overlapping ones the first
-    stays. A null or empty text has no matches, and a template of under two words never matches.
-    Each row is scanned on its own, without a shuffle.
+    the shared bigrams less the differing ones, then by licence and place. One that lies mostly
+    within those before it is left out. A null or empty text has no matches, and a template of under two words
+    never matches. Each row is scanned on its own, without a shuffle.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")

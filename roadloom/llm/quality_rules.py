@@ -114,8 +114,8 @@ def judge_quality(
     - ``n_dup_lines`` counts the lines with a word that equal an earlier line.
     - ``n_repeat_words`` counts the words in any three-word window that occurs more than once.
     - ``base_failed`` says that there are too few words or too many repeated ones.
-    - ``reference`` is the language compared with: of the row's own and the leading ones, that with the most
-      common words in the text, on a tie its own. ``class_distance`` and ``word_distance`` are the distances.
+    - ``reference`` is the language compared with: of the row's own and the leading ones, that whose common
+      words in the text weigh most, on a tie its own. ``class_distance`` and ``word_distance`` are the distances.
 
     A null text counts as empty and fails the base rules. Rows that fail them have no reference. Nor do rows
     of a language without one, which the base rules alone decide. Repeated rows get the same verdict.
@@ -206,7 +206,8 @@ def _with_reference(rows: DataFrame, references: DataFrame) -> DataFrame:
     rows = rows.join(sized(own, n_references), "name", "left")
     rows = bind(rows, options=F.when(comparable, F.array_compact(F.array("own", *leading))))
     rows = bind(rows, present="array_intersect(words, flatten(options.common_words))")
-    rows = bind(rows, matches="transform(options, option -> size(array_intersect(option.common_words, present)))")
+    found = "zip_with(option.common_words, option.word_shares, (w, share) -> if(array_contains(present, w), share, 0))"
+    rows = bind(rows, matches=f"transform(options, option -> aggregate({found}, 0D, (total, share) -> total + share))")
     chosen = "get(options, CAST(array_position(matches, array_max(matches)) AS INT) - 1)"
     return bind(rows, chosen=chosen).drop("own", "options", "present", "matches")
 
