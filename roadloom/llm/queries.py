@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from importlib import resources
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -126,3 +127,8 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group under links of 80 % Jaccard similarity over five-word shingles."""
     return near_duplicates.similar_groups(load(spark, data_dir))
+
+
+def equivalent_sql(name: str) -> str:
+    """DuckDB SQL that states what a query returns, over views named after the input tables."""
+    return (resources.files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
