@@ -15,9 +15,9 @@ from roadloom import schemas
 from roadloom.graph.arcs import links_of, two_way_arcs, vertices_of
 from roadloom.operators.edges import standard_edges
 from roadloom.operators.integrity import check_network
-from roadloom.plans import build, exports, imports, updates
+from roadloom.plans import build, exports, feed, imports, replication, updates
 from roadloom.queries.catalog import all_queries
-from roadloom.routing.hierarchy import build_hierarchy
+from roadloom.routing.hierarchy import Hierarchy, build_hierarchy
 from roadloom.routing.routes import distinct_requests, request_paths
 from roadloom.session import get_session
 from roadloom.sources.extracts import list_extracts
@@ -57,15 +57,21 @@ OPTIONS = {
     "mapping": dict(type=_mapping, default=ROADS, help="YAML or JSON mapping; by default, all highways"),
     "no-updates": dict(action="store_true", help="do not store the nodes and raw ways that updates need"),
     "split": dict(choices=["geometric", "vertex"], default="geometric", help="cut also between points, or not"),
-    "mode": dict(choices=["repair", "append"], default="repair", help="also cut neighbours anew, or not"),
-    "rule": dict(type=pkgutil.resolve_name, default=standard_edges, help="edge rule, as module:name"),
+    "mode": dict(choices=["repair", "append"], help="also cut neighbours anew, or not; by default, as last time"),
+    "rule": dict(type=pkgutil.resolve_name, help="edge rule, as module:name; updates recall that of the build"),
+    "feed": dict(action="store_true", help="log the edges that the build and each update add and delete"),
+    "hierarchy": dict(help="folder in which the contract command has saved this graph's hierarchy"),
     "interval": dict(type=_interval, help="such as 1m or 24h; without it, catch up and end"),
     "files-per-batch": dict(type=int, help="the most files to apply in one release"),
 }
+QUERY_OPTIONS = {
+    "output": "folder to publish the query's tables in",
+    "saved": "folder in which the query contraction_hierarchy has published its tables",
+}
 
 
 def _describe(store: Store) -> None:
-    tables = {name: store.folders(name) for name in store.names()}
+    tables = {name: store.paths(name) for name in store.names()}
     print(json.dumps({"release": store.release, "tables": tables}, indent=2))
 
 
@@ -73,7 +79,7 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the graph of PBF extracts."""
     if list_extracts(spark, args.extracts).isEmpty():
         raise SystemExit(f"{args.extracts} holds no *.pbf files; {args.output} is left as it is")
-    settings = args.mapping, not args.no_updates, args.split, args.rule
+    settings = args.mapping, not args.no_updates, args.split, args.rule or standard_edges, args.feed
     _describe(imports.import_extract(spark, args.extracts, args.output, *settings))
 
 
@@ -81,14 +87,14 @@ def _import_tables(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the graph of decoded nodes and ways."""
     nodes = spark.read.schema(schemas.NODES).parquet(args.nodes)
     raw_ways = spark.read.schema(schemas.RAW_WAYS).parquet(args.raw_ways)
-    settings = args.mapping, not args.no_updates, args.split, args.rule
+    settings = args.mapping, not args.no_updates, args.split, args.rule or standard_edges, args.feed
     _describe(imports.import_network(nodes, raw_ways, args.output, *settings))
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the graph of road lines."""
     ways = spark.read.schema(schemas.WAYS).parquet(args.ways)
-    _describe(build.build_graph(ways, args.output, args.split, args.rule))
+    _describe(build.build_graph(ways, args.output, args.split, args.rule or standard_edges, args.feed))
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -137,11 +143,35 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     _describe(Store(spark, args.output))
 
 
+def _gaps(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Show the runs of change files that an import has skipped; the exit status is 1 if there are any."""
+    missing = replication.missing_files(Store(spark, args.state))
+    missing.orderBy("feed", "first_missing").show(100, truncate=False)
+    return int(not missing.isEmpty())
+
+
+def _copy(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring a separate edge table up to date from a stored graph's edge feed."""
+    _describe(feed.follow_feed(Store(spark, args.state).read(feed.FEED), Store(spark, args.output)))
+
+
+def _contract(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Save the contraction hierarchy of a stored graph for later batches of routes."""
+    graph, saved = Store(spark, args.state), Store(spark, args.output)
+    build_hierarchy(two_way_arcs(links_of(graph.read("edges")))).save(saved)
+    saved.notes["contracted"] = graph.folders("edges")
+    _describe(saved.publish())
+
+
 def _route(spark: SparkSession, args: argparse.Namespace) -> None:
     """Find each request's cheapest route in a stored graph, taking edges in both directions."""
-    links = links_of(Store(spark, args.state).read("edges"))
+    graph, saved = Store(spark, args.state), args.hierarchy and Store(spark, args.hierarchy)
+    if saved and saved.notes.get("contracted") != graph.folders("edges"):
+        raise SystemExit(f"{args.hierarchy} holds no hierarchy of the current edges of {args.state}")
+    links = links_of(graph.read("edges"))
+    hierarchy = Hierarchy.load(saved) if saved else build_hierarchy(two_way_arcs(links))
     requests = distinct_requests(spark.read.schema(schemas.ROUTE_REQUESTS).parquet(args.requests))
-    routes = request_paths(build_hierarchy(two_way_arcs(links)), vertices_of(links), requests)
+    routes = request_paths(hierarchy, vertices_of(links), requests)
     _describe(publish_tables(args.output, {"routes": routes}))
 
 
@@ -151,7 +181,7 @@ def _tables(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = args.query(spark, args.data, **({"output": args.output} if "output" in args else {}))
+    result = args.query(spark, args.data, **{name: getattr(args, name) for name in QUERY_OPTIONS if name in args})
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -159,16 +189,19 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], int | None], str]] = {
-    "import": (_import, "extracts output mapping no-updates split rule"),
-    "import-tables": (_import_tables, "nodes raw-ways output mapping no-updates split rule"),
-    "build": (_build, "ways output split rule"),
+    "import": (_import, "extracts output mapping no-updates split rule feed"),
+    "import-tables": (_import_tables, "nodes raw-ways output mapping no-updates split rule feed"),
+    "build": (_build, "ways output split rule feed"),
     "refresh": (_refresh, "log state mode rule"),
     "update": (_update, "records state mode rule"),
     "maintain": (_maintain, "stream state interval files-per-batch mode rule"),
     "follow": (_follow, "changes state interval files-per-batch mode rule"),
     "check": (_check, "state"),
+    "gaps": (_gaps, "state"),
     "export": (_export, "state format output"),
-    "route": (_route, "state requests output"),
+    "copy": (_copy, "state output"),
+    "contract": (_contract, "state output"),
+    "route": (_route, "state requests output hierarchy"),
     "tables": (_tables, "state"),
 }
 
@@ -189,8 +222,8 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=_query, query=function)
         command.add_argument("--data", required=True, help="folder of input tables")
         command.add_argument("--save", help="new folder for the result as Parquet; without it, show some rows")
-        if "output" in inspect.signature(function).parameters:
-            command.add_argument("--output", help="folder to publish the query's tables in")
+        for option in QUERY_OPTIONS.keys() & inspect.signature(function).parameters:
+            command.add_argument(f"--{option}", help=QUERY_OPTIONS[option])
     return parser
 
 

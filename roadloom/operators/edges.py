@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadloom.functions.costs import CostRule, forward_cost, length_cost, reverse_cost
+from roadloom.functions.costs import CostRule, forward_cost, is_valid_speed, length_cost, reverse_cost
 from roadloom.functions.geometry import bbox, bbox_overlaps, curve_key, first_point, last_point
 from roadloom.functions.tags import tag
 from roadloom.operators.junctions import DRAWING_ORDER, Split, passages
@@ -28,8 +29,13 @@ def split_ways(
     both hold the point between them. Cuts are ordered and numbered as narrow rows; geometry and
     tags are shuffled only once, at the end.
     """
+    return cut_at_passages(lines, passages(lines, junctions, split, few_lines), start)
+
+
+def cut_at_passages(lines: DataFrame, cuts: DataFrame, start: int) -> DataFrame:
+    """The pieces of ``split_ways``, given the ``passages`` of the lines through junctions."""
     order = ["osm_id", *DRAWING_ORDER]
-    cuts = passages(lines, junctions, split, few_lines).selectExpr(
+    cuts = cuts.selectExpr(
         *order, "struct(osm_id, pos, listed, x, y, vertex_id) AS a", f"{id_lane('osm_id')} AS lane"
     )
     spans = cuts.selectExpr(
@@ -77,13 +83,26 @@ def custom_cost(pieces: DataFrame, rule: CostRule, name: str = "cost") -> DataFr
 
 def edge_rule(attributes: Sequence[str] = ("highway", "name"), **costs: CostRule) -> EdgeRule:
     """A rule that gives edges the named cost columns (by default their length) and tag columns."""
+    return partial(with_costs_and_tags, attributes=list(attributes), costs=costs or {"cost": length_cost})
+
+
+def with_costs_and_tags(pieces: DataFrame, attributes: Sequence[str], costs: Mapping[str, CostRule]) -> DataFrame:
+    for name, rule in costs.items():
+        pieces = custom_cost(pieces, rule, name)
+    return edge_attributes(pieces, attributes).drop("tags")
 
-    def apply(pieces: DataFrame) -> DataFrame:
-        for name, rule in (costs or {"cost": length_cost}).items():
-            pieces = custom_cost(pieces, rule, name)
-        return edge_attributes(pieces, attributes).drop("tags")
 
-    return apply
+def edges_by_speed(
+    pieces: DataFrame, speeds: Mapping[str, float | None], default: float | None, attributes: Sequence[str]
+) -> DataFrame:
+    """Edges with ``speed_kmh`` by road class and length over speed as cost. Bind the arguments to make a rule.
+
+    Unlisted classes get the ``default``. A piece without a finite, positive speed becomes no edge.
+    """
+    listed = F.array_position(F.lit(list(speeds)).cast("array<string>"), tag("tags", "highway"))
+    options = F.array(*[F.lit(kmh).cast("double") for kmh in [default, *speeds.values()]])
+    rated = pieces.withColumn("speed_kmh", options[F.coalesce(listed, F.lit(0))]).where(is_valid_speed("speed_kmh"))
+    return with_costs_and_tags(rated, attributes, {"cost": lambda *road: length_cost(*road) / F.col("speed_kmh")})
 
 
 standard_edges = edge_rule(["highway", "name", "oneway"])

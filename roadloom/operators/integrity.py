@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from roadloom.functions.costs import is_valid_cost
 from roadloom.functions.geometry import first_point, is_usable_line, last_point, way_endpoints
@@ -37,28 +38,39 @@ def named_vertices(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array(*END_IDS)).alias("vertex_id"))
 
 
-def require_sound(junctions: DataFrame, edges: DataFrame | None = None) -> None:
-    """Raise ``BrokenGraph`` on a repeated id or point, or an edge end that is no junction.
+def require_sound(junctions: DataFrame, edges: DataFrame | None = None) -> tuple[int | None, int | None]:
+    """Raise ``BrokenGraph`` on a repeated id or point, an end that is no junction, or an edge without way or line.
 
+    Junctions may share a point if they hold ``until`` different batches. Returns the lowest and highest edge id.
     All rules share one shuffle: every key must be declared exactly once, and mentions declare nothing.
     """
 
-    def claims(rows: DataFrame, what: str, key: str, declared: int = 1) -> DataFrame:
-        place = POINT if what == "point" else ["0D AS x", "0D AS y"]
-        return rows.selectExpr(f"'{what}' AS what", f"{key} AS id", *place, f"{declared} AS declared")
-
-    parts = [claims(junctions, "vertex id", "vertex_id"), claims(junctions, "point", "0L")]
-    columns = set(edges.columns) if edges is not None else set()
-    if "edge_id" in columns:
-        parts.append(claims(edges, "edge id", "edge_id"))
-    if set(END_IDS) <= columns:
-        parts.append(claims(named_vertices(edges), "vertex id", "vertex_id", declared=0))
-    counts = reduce(DataFrame.union, parts).groupBy("what", "id", *POINT).agg(F.sum("declared").alias("times"))
-    broken = counts.where("times != 1").selectExpr("count(*)", "min(struct(what, id, x, y, times))")
-    total, example = broken.collect()[0]
-    if total:
-        value = (example.x, example.y) if example.what == "point" else example.id
-        raise BrokenGraph(f"{example.what} {value} is stored {example.times} times ({total} such keys in all)")
+    def claim(what: str, key: str, declared: int = 1, place: str = "0D AS x, 0D AS y") -> Column:
+        return F.expr(f"struct('{what}' AS what, bigint({key}) AS id, {place}, {declared} AS declared)")
+
+    point = claim("point", "until" if "until" in junctions.columns else "0", place="x, y")
+    claims = junctions.select(F.inline(F.array(claim("vertex id", "vertex_id"), point)))
+    if edges is not None:
+        made = [claim("vertex id", end, declared=0) for end in END_IDS if end in edges.columns]
+        if "edge_id" in edges.columns:
+            made.append(claim("edge id", "edge_id"))
+        for field in edges.schema:
+            if field.name in ("osm_id", "geometry"):
+                is_usable = is_usable_line if isinstance(field.dataType, ArrayType) else F.isnotnull
+                made.append(F.when(~is_usable(field.name), claim(field.name, "0", declared=0)))
+        claims = claims.union(edges.select(F.inline(F.array(*made))).where("what IS NOT NULL"))
+    counts = claims.groupBy("what", "id", *POINT).agg(F.sum("declared").alias("times"))
+    total, example, lowest, highest = counts.selectExpr(
+        "count_if(times != 1)",
+        "min(struct(what, id, x, y, times)) FILTER (WHERE times != 1)",
+        *[f"{extreme}(id) FILTER (WHERE what = 'edge id')" for extreme in ("min", "max")],
+    ).collect()[0]
+    if not total:
+        return lowest, highest
+    if example.what in ("osm_id", "geometry"):
+        raise BrokenGraph(f"an edge has no usable {example.what}")
+    value = (example.x, example.y) if example.what == "point" else example.id
+    raise BrokenGraph(f"{example.what} {value} is stored {example.times} times ({total} such keys in all)")
 
 
 def _with_end_points(edges: DataFrame, vertices: DataFrame) -> DataFrame:

@@ -8,46 +8,57 @@ from roadloom.operators.edges import EdgeRule, build_network, standard_edges
 from roadloom.operators.integrity import require_sound
 from roadloom.operators.junctions import Split, build_junctions
 from roadloom.operators.lines import clean_lines
-from roadloom.operators.refresh import RoadGraph
-from roadloom.sources.store import Store
-from roadloom.workspace import scratch_scope
+from roadloom.operators.tiles import TILE_OF_POINT
+from roadloom.plans.feed import start_feed
+from roadloom.plans.rules import record_rule
+from roadloom.plans.stored import BY_WAY, list_ways_by_tile
+from roadloom.sources.store import Store, buckets_for
+from roadloom.workspace import scratch_scope, together
 
 
 def build_graph(
-    ways: DataFrame, output: str | None, split: Split = "geometric", rule: EdgeRule | None = standard_edges
+    ways: DataFrame,
+    output: str | None,
+    split: Split = "geometric",
+    rule: EdgeRule | None = standard_edges,
+    feed: bool = False,
 ) -> Store:
     """Publish the tables ``ways``, ``junctions`` and ``edges`` in place of whatever ``output`` held.
 
-    ``rule`` chooses the columns and costs of the edges; with None, no edges are built.
+    ``rule`` chooses the columns and costs of the edges, now and in all updates; with None, no edges are
+    built. With ``feed``, the build and all updates log their edges in ``edge_feed``.
     """
     store = Store(ways.sparkSession, output).clear()
     with scratch_scope(store.spark):
-        stage_graph(store, clean_lines(ways.select("osm_id", "geometry", "tags")), split, rule)
+        lines = clean_lines(ways.select("osm_id", "geometry", "tags"))
+        stage_graph(store, lines, buckets_for(ways.count()), split, rule, feed)
     return store.publish()
 
 
 def stage_graph(
-    store: Store, lines: DataFrame, split: Split = "geometric", rule: EdgeRule | None = standard_edges
+    store: Store,
+    lines: DataFrame,
+    buckets: int,
+    split: Split = "geometric",
+    rule: EdgeRule | None = standard_edges,
+    feed: bool = False,
 ) -> None:
     """Write and check the graph of clean lines, leaving it to the caller to publish."""
-    ways = store.write("ways", lines)
-    junctions, ids = store.write_measured("junctions", build_junctions(ways), last="coalesce(max(vertex_id), 0)")
+    ways = store.write("ways", lines, BY_WAY, buckets)
+    last_vertex = "coalesce(max(vertex_id), 0)"
+    (junctions, ids), _ = together(
+        store.spark,
+        lambda: store.write_measured("junctions", build_junctions(ways), TILE_OF_POINT, buckets, last=last_vertex),
+        lambda: list_ways_by_tile(store),
+    )
     store.notes.update(split=split, next_vertex_id=ids["last"] + 1, next_edge_id=1)
     edges = None
     if rule is not None:
         edges = build_network(ways, junctions, split, rule)
         edge_id = "edge_id" if "edge_id" in edges.columns else "0"
-        edges, ids = store.write_measured("edges", edges, last=f"coalesce(max({edge_id}), 0)")
+        edges, ids = store.write_measured("edges", edges, BY_WAY, buckets, last=f"coalesce(max({edge_id}), 0)")
         store.notes["next_edge_id"] = ids["last"] + 1
+        record_rule(store, rule)
     require_sound(junctions, edges)
-
-
-def stored_graph(store: Store) -> RoadGraph:
-    return RoadGraph(
-        store.read("ways"),
-        store.read("junctions"),
-        store.read("edges") if "edges" in store else None,
-        store.notes["next_vertex_id"],
-        store.notes["next_edge_id"],
-        store.notes["split"],
-    )
+    if feed:
+        start_feed(store)

@@ -3,13 +3,28 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from roadloom.operators.integrity import named_vertices, stale_vertices
-from roadloom.operators.junctions import absent_junctions, distinct_endpoints
+from roadloom.functions.costs import is_valid_cost
+from roadloom.functions.geometry import has_finite_points, is_usable_line, line_length
+from roadloom.operators.edges import split_ways
+from roadloom.operators.integrity import END_IDS, named_vertices, require_sound, stale_vertices
+from roadloom.operators.junctions import (
+    POINT,
+    absent_junctions,
+    distinct_endpoints,
+    junction_points,
+    register_junctions,
+)
 from roadloom.operators.lines import clean_lines
 from roadloom.operators.patch import Patch
 from roadloom.sources.store import Store
-from roadloom.workspace import counted
+from roadloom.workspace import counted, materialize, scratch_scope, together
+
+
+def _next_vertex_id(vertices: DataFrame, edges: DataFrame) -> int:
+    mentioned = vertices.select("vertex_id").union(named_vertices(edges))
+    return mentioned.selectExpr("greatest(max(vertex_id), 0) + 1").collect()[0][0]
 
 
 def register_edge_ends(store: Store, edges: DataFrame) -> DataFrame:
@@ -18,8 +33,7 @@ def register_edge_ends(store: Store, edges: DataFrame) -> DataFrame:
     New ids lie above every id that either table mentions, so a dangling id is never adopted by accident.
     """
     vertices = store.read("vertices")
-    mentioned = vertices.select("vertex_id").union(named_vertices(edges))
-    start = mentioned.selectExpr("greatest(max(vertex_id), 0) + 1").collect()[0][0]
+    start = _next_vertex_id(vertices, edges)
     added, n_added = counted(absent_junctions(vertices, distinct_endpoints(clean_lines(edges)), start))
     if n_added:
         store.merge("vertices", *Patch.upsert(added, "vertex_id"))
@@ -34,3 +48,49 @@ def prune_vertices(store: Store, edges: DataFrame) -> DataFrame:
         store.merge("vertices", stale.where("false"), stale.select("vertex_id"))
         store.publish()
     return stale
+
+
+def heal_graph(vertices: DataFrame, edges: DataFrame, output: str | None) -> Store:
+    """Cut the edges wherever they run through a junction, and publish ``vertices``, ``edges`` and ``skipped_edges``.
+
+    Junctions follow from the lines alone, whatever ids the edges name. A stored point keeps its smallest id
+    and an uncut edge its own; new ids lie above all that the tables mention. Pieces have their edge's
+    attributes, its id as ``old_edge_id``, and their share by length of a usable cost.
+    """
+    store = Store(edges.sparkSession, output).clear()
+    reason = F.when(has_finite_points("geometry"), "too_few_points").otherwise("bad_coordinate")
+    with scratch_scope(store.spark):
+        lines, next_vertex_id, next_edge_id, _ = together(
+            store.spark,
+            lambda: materialize(clean_lines(edges)),
+            lambda: _next_vertex_id(vertices, edges),
+            lambda: edges.selectExpr("greatest(max(edge_id), 0) + 1").collect()[0][0],
+            lambda: store.write("skipped_edges", edges.where(~is_usable_line("geometry")).withColumn("reason", reason)),
+        )
+        points = materialize(junction_points(lines))
+        known = vertices.join(points, POINT, "left_semi").groupBy(*POINT).agg(F.min("vertex_id").alias("vertex_id"))
+        junctions = register_junctions(known.select("vertex_id", *POINT), points, next_vertex_id)
+        junctions = store.write("vertices", junctions)
+        require_sound(junctions, store.write("edges", _recut(lines, junctions, next_edge_id)))
+    return store.publish()
+
+
+def _recut(edges: DataFrame, junctions: DataFrame, start: int) -> DataFrame:
+    """Each edge is cut like a way, with its attributes in the place of the tags."""
+    others = [name for name in edges.columns if name not in ("edge_id", "old_edge_id", "seg_no", *END_IDS, "geometry")]
+    whole = F.struct(F.struct(*others).alias("attributes"), line_length("geometry").alias("length"))
+    as_ways = edges.select("edge_id", "geometry", whole).toDF("osm_id", "geometry", "tags")
+    pieces = split_ways(as_ways, junctions, start=start)
+    is_cut = F.expr("count(*) OVER (PARTITION BY osm_id) > 1")
+    share = F.try_divide(line_length("geometry"), F.col("tags.length"))
+    pieces = pieces.withColumn("is_cut", is_cut).select(
+        F.col("osm_id").alias("old_edge_id"),
+        "seg_no",
+        F.expr("if(is_cut, edge_id, osm_id) AS edge_id"),
+        *END_IDS,
+        "geometry",
+        "tags.attributes.*",
+        F.when(F.col("is_cut"), share).alias("_share"),
+    )
+    shared_out = F.when(is_valid_cost("cost"), F.col("cost") * F.col("_share"))
+    return pieces.withColumn("cost", F.coalesce(shared_out, "cost")).drop("_share")

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from roadloom.functions import tags
 from roadloom.operators import assembly, elements, reports
 from roadloom.operators.skew import one_per_key
-from roadloom.plans import imports, updates
+from roadloom.plans import imports, replication, updates
 from roadloom.queries.layouts import edge_rows, way_rows
 from roadloom.sources import change_files, extracts
 from roadloom.sources.mapping import ROADS, Mapping
 from roadloom.sources.store import Store, publish_tables, write_table
 from roadloom.sources.tables import load, load_spread
-from roadloom.workspace import materialize, scratch_folder
+from roadloom.workspace import materialize, scratch_folder, together
 
 CAR_ROAD_CLASSES = "motorway motorway_link trunk primary secondary tertiary unclassified residential".split()
 TRANSPORT_LAYERS = Mapping.parse(
@@ -33,6 +33,12 @@ def _extract_folder(spark: SparkSession, data_dir: str) -> str:
     return extracts.restore_extracts(load(spark, data_dir, "extract_blocks"), scratch_folder(spark, "extracts"))
 
 
+def _parsed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = scratch_folder(spark, "changes")
+    change_files.restore_change_files(load(spark, data_dir, "change_files"), folder)
+    return materialize(change_files.parse_change_files(change_files.list_change_files(spark, folder)))
+
+
 def _decoded_map(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return load(spark, data_dir, "map_nodes"), load_spread(spark, data_dir, "map_ways")
 
@@ -79,9 +85,7 @@ def read_extract(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def read_change_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Parse compressed change files into stored, typed records, setting unreadable files aside."""
-    folder = scratch_folder(spark, "changes")
-    change_files.restore_change_files(load(spark, data_dir, "change_files"), folder)
-    parsed = materialize(change_files.parse_change_files(change_files.list_change_files(spark, folder)))
+    parsed = _parsed_changes(spark, data_dir)
     unreadable = change_files.file_outcomes(parsed).where("reason IS NOT NULL")
     store = publish_tables(output, {"element_changes": change_files.change_records(parsed), "bad_files": unreadable})
     return store.read("element_changes").drop("place").withColumn("tags", tags.tag_list("tags"))
@@ -142,6 +146,20 @@ def replication_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.sequence_gaps(load(spark, data_dir, "change_files"))
 
 
+def replication_start(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the extract with the place where replication starts, and show how each change file continues it."""
+    extract, parsed = together(
+        spark,
+        lambda: extracts.read_extract(spark, _extract_folder(spark, data_dir)),
+        lambda: _parsed_changes(spark, data_dir),
+    )
+    store, files = Store(spark, output).clear(), load(spark, data_dir, "change_files")
+    replication.record_snapshot(store, extract.headers)
+    imports.stage_elements(store, extract.nodes, extract.raw_ways)
+    replication.stage_feed_starts(store, files)
+    return replication.continuity(store.publish(), files, change_files.change_records(parsed))
+
+
 def editor_road_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the road network rests on each account's nodes, to judge bulk uploads."""
     return reports.nodes_by_editor(*_decoded_map(spark, data_dir))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadloom.functions.geometry import checked_length, line_length
 
+EDGE_IDS = ["osm_id", "seg_no", "edge_id", "source_vertex_id", "target_vertex_id"]
 CLASS_AND_NAME = ["tags['highway'] AS highway", "tags['name'] AS name"]
 
 
@@ -14,11 +15,10 @@ def end_coordinates(first: str, last: str) -> list[str]:
     return [f"element_at(geometry, {at}).{v} AS {name}_{v}" for name, at in ((first, 1), (last, -1)) for v in "xy"]
 
 
-def edge_rows(edges: DataFrame) -> DataFrame:
+def edge_rows(edges: DataFrame, *leading: str) -> DataFrame:
     """Edges with the ends and size of their lines in place of the lines."""
-    ids = ["osm_id", "seg_no", "edge_id", "source_vertex_id", "target_vertex_id"]
     shape = [*end_coordinates("source", "target"), "size(geometry) AS n_points"]
-    return edges.selectExpr(*ids, *shape, "cost", "highway", "name")
+    return edges.selectExpr(*leading, *EDGE_IDS, *shape, "cost", "highway", "name")
 
 
 def way_rows(ways: DataFrame) -> DataFrame:

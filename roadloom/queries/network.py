@@ -9,10 +9,12 @@ from roadloom.functions.geometry import is_finite
 from roadloom.functions.simplify import kept_positions
 from roadloom.graph.arcs import usable_edges
 from roadloom.operators import costing, integrity, proximity, reports
-from roadloom.operators.edges import cluster_edges
+from roadloom.operators.edges import BOX_COLUMNS, cluster_edges, select_edges
+from roadloom.operators.grid import CELL, Shapes
 from roadloom.operators.lines import clean_lines
 from roadloom.operators.skew import join_many_to_many, join_summary
 from roadloom.plans import exports, upkeep
+from roadloom.queries.layouts import end_coordinates
 from roadloom.sources.store import Store, publish_tables, write_table
 from roadloom.sources.tables import load, load_spread
 from roadloom.workspace import materialize
@@ -67,6 +69,14 @@ def prune_stale_vertices(spark: SparkSession, data_dir: str, output: str | None
     return upkeep.prune_vertices(_stored_vertices(spark, data_dir, output), load(spark, data_dir, "network_edges"))
 
 
+def heal_network(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store a drifted graph with its lost connections restored, keeping its ids and costs where it can."""
+    vertices, edges = load(spark, data_dir, "network_vertices"), load_spread(spark, data_dir, "network_edges")
+    ids = ["old_edge_id", "seg_no", "osm_id", "edge_id", *integrity.END_IDS]
+    pieces = upkeep.heal_graph(vertices, edges, output).read("edges")
+    return pieces.selectExpr(*ids, *end_coordinates("source", "target"), "size(geometry) AS n_points", "cost")
+
+
 def export_routing_edges(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the plain table that a router expects, and quarantine the edges that it could not use."""
     edges, vertices = load(spark, data_dir, "network_edges"), load(spark, data_dir, "network_vertices")
@@ -92,9 +102,9 @@ def export_geojson_tiles(spark: SparkSession, data_dir: str, output: str | None
 
 
 def export_edges_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export the edges as CSV that a spatial database can load, and list their lines as read back."""
+    """Export the edges as CSV that a spatial database can load, and list them as read back."""
     return exports.export_csv(load_spread(spark, data_dir, "network_edges"), output).selectExpr(
-        "edge_id", "source_vertex_id", "target_vertex_id", "cost", "geometry.x AS xs", "geometry.y AS ys"
+        "edge_id", *integrity.END_IDS, "cost", "geometry.x AS xs", "geometry.y AS ys", "highway", "name", "oneway"
     )
 
 
@@ -108,10 +118,14 @@ def simplify_edges(spark: SparkSession, data_dir: str, output: str | None = None
     return write_table(thinned, output, "simplified_edges").select("edge_id", "n_points", "kept")
 
 
-def index_edges(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the edges by area with their boxes, so that a lookup by map window skips most files."""
+def index_edges(spark: SparkSession, data_dir: str, output: str | None = None, square: float = 1024.0) -> DataFrame:
+    """Store the edges by area with their boxes, and mark those that a lookup of the densest map square finds."""
     stored = write_table(cluster_edges(_edge_lines(spark, data_dir)), output, "edges")
-    return stored.select("edge_id", "osm_id", "xmin", "ymin", "xmax", "ymax")
+    corners = Shapes.points(stored, "xmin", "ymin").on_grid(square).rows.groupBy(*CELL).count()
+    column, row, _ = corners.orderBy(F.desc("count"), *CELL).first() or (0, 0, 0)
+    window = column * square, row * square, (column + 1) * square, (row + 1) * square
+    found = select_edges(stored, window).selectExpr("edge_id", "true AS in_densest_square")
+    return stored.select("edge_id", "osm_id", *BOX_COLUMNS).join(found, "edge_id", "left").fillna(False)
 
 
 def speed_cost_edges(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -119,9 +133,10 @@ def speed_cost_edges(spark: SparkSession, data_dir: str, output: str | None = No
     speeds = load(spark, data_dir, "speed_profiles")
     costs = costing.profile_costs(_edge_lines(spark, data_dir), speeds)
     store = Store(spark, output)
-    costs.write.partitionBy("profile").parquet(store.reserve("edge_costs"))
-    store.publish()
-    return costs
+    # A folder name cannot tell an empty profile from none, so the files keep the column too.
+    by_profile = costs.withColumn("for_profile", F.col("profile")).write.partitionBy("for_profile")
+    by_profile.parquet(store.reserve("edge_costs", costs.schema))
+    return store.publish().read("edge_costs")
 
 
 def maxspeed_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:

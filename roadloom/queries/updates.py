@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,16 +12,18 @@ from roadloom.functions.tags import tag, tag_count
 from roadloom.graph.connectivity import main_network_changes
 from roadloom.learning.anomalies import score_edits
 from roadloom.operators import changes, history, proximity, refresh
-from roadloom.operators.edges import split_ways, standard_edges
+from roadloom.operators.costing import DEFAULT_CLASS
+from roadloom.operators.edges import edges_by_speed, split_ways, standard_edges
 from roadloom.operators.junctions import POINT, build_junctions
 from roadloom.operators.lines import clean_lines
 from roadloom.operators.patch import Patch
 from roadloom.plans.build import build_graph
 from roadloom.plans.updates import merge_mutations, refresh_graph
-from roadloom.queries.layouts import CLASS_AND_NAME, edge_rows, image_sizes
+from roadloom.queries.layouts import CLASS_AND_NAME, EDGE_IDS, edge_rows, end_coordinates, image_sizes
+from roadloom.routing.detours import detours
 from roadloom.sources.store import Store, write_table
 from roadloom.sources.tables import load, load_spread
-from roadloom.workspace import materialize, measured, together
+from roadloom.workspace import materialize, measured
 
 
 def _roads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,20 +42,20 @@ def _pending(spark: SparkSession, data_dir: str) -> Patch:
     return changes.line_patch(materialize(changes.compact_changes(_log(spark, data_dir))))
 
 
-def _graph_and_pending(spark: SparkSession, data_dir: str) -> tuple[refresh.RoadGraph, Patch]:
-    """The lines and junctions of the stored roads, without edges, and what the log would do to them."""
+def _graph(spark: SparkSession, data_dir: str) -> refresh.RoadGraph:
+    """The lines and junctions of the stored roads."""
     lines = clean_lines(_roads(spark, data_dir))
-    (junctions, ids), changed = together(
-        spark,
-        lambda: measured(build_junctions(lines), last="coalesce(max(vertex_id), 0)"),
-        lambda: _pending(spark, data_dir),
-    )
-    return refresh.RoadGraph(lines, junctions, None, ids["last"] + 1), changed
+    junctions, ids = measured(build_junctions(lines), last="coalesce(max(vertex_id), 0)")
+    return refresh.RoadGraph(lines, junctions, ids["last"] + 1)
+
+
+def _pending_junctions(spark: SparkSession, data_dir: str, graph: refresh.RoadGraph) -> refresh.JunctionUpdate:
+    net_changes = changes.compact_changes(_log(spark, data_dir)).withColumn("batch_no", F.lit(1))
+    return refresh.update_junctions(graph, refresh.way_versions(graph, net_changes))
 
 
 def _edges_of(graph: refresh.RoadGraph, way_ids: DataFrame) -> DataFrame:
-    lines = materialize(graph.ways.join(way_ids, "osm_id", "left_semi"))
-    return standard_edges(split_ways(lines, graph.junctions, few_lines=True))
+    return standard_edges(split_ways(materialize(graph.ways_named(way_ids)), graph.junctions, few_lines=True))
 
 
 def _flagged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,27 +87,36 @@ def refresh_network_append(spark: SparkSession, data_dir: str, output: str | Non
     return edge_rows(refresh_graph(store, _log(spark, data_dir), "append").read("edges"))
 
 
+def refresh_with_stored_rule(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Build the graph for cars, with costs by speed, and apply the log under the rule that the store recalls."""
+    by_class = load(spark, data_dir, "speed_profiles").where("profile = 'car'").select("highway", "speed_kmh")
+    speeds = dict(by_class.collect())
+    for_cars = partial(edges_by_speed, speeds=speeds, default=speeds.get(DEFAULT_CLASS), attributes=["name", "surface"])
+    folder = build_graph(_roads(spark, data_dir), output, rule=for_cars).folder
+    edges = refresh_graph(Store(spark, folder), _log(spark, data_dir)).read("edges")
+    return edges.selectExpr(*EDGE_IDS, *end_coordinates("source", "target"), "speed_kmh", "cost", "name", "surface")
+
+
 def edges_of_changed_ways(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges that the pending log will retract, so that routes over them can be invalidated."""
-    graph, changed = _graph_and_pending(spark, data_dir)
     fate = F.expr("max_by(if(new_geometry IS NULL, 'deleted', 'replaced'), seq) AS fate")
     fates = _log(spark, data_dir).groupBy("osm_id").agg(fate)
-    edges = edge_rows(_edges_of(graph, changed.replaced))
+    edges = edge_rows(_edges_of(_graph(spark, data_dir), fates.select("osm_id")))
     return edges.drop("edge_id", "source_vertex_id", "target_vertex_id").join(fates, "osm_id")
 
 
 def edge_delta(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store which edges the log adds, removes or alters, so that copies of the graph can follow."""
-    graph, changed = _graph_and_pending(spark, data_dir)
-    edges, _ = refresh.update_network(graph, changed, refresh.update_junctions(graph, changed))
-    delta = refresh.mark_logged(refresh.diff_edges(_edges_of(graph, edges.replaced), edges.rows), changed)
-    return write_table(delta, output, "edge_delta").drop("geometry", "highway", "name")
+    graph = _graph(spark, data_dir)
+    junctions = _pending_junctions(spark, data_dir, graph)
+    update = refresh.update_network(graph, junctions)
+    delta = refresh.diff_edges(_edges_of(graph, update.way_ids), standard_edges(update.final_pieces))
+    return write_table(refresh.mark_logged(delta, junctions), output, "edge_delta").drop("geometry", "highway", "name")
 
 
 def append_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the light refresh would differ from a rebuild: lost connections and needless cuts."""
-    graph, changed = _graph_and_pending(spark, data_dir)
-    return refresh.drift_of_append(refresh.update_junctions(graph, changed), changed)
+    return refresh.drift_of_append(_pending_junctions(spark, data_dir, _graph(spark, data_dir)))
 
 
 def cut_off_by_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,6 +125,12 @@ def cut_off_by_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return main_network_changes(lines, _pending(spark, data_dir).apply(lines))
 
 
+def detours_after_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each road that the log removes, how long the way between its ends is before and after."""
+    before = materialize(clean_lines(_roads(spark, data_dir)))
+    return detours(before, materialize(_pending(spark, data_dir).apply(before)))
+
+
 def neighbour_ways(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roads whose boxes overlap that of each changed road: the area that a change can affect."""
     return proximity.neighbour_ways(_flagged_lines(spark, data_dir))

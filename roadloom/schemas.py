@@ -18,6 +18,10 @@ WAYS = f"osm_id bigint, geometry {LINE}, tags {TAGS}"
 WAY_MUTATIONS = f"seq bigint, {WAYS}, committed_at timestamp, arrived_at timestamp"
 WAY_CHANGES = f"seq bigint, osm_id bigint, old_geometry {LINE}, new_geometry {LINE}, new_tags {TAGS}"
 VERTICES = "vertex_id bigint, x double, y double"
+PIECES = (
+    "edge_id bigint, osm_id bigint, seg_no int, source_vertex_id bigint, target_vertex_id bigint, "
+    f"geometry {LINE}, tags {TAGS}"
+)
 EDGES = (
     f"edge_id bigint, osm_id bigint, source_vertex_id bigint, target_vertex_id bigint, geometry {LINE}, "
     "cost double, highway string, name string, oneway string"

@@ -3,6 +3,9 @@
 Every write goes to a new folder. A numbered JSON file in ``releases/`` then says which folders are
 current, so readers never see a mix of old and new, and a job that dies halfway leaves no trace in
 what they read. Nothing is overwritten or deleted.
+
+A large table that gets updates is partitioned into hash buckets. A lookup reads, and a merge rewrites,
+only the buckets of its keys.
 """
 
 from __future__ import annotations
@@ -13,17 +16,24 @@ import uuid
 from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadloom.sources.files import SharedPath
 from roadloom.workspace import scratch_folder, scratch_scope, together, write_parquet
 
-# A table below this size is cheaper to write again than to patch.
-REWRITE_BYTES = 256 << 20
-# The keys that a patch hides are broadcast on every read. Beyond this size the patch is folded in.
-PATCH_KEY_BYTES = 16 << 20
+BUCKET_ROWS = 1 << 14
+# Beyond this number, which bounds the size of a release file, buckets get larger instead.
+MAX_BUCKETS = 1 << 16
+# A table is divided anew when its buckets have grown to this many times ``BUCKET_ROWS``.
+OUTGROWN = 32
+# This many appended folders are joined into one, and so on upward.
+APPENDS_PER_FOLDER = 32
+
+
+def buckets_for(n_rows: int) -> int:
+    return min(max(n_rows // BUCKET_ROWS, 1), MAX_BUCKETS)
 
 
 class ConcurrentPublish(RuntimeError):
@@ -33,7 +43,7 @@ class ConcurrentPublish(RuntimeError):
 class Store:
     """The latest release of a folder, plus whatever this object has written since.
 
-    ``write`` and ``merge`` change only this object's view; ``publish`` makes that view everyone's.
+    ``write``, ``merge`` and ``append`` change only this object's view; ``publish`` makes that view everyone's.
     ``notes`` is a small JSON document that is published with the tables, for counters and progress.
     ``written`` lists the folders that this object has made. Without a folder, the store lives in the
     shared scratch space until the application ends.
@@ -55,52 +65,86 @@ class Store:
         return sorted(self._tables)
 
     def folders(self, name: str) -> list[str]:
-        """The folders that a table is made of: one, or three while it is patched."""
-        table = self._table(name)
-        return [self._resolve(table[part]) for part in ("base", "patch", "hidden") if part in table]
+        """The written folders of which a table uses all or a part."""
+        return [self._resolve(folder) for folder in self._table(name)["parts"]]
+
+    def paths(self, name: str, buckets: set[int] | None = None) -> list[str]:
+        """The folders whose files are the table's current rows, or those of some of its buckets."""
+        found = []
+        for folder, held in self._table(name)["parts"].items():
+            below = [""] if held is None else [f"/_bucket={n}" for n in held if buckets is None or n in buckets]
+            found += [self._resolve(folder) + path for path in below]
+        return found
+
+    def n_buckets(self, name: str) -> int:
+        return self._table(name).get("buckets", 1)
 
     def read(self, name: str) -> DataFrame:
-        table = self._table(name)
-        rows = self._part(table, "base")
-        if "patch" not in table:
-            return rows
-        kept = rows.join(F.broadcast(self._part(table, "hidden")), table["keys"], "left_anti")
-        return self._part(table, "patch").unionByName(kept)
+        return self._read(name, self.paths(name))
+
+    def read_around(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows of the buckets in which these keys lie. ``keys`` has the columns that the table is bucketed by."""
+        return self._read(name, self.paths(name, self._buckets_of(name, keys)))
+
+    def lookup(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows that match a row of ``keys`` on all its columns."""
+        return self.read_around(name, keys).join(keys, keys.columns, "left_semi")
 
     def clear(self) -> Store:
         """Start the next release from nothing."""
         self.notes, self._tables = {}, {}
         return self
 
-    def reserve(self, name: str) -> str:
-        """A new folder for something that is not a Parquet table, such as a model or an export."""
-        self._tables[name] = {"base": self._new_folder(name)}
+    def reserve(self, name: str, schema: StructType | None = None) -> str:
+        """A new folder for the caller to fill, say with a model. Given a ``schema``, it reads as a Parquet table."""
+        self._tables[name] = {"parts": {self._new_folder(name): None}, "schema": schema and schema.jsonValue()}
         return self.folders(name)[0]
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table and return its stored rows."""
-        return self.write_measured(name, rows)[0]
+    def write(self, name: str, rows: DataFrame, by: str | None = None, buckets: int = 1) -> DataFrame:
+        """Replace a table and return its stored rows. ``by`` is the SQL whose hash chooses a row's bucket."""
+        return self.write_measured(name, rows, by, buckets)[0]
 
-    def write_measured(self, name: str, rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+    def write_measured(
+        self, name: str, rows: DataFrame, by: str | None = None, buckets: int = 1, **measures: str
+    ) -> tuple[DataFrame, dict[str, Any]]:
         """Like ``write``, and also return the named aggregates over the rows."""
-        folder = self._new_folder(name)
-        written = write_parquet(rows, self._resolve(folder), measures)
-        self._tables[name] = {"base": folder, "schema": rows.schema.jsonValue()}
-        return written
+        table = {"schema": rows.schema.jsonValue(), "by": by, "buckets": buckets}
+        table["parts"], totals = self._write_part(name, table, rows, measures)
+        self._tables[name] = table
+        return self.read(name), totals
 
-    def merge(self, name: str, rows: DataFrame, replaced: DataFrame) -> DataFrame:
+    def merge(self, name: str, rows: DataFrame, replaced: DataFrame) -> None:
         """Drop the stored rows that match a row of ``replaced`` on all its columns, then add ``rows``.
 
-        A large table is not rewritten: the changes collect in a patch beside it, so the bytes written
-        follow the size of the changes.
+        Unless the table was written ``by`` something else, those columns choose the buckets once it is large.
         """
         if name not in self:
-            return self.write(name, rows)
+            self._tables[name] = {"parts": {}, "schema": rows.schema.jsonValue()}
         table, keys = self._tables[name], replaced.columns
-        large = SharedPath(self.spark, self._resolve(table["base"])).size() > REWRITE_BYTES
-        if large and table.get("keys", keys) == keys and self._patch(name, rows, replaced):
-            return self.read(name)
-        return self.write(name, rows.unionByName(self.read(name).join(replaced, keys, "left_anti")))
+        touched = self._buckets_of(name, rows.select(*keys).union(replaced))
+        staying = self._read(name, self.paths(name, touched)).join(replaced, keys, "left_anti")
+        parts, totals = self._write_part(name, table, rows.unionByName(staying), {"n": "count(*)"})
+        if touched is not None:
+            untouched = {folder: sorted(set(held) - touched) for folder, held in table["parts"].items()}
+            parts |= {folder: held for folder, held in untouched.items() if held}
+        self._tables[name] = {**table, "parts": parts}
+
+        # A few buckets may be large by skew alone, so only a count can say that all are.
+        if totals["n"] >= OUTGROWN * BUCKET_ROWS * len(touched or [0]) and self.n_buckets(name) < MAX_BUCKETS:
+            if (buckets := buckets_for(self.read(name).count())) >= min(OUTGROWN * self.n_buckets(name), MAX_BUCKETS):
+                self.write(name, self.read(name), table.get("by") or ", ".join(keys), buckets)
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a log. Its folders stay few, and a row is copied only a logarithmic number of times."""
+        table = self._tables.get(name) or {"parts": {}, "schema": rows.schema.jsonValue()}
+        kept = sorted(table["parts"])
+        number = n_appends = table.get("appends", 0) + 1
+        while number % APPENDS_PER_FOLDER == 0:
+            kept, joined = kept[: 1 - APPENDS_PER_FOLDER], kept[1 - APPENDS_PER_FOLDER :]
+            rows = rows.unionByName(self._read(name, [self._resolve(folder) for folder in joined]))
+            number //= APPENDS_PER_FOLDER
+        parts = dict.fromkeys(kept) | self._write_part(name, table, rows, {})[0]
+        self._tables[name] = {**table, "parts": parts, "appends": n_appends}
 
     def update(self, stage: Callable[[], bool]) -> Store:
         """Run ``stage``, and publish what it wrote if it returns true. If it fails, this view stays as it was."""
@@ -121,30 +165,35 @@ class Store:
         self.release += 1
         return self
 
-    def _patch(self, name: str, rows: DataFrame, replaced: DataFrame) -> bool:
-        """Record a merge beside the table, unless the patch would outgrow its bound."""
-        table, keys, hidden = self._tables[name], replaced.columns, replaced
-        if "patch" in table:
-            hidden = hidden.unionByName(self._part(table, "hidden"))
-            rows = rows.unionByName(self._part(table, "patch").join(replaced, keys, "left_anti"))
-        patched = {**table, "keys": keys, "hidden": self._new_folder(name), "patch": self._new_folder(name)}
-        hidden.distinct().write.option("compression", "none").parquet(self._resolve(patched["hidden"]))
-        if SharedPath(self.spark, self._resolve(patched["hidden"])).size() > PATCH_KEY_BYTES:
-            return False
-        rows.write.parquet(self._resolve(patched["patch"]))
-        self._tables[name] = patched
-        return True
+    def _write_part(
+        self, name: str, table: dict[str, Any], rows: DataFrame, measures: dict[str, str]
+    ) -> tuple[dict[str, list[int] | None], dict[str, Any]]:
+        """Write to a new folder. Returns that folder with the buckets that it holds, and the aggregates."""
+        folder = self._new_folder(name)
+        if table.get("buckets", 1) == 1:
+            return {folder: None}, write_parquet(rows, self._resolve(folder), measures)
+        dealt = rows.withColumn("_bucket", _bucket(table)).hint("rebalance", "_bucket")
+        measures = {**measures, "_held": "collect_set(_bucket)"}
+        totals = write_parquet(dealt, self._resolve(folder), measures, partition_by=["_bucket"])
+        return {folder: sorted(totals.pop("_held"))}, totals
+
+    def _buckets_of(self, name: str, keys: DataFrame) -> set[int] | None:
+        if self.n_buckets(name) == 1:
+            return None
+        return set(keys.agg(F.collect_set(_bucket(self._table(name)))).collect()[0][0])
 
     def _table(self, name: str) -> dict[str, Any]:
         if name not in self:
             raise LookupError(f"{self.folder} has no table {name!r}")
         return self._tables[name]
 
-    def _part(self, table: dict[str, Any], part: str) -> DataFrame:
-        schema = StructType.fromJson(table["schema"])
-        if part == "hidden":
-            schema = StructType([schema[key] for key in table["keys"]])
-        return self.spark.read.schema(schema).parquet(self._resolve(table[part]))
+    def _read(self, name: str, paths: list[str]) -> DataFrame:
+        if not self._table(name)["schema"]:
+            raise LookupError(f"{name!r} in {self.folder} is not a Parquet table")
+        schema = StructType.fromJson(self._table(name)["schema"])
+        if not paths:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
 
     def _new_folder(self, name: str) -> str:
         folder = f"{name}/{self.release + 1:08d}-{uuid.uuid4().hex[:12]}"
@@ -168,6 +217,10 @@ class Store:
         return present
 
 
+def _bucket(table: dict[str, Any]) -> Column:
+    return F.expr(f"pmod(xxhash64({table['by']}), {table['buckets']})")
+
+
 def publish_tables(folder: str | None, tables: dict[str, DataFrame]) -> Store:
     """Replace the named tables of a store in one release."""
     spark = next(iter(tables.values())).sparkSession

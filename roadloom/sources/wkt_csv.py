@@ -8,8 +8,14 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from roadloom.functions.geometry import ColumnOrName, point
 
-# The usual CSV dialect of databases: a header, doubled quotes, and white space that counts.
-DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# The usual CSV dialect of databases: a header, doubled quotes, white space that counts, and \N for null.
+DIALECT = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "nullValue": r"\N",
+}
 
 
 def to_wkt(line: ColumnOrName) -> Column:
@@ -31,7 +37,7 @@ def write_lines(lines: DataFrame, folder: str) -> None:
 
 
 def read_lines(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Read such files into a table of the given schema. Spark reads empty text as null."""
+    """Read such files into a table of the given schema. Empty text stays apart from null."""
     as_text = StructType([StructField(f.name, StringType()) if f.name == "geometry" else f for f in schema])
     rows = spark.read.schema(as_text).options(**DIALECT, multiLine=True, mode="FAILFAST").csv(folder)
     return rows.withColumn("geometry", from_wkt("geometry"))

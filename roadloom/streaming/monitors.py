@@ -1,8 +1,7 @@
 """Streams that watch the change feed and the use of the graph.
 
 Feeds repeat rows and deliver some weeks late, and none may be dropped, so these streams keep their
-state without a watermark. For long runs, set the session's state store provider to RocksDB. Each
-batch brings the new totals of the keys it touched, and storing those twice does no harm.
+state without a watermark, on disk in RocksDB. Each batch brings the new totals of the keys it touched.
 """
 
 from __future__ import annotations
@@ -28,6 +27,15 @@ def _upsert(table: str, *keys: str) -> BatchStep:
     return step
 
 
+def _merge_and_regroup(store: Store, table: str, patch: Patch, groups: DataFrame) -> DataFrame:
+    """Patch a table that is bucketed by group, and return all its rows of the given groups."""
+    if table in store:
+        store.merge(table, *patch)
+    else:
+        store.write(table, patch.rows, by=", ".join(groups.columns))
+    return store.lookup(table, groups)
+
+
 def track_latest_elements(changes: DataFrame, state: str, interval: str | None = None) -> StreamingQuery:
     """Keep ``latest_elements``: the highest version of every changed element, deletes included."""
     latest = (
@@ -89,8 +97,8 @@ def track_edit_sessions(
 
     def step(store: Store, batch: DataFrame) -> bool:
         editors = batch.select("editor_id")
-        known = store.merge("edit_slots", *Patch.upsert(batch, "editor_id", "slot"))
-        store.merge("edit_sessions", _sessions(known.join(editors, "editor_id", "left_semi"), gap_minutes), editors)
+        known = _merge_and_regroup(store, "edit_slots", Patch.upsert(batch, "editor_id", "slot"), editors)
+        store.merge("edit_sessions", _sessions(known, gap_minutes), editors)
         return True
 
     return run_into_store(slots, state, "edit_sessions", step, interval)
@@ -118,8 +126,8 @@ def track_way_reverts(mutations: DataFrame, state: str, interval: str | None = N
 
     def step(store: Store, batch: DataFrame) -> bool:
         touched = batch.select("osm_id")
-        known = store.merge("way_states", *Patch.upsert(batch.distinct(), "seq"))
-        store.merge("way_reverts", count_reverts(known.join(touched, "osm_id", "left_semi")), touched)
+        known = _merge_and_regroup(store, "way_states", Patch.upsert(batch.distinct(), "osm_id", "seq"), touched)
+        store.merge("way_reverts", count_reverts(known), touched)
         return True
 
     states = mutations.select("seq", "osm_id", state_fingerprint().alias("state"))
@@ -146,11 +154,9 @@ def track_request_demand(
 
     def step(store: Store, batch: DataFrame) -> bool:
         windows = batch.select("window_start").distinct()
-        known = store.merge(
-            "origin_demand", batch.join(squares, "vertex_id"), batch.select("window_start", "vertex_id")
-        )
+        origins = Patch(batch.join(squares, "vertex_id"), batch.select("window_start", "vertex_id"))
         demand = (
-            known.join(windows, "window_start", "left_semi")
+            _merge_and_regroup(store, "origin_demand", origins, windows)
             .groupBy("window_start", "cell_x", "cell_y")
             .agg(F.sum("n_requests").alias("n_requests"), F.sum("n_car").alias("n_car"))
         )

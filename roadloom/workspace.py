@@ -69,21 +69,25 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def write_parquet(
-    rows: DataFrame, path: str, measures: dict[str, str], options: dict[str, str] | None = None
-) -> tuple[DataFrame, dict[str, Any]]:
-    """Write to a new folder. Returns the written rows and the named aggregates, taken in the same pass."""
+    rows: DataFrame,
+    path: str,
+    measures: dict[str, str],
+    options: dict[str, str] | None = None,
+    partition_by: list[str] | None = None,
+) -> dict[str, Any]:
+    """Write to a new folder. Returns the named aggregates over the rows, taken in the same pass."""
     observation = Observation()
-    observed = rows
     if measures:
-        observed = rows.observe(observation, *[F.expr(f"{sql} AS {name}") for name, sql in measures.items()])
-    observed.write.options(**options or {}).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get if measures else {}
+        rows = rows.observe(observation, *[F.expr(f"{sql} AS {name}") for name, sql in measures.items()])
+    rows.write.options(**options or {}).parquet(path, partitionBy=partition_by)
+    return observation.get if measures else {}
 
 
 def measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize``, and also return the named aggregates over the rows."""
-    options = None if "string" in rows.schema.simpleString() else _UNPACKED
-    return write_parquet(rows, scratch_folder(rows.sparkSession, "table"), measures, options)
+    path = scratch_folder(rows.sparkSession, "table")
+    totals = write_parquet(rows, path, measures, None if "string" in rows.schema.simpleString() else _UNPACKED)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), totals
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -23,7 +23,9 @@ TIGHT_LIMITS = [
     (search, "MAX_LABELS_PER_TASK", 100),
     (relaxation, "CELLS_PER_BATCH", 256),
     (peeling, "PASSES_PER_LEVEL", 3),
-    (store, "REWRITE_BYTES", 0),
+    (store, "BUCKET_ROWS", 30),
+    (store, "OUTGROWN", 2),
+    (store, "APPENDS_PER_FOLDER", 2),
 ]
 
 

@@ -161,7 +161,7 @@ def _files(rng, tables):
     blocks = [
         {"file_name": name, "block_no": number, "payload": payload}
         for name, payloads in files.items()
-        for number, payload in enumerate([osm_files.header_block(), *payloads])
+        for number, payload in enumerate([osm_files.header_block(int(START.timestamp()) + 9000 * len(name)), *payloads])
     ]
 
     # Every file redraws its records' actions, so that equal versions of an element disagree.

@@ -39,6 +39,25 @@ def distances(arcs, sources, budget=math.inf, targets=None):
     return settled
 
 
+def route_tree(arcs, root, budget):
+    """Each vertex within the budget with its cost, the vertex before it and the cost of that last step."""
+    tree, waiting = {}, [(0.0, root, None, 0.0)]
+    while waiting:
+        cost, vertex, before, step = heapq.heappop(waiting)
+        if vertex not in tree and cost <= budget:
+            tree[vertex] = cost, before, step
+            for neighbour, step in arcs[vertex]:
+                heapq.heappush(waiting, (cost + step, neighbour, vertex, step))
+    return tree
+
+
+def steps_to(tree, vertex):
+    """The steps (from, to, cost) of a vertex's route, last first."""
+    while (before := tree[vertex][1]) is not None:
+        yield before, vertex, tree[vertex][2]
+        vertex = before
+
+
 def route_costs(arcs, requests):
     """Each request's (status, cost) by its id."""
     wanted = defaultdict(set)

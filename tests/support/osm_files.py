@@ -36,8 +36,9 @@ def frame(kind, blob):
     return len(header).to_bytes(4) + header + blob
 
 
-def header_block():
-    return frame("OSMHeader", _field(1, _field(4, b"OsmSchema-V0.6")))
+def header_block(seconds=None, seq=None, requires=b"OsmSchema-V0.6"):
+    stated = [_field(number, value) for number, value in ((4, requires), (32, seconds), (33, seq)) if value is not None]
+    return frame("OSMHeader", _field(1, b"".join(stated)))
 
 
 def data_block(nodes=(), ways=(), dense=True, compress=True, granularity=100, offset=0, cut_off=0):
@@ -117,15 +118,26 @@ def _nearest(number):
     return int(number.quantize(1, ROUND_HALF_UP))
 
 
-def read_block(payload):
-    """The elements of a block as rows with ``kind`` and ``element_id``; none if it is cut off."""
+def _unpacked(payload, kind):
+    """The fields of a block, or None if it is cut off or of another kind."""
     size = int.from_bytes(payload[:4])
     blob = _message(payload[4 + size :])
     try:
         block = _message(blob[1][0] if blob[1] else zlib.decompress(blob[3][0]))
     except zlib.error:
-        return
-    if _message(payload[4 : 4 + size])[1] != [b"OSMData"]:
+        return None
+    return block if _message(payload[4 : 4 + size])[1] == [kind] else None
+
+
+def replication_state(blocks):
+    """The earliest replication time and number in the headers of an ``extract_blocks`` table."""
+    headers = [header for block in blocks if (header := _unpacked(block["payload"], b"OSMHeader"))]
+    return [min((value for header in headers for value in header[field]), default=None) for field in (32, 33)]
+
+
+def read_block(payload):
+    """The elements of a block as rows with ``kind`` and ``element_id``; none if it is cut off."""
+    if (block := _unpacked(payload, b"OSMData")) is None:
         return
     texts = [text.decode() for text in _message(block[1][0])[1]]
 

@@ -4,6 +4,7 @@ import gzip
 import json
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from roadloom import schemas
@@ -65,6 +66,17 @@ def test_change_files_give_nulls_for_bad_values_and_reasons_for_bad_files(spark,
     assert reasons == {1: None, 2: "not well-formed XML", 3: "not complete gzip", 4: "not complete gzip"}
 
 
+def test_a_large_change_file_is_parsed_a_batch_at_a_time(monkeypatch):
+    monkeypatch.setattr(change_files, "ROWS_PER_BATCH", 10)
+    content = osm_files.change_file([dict(action="create", kind="node", element_id=n, version=1) for n in range(500)])
+    parse, parsed = change_files._records, []
+    monkeypatch.setattr(change_files, "_records", lambda data: (parsed.append(row) or row for row in parse(data)))
+    files = pa.record_batch({"path": [change_files.change_file_path("day", 1)], "content": [content]})
+    batches = change_files._parse_files(iter([files]))
+    assert len(next(batches)) == 10 and len(parsed) < 20
+    assert sum(map(len, batches)) == 491
+
+
 @pytest.mark.parametrize("text", ["", "%", "..", "_hidden", "a/b:c*", "naïve name"])
 def test_any_text_becomes_a_safe_folder_name(text):
     name = to_folder_name(text)
@@ -82,7 +94,8 @@ def test_exported_tiles_hold_one_geojson_feature_per_line(spark, awkward, tmp_pa
 
 def test_lines_survive_csv_to_the_last_digit(spark, tmp_path):
     rows = [dict(name=' a, "b"\n\\', geometry=line((0.1 + 0.2, -1e-9), (20037508.342789244, 1 / 3)))]
-    lines = spark.createDataFrame(rows, f"name string, geometry {schemas.LINE}")
+    rows += [{**rows[0], "name": name} for name in ("", None)]
+    lines = spark.createDataFrame(rows, f"name string, geometry {schemas.LINE}").coalesce(1)
     wkt_csv.write_lines(lines, str(tmp_path / "lines"))
     assert rows_of(wkt_csv.read_lines(spark, str(tmp_path / "lines"), lines.schema)) == rows
 
@@ -142,19 +155,29 @@ def test_the_second_of_two_writers_fails(spark, tmp_path):
         second.publish()
 
 
-def test_a_large_table_is_patched_until_the_patch_outgrows_its_bound(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store, "REWRITE_BYTES", 0)
-    tables = Store(spark, str(tmp_path))
-    tables.write("t", spark.range(4).selectExpr("id", "'old' AS value"))
-    base = tables.folders("t")
+def test_a_merge_rewrites_only_the_buckets_of_its_keys_and_divides_a_grown_table(spark, tmp_path, tight_limits):
+    tables, expected = Store(spark, str(tmp_path)), {}
 
     def merge(value, written, replaced):
         tables.merge("t", spark.range(*written).selectExpr("id", f"'{value}' AS value"), spark.range(*replaced))
-        return dict(read_table(spark, tables.publish().folder, "t").collect())
-
-    assert merge("a", (2, 5), (1, 5)) == {0: "old", 2: "a", 3: "a", 4: "a"}
-    assert merge("b", (3, 4), (3, 5)) == {0: "old", 2: "a", 3: "b"}
-    assert tables.folders("t")[:1] == base
-    monkeypatch.setattr(store, "PATCH_KEY_BYTES", 0)
-    assert merge("c", (1, 2), (1, 2)) == {0: "old", 1: "c", 2: "a", 3: "b"}
-    assert len(tables.folders("t")) == 1 and tables.folders("t") != base
+        for key in range(*replaced):
+            expected.pop(key, None)
+        expected.update(dict.fromkeys(range(*written), value))
+        assert sorted(read_table(spark, tables.publish().folder, "t").collect()) == sorted(expected.items())
+        return set(tables.paths("t"))
+
+    assert len(merge("a", (0, 5), (0, 5))) == 1
+    grown = merge("b", (3, 300), (2, 300))
+    assert len(grown) == tables.n_buckets("t") == store.buckets_for(299) > 5
+    assert len(merge("c", (7, 8), (7, 8)) - grown) == 1
+    assert tables.lookup("t", spark.range(7, 8)).collect() == [(7, "c")]
+    assert tables.read_around("t", spark.range(7, 8)).count() < 60
+    assert merge("d", (0, 0), (0, 300)) == set()
+
+
+def test_appended_folders_are_joined_up(spark, tmp_path, tight_limits):
+    tables = Store(spark, str(tmp_path))
+    for number in range(1, 8):
+        tables.append("log", spark.range(number, number + 1))
+        assert len(tables.publish().folders("log")) == number.bit_count()
+    assert sorted(row.id for row in read_table(spark, tables.folder, "log").collect()) == list(range(1, 8))

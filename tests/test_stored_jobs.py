@@ -1,18 +1,21 @@
 """What the batch jobs leave in their output folders, and what a second run does to that."""
 
 import json
+import os
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from roadloom import schemas
 from roadloom.cli import main
 from roadloom.functions.costs import speed_cost
 from roadloom.operators.edges import edge_rule, standard_edges
-from roadloom.operators.integrity import BrokenGraph, check_network, require_sound
-from roadloom.plans import updates, upkeep
+from roadloom.operators.integrity import END_IDS, BrokenGraph, check_network, require_sound
+from roadloom.plans import replication, updates, upkeep
 from roadloom.plans.build import build_graph
-from roadloom.queries import ingest, network
+from roadloom.plans.imports import import_extract, import_ways
+from roadloom.queries import equivalent_sql, ingest, network
 from roadloom.queries.layouts import edge_rows
 from roadloom.queries.updates import merge_way_mutations
 from roadloom.sources.change_files import change_file_path
@@ -20,7 +23,7 @@ from roadloom.sources.mapping import ROADS
 from roadloom.sources.store import Store
 from roadloom.sources.tables import load
 from tests.support import osm_files, roads
-from tests.support.tables import ROAD, line, rows_of, ways_frame, write_rows
+from tests.support.tables import ROAD, assert_same_rows, line, rows_of, ways_frame, write_rows
 
 STREET, FAR_STREET = [(0, 0), (130, 0), (260, 0)], [(0, 900), (5, 900)]
 
@@ -76,7 +79,7 @@ def test_refreshes_keep_ids_never_reuse_them_and_ignore_a_consumed_log(spark, tm
 
     release = store.release
     assert updates.refresh_graph(Store(spark, str(tmp_path)), log(1, [(65, 0), (65, 9)])).release == release
-    with pytest.raises(ValueError, match="other columns"):
+    with pytest.raises(ValueError, match="another edge rule"):
         updates.refresh_graph(store, log(3, STREET), rule=edge_rule(["surface"]))
 
     updates.refresh_graph(store, log(3, [(65, 0), (65, 9)]), rule=standard_edges)
@@ -84,6 +87,93 @@ def test_refreshes_keep_ids_never_reuse_them_and_ignore_a_consumed_log(spark, tm
     assert store.read("edges").where("osm_id = 2").collect() == untouched
 
 
+def side_road(spark, seq=1, x=130):
+    return spark.createDataFrame([(seq, 9, None, line((x, 0), (x, 260)), ROAD)], schemas.WAY_CHANGES)
+
+
+def test_an_update_recalls_the_rule_of_the_build_and_refuses_another(spark, tmp_path):
+    by_speed = edge_rule(["highway", "name", "oneway"], cost=partial(speed_cost, speeds={"residential": 130}))
+    build_graph(ways_frame(spark, STREET), str(tmp_path), rule=by_speed)
+    with pytest.raises(ValueError, match="another edge rule"):
+        updates.refresh_graph(Store(spark, str(tmp_path)), side_road(spark), rule=standard_edges)
+    edges = updates.refresh_graph(Store(spark, str(tmp_path)), side_road(spark)).read("edges")
+    assert sorted(edges["osm_id", "cost"].collect()) == [(1, 1), (1, 1), (9, 2)]
+
+
+@pytest.mark.parametrize(
+    "column, value, message",
+    [
+        ("edge_id", "osm_id", "edge id 1 is stored 2 times"),
+        ("edge_id", "osm_id % 7 * 10 + seg_no", "edge id 20 is stored already"),
+        ("geometry", "if(osm_id = 9, NULL, geometry)", "no usable geometry"),
+    ],
+)
+def test_an_update_that_breaks_a_constraint_stays_pending(spark, tmp_path, column, value, message):
+    def rule(pieces):
+        return standard_edges(pieces).withColumn(column, F.expr(value))
+
+    store = build_graph(ways_frame(spark, STREET, FAR_STREET), str(tmp_path), rule=rule)
+    with pytest.raises(ValueError, match="cannot be imported"):
+        updates.refresh_graph(store, side_road(spark))
+    with pytest.raises(BrokenGraph, match=message):
+        updates.refresh_graph(store, side_road(spark), rule=rule)
+    assert Store(spark, str(tmp_path)).release == 1 and "way_versions" not in store
+
+
+def test_a_graph_that_has_drifted_is_not_passed_off_as_repaired(spark, tmp_path):
+    store = updates.refresh_graph(build_graph(ways_frame(spark, STREET), str(tmp_path)), side_road(spark), "append")
+    with pytest.raises(ValueError, match="drifted"):
+        updates.refresh_graph(store, side_road(spark, 2, 65), "repair")
+    assert updates.update_settings(Store(spark, str(tmp_path)), None, None)[0] == "append"
+    rebuilt = build_graph(store.read("ways"), str(tmp_path))
+    assert rebuilt.read("edges").count() == 3 and updates.update_settings(rebuilt, None, None)[0] == "repair"
+
+
+def test_a_small_change_reads_and_rewrites_few_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("roadloom.sources.store.BUCKET_ROWS", 10)
+    streets = [[(x + 10_000 * n, y) for x, y in STREET] for n in range(400)]
+    store = build_graph(ways_frame(spark, *streets).withColumn("osm_id", F.col("osm_id") * 100), str(tmp_path))
+    before, read, paths = {name: set(store.paths(name)) for name in store.names()}, set(), store.paths
+    monkeypatch.setattr(store, "paths", lambda *table: read.update(found := paths(*table)) or found)
+    updates.refresh_graph(store, side_road(spark))
+    for name, buckets in before.items():
+        assert len(buckets) > 30 and len(buckets & read) <= 3 and len(buckets - set(paths(name))) <= 2, name
+    assert store.read("edges").count() == 402
+
+
+def test_stored_costs_and_relinked_edges_can_be_read_back(spark, awkward, tmp_path):
+    network.speed_cost_edges(spark, awkward.folder, str(tmp_path))
+    corrections = rows_of(network.relink_edge_ends(spark, awkward.folder, str(tmp_path)))
+    store = Store(spark, str(tmp_path))
+    assert_same_rows(rows_of(store.read("edge_costs")), awkward.sql(equivalent_sql("speed_cost_edges")))
+    assert {folder.name.split("=")[1] for folder in tmp_path.glob("edge_costs/*/*=*")} == {"bike", "car", "foot"}
+    edges = awkward.rows("network_edges")
+    ends = {edge["edge_id"]: {name: edge[name] for name in ("edge_id", *END_IDS)} for edge in edges}
+    for row in corrections:
+        ends[row["edge_id"]][f"{row['side']}_vertex_id"] = row["new_vertex_id"]
+    assert_same_rows(rows_of(store.read("edges")), list(ends.values()))
+
+
+def test_the_log_of_several_updates_leads_from_the_imported_ways_to_the_last(spark, awkward, tight_limits):
+    tables = "map_nodes", "map_ways", "element_changes"
+    nodes, raw_ways, changes = (load(spark, awkward.folder, name) for name in tables)
+    store = import_ways(nodes, raw_ways, None)
+    lines = dict(store.read("ways")["osm_id", "geometry"].collect())
+    for part in ("kind = 'way' AND seq < 6", "kind = 'node' AND seq < 6", "seq >= 6"):
+        updates.update_import(store, changes.where(part))
+    log = store.read("way_changes").orderBy("batch_no").collect()
+    for row in log:
+        assert lines.pop(row.osm_id, None) == row.old_geometry
+        lines |= {row.osm_id: row.new_geometry} if row.new_geometry else {}
+    assert {row.batch_no for row in log} == {1, 2, 3}
+    snapshot = roads.as_elements(awkward.rows("map_nodes"), awkward.rows("map_ways"))
+    expected = roads.imported_map(snapshot, awkward.rows("element_changes"))
+    assert lines == dict(store.read("ways")["osm_id", "geometry"].collect())
+    assert {key: roads.length(points) for key, points in lines.items()} == pytest.approx(
+        {key: roads.length(points) for key, (points, _) in expected.items()}
+    )
+
+
 @pytest.mark.parametrize(
     "query, again, table",
     [
@@ -119,7 +209,7 @@ def extracts(tmp_path):
         {"osm_id": 3, "refs": [2, 9], "tags": ROAD, "version": 1},
     ]
     (tmp_path / "extracts").mkdir()
-    blocks = [osm_files.header_block(), osm_files.data_block(nodes, ways), osm_files.data_block(nodes, cut_off=2)]
+    blocks = [osm_files.header_block(seq=38), osm_files.data_block(nodes, ways), osm_files.data_block(nodes, cut_off=2)]
     (tmp_path / "extracts" / "town.osm.pbf").write_bytes(b"".join(blocks))
     return str(tmp_path / "extracts"), roads.as_elements(nodes, ways)
 
@@ -154,13 +244,25 @@ def test_import_follow_and_check_from_the_command_line(spark, tmp_path, extracts
     assert store.read("applied_files").collect() == [("minute", 41)]
     assert store.read("bad_files").select("seq").collect() == [(43,)]
 
+    assert replication.missing_files(store).collect() == [("minute", 39, 40, 2)]
+    assert main(["gaps", "--state", state]) == 1
+
+    moved = [dict(records[1], action="modify", version=2, lon_e7=9)]
+    for seq in (39, 40):
+        late = changes / change_file_path("minute", seq)
+        late.write_bytes(osm_files.change_file(moved))
+        os.utime(late, (1e9, 1e9))
+    main(["follow", "--changes", str(changes), "--state", state])
+    assert Store(spark, state).read("nodes").where("node_id = 9").first().lon_e7 == 9
+    assert main(["gaps", "--state", state]) == 0
+
     capsys.readouterr()
     assert main(["check", "--state", state]) == 0
     assert len(json.loads(capsys.readouterr().out)) == 10
 
 
 def test_build_export_and_route_from_the_command_line(spark, tmp_path):
-    paths = {name: str(tmp_path / name) for name in ("ways", "state", "exports", "requests", "routes")}
+    paths = {name: str(tmp_path / name) for name in ("ways", "state", "exports", "requests", "hierarchy", "routes")}
     ways_frame(spark, STREET, [(130, 0), (130, 40)]).write.parquet(paths["ways"])
     main(["build", "--ways", paths["ways"], "--output", paths["state"]])
     for form in ("routing", "geojson", "csv"):
@@ -170,11 +272,19 @@ def test_build_export_and_route_from_the_command_line(spark, tmp_path):
     vertex = {(row.x, row.y): row.vertex_id for row in Store(spark, paths["state"]).read("junctions").collect()}
     request = dict(request_id=1, source_vertex_id=vertex[0, 0], target_vertex_id=vertex[130, 40])
     write_rows(paths["requests"], schemas.ROUTE_REQUESTS, [request])
-    main(["route", "--state", paths["state"], "--requests", paths["requests"], "--output", paths["routes"]])
+    main(["contract", "--state", paths["state"], "--output", paths["hierarchy"]])
+    inputs = [f"--{name}={paths[name]}" for name in ("state", "requests", "hierarchy")]
+    main(["route", *inputs, "--output", paths["routes"]])
     (route,) = Store(spark, paths["routes"]).read("routes").collect()
     assert (route.total_cost, route.vertex_ids) == (170, [vertex[0, 0], vertex[130, 0], vertex[130, 40]])
 
 
+def test_an_extract_that_requires_an_unknown_feature_is_refused(spark, tmp_path):
+    (tmp_path / "history.osm.pbf").write_bytes(osm_files.header_block(requires=b"HistoricalInformation"))
+    with pytest.raises(replication.UnsupportedExtract, match="HistoricalInformation"):
+        import_extract(spark, str(tmp_path), None)
+
+
 def test_an_import_without_updates_cannot_be_updated(spark, awkward, tmp_path, extracts):
     state = str(tmp_path / "state")
     main(["import", "--extracts", extracts[0], "--output", state, "--no-updates", "--split", "vertex"])

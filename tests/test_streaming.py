@@ -4,6 +4,7 @@ import pytest
 
 from roadloom import schemas
 from roadloom.plans.build import build_graph
+from roadloom.plans.feed import FEED, follow_feed
 from roadloom.queries import equivalent_sql
 from roadloom.queries.layouts import edge_rows
 from roadloom.sources.replay import watch_folder
@@ -47,6 +48,20 @@ def test_monitors_survive_a_crash(spark, awkward, tmp_path, landing, track, sour
         track(watch_folder(spark, str(landing), schema), *static, str(state)).awaitTermination()
         lose_last_commit(state)
     assert_same_rows(rows_of(read_table(spark, str(state), table)), awkward.sql(equivalent_sql(f"stream_{table}")))
+    assert runner.ROCKSDB in next(state.glob("checkpoints/*/offsets/0")).read_text()
+
+
+def test_a_copy_follows_the_edge_feed_through_restarts(spark, awkward, tmp_path, landing):
+    state, rows = tmp_path / "state", awkward.rows("way_mutations")
+    build_graph(load(spark, awkward.folder, "road_ways"), str(state), feed=True)
+    for half in (0, 1):
+        write_rows(landing / f"{half}.parquet", schemas.WAY_MUTATIONS, rows[half::2])
+        maintain_network(watch_folder(spark, str(landing), schemas.WAY_MUTATIONS), str(state)).awaitTermination()
+        lose_last_commit(state)
+        feed = read_table(spark, str(state), FEED)
+        copy = follow_feed(feed, Store(spark, str(tmp_path / "copy")))
+        assert_same_rows(rows_of(copy.read("edges")), rows_of(read_table(spark, str(state), "edges")))
+        assert copy.notes["batch_no"] == half + 1 == follow_feed(feed, copy).release
 
 
 def test_a_late_write_does_not_revive_a_way_that_was_deleted_before_a_restart(spark, tmp_path, landing):
