@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from roadloom.operators import grid
 from roadloom.operators.grid import CELL, Shapes
-from roadloom.operators.skew import join_summary, sized
+from roadloom.operators.skew import join_many_to_many, join_summary, sized
 from roadloom.workspace import materialize, measured, parallelism, together
 
 # Cells are refined in small steps, so that the work follows the rim of a box and not its area.
@@ -87,12 +87,12 @@ def count_in_boxes(boxes: DataFrame, points: DataFrame) -> DataFrame:
         cells = _Cells.of(points, cells.size / STEP)
         met = cells.meet(cells.inside(met.where(f"{crowded} AND NOT holds_all")))
 
-    shares = [part.select(*BOX, "n") for part in counts + _settle(met, points, cells.size)]
+    shares = [part.select(*BOX, "n") for part in counts + _settle(materialize(met), points, cells.size)]
     return reduce(DataFrame.union, shares).groupBy(*BOX).agg(F.sum("n").alias("n_in_box"))
 
 
 def _settle(met: DataFrame, points: DataFrame, size: float) -> list[DataFrame]:
-    """Take whole cells by their totals and the others point by point."""
+    """Take whole cells by their totals and the others point by point, a cell with many boxes in many tasks."""
     gridded = Shapes.points(points).on_grid(size).rows
-    compared = met.where("NOT holds_all").join(gridded.hint("merge"), CELL).where(HOLDS_POINT)
+    compared = join_many_to_many(met.where("NOT holds_all"), gridded, CELL, "osm_id").where(HOLDS_POINT)
     return [met.where("holds_all"), compared.withColumn("n", F.lit(1))]

@@ -9,19 +9,11 @@ from roadloom.functions.costs import is_valid_cost, is_valid_speed
 from roadloom.functions.geometry import is_usable_line, line_length
 from roadloom.functions.projection import ground_length
 from roadloom.functions.tags import maxspeed_kmh, runs_backward, runs_forward, tag
-from roadloom.operators.skew import join_many_to_many
+from roadloom.operators.skew import join_many_to_many, sized
+from roadloom.workspace import counted
 
 # In a speed profile, this road class stands for all classes that the profile does not list.
 DEFAULT_CLASS = "road"
-# Every edge gets one cost per profile, so profiles are a short, hand-written list.
-MAX_PROFILES = 1000
-
-
-def profile_names(speeds: DataFrame) -> list[str]:
-    names = [row.profile for row in speeds.select("profile").distinct().limit(MAX_PROFILES + 1).collect()]
-    if len(names) > MAX_PROFILES:
-        raise ValueError(f"a speed table may have at most {MAX_PROFILES} profiles")
-    return sorted(names)
 
 
 def with_profile_speeds(edges: DataFrame, speeds: DataFrame) -> DataFrame:
@@ -29,11 +21,11 @@ def with_profile_speeds(edges: DataFrame, speeds: DataFrame) -> DataFrame:
 
     A class that a profile lists without a positive speed is barred; only unlisted ones get its default.
     """
-    profiles = F.lit(profile_names(speeds)).cast("array<string>")
+    profiles = sized(*counted(speeds.select("profile").distinct()))
     listed = speeds.selectExpr("profile", "highway", "speed_kmh AS listed_kmh", "true AS is_listed")
     defaults = speeds.where(F.col("highway") == DEFAULT_CLASS).selectExpr("profile", "speed_kmh AS default_kmh")
     return (
-        edges.withColumn("profile", F.explode(profiles))
+        edges.join(profiles)
         .join(listed, ["profile", "highway"], "left")
         .join(defaults, "profile", "left")
         .selectExpr(

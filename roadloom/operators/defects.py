@@ -11,6 +11,7 @@ from roadloom.operators import grid
 from roadloom.operators.grid import Shapes, spatial_join
 from roadloom.operators.junctions import POINT
 from roadloom.operators.lines import distinct_lines, interior_points_of, points_of, segments_of
+from roadloom.operators.ordering import with_position
 from roadloom.operators.proximity import closest, landmarks_of, project_onto_segments, search_squares
 from roadloom.operators.skew import join_many_to_many, join_summary
 from roadloom.workspace import materialize
@@ -19,8 +20,6 @@ SEGMENT = ["ax", "ay", "bx", "by"]
 FIRST, SECOND = ["level", *SEGMENT], ["other_level", "cx", "cy", "dx", "dy"]
 # Comparing all segments with each other takes work quadratic in a cell's load, so cells are smaller.
 FINE_CELL = 64.0
-# This many of the busiest points get a join of their own; the general join copes with the rest.
-MAX_HUBS = 8
 
 
 def _side(a: str, b: str, p: str) -> str:
@@ -40,10 +39,9 @@ def level_crossings(lines: DataFrame) -> DataFrame:
     pairs = _crossing_pairs(materialize(segments.select(*FIRST).distinct()))
     owners = segments.selectExpr(*FIRST, "struct(osm_id, pos) AS one")
     share = f"{_side('c', 'd', 'a')} / ({_side('c', 'd', 'a')} - {_side('c', 'd', 'b')})"
+    half_owned = materialize(join_many_to_many(materialize(pairs.distinct()), owners, FIRST, ", ".join(SECOND)))
     return (
-        materialize(pairs.distinct())
-        .join(owners, FIRST)
-        .join(owners.toDF(*SECOND, "other"), SECOND)
+        join_many_to_many(half_owned, owners.toDF(*SECOND, "other"), SECOND, "one")
         .where("one.osm_id != other.osm_id")
         .selectExpr(
             "least(one, other).osm_id AS osm_id_a",
@@ -60,7 +58,8 @@ def _crossing_pairs(segments: DataFrame) -> DataFrame:
     """The pairs of distinct segments that cross, each in one order but possibly repeated.
 
     Segments with a common end cannot cross, yet no grid separates them. So where very many meet at
-    one point, they are compared only with the others.
+    one point, a hub, they are compared only with the others. The hubs are numbered, and the spokes of two
+    hubs meet in the join for the highest bit in which their numbers differ.
     """
 
     def crossing(left: DataFrame, right: DataFrame, condition: str = "true") -> DataFrame:
@@ -69,12 +68,19 @@ def _crossing_pairs(segments: DataFrame) -> DataFrame:
         return spatial_join(Shapes.segments(left), Shapes.segments(right.toDF(*SECOND), "c", "d"), test, FINE_CELL)
 
     degrees = segments.selectExpr("stack(2, ax, ay, bx, by) AS (x, y)").groupBy(*POINT).count()
-    hubs = degrees.where(f"count > {grid.CROWD}").orderBy(F.desc("count"), *POINT).limit(MAX_HUBS).collect()
+    hubs, n_hubs = with_position(degrees.where(f"count > {grid.CROWD}"), "count", *POINT)
     found = []
-    for x, y, _ in hubs:
-        at_hub = F.expr(f"(ax = {x}D AND ay = {y}D) OR (bx = {x}D AND by = {y}D)")
-        spokes, segments = segments.where(at_hub), segments.where(~at_hub)
-        found.append(crossing(segments, spokes))
+    if n_hubs:
+        for end in "ab":
+            at_end = hubs.selectExpr(f"x AS {end}x", f"y AS {end}y", f"position AS hub_{end}")
+            segments = segments.join(at_end, [f"{end}x", f"{end}y"], "left")
+        placed = materialize(segments.selectExpr(*FIRST, "greatest(hub_a, hub_b) AS hub"))
+        spokes, segments = placed.where("hub IS NOT NULL"), placed.where("hub IS NULL").drop("hub")
+        found.append(crossing(segments, spokes.drop("hub")))
+        for bit in range((n_hubs - 1).bit_length()):
+            higher_bits = spokes.withColumn("level", F.expr(f"struct(level, shiftright(hub, {bit + 1}))"))
+            found.append(crossing(*[higher_bits.where(f"bit_get(hub, {bit}) = {side}").drop("hub") for side in (0, 1)]))
+            found[-1] = found[-1].withColumns({name: F.col(name).level for name in ("level", "other_level")})
     return reduce(DataFrame.unionByName, found, crossing(segments, segments, "(ax < cx OR (ax = cx AND ay < cy))"))
 
 

@@ -70,8 +70,7 @@ def daily_lengths(ways: DataFrame, mutations: DataFrame) -> DataFrame:
     dated = mutations.selectExpr("*", f"({micros} - pmod({micros}, {MICROS_PER_DAY})) div {MICROS_PER_DAY} AS day")
     first, last = dated.selectExpr("coalesce(min(day), 0)", "coalesce(max(day), -1)").collect()[0]
 
-    # Decimals add up exactly, so a length that is added and later taken away leaves nothing behind.
-    length = F.when(is_usable_line("geometry"), line_length("geometry")).try_cast("decimal(38, 15)")
+    length = F.when(is_usable_line("geometry"), line_length("geometry"))
     measures = [tag("tags", "highway").alias("highway"), length.alias("length")]
     daily = (
         dated.groupBy("osm_id", "day")
@@ -87,11 +86,15 @@ def daily_lengths(ways: DataFrame, mutations: DataFrame) -> DataFrame:
         .selectExpr("*", f"lead(day) {by_day} AS replaced_on")
         .where("length IS NOT NULL")
     )
+    # Decimals add up exactly, so a length that is added and later taken away leaves nothing behind.
+    # The vast lengths that no decimal holds are summed apart, and count only while such a way exists.
+    amounts = {"n": "n", "exact": "exact", "n_vast": "if(exact IS NULL, n, 0)", "vast": "if(exact IS NULL, length, 0)"}
     steps = (
         versions.selectExpr("highway", "stack(2, day, 1, length, replaced_on, -1, -length) AS (day, n, length)")
         .where("day IS NOT NULL")
+        .withColumn("exact", F.col("length").try_cast("decimal(28, 15)"))
         .groupBy("highway", "day")
-        .agg(F.sum("n").alias("n"), F.sum("length").alias("length"))
+        .agg(*[F.expr(f"coalesce(sum({amount}), 0) AS {name}") for name, amount in amounts.items()])
     )
     by_class = "OVER (PARTITION BY highway ORDER BY day)"
     totals = steps.selectExpr(
@@ -99,7 +102,7 @@ def daily_lengths(ways: DataFrame, mutations: DataFrame) -> DataFrame:
         f"greatest(day, {first}) AS since",
         f"coalesce(lead(day) {by_class} - 1, {last}) AS until",
         f"sum(n) {by_class} AS n_ways",
-        f"CAST(sum(length) {by_class} AS DOUBLE) AS total_length",
+        f"double(sum(exact) {by_class}) + if(sum(n_vast) {by_class} > 0, sum(vast) {by_class}, 0) AS total_length",
     )
     return (
         totals.where("n_ways > 0 AND since <= until")

@@ -12,6 +12,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadloom.functions.collinear import EXACTLY_IN_LINE, NEARLY_IN_LINE
 from roadloom.functions.geometry import way_endpoints
 from roadloom.operators.grid import Shapes, spatial_join
 from roadloom.operators.lines import interior_points_of, points_of, segments_of
@@ -92,11 +93,13 @@ def passages(lines: DataFrame, points: DataFrame, split: Split = "geometric", fe
         raise ValueError(f"split must be 'geometric' or 'vertex', not {split!r}")
 
     at_a, at_b = "(x = ax AND y = ay)", "(x = bx AND y = by)"
-    in_line = "(bx - ax) * (y - ay) = (by - ay) * (x - ax)"
     # A listed point belongs to the segment that it starts; only a way's last point starts none.
-    on_segment = f"if({at_b}, is_last, {at_a} OR {in_line})"
+    on_segment = f"if({at_b}, is_last, {at_a} OR {NEARLY_IN_LINE})"
     sides = [Shapes.segments(segments_of(lines, "osm_id")), Shapes.points(points)]
-    hits = spatial_join(*(reversed(sides) if few_lines else sides), on_segment)
+    close = spatial_join(*(reversed(sides) if few_lines else sides), on_segment)
+    # As a filter, the exact test would move into the join and keep that from being compiled.
+    exact = f"{at_a} OR {at_b} OR ax = bx OR ay = by OR {EXACTLY_IN_LINE}"
+    hits = close.selectExpr("*", f"explode(if({exact}, array(true), NULL)) AS _exact")
     return hits.selectExpr(
         "osm_id",
         *points.columns,

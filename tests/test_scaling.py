@@ -8,11 +8,13 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from roadloom import workspace
 from roadloom.operators import edges, grid, junctions, ordering
 from roadloom.operators.assembly import assemble_ways, distinct_nodes
 from roadloom.operators.box_counts import count_in_boxes
+from roadloom.operators.defects import level_crossings
 from roadloom.operators.grid import Shapes
 from roadloom.operators.lines import clean_lines
 from roadloom.operators.skew import join_summary, one_per_key
@@ -20,7 +22,7 @@ from roadloom.queries import equivalent_sql
 from roadloom.queries.topology import unnoded_crossings
 from roadloom.sources.store import write_table
 from roadloom.sources.tables import load
-from tests.support.tables import assert_same_rows, line, rows_of, write_tables
+from tests.support.tables import assert_same_rows, line, rows_of, ways_frame, write_tables
 
 
 def plan_of(frame):
@@ -121,6 +123,30 @@ def test_crossings_around_a_hub_are_all_found(spark, tmp_path, tight_limits):
     assert_same_rows(rows_of(unnoded_crossings(spark, star.folder)), expected)
 
 
+def test_crossings_between_many_hubs_are_all_found(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(grid, "CROWD", 40)
+    drawn = [line((100 * hub, 0), (100 * hub + 31 * n - 600, 3000 + hub)) for hub in range(10) for n in range(42)]
+    drawn += [line((0, 0), (900, 0)), line((50, -5), (50, 900))]
+    fans = write_tables(tmp_path, {"road_ways": [dict(osm_id=n, geometry=g) for n, g in enumerate(drawn)]})
+    assert_same_rows(rows_of(unnoded_crossings(spark, fans.folder)), fans.sql(equivalent_sql("unnoded_crossings")))
+
+
+def test_the_crossings_of_many_copies_are_spread_over_tasks(spark, tight_limits):
+    copies = ways_frame(spark, *[[(0, 0), (9, 9)], [(0, 9), (9, 0)]] * 40)
+    per_task = [count for _, count in level_crossings(copies).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1600 and max(per_task) <= 600
+
+
+def test_a_window_lookup_reads_a_small_part_of_the_clustered_edges(spark, larger, tmp_path):
+    stored = edges.cluster_edges(clean_lines(load(spark, larger.folder, "network_edges")))
+    stored.write.option("maxRecordsPerFile", 100).parquet(str(tmp_path / "edges"))
+    corner = stored.first()
+    found = edges.select_edges(spark.read.parquet(str(tmp_path / "edges")), (corner.xmin, corner.ymin) * 2)
+    assert found.collect()
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < stored.count() / 5
+
+
 def test_intermediate_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
     with workspace.scratch_scope(spark):
         (rows,) = workspace.together(spark, lambda: workspace.materialize(spark.range(3)))

@@ -1,5 +1,8 @@
 """The rules for junctions and cuts, on drawings small enough to check by eye."""
 
+import random
+from types import SimpleNamespace
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -8,7 +11,8 @@ from roadloom import schemas
 from roadloom.operators import edges, junctions
 from roadloom.operators.lines import clean_lines, collect_points
 from roadloom.operators.proximity import junctions_in_bbox
-from roadloom.operators.refresh import RoadGraph, refresh
+from roadloom.plans.build import build_graph
+from roadloom.plans.updates import refresh_graph
 from roadloom.sources.tables import load
 from roadloom.workspace import materialize
 from tests.support import roads
@@ -54,7 +58,7 @@ def apart(case, points):
 def graph_of(ways):
     found = materialize(junctions.build_junctions(ways))
     built = materialize(edges.build_network(ways, found))
-    return RoadGraph(ways, found, built, 10**9, 10**9)
+    return SimpleNamespace(junctions=found, edges=built)
 
 
 @pytest.fixture(scope="module")
@@ -82,14 +86,15 @@ def test_edits(spark, mode):
     for case, (before, writes, _, _) in enumerate(EDITS.values()):
         ways += [(10 * case + n, apart(case, points), ROAD) for n, points in ((1, STREET), (2, before)) if points]
         log += [(10 * case + n, 10 * case + 2, None, apart(case, points), ROAD) for n, points in enumerate(writes)]
-    graph = graph_of(spark.createDataFrame(ways, schemas.WAYS))
-    after = refresh(graph, spark.createDataFrame(log, schemas.WAY_CHANGES), mode)
+    store = build_graph(spark.createDataFrame(ways, schemas.WAYS), None)
+    before = rows_of(store.read("junctions"))
+    refresh_graph(store, spark.createDataFrame(log, schemas.WAY_CHANGES), mode)
 
-    points, pieces = rows_of(after.junctions), rows_of(after.edges)
+    points, pieces = rows_of(store.read("junctions")), rows_of(store.read("edges"))
     for case, (name, (_, _, repaired, appended)) in enumerate(EDITS.items()):
         counts = sum(row["x"] // 100 == case for row in points), sum(row["osm_id"] // 10 == case for row in pieces)
         assert counts == (repaired if mode == "repair" else appended), name
-    roads.assert_one_to_one((row["vertex_id"], (row["x"], row["y"])) for row in points + rows_of(graph.junctions))
+    roads.assert_one_to_one((row["vertex_id"], (row["x"], row["y"])) for row in points + before)
 
 
 @settings(max_examples=4, deadline=None, database=None, derandomize=True)
@@ -102,6 +107,20 @@ def test_pieces_retrace_their_way(spark, drawings):
     assert actual == roads.pieces(stored, roads.junctions(stored))
 
 
+def test_points_on_slanted_segments_are_decided_without_rounding(spark):
+    rng = random.Random(5)
+    drawings = [[(860.4, 853.0), (50.9, 76.4)], [(455.65, 464.7), (455.65, 465)]]
+    for _ in range(300):
+        (ax, ay), (bx, by) = ends = [(rng.randrange(-9999, 9999) / 10, rng.randrange(9999) / 10) for _ in "ab"]
+        share = rng.choice([0.5, 0.25])
+        x, y = ax + share * (bx - ax), ay + share * (by - ay)
+        drawings += [ends, [(x, y), (x, y + 0.01)]]
+    ways = ways_frame(spark, *drawings)
+    expected = [(row["osm_id"], row["seg_no"]) for row in roads.edge_rows(roads.road_map(rows_of(ways)))]
+    assert sorted(graph_of(ways).edges["osm_id", "seg_no"].collect()) == expected
+    assert len(drawings) + 10 < len(expected) < len(drawings) + 290
+
+
 def test_lines_far_beyond_the_map_are_cut_too(spark):
     ways = ways_frame(spark, [(-2.0**200, 0), (2.0**200, 0)], [(5, 0), (5, 1)], [(2.0**100, 0), (2.0**100, 2.0**90)])
     assert sorted(row["osm_id"] for row in rows_of(graph_of(ways).edges)) == [1, 1, 1, 2, 3]
