@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import CountVectorizerModel, SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +21,6 @@ ROAD_CLASSES = (
     "living_street service track path footway pedestrian cycleway steps"
 ).split()
 
-# Speed limits are learned as classes of this width in km/h, up to a last class for all higher ones.
-SPEED_STEP = 5
-SPEED_CLASSES = 32
-
 # A way gets a word such as "length>40" for each of these marks that it exceeds.
 SHAPE_MARKS = {
     "length": (20, 40, 60, 100, 200, 400, 1000, 3000),
@@ -34,7 +29,8 @@ SHAPE_MARKS = {
     "linked_ends": (0, 1),
     "linked_between": (0, 2, 5),
 }
-VOCABULARY = 160
+# A word is a feature if this share of the training ways has it.
+MIN_WORD_SHARE = 0.001
 
 
 def way_features(ways: DataFrame, hidden_key: str) -> DataFrame:
@@ -72,27 +68,30 @@ def _examples(ways: DataFrame, hidden_key: str, label: Column) -> DataFrame:
     return materialize(with_fold(labelled, "osm_id", "label"))
 
 
-def _fit_forest(train: DataFrame, n_classes: int) -> PipelineModel:
-    """Learn the class number in the column ``target``.
+def _fit_forest(train: DataFrame, classes: list, decoded: str) -> PipelineModel:
+    """Learn ``label``, one of the ``classes``. The model ends by adding the SQL ``decoded`` as a column.
 
     Yes-or-no features need no sampled split points and the trees see all rows, so the model does not
     depend on how the rows are partitioned.
     """
     counts = train.selectExpr("explode(words) AS word").groupBy("word").count()
-    commonest = dict(counts.orderBy(F.desc("count"), "word").limit(VOCABULARY).collect())
-    if max(commonest.values()) == 1:
+    n_ways = train.count()
+    vocabulary = sorted(row.word for row in counts.where(F.col("count") >= MIN_WORD_SHARE * n_ways).collect())
+    if n_ways == 1:
         # A tree needs at least as many rows as a feature has values.
         train = train.union(train)
-    vocabulary = list(commonest)
     encoder = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
     yes_or_no = {"attrs": {"binary": [{"idx": at} for at in range(len(vocabulary))]}, "num_attrs": len(vocabulary)}
+    # A forest of exactly two classes holds on to the session, and then cannot be sent to the executors.
     examples = (
         encoder.transform(train)
+        .withColumn("target", F.array_position(F.lit(classes), F.col("label")) - 1.0)
         .withMetadata("features", {"ml_attr": yes_or_no})
-        .withMetadata("target", {"ml_attr": {"type": "nominal", "num_vals": n_classes}})
+        .withMetadata("target", {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 3)}})
     )
-    forest = RandomForestClassifier(labelCol="target", bootstrap=False, featureSubsetStrategy="0.4", seed=1)
-    return PipelineModel([encoder, forest.setNumTrees(10).setMaxDepth(9).setMinInstancesPerNode(3).fit(examples)])
+    forest = RandomForestClassifier(labelCol="target", bootstrap=False, featureSubsetStrategy="0.6", seed=1)
+    fitted = forest.setNumTrees(10).setMaxDepth(9).setMinInstancesPerNode(3).fit(examples)
+    return PipelineModel([encoder, fitted, SQLTransformer(statement=f"SELECT *, {decoded} FROM __THIS__")])
 
 
 def predict_road_classes(ways: DataFrame, output: str | None = None) -> DataFrame:
@@ -101,35 +100,30 @@ def predict_road_classes(ways: DataFrame, output: str | None = None) -> DataFram
     rows = _examples(ways, "highway", F.when(highway.isin(ROAD_CLASSES), highway))
     train = rows.where("fold = 'train'")
     commonest = train.agg(F.mode("label", deterministic=True)).collect()[0][0]
-    classes, model = F.lit(ROAD_CLASSES), None
-    predicted = F.lit(None).cast("string")
-    if commonest is not None:
-        numbered = train.withColumn("target", F.array_position(classes, F.col("label")) - 1.0)
-        model = _fit_forest(numbered, len(ROAD_CLASSES))
-        rows, predicted = model.transform(rows), F.get(classes, F.col("prediction").cast("int"))
-    predictions = rows.select("osm_id", "fold", "label", predicted.alias("predicted"))
+    named = f"array{tuple(ROAD_CLASSES)}[int(prediction)] AS predicted"
+    model = None if commonest is None else _fit_forest(train, ROAD_CLASSES, named)
+    rows = model.transform(rows) if model else rows.withColumn("predicted", F.lit(None).cast("string"))
+    predictions = rows.select("osm_id", "fold", "label", "predicted")
     return publish_model(output, model, predictions, "avg(double({guess} != label))", "predicted", f"'{commonest}'")
 
 
 def predict_speed_limits(ways: DataFrame, output: str | None = None) -> DataFrame:
     """Estimate a speed limit for every way, and publish the model with its mean error on held-out ways.
 
-    Limits cluster on a few values. The forest gives the chance of each, and their median is the
-    estimate with the least expected absolute error.
+    Limits cluster on a few values, and a readable tag can state no more than 1,998. The forest gives the
+    chance of each that occurs, and their median is the estimate with the least expected absolute error.
     """
     rows = _examples(ways, "maxspeed", maxspeed_kmh("tags"))
     train = rows.where("fold = 'train'")
-    median = train.agg(F.percentile_approx("label", 0.5)).collect()[0][0]
-    model, predicted = None, "CAST(NULL AS DOUBLE)"
-    if median is not None:
-        target = F.expr(f"least(greatest(rint(label / {SPEED_STEP}), 1), {SPEED_CLASSES}) - 1")
-        model = _fit_forest(train.withColumn("target", target), SPEED_CLASSES)
-        rows = model.transform(rows).withColumn("chances", vector_to_array("probability"))
-        predicted = f"""aggregate(
-            chances, struct(0D AS below, 0D AS kmh),
-            (at, chance) -> if(at.below >= 0.5, at, struct(at.below + chance AS below, at.kmh + {SPEED_STEP} AS kmh))
-        ).kmh"""
-    predictions = rows.selectExpr("osm_id", "fold", "label AS label_kmh", f"{predicted} AS predicted_kmh")
+    median, limits = train.agg(F.median("label"), F.sort_array(F.collect_set("label"))).collect()[0]
+    below_half = """aggregate(
+        from_json(string(probability), 'array<double>'), struct(0D AS total, 0 AS n),
+        (at, chance) -> struct(at.total + chance AS total, at.n + int(at.total + chance < 0.5) AS n)
+    ).n"""
+    likeliest = f"array({', '.join(f'{limit!r}D' for limit in limits)})[{below_half}] AS predicted_kmh"
+    model = _fit_forest(train, limits, likeliest) if limits else None
+    rows = model.transform(rows) if model else rows.withColumn("predicted_kmh", F.lit(None).cast("double"))
+    predictions = rows.selectExpr("osm_id", "fold", "label AS label_kmh", "predicted_kmh")
     return publish_model(
         output, model, predictions, "avg(abs({guess} - label_kmh))", "predicted_kmh", f"{median or 0}D"
     )

@@ -8,7 +8,7 @@ therefore fitted twice, the second time with little weight on the trips that the
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import Interaction, OneHotEncoder, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +17,12 @@ from roadloom.functions.geometry import is_finite
 from roadloom.learning.training import publish_model, with_fold
 from roadloom.workspace import materialize
 
-# A profile gets its own curve if it is among the commonest and has this many trips.
-MAX_CURVES = 16
-MIN_TRIPS_PER_CURVE = 5
-RIDGE = 1e-3
+# A profile's curve is the sum of a common one and of one per hash of its name. Any number of profiles
+# fit into the model that way, and two that collide in one hash still differ in the others.
+PROFILE_HASHES = 3
+HASH_SLOTS = 64
+# How strongly, in trips, the coefficients are drawn towards 0, and so a rare profile towards the common curve.
+PRIOR_TRIPS = 0.5
 
 
 def trips(requests: DataFrame, vertices: DataFrame) -> DataFrame:
@@ -43,33 +45,35 @@ def predict_travel_times(requests: DataFrame, vertices: DataFrame, output: str |
     """Predict every trip's seconds, and publish the model with its median relative error on held-out trips."""
     rows = materialize(with_fold(trips(requests, vertices), "request_id", "label_s"))
     train = rows.where("fold = 'train'").withColumn("target", F.log("label_s"))
-    summary = ["percentile_approx(label_s, 0.5)", "min(target)", "max(target)"]
-    median, lowest, highest = train.selectExpr(*summary).collect()[0]
-    model, predicted = None, "CAST(NULL AS DOUBLE)"
-    if median is not None:
-        model = _fit(train)
-        rows, predicted = model.transform(rows), f"exp(least(greatest(prediction, {lowest}D), {highest}D))"
-    predictions = rows.selectExpr("request_id", "fold", "label_s", f"{predicted} AS predicted_s")
+    summary = ["percentile_approx(label_s, 0.5)", "count(*)", "min(target)", "max(target)"]
+    median, *sizes = train.selectExpr(*summary).collect()[0]
+    model = None if median is None else _fit(train, *sizes)
+    rows = model.transform(rows) if model else rows.withColumn("predicted_s", F.lit(None).cast("double"))
+    predictions = rows.select("request_id", "fold", "label_s", "predicted_s")
     error = "percentile_approx(abs({guess} - label_s) / label_s, 0.5)"
     return publish_model(output, model, predictions, error, "predicted_s", f"{median or 0}D")
 
 
-def _fit(train: DataFrame) -> PipelineModel:
-    counts = train.groupBy(F.xxhash64("profile").alias("code")).count().where(f"count >= {MIN_TRIPS_PER_CURVE}")
-    profiles = [row.code for row in counts.orderBy(F.desc("count"), "code").limit(MAX_CURVES).collect()]
-    curve = ["1D", "reach", "reach * reach"]
-    terms = [
-        *curve[1:],
-        *[f"{wave}({cycles} * hour * pi() / 12)" for cycles in (1, 2, 3) for wave in ("sin", "cos")],
-        *[f"if(xxhash64(profile) = {code}L, {term}, 0D)" for code in profiles[1:] for term in curve],
-    ]
-    names = [f"term_{number}" for number in range(len(terms))]
+def _fit(train: DataFrame, n_trips: int, lowest: float, highest: float) -> PipelineModel:
+    """A model that adds ``predicted_s``, within the range of the durations that it has seen."""
+    curve = {"constant": "1D", "linear": "reach", "square": "reach * reach"}
+    waves = {f"{wave}_{n}": f"{wave}({n} * hour * pi() / 12)" for n in (1, 2, 3) for wave in ("sin", "cos")}
+    slots = {f"slot_{n}": f"pmod(xxhash64({n}, profile), {HASH_SLOTS})" for n in range(PROFILE_HASHES)}
+    terms = ", ".join(f"{sql} AS {name}" for name, sql in (curve | waves | slots).items())
+    encoder = OneHotEncoder(inputCols=list(slots), outputCols=[f"in_{name}" for name in slots], dropLast=False)
     features = [
-        SQLTransformer(statement=f"SELECT *, {', '.join(map(' AS '.join, zip(terms, names)))} FROM __THIS__"),
-        VectorAssembler(inputCols=names, outputCol="features"),
+        SQLTransformer(statement=f"SELECT *, {terms} FROM __THIS__"),
+        encoder.fit(train.sparkSession.range(HASH_SLOTS).selectExpr(*[f"id AS {name}" for name in slots])),
+        VectorAssembler(inputCols=["constant", *encoder.getOutputCols()], outputCol="owner"),
+        VectorAssembler(inputCols=list(curve), outputCol="curve"),
+        Interaction(inputCols=["owner", "curve"], outputCol="curves"),
+        VectorAssembler(inputCols=["curves", *waves], outputCol="features"),
     ]
-    regression = LinearRegression(labelCol="target", weightCol="weight", regParam=RIDGE, solver="normal")
+    regression = LinearRegression(
+        labelCol="target", weightCol="weight", regParam=PRIOR_TRIPS / n_trips, standardization=False, solver="normal"
+    )
     examples = PipelineModel(features).transform(train).withColumn("weight", F.lit(1.0))
     trusted = F.expr("1 / (1 + pow((target - prediction) / 0.5, 4))")
     reweighted = regression.fit(examples).transform(examples).withColumn("weight", trusted).drop("prediction")
-    return PipelineModel([*features, regression.fit(reweighted)])
+    seconds = f"SELECT *, exp(least(greatest(prediction, {lowest!r}D), {highest!r}D)) AS predicted_s FROM __THIS__"
+    return PipelineModel([*features, regression.fit(reweighted), SQLTransformer(statement=seconds)])

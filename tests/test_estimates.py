@@ -7,6 +7,7 @@ from statistics import mean, median
 
 import pytest
 
+from roadloom import schemas
 from roadloom.learning import road_attributes, travel_time
 from roadloom.learning.training import load_model
 from roadloom.queries import predictions, updates
@@ -91,10 +92,7 @@ def test_road_classes_beat_the_commonest_and_the_saved_model_repeats_them(spark,
 
     model, _ = load_model(Store(spark, str(tmp_path)))
     again = model.transform(road_attributes.way_features(load(spark, larger.folder, "road_ways"), "highway"))
-    classes = {
-        osm_id: road_attributes.ROAD_CLASSES[int(number)] for osm_id, number in again["osm_id", "prediction"].collect()
-    }
-    assert classes == {row["osm_id"]: row["predicted"] for row in rows}
+    assert dict(again["osm_id", "predicted"].collect()) == {row["osm_id"]: row["predicted"] for row in rows}
 
 
 def test_travel_times_beat_the_median_on_held_out_trips(spark, larger, tmp_path):
@@ -105,7 +103,35 @@ def test_travel_times_beat_the_median_on_held_out_trips(spark, larger, tmp_path)
 
     model, _ = load_model(Store(spark, str(tmp_path)))
     trips = travel_time.trips(*(load(spark, larger.folder, name) for name in ("route_requests", "network_vertices")))
-    assert model.transform(trips).where("isnan(prediction)").isEmpty()
+    again = dict(model.transform(trips)["request_id", "predicted_s"].collect())
+    assert all(again[row["request_id"]] == pytest.approx(row["predicted_s"]) for row in train + test)
+
+
+def test_every_profile_gets_its_own_travel_times(spark):
+    vertices = spark.range(50).selectExpr("id AS vertex_id", "500D * id AS x", "0D AS y")
+    requests = spark.range(4100).selectExpr(
+        "id AS request_id",
+        "timestamp_seconds(id * 977) AS requested_at",
+        "string(id % 41) AS profile",
+        "0L AS source_vertex_id",
+        "1 + id % 49 AS target_vertex_id",
+        "500D * target_vertex_id / (1 + id % 41) AS travel_s",
+    )
+    _, test = folds(rows_of(travel_time.predict_travel_times(requests, vertices)))
+    assert max(abs(row["predicted_s"] / row["label_s"] - 1) for row in test) < 0.25
+
+
+@pytest.mark.parametrize(
+    "limits", [["170", "180", "200"] * 300, ["30 mph"] * 1000 + ["40 mph"] * 100], ids=["fast", "not round"]
+)
+def test_any_speed_limit_is_learned_and_the_saved_model_repeats_it(spark, tmp_path, limits):
+    rows = [(n, line((n, 0), (n, 9)), {"highway": f"class {kmh}", "maxspeed": kmh}) for n, kmh in enumerate(limits)]
+    ways = spark.createDataFrame(rows, schemas.WAYS)
+    found = rows_of(road_attributes.predict_speed_limits(ways, str(tmp_path)))
+    assert all(row["predicted_kmh"] == row["label_kmh"] for row in found)
+    model, _ = load_model(Store(spark, str(tmp_path)))
+    again = model.transform(road_attributes.way_features(ways, "maxspeed"))
+    assert dict(again["osm_id", "predicted_kmh"].collect()) == {row["osm_id"]: row["predicted_kmh"] for row in found}
 
 
 @pytest.mark.parametrize(
