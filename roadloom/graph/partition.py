@@ -26,7 +26,6 @@ from roadloom.workspace import counted, materialize, measured
 
 MIN_PARTS = 8
 VERTICES_PER_PART = 50_000
-MATCHING_PASSES = 64
 CLUSTERED = (
     "tail bigint, head bigint, weight double, tail_size bigint, head_size bigint, "
     "region bigint, merged boolean, n_open bigint"
@@ -48,7 +47,7 @@ def partition_vertices(
     members = _clusters(links, max(1, int(imbalance * n_vertices / parts))).label(placed, "vertex")
 
     clusters = members.groupBy("component").agg(
-        F.expr("count(*) AS size"), F.expr("percentile_approx(place, 0.5, 100) AS place")
+        F.expr("count(*) AS size"), F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY place) AS place")
     )
     lined_up = with_running_totals(with_position(clusters, "place", "component")[0], [], upto="size")
     dealt = lined_up.selectExpr("component", f"floor((upto - size / 2) * {parts} / {max(n_vertices, 1)}) AS region_id")
@@ -79,12 +78,12 @@ def _cluster_region(graph: LocalGraph, max_size: int) -> pa.Table:
     size[tail], size[head] = graph.rows["tail_size"].to_numpy(), graph.rows["head_size"].to_numpy()
     # Merging stops early beside a long border, so that clusters keep room for what lies beyond it.
     spare = np.count_nonzero(graph.inner) - np.count_nonzero(~graph.inner)
-    for passes_left in range(MATCHING_PASSES, -1, -1):
+    while True:
         low, high = np.minimum(into[tail], into[head]), np.maximum(into[tail], into[head])
         pairs, pair_of = np.unique((low * n + high)[low != high], return_inverse=True)
         tail, head, weight = pairs // n, pairs % n, np.bincount(pair_of, weight[low != high], len(pairs))
         fits = np.flatnonzero(graph.inner[tail] & graph.inner[head] & (size[tail] + size[head] <= max_size))
-        if not len(fits) or spare <= 0 or not passes_left:
+        if not len(fits) or spare <= 0:
             break
         a, b = tail[fits], head[fits]
         appeal = np.argsort(np.lexsort((scramble(pairs[fits]), weight[fits] ** 2 / (size[a] * size[b]))))

@@ -29,6 +29,9 @@ from roadloom.workspace import parallelism
 MIN_REGION_ROWS = 256
 REGION_ROWS = 100_000
 MAX_REGION_ROWS = 1_000_000
+# A graph below the usual size is still cut into this many regions. Heuristics see the borders of regions,
+# so these depend on the data alone and never on the size of the cluster.
+MIN_REGIONS = 8
 TASKS_PER_CORE = 16
 
 
@@ -55,9 +58,11 @@ class Regions:
     size: int
 
     @classmethod
-    def of(cls, links: DataFrame, order: Sequence[str] = ("place", "tail", "head")) -> Regions:
-        ordered, n_links = with_position(links, *order)
-        size = min(REGION_ROWS, max(MIN_REGION_ROWS, math.ceil(n_links / parallelism(links.sparkSession))))
+    def of(
+        cls, links: DataFrame, order: Sequence[str] = ("place", "tail", "head"), fewest: int = MIN_REGIONS
+    ) -> Regions:
+        ordered, n_links = with_position(links, *order, *[name for name in links.columns if name not in order])
+        size = min(REGION_ROWS, max(MIN_REGION_ROWS, math.ceil(n_links / fewest)))
         numbered = ordered.withColumn("region", F.expr(f"position div {size}")).drop("position", "place")
         return cls(numbered, math.ceil(n_links / size), size)
 

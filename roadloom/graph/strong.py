@@ -1,59 +1,163 @@
 """Strongly connected components, which expose one-way traps.
 
-Two-way links fuse most of a road network into a few blocks. On the small directed graph that is
-left, a contraction hierarchy answers every question of reachability at once: one block reaches
-another exactly if their upward searches meet, and all blocks of a component reach its highest one
-in both directions.
+Each region condenses the components that it sees, and drops the arcs that no cycle through its border
+can use. What is left moves up a level, so no level holds more rows than the graph has arcs. The roles
+then take one forward and one backward search from the largest component, over the condensed graph.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadloom.functions.tags import runs_backward, runs_forward
 from roadloom.graph.arcs import is_legal_direction, two_way_arcs, vertices_of
-from roadloom.graph.forest import connected_components
+from roadloom.graph.arrays import LocalGraph, offsets, renumber
+from roadloom.graph.forest import Components
+from roadloom.graph.regions import Regions, cogroup
 from roadloom.operators.skew import join_summary
-from roadloom.routing.hierarchy import build_hierarchy
-from roadloom.routing.search import climb, seeds_at
-from roadloom.workspace import materialize, measured
+from roadloom.workspace import counted, materialize, measured, together
+
+CONDENSED = "tail bigint, head bigint, region bigint, merged boolean, n_open bigint"
 
 
 def strong_components(links: DataFrame) -> DataFrame:
     """Each vertex with its component and its ``role`` towards the largest one. Links need ``oneway``."""
-    two_way = runs_forward(F.col("oneway")) & runs_backward(F.col("oneway"))
-    fused = connected_components(links.where(two_way))
-    members = materialize(fused.label(vertices_of(links), "vertex", "search"))
-    one_way = two_way_arcs(links.where(~two_way)).where(is_legal_direction())
-    hierarchy = build_hierarchy(fused.label(fused.label(one_way, "tail", "tail"), "head", "head"))
-
-    blocks = members.groupBy("search").agg(F.expr("min(vertex) AS smallest"), F.expr("count(*) AS size"))
-    seeds = seeds_at(blocks, "search").union(seeds_at(blocks, "search", backward=True))
-    hubs = materialize(
-        climb(hierarchy, materialize(seeds))
-        .groupBy("search", "vertex")
-        .agg(F.expr("bool_or(NOT backward) AS reaches"), F.expr("bool_or(backward) AS is_reached"))
-    )
-    mutual = hubs.where("reaches AND is_reached").join(blocks, "search")
-    gathered = mutual.groupBy("vertex").agg(
-        F.expr("struct(sum(size) AS n_vertices, min(smallest) AS component_id) AS part")
-    )
-    parts, largest = measured(
-        join_summary(mutual, gathered, "vertex").groupBy("search").agg(F.max("part").alias("part")),
-        block="min_by(search, struct(-part.n_vertices, part.component_id))",
+    arcs = two_way_arcs(links).where(is_legal_direction()).select("tail", "head", "place")
+    components = _condense(arcs)
+    members = components.label(vertices_of(links), "vertex")
+    sizes = members.groupBy("component").agg(F.expr("min(vertex) AS component_id"), F.expr("count(*) AS n_vertices"))
+    between = components.label(components.label(arcs, "tail", "tail"), "head", "head").where("tail != head")
+    (sizes, largest), regions = together(
+        links.sparkSession,
+        lambda: measured(sizes, component="min_by(component, struct(-n_vertices, component_id))"),
+        lambda: Regions.of(between, fewest=1),
     )
+    is_main = F.col("component") == F.lit(largest["component"])
+    main = sizes.where(is_main).selectExpr("component AS vertex", "0L AS label")
+    reached = _least_labels_both_ways(regions, main).withColumnRenamed("vertex", "component")
+    role = "if(above = 0, if(below = 0, 'main', 'no_exit'), if(below = 0, 'no_entry', 'apart')) AS role"
+    roles = sizes.join(reached, "component", "left").selectExpr(*sizes.columns, role)
+    return join_summary(members, roles, "component").selectExpr("vertex AS vertex_id", *roles.columns[1:])
 
-    of_main = hubs.where(F.col("search") == F.lit(largest["block"]))
-    relation = (
-        hubs.join(of_main.selectExpr("vertex", "reaches AS main_reaches", "is_reached AS main_is_reached"), "vertex")
-        .groupBy("search")
-        .agg(
-            F.expr("bool_or(main_reaches AND is_reached) AS entered"),
-            F.expr("bool_or(reaches AND main_is_reached) AS exited"),
-        )
-    )
-    role = "if(entered, if(exited, 'main', 'no_exit'), if(exited, 'no_entry', 'apart'))"
-    return join_summary(members, parts.join(relation, "search", "left"), "search").selectExpr(
-        "vertex AS vertex_id", "part.component_id", "part.n_vertices", f"{role} AS role"
+
+def _condense(arcs: DataFrame) -> Components:
+    regions, merges = Regions.of(arcs.where("tail != head")), []
+    while True:
+        rows, rest = measured(regions.apply(_condense_region, CONDENSED), fullest="max(n_open)")
+        merges.append(rows.where("merged").select("tail", "head"))
+        if not rest["fullest"]:
+            return Components.after(merges)
+        remainder = Regions(rows.where("NOT merged").select("tail", "head", "region"), regions.count, rest["fullest"])
+        regions = remainder.merged(remainder.links, rest["fullest"])
+        if regions is None:
+            settled, regions = _divide_by_lot(remainder, seed=len(merges))
+            merges.append(settled)
+
+
+def _divide_by_lot(regions: Regions, seed: int) -> tuple[DataFrame, Regions]:
+    """Break up a graph whose regions no longer shrink. Returns some whole components and the rest.
+
+    Every vertex draws a lot, and learns the lowest of those that reach it and of those that it reaches.
+    A component's vertices agree on both. Where the two are the same, they are that lot's component.
+    """
+    lots = vertices_of(regions.links).selectExpr("vertex", f"xxhash64(vertex, {seed}) AS label")
+    classes = materialize(_least_labels_both_ways(regions, lots))
+    whole = classes.where("above = below").join(lots.toDF("head", "above"), "above")
+    arcs = regions.links
+    for end in ("tail", "head"):
+        arcs = arcs.join(classes.selectExpr(f"vertex AS {end}", f"struct(above, below) AS {end}_class"), end)
+    open_arcs = arcs.where("tail_class = head_class AND tail_class.above != tail_class.below")
+    rest = Regions.of(open_arcs.selectExpr("tail", "head", "struct(tail_class, region) AS place"))
+    return whole.selectExpr("vertex AS tail", "head").where("tail != head"), rest
+
+
+def _least_labels_both_ways(regions: Regions, seeds: DataFrame) -> DataFrame:
+    """Per ``vertex``, the least label of the seeds that reach it (``above``) and that it reaches (``below``)."""
+    turned = regions.links.selectExpr("head AS tail", "tail AS head", "region")
+    searches = [partial(_least_labels, arcs, regions.count, seeds) for arcs in (regions.links, turned)]
+    above, below = together(seeds.sparkSession, *searches)
+    return above.toDF("vertex", "above").join(below.toDF("vertex", "below"), "vertex", "full")
+
+
+def _least_labels(arcs: DataFrame, n_regions: int, seeds: DataFrame) -> DataFrame:
+    """Carry labels along the arcs, through a whole region at a time, until none gets lower."""
+    entries, least = arcs.selectExpr("tail AS vertex", "region").distinct(), F.min("label").alias("label")
+    labels = frontier = seeds
+    while True:
+        offers = cogroup(arcs, frontier.join(entries, "vertex"), "region", n_regions, _carry, "vertex long, label long")
+        if n_regions <= 1:
+            return labels.union(offers).groupBy("vertex").agg(least)
+        compared = offers.groupBy("vertex").agg(least).join(labels.toDF("vertex", "known"), "vertex", "left")
+        frontier, n_lowered = counted(compared.where("known IS NULL OR label < known").drop("known"))
+        if not n_lowered:
+            return labels
+        labels = materialize(labels.union(frontier).groupBy("vertex").agg(least))
+
+
+def _carry(arcs: pa.Table, seeds: pa.Table) -> pa.Table:
+    seeds = seeds.sort_by("label")
+    vertices, tail, head, starts = renumber(arcs["tail"], arcs["head"], seeds["vertex"])
+    origin = _first_to_reach(_successors(tail, head, len(vertices)), starts.tolist())
+    return pa.table({"vertex": vertices[origin >= 0], "label": seeds["label"].take(origin[origin >= 0])})
+
+
+def _successors(tail: np.ndarray, head: np.ndarray, n: int) -> list[list[int]]:
+    heads, starts = head[np.argsort(tail)].tolist(), offsets(np.bincount(tail, minlength=n)).tolist()
+    return [heads[start:end] for start, end in zip(starts, starts[1:])]
+
+
+def _first_to_reach(successors: list[list[int]], starts: list[int]) -> np.ndarray:
+    """For each vertex, the index of the first of the starts that reaches it, or -1."""
+    origin = [-1] * len(successors)
+    for number, start in enumerate(starts):
+        waiting = [start]
+        while waiting:
+            if origin[vertex := waiting.pop()] < 0:
+                origin[vertex] = number
+                waiting += successors[vertex]
+    return np.array(origin, np.int64)
+
+
+def _finishing_order(successors: list[list[int]]) -> list[int]:
+    """The vertices in the order in which a depth-first search is done with them."""
+    seen, order, waiting = [False] * len(successors), [], list(range(len(successors)))
+    while waiting:
+        if (vertex := waiting.pop()) < 0:
+            order.append(~vertex)
+        elif not seen[vertex]:
+            seen[vertex] = True
+            waiting += [~vertex, *successors[vertex]]
+    return order
+
+
+def _condense_region(graph: LocalGraph) -> pa.Table:
+    """Kosaraju's algorithm. Inner vertices merge into their component's leader, a border vertex if it has one.
+
+    Other regions know the border vertices by name, so those stay and are tied to the leader both ways.
+    """
+    n, border = len(graph.vertices), np.flatnonzero(~graph.inner)
+    forward, backward = _successors(graph.tail, graph.head, n), _successors(graph.head, graph.tail, n)
+    component = _first_to_reach(backward, _finishing_order(forward)[::-1])
+    leaders = np.empty(n, np.int64)
+    leaders[component], leaders[component[border]] = np.arange(n), border
+    leader = leaders[component]
+    absorbed, tied = (np.flatnonzero((leader != np.arange(n)) & kind) for kind in (graph.inner, ~graph.inner))
+
+    entered, left = (_first_to_reach(direction, border.tolist()) >= 0 for direction in (forward, backward))
+    passing = entered[graph.tail] & left[graph.head] & (leader[graph.tail] != leader[graph.head])
+    tail, head = np.divmod(np.unique(leader[graph.tail[passing]] * n + leader[graph.head[passing]]), n)
+    tails = np.concatenate([absorbed, tied, leader[tied], tail])
+    heads = np.concatenate([leader[absorbed], leader[tied], tied, head])
+    return pa.table(
+        {
+            "tail": graph.vertices[tails],
+            "head": graph.vertices[heads],
+            "region": np.full(len(tails), graph.region),
+            "merged": np.arange(len(tails)) < len(absorbed),
+            "n_open": np.full(len(tails), len(tails) - len(absorbed)),
+        }
     )

@@ -1,16 +1,19 @@
 """Region-wise graph algorithms agree with the textbook ones."""
 
+import random
 import re
 from collections import Counter, defaultdict
 from itertools import count, pairwise
 
 import pytest
 
-from roadloom.graph import regions
+from roadloom import schemas
+from roadloom.graph import regions, strong
+from roadloom.graph.arcs import links_of
 from roadloom.queries import structure
 from tests.support import graphs
 from tests.support.graphs import ends
-from tests.support.tables import assert_same_rows, rows_of
+from tests.support.tables import assert_same_rows, line, rows_of
 
 
 @pytest.fixture
@@ -55,6 +58,21 @@ def test_spanning_forest_when_regions_cannot_merge(spark, awkward, tight_limits,
 
 @pytest.mark.query("strong_components")
 def test_strong_components(actual, edges):
+    assert_strong_components(actual, edges)
+
+
+def test_strong_components_of_a_one_way_grid_that_fits_no_task(spark, tight_limits, monkeypatch):
+    monkeypatch.setattr(regions, "MAX_REGION_ROWS", 1)
+    rng = random.Random(2)
+    pairs = [(10 * x + y, 10 * x + y + step) for x in range(7) for y in range(7) for step in (1, 10)]
+    links = [(a, b, line(divmod(a, 10)), 1.0, None, None, rng.choice(["yes", "-1"])) for a, b in pairs]
+    rows = [(n, n, *link) for n, link in enumerate(links)]
+    grid = spark.createDataFrame(rows, schemas.EDGES)
+    found = strong.strong_components(links_of(grid, "oneway"))
+    assert_strong_components(rows_of(found), dict(enumerate(rows_of(grid))))
+
+
+def assert_strong_components(actual, edges):
     forward, backward = (graphs.adjacency(edges.values(), True, reverse) for reverse in (False, True))
     left, found = set(forward), []
     while left:
