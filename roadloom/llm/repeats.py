@@ -5,13 +5,15 @@ it. Equal windows have equal anchors. So texts are cut into overlapping *pieces*
 with one anchor, and the pieces are dealt out by anchor. That gives the column-wise construction in
 ``bwt`` what it needs, many short strings, and every task a collection that it can judge on its own.
 Pieces whose anchor no other text has cannot hold a repeat and stay behind. Hashes only route the
-pieces; what is equal is decided on the bytes.
+pieces; what is equal is decided on the bytes. Equal texts and equal pieces enter a collection once,
+under their first document, and an anchor that is left with a single string has nothing to be sorted against.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +23,13 @@ from pyspark.sql import functions as F
 from roadloom.llm import arrays, bwt
 from roadloom.llm.arrays import flat_bytes, flat_lists, offsets_of, ranges, run_starts
 from roadloom.llm.fingerprints import CROWD_SLOTS, find_shared
-from roadloom.llm.frames import WORD, bind, quoted, total_bytes, unwrap, whole_text, wrap
-from roadloom.operators.skew import one_per_key
+from roadloom.llm.frames import WORD, bind, quoted, text_digest, total_bytes, unwrap, whole_text, wrap
+from roadloom.operators.skew import join_summary, one_per_key
 from roadloom.sources.files import SharedPath
-from roadloom.workspace import parallelism, scratch_folder
+from roadloom.workspace import materialize, parallelism, scratch_folder, together
 
 # The pieces that get one suffix array, and those that get one task.
-COLLECTION_PIECES = 1 << 15
+COLLECTION_PIECES = 1 << 14
 TASK_PIECES = 1 << 18
 # The pieces of a more frequent anchor are cut into single windows, which are dealt out by their own hash.
 CROWD_PIECES = 1 << 12
@@ -37,7 +39,10 @@ _LAST_ID = (1 << 63) - 1
 # A text is known by its document's id and, as ids may repeat, a hash.
 _TEXT_KEY = ["doc", "variant"]
 # Without its bytes, a piece stands for a span that is already known to be a repeat.
-_PIECES = "route long, doc long, variant long, span long, piece binary"
+_PIECES = pa.schema(
+    {"route": pa.uint32(), "doc": pa.int64(), "variant": pa.int64(), "span": pa.int64(), "piece": pa.binary()}
+)
+_PARCELS = "task int, size int, packed binary"
 _MARKS = "doc long, variant long, marks array<long>"
 
 
@@ -91,18 +96,32 @@ def _repeated_ranges(texts: DataFrame, distinct: DataFrame, n_bytes: int, min_le
 
     def anchors(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
         _, _, anchor, piece_offsets = _split(*flat_bytes(batch["content"]), min_length)
-        return batch.select(_TEXT_KEY), np.diff(piece_offsets), anchor
+        return batch.drop_columns(["content", "serial"]), np.diff(piece_offsets), anchor
 
     expected = 2 * n_bytes // _windows_per_piece(min_length)
-    sharing = find_shared(texts, anchors, "doc long, variant long", expected, CROWD_PIECES)
-    suspects = distinct.join(sharing.rows.where("size(shared) > 0").hint("merge"), _TEXT_KEY)
-    crowded = sharing.crowded_slots()
-    pieces = suspects.mapInArrow(lambda batches: (p for b in batches for p in _pieces(b, crowded, min_length)), _PIECES)
+    digest, length = text_digest(F.col("content")).alias("digest"), F.length("content").alias("n")
+    described = texts.select(*_TEXT_KEY, digest, length, "content")
+    sharing = find_shared(described, anchors, "doc long, variant long, digest binary, n int", expected, CROWD_PIECES)
+    with_shared = sharing.rows.where("size(shared) > 0")
+    suspects, crowded = together(spark, partial(materialize, with_shared), sharing.crowded_slots)
+    suspects = join_summary(suspects, suspects.groupBy("digest").agg(F.min("doc").alias("first")), "digest")
+    copies = suspects.where("doc > first").selectExpr(*_TEXT_KEY, "array(bigint(n)) AS marks")
+    originals = one_per_key(suspects.where("doc = first").select(*_TEXT_KEY, "shared"), ", ".join(_TEXT_KEY))
+
+    n_tasks = max(parallelism(spark), sharing.n_shared // TASK_PIECES)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (part for batch in batches for part in _pieces(batch, crowded, min_length))
+        for pieces in _gathered(parts, TASK_PIECES // 4):
+            yield _parcels(pa.concat_batches(_settle_equal(pieces)), n_tasks)
+
     folder = SharedPath(spark, scratch_folder(spark, "transforms")).qualified()
     return (
-        pieces.repartition(max(parallelism(spark), sharing.n_shared // TASK_PIECES), "route")
-        .sortWithinPartitions("route")
+        distinct.join(originals.hint("merge"), _TEXT_KEY)
+        .mapInArrow(deal, _PARCELS)
+        .repartitionById(n_tasks, "task")
         .mapInArrow(partial(_mark_repeats, min_length=min_length, folder=folder), _MARKS)
+        .union(copies)
         .repartition(*_TEXT_KEY)
         .groupBy(*_TEXT_KEY)
         .agg(F.flatten(F.collect_list("marks")).alias("marks"))
@@ -172,96 +191,132 @@ def _merge(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np
     return starts >> 32, starts & 0xFFFFFFFF, ends & 0xFFFFFFFF
 
 
-def _distinct_pieces(pieces: pa.Array, docs: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The different strings among the pieces, the first document of each, and which one each piece is."""
-    encoded = pieces.dictionary_encode()
-    which = encoded.indices.to_numpy()
-    first_docs = np.full(len(encoded.dictionary), _LAST_ID)
-    np.minimum.at(first_docs, which, docs)
-    return encoded.dictionary, first_docs, which
-
-
 def _pieces(batch: pa.RecordBatch, crowded: np.ndarray, min_length: int) -> Iterator[pa.RecordBatch]:
-    """The shared pieces of a batch of texts. Of equal ones, only the first document's need their bytes."""
+    """The pieces of a batch of texts whose anchors are ``shared``."""
     data, offsets = flat_bytes(batch["content"])
     all_starts, all_windows, anchors, piece_offsets = _split(data, offsets, min_length)
     ordinals, bounds = flat_lists(batch["shared"])
-    all_owners = arrays.owners_of(np.diff(bounds))
-    docs, variants = batch["doc"].to_numpy(), batch["variant"].to_numpy()
-
-    def rows(routes: np.ndarray, owners: np.ndarray, spans: np.ndarray, content: pa.Array) -> pa.RecordBatch:
-        columns = [(routes >> 32).view(np.int64), docs[owners], variants[owners], spans, content]
-        return pa.record_batch(columns, names=["route", "doc", "variant", "span", "piece"])
-
+    all_owners, width = arrays.owners_of(np.diff(bounds)), min_length + _windows_per_piece(min_length)
+    stretches = np.lib.stride_tricks.sliding_window_view(np.append(data, np.zeros(width, np.uint8)), width)
     for first in range(0, len(ordinals), COLLECTION_PIECES):
         owners = all_owners[first : first + COLLECTION_PIECES]
         chosen = piece_offsets[owners] + ordinals[first : first + COLLECTION_PIECES]
-        is_crowded = np.isin(anchors[chosen] % CROWD_SLOTS, crowded)
+        is_crowded = np.isin(anchors[chosen] % CROWD_SLOTS, crowded, kind="table")
         parts = np.where(is_crowded, all_windows[chosen], 1)
         chosen, owners, is_crowded = (np.repeat(column, parts) for column in (chosen, owners, is_crowded))
         starts, routes = all_starts[chosen] + ranges(0, parts), anchors[chosen]
         lengths = np.where(is_crowded, 1, all_windows[chosen]) + min_length - 1
-        routes[is_crowded] = arrays.hash_spans(data, starts[is_crowded], starts[is_crowded] + min_length)
+        if is_crowded.any():
+            at = width * np.arange(is_crowded.sum())
+            routes[is_crowded] = arrays.hash_spans(stretches[starts[is_crowded]].ravel(), at, at + min_length)
+
+        piece_and_rest = offsets_of(np.column_stack([lengths, width - lengths]).ravel())
+        content = arrays.to_binaries(stretches[starts].ravel(), piece_and_rest).take(2 * np.arange(len(starts)))
+        spans = _pack(starts - offsets[owners], starts - offsets[owners] + lengths)
+        keys = batch.select(_TEXT_KEY).take(owners).columns
+        pieces = pa.record_batch([(routes >> 32).astype(np.uint32), *keys, spans, content], _PIECES)
+        yield from [pieces.filter(~is_crowded), _join_runs(pieces.filter(is_crowded))] if is_crowded.any() else [pieces]
+
+
+def _join_runs(windows: pa.RecordBatch) -> pa.RecordBatch:
+    """Equal windows that overlap, as in a periodic text, share their fate. One of them stays, with the span of all."""
+    which = windows["piece"].dictionary_encode().indices.to_numpy()
+    order = np.argsort(which, kind="stable")
+    starts, ends = _unpack(windows["span"].to_numpy()[order])
+    opens = run_starts(which[order], *[windows[name].to_numpy()[order] for name in _TEXT_KEY])
+    opens[1:] |= starts[1:] > ends[:-1]
+    spans = pa.array(_pack(starts[opens], ends[np.roll(opens, -1)]))
+    return windows.take(order[opens]).set_column(_PIECES.get_field_index("span"), "span", spans)
+
+
+def _gathered(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at least ``n_rows``, but for the last."""
+    held, n_held = [], 0
+    for batch in batches:
+        held.append(batch)
+        if (n_held := n_held + len(batch)) >= n_rows:
+            yield pa.concat_batches(held)
+            held, n_held = [], 0
+    if n_held:
+        yield pa.concat_batches(held)
 
-        content = arrays.to_binaries(data[ranges(starts, lengths)], offsets_of(lengths))
-        _, first_docs, which = _distinct_pieces(content, docs[owners])
-        later = docs[owners] > first_docs[which]
-        starts -= offsets[owners]
-        yield rows(routes, owners, _pack(starts, starts + lengths), content).filter(~later)
-        owners, starts, ends = _merge(owners[later], starts[later], (starts + lengths)[later])
-        anywhere = arrays.mix((docs[owners] ^ starts).view(np.uint64))
-        yield rows(anywhere, owners, _pack(starts, ends), pa.nulls(len(owners), pa.binary()))
 
+def _distinct_strings(pieces: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The different strings among the pieces, the first document of each, and which one each piece is."""
+    encoded = pieces["piece"].dictionary_encode()
+    which = encoded.indices.to_numpy()
+    first_docs = np.full(len(encoded.dictionary), _LAST_ID)
+    np.minimum.at(first_docs, which, pieces["doc"].to_numpy())
+    return encoded.dictionary, first_docs, which
 
-def _mark_repeats(batches: Iterator[pa.RecordBatch], min_length: int, folder: str) -> Iterator[pa.RecordBatch]:
-    """Judge pieces, sorted by route, a collection at a time.
 
-    The last route of a collection may go on. Its pieces join the next collection too, except those that
-    an equal piece precedes, so a passage that countless documents share takes no more memory than another.
-    """
-    held, n_new = [], 0
-    for batch in batches:
-        held.append(batch)
-        n_new += len(batch)
-        if n_new >= COLLECTION_PIECES:
-            collection = pa.concat_batches(held)
-            yield _marks(collection, min_length, folder)
-            routes = collection["route"].to_numpy()
-            rest = collection.slice(np.searchsorted(routes, routes[-1])).drop_null()
-            docs = rest["doc"].to_numpy()
-            _, first_docs, which = _distinct_pieces(rest["piece"], docs)
-            held, n_new = [rest.filter(docs == first_docs[which])], 0
-    if n_new:
-        yield _marks(pa.concat_batches(held), min_length, folder)
-
-
-def _marks(collection: pa.RecordBatch, min_length: int, folder: str) -> pa.RecordBatch:
-    """The byte ranges, per text, of the windows in a collection that an earlier document has too."""
-    pieces = collection.drop_null()
-    docs = pieces["doc"].to_numpy()
-    strings, first_docs, which = _distinct_pieces(pieces["piece"], docs)
+def _settle_equal(rows: pa.RecordBatch) -> list[pa.RecordBatch]:
+    """The pieces that are still open, and without bytes those that are known to be repeats or equal an earlier one."""
+    pieces, known = rows.drop_null(), rows.filter(rows["piece"].is_null())
+    _, first_docs, which = _distinct_strings(pieces)
+    is_later = pieces["doc"].to_numpy() > first_docs[which]
+    later = pieces.select([*_TEXT_KEY, "span"]).filter(is_later)
+    by_text = arrays.mix(later["doc"].to_numpy().view(np.uint64)).astype(np.uint32)
+    settled = pa.record_batch([by_text, *later.columns, pa.nulls(len(later), pa.binary())], _PIECES)
+    return [pieces.filter(~is_later), pa.concat_batches([known, settled])]
+
+
+def _parcels(pieces: pa.RecordBatch, n_tasks: int) -> pa.RecordBatch:
+    """The pieces for each task, compressed together. They take half the bytes that rows of their own would."""
+    tasks = pieces["route"].to_numpy() % n_tasks
+    order = np.argsort(tasks, kind="stable")
+    pieces, heads = pieces.take(order), np.flatnonzero(run_starts(tasks[order]))
+    plain = [pieces[start:end].serialize() for start, end in pairwise([*heads, len(order)])]
+    packed = [pa.compress(part, "zstd", asbytes=True) for part in plain]
+    columns = [tasks[order[heads]].astype(np.int32), np.array([len(part) for part in plain], np.int32), packed]
+    return pa.record_batch(columns, names=["task", "size", "packed"])
+
+
+def _mark_repeats(parcels: Iterator[pa.RecordBatch], min_length: int, folder: str) -> Iterator[pa.RecordBatch]:
+    """Judge the pieces of one task. Equal ones are settled as they arrive, so a common passage takes no memory."""
+    received = (
+        pa.ipc.read_record_batch(pa.decompress(packed.as_buffer(), size, "zstd"), _PIECES)
+        for batch in parcels
+        for size, packed in zip(batch["size"].to_pylist(), batch["packed"])
+    )
+    pieces = pa.RecordBatch.from_pylist([], _PIECES)
+    for more in _gathered(received, TASK_PIECES):
+        pieces, settled = _settle_equal(pa.concat_batches([pieces, more]))
+        yield _per_text(settled)
+
+    pieces = pieces.sort_by("route")
+    sizes = np.diff(np.flatnonzero(run_starts(pieces["route"].to_numpy())), append=len(pieces))
+    pieces, bounds = pieces.filter(np.repeat(sizes > 1, sizes)), offsets_of(sizes[sizes > 1])
+    cuts = np.linspace(0, len(pieces), len(pieces) // COLLECTION_PIECES + 2)
+    for start, end in pairwise(np.unique(bounds[np.searchsorted(bounds, cuts)])):
+        yield _per_text(_repeated_windows(pieces[start:end], min_length, folder))
+
+
+def _repeated_windows(pieces: pa.RecordBatch, min_length: int, folder: str) -> pa.RecordBatch:
+    """The spans of the windows in a collection that an earlier document has too."""
+    strings, first_docs, which = _distinct_strings(pieces)
     data, offsets = flat_bytes(strings)
     suffixes, common = bwt.sorted_suffixes(data, offsets, min_length, folder)
 
     # Equal windows are neighbours in the suffix array. Windows are numbered string by string.
     string = np.repeat(np.arange(len(strings), dtype=np.int32), np.diff(offsets))[suffixes]
     heads = np.flatnonzero(common < min_length)
-    earliest = np.empty(len(suffixes), np.int64)
-    earliest[suffixes - string * (min_length - 1)] = np.repeat(
-        np.minimum.reduceat(first_docs[string], heads), np.diff(heads, append=len(suffixes))
-    )
-    windows = np.diff(offsets) - min_length + 1
-    counts = windows[which]
-    repeated = earliest[ranges(offsets_of(windows)[which], counts)] < np.repeat(docs, counts)
+    earliest = np.repeat(np.minimum.reduceat(first_docs[string], heads), np.diff(heads, append=len(suffixes)))
+    is_repeat = np.empty(len(suffixes), bool)
+    is_repeat[suffixes - string * (min_length - 1)] = earliest < first_docs[string]
 
-    window_offsets = offsets_of(counts)
+    windows = np.diff(offsets) - min_length + 1
+    window_offsets = offsets_of(windows[which])
+    repeated = is_repeat[ranges(offsets_of(windows)[which], windows[which])]
     starts, ends, bounds = arrays.find_words(repeated, window_offsets)
     piece = arrays.owners_of(np.diff(bounds))
     shift = _unpack(pieces["span"].to_numpy())[0][piece] - window_offsets[piece]
     spans = pa.array(_pack(starts + shift, ends + shift + min_length - 1))
-    found = pieces.select(_TEXT_KEY).take(piece).append_column("span", spans)
-    known = collection.filter(collection["piece"].is_null()).select(found.schema.names)
-    marks = pa.Table.from_batches([found, known]).group_by(_TEXT_KEY, use_threads=False).aggregate([("span", "list")])
+    return pieces.select(_TEXT_KEY).take(piece).append_column("span", spans)
+
+
+def _per_text(spans: pa.RecordBatch) -> pa.RecordBatch:
+    marks = pa.Table.from_batches([spans]).group_by(_TEXT_KEY, use_threads=False).aggregate([("span", "list")])
     return pa.record_batch([column.combine_chunks() for column in marks.columns], names=[*_TEXT_KEY, "marks"])
 
 

@@ -13,6 +13,7 @@ SMALL_LIMITS = [
     (near_duplicates, "BLOCK_SHINGLES", 900),
     (ordering, "BLOCK_ROWS", 7),
     (repeats, "COLLECTION_PIECES", 150),
+    (repeats, "TASK_PIECES", 400),
     (repeats, "CROWD_PIECES", 12),
     (search, "SHARD_COMPONENTS", 700),
     (search, "BLOCK_QUERIES", 12),
