@@ -88,11 +88,13 @@ class Vocabulary:
         while True:
             n_left, left_bytes = self._whole_characters(left, n_left, from_end=True)
             n_right, right_bytes = self._whole_characters(right, n_right, from_end=False)
-            window = self.encode((left.content[len(left.content) - left_bytes :] + right.content[:right_bytes]).decode())
+            around_join = left.content[len(left.content) - left_bytes :] + right.content[:right_bytes]
+            window = self.encode(around_join.decode())
+            opening, closing = window[:AGREEING_TOKENS], window[-AGREEING_TOKENS:]
             before, replaced_left = np.split(left.ids, [len(left.ids) - n_left])
             replaced_right, after = np.split(right.ids, [n_right])
-            left_agrees = not len(before) or np.array_equal(window[:AGREEING_TOKENS], replaced_left[:AGREEING_TOKENS])
-            right_agrees = not len(after) or np.array_equal(window[-AGREEING_TOKENS:], replaced_right[-AGREEING_TOKENS:])
+            left_agrees = not len(before) or np.array_equal(opening, replaced_left[:AGREEING_TOKENS])
+            right_agrees = not len(after) or np.array_equal(closing, replaced_right[-AGREEING_TOKENS:])
             if left_agrees and right_agrees:
                 return Encoded(left.content + right.content, np.concatenate([before, window, after]))
             n_left, n_right = n_left * (1 if left_agrees else 2), n_right * (1 if right_agrees else 2)
@@ -137,7 +139,9 @@ def halve(text: str, leaf_bytes: int) -> list[str]:
     return halve(text[: len(text) // 2], leaf_bytes) + halve(text[len(text) // 2 :], leaf_bytes)
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", leaf_bytes: int = LEAF_BYTES) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, vocabulary: Vocabulary, text: str = "text", leaf_bytes: int = LEAF_BYTES
+) -> DataFrame:
     """Add ``ids``, the tokens of each whole text. A null text counts as empty and has none.
 
     Texts of up to ``leaf_bytes`` are encoded where they lie. Of longer ones, equal texts are encoded once;
@@ -151,11 +155,13 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", le
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             leaves = [halve(value, leaf_bytes) for value in batch["text"].to_pylist()]
-            yield pa.record_batch([batch["digest"], pa.array(leaves, pa.list_(pa.string()))], names=["digest", "leaves"])
+            yield batch.select(["digest"]).append_column("leaves", pa.array(leaves, pa.list_(pa.string())))
 
     @F.arrow_udf("array<int>")
     def join(texts: pa.Array) -> pa.Array:
-        trees = [[Encoded(leaf["leaf"].as_py().encode(), leaf["ids"].values.to_numpy()) for leaf in one] for one in texts]
+        trees = [
+            [Encoded(leaf["leaf"].as_py().encode(), leaf["ids"].values.to_numpy()) for leaf in parts] for parts in texts
+        ]
         return _id_lists([vocabulary.join_leaves(leaves).ids for leaves in trees])
 
     bound_batches(docs.sparkSession)

@@ -66,7 +66,8 @@ def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     points, offsets = arrays.folded_characters(texts, "LMN")
     starts, ends, word_offsets = arrays.find_words(points != 0, offsets)
     origins = np.repeat(offsets[:-1], np.diff(word_offsets))
-    return arrays.hash_spans(points.view(np.uint8), 4 * starts, 4 * ends), starts - origins, ends - origins, word_offsets
+    hashes = arrays.hash_spans(points.view(np.uint8), 4 * starts, 4 * ends)
+    return hashes, starts - origins, ends - origins, word_offsets
 
 
 class _Matcher:

@@ -68,7 +68,8 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         text_digest(text).alias("digest"),
     )
     placed = assign_shards(docs, 8, size=F.col("size"), group=F.col("digest"), order=F.col("doc_id"))
-    return placed.selectExpr("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    columns = ["doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"]
+    return placed.selectExpr(*columns)
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

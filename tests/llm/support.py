@@ -16,7 +16,7 @@ def words_of(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
-def prose(rng: random.Random, n_words, syllables=("ka", "lo", "mi", "ne", "tu", "ré", "sa", "po", "vi", "du"), common=()):
+def prose(rng: random.Random, n_words, syllables=tuple("ka lo mi ne tu ré sa po vi du".split()), common=()):
     """Invented words, about a third of them from ``common`` if that is given."""
 
     def word():

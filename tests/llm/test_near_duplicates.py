@@ -46,7 +46,8 @@ def awkward_corpus():
     # Families around the threshold, with sizes on both sides of the borders between bands.
     for n_words, n_edits, n_copies in [(66, 2, 60), (70, 2, 12), (134, 4, 12), (30, 1, 8), (600, 18, 6)]:
         original = prose(rng, n_words)
-        texts += [edited(rng, original, rng.randint(0, n_edits)).rsplit(" ", rng.randrange(5))[0] for _ in range(n_copies)]
+        for _ in range(n_copies):
+            texts.append(edited(rng, original, rng.randint(0, n_edits)).rsplit(" ", rng.randrange(5))[0])
     chain = prose(rng, 400).split()
     texts += [" ".join(chain[at : at + 100]) for at in range(0, 300, 10)]
     boilerplate = prose(rng, 80)

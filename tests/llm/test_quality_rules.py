@@ -55,7 +55,7 @@ def test_measures_distances_and_verdicts(spark, limits, rows):
     found = collected(judge_quality(docs, references))
     assert bag(found, *MEASURES) == bag(base_measures(doc, text) for doc, text, _ in rows)
     assert all(row["kept"] == ((row["doc_id"] or 0) >= 0) for row in found)
-    assert [reference for doc, reference in bag(found, "doc_id", "reference") if doc in (30, 31, 32)] == ["zu", "zu", None]
+    assert [name for doc, name in bag(found, "doc_id", "reference") if doc in (30, 31, 32)] == ["zu", "zu", None]
 
     by_name = {reference["name"]: reference for reference in references.collect()}
     assert {name: reference.common_words[0] for name, reference in by_name.items()} == {"ka": "ta", "zu": "ze"}
