@@ -53,11 +53,13 @@ def join_many_to_many(left: DataFrame, right: DataFrame, keys: list[str], spread
     if not n_hot:
         return left.join(right.hint("merge"), keys)
 
-    def salted(side: DataFrame, salt: str) -> DataFrame:
+    def salted(side: DataFrame, salt: str, key: str) -> DataFrame:
         rows = side.join(hot, keys).withColumn("salt", F.expr(salt)).drop("slices")
-        return rows.repartition(tasks, *keys, "salt")
+        return rows.withColumns({"salt": F.xxhash64(*keys, "salt"), key: F.struct(*keys)}).repartition(tasks, "salt")
 
-    sliced = salted(left, f"pmod(xxhash64({spread_by}), slices)")
-    copied = salted(right, "explode(sequence(0L, slices - 1))")
+    sliced = salted(left, f"pmod(xxhash64({spread_by}), slices)", "_key")
+    copied = salted(right, "explode(sequence(0L, slices - 1))", "_other").drop(*keys)
+    # Joined by equality, floating-point keys would be shuffled again, and the slices packed into few tasks.
+    pairs = sliced.join(copied.hint("merge"), "salt").where("_key BETWEEN _other AND _other")
     calm = left.join(hot, keys, "left_anti").join(right.hint("merge"), keys)
-    return calm.unionByName(sliced.join(copied.hint("merge"), [*keys, "salt"]).drop("salt"))
+    return calm.unionByName(pairs.drop("salt", "_key", "_other"))

@@ -23,28 +23,28 @@ BY_WAY, BY_NODE = "shiftright(osm_id, 4)", "shiftright(node_id, 8)"
 
 
 class StoredGraph:
-    """The ``Graph`` in a store."""
+    """The ``Graph`` that a store holds at this moment."""
 
     def __init__(self, store: Store):
-        self._store = store
+        self._store, self._before = store, store.snapshot()
         self.split = store.notes["split"]
         self.next_vertex_id, self.next_edge_id = store.notes["next_vertex_id"], store.notes["next_edge_id"]
 
     def ways_named(self, ids: DataFrame) -> DataFrame:
-        return self._store.lookup("ways", ids)
+        return self._before.lookup("ways", ids)
 
     def ways_around(self, points: DataFrame) -> DataFrame:
-        if "way_tiles" not in self._store:
-            return self._store.read("ways")
+        if "way_tiles" not in self._before:
+            return self._before.read("ways")
         windows = materialize(tiles.search_windows(points))
-        ids = materialize(tiles.ways_in_windows(self._store.read_around("way_tiles", windows), windows))
+        ids = materialize(tiles.ways_in_windows(self._before.read_around("way_tiles", windows), windows))
         return materialize(self.ways_named(ids))
 
     def junctions_around(self, points: DataFrame) -> DataFrame:
-        return self._store.read_around("junctions", points)
+        return self._before.read_around("junctions", points)
 
     def stage_ways(self, versions: DataFrame) -> None:
-        """Store the last of the ``way_versions``. The lookups give the same other ways before and after."""
+        """Store the last of the ``way_versions``."""
         store, changed = self._store, final_lines(versions)
         store.merge("ways", *changed)
         if "way_tiles" in store:

@@ -90,6 +90,12 @@ class Store:
         """The rows that match a row of ``keys`` on all its columns."""
         return self.read_around(name, keys).join(keys, keys.columns, "left_semi")
 
+    def snapshot(self) -> Store:
+        """This view as it is now, for reading while it is being changed."""
+        frozen = copy.copy(self)
+        frozen._tables = dict(self._tables)
+        return frozen
+
     def clear(self) -> Store:
         """Start the next release from nothing."""
         self.notes, self._tables = {}, {}
@@ -180,7 +186,10 @@ class Store:
     def _buckets_of(self, name: str, keys: DataFrame) -> set[int] | None:
         if self.n_buckets(name) == 1:
             return None
-        return set(keys.agg(F.collect_set(_bucket(self._table(name)))).collect()[0][0])
+        # Equal numbers of different types have different hashes.
+        stored = [field for field in StructType.fromJson(self._table(name)["schema"]) if field.name in keys.columns]
+        typed = keys.select(*[F.col(field.name).cast(field.dataType) for field in stored])
+        return set(typed.agg(F.collect_set(_bucket(self._table(name)))).collect()[0][0])
 
     def _table(self, name: str) -> dict[str, Any]:
         if name not in self:

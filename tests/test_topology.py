@@ -161,3 +161,4 @@ def test_edges_are_selected_by_window_and_by_way(spark):
     assert ids(edges.select_edges(lines, window=(2, 0, 3, 1))) == [1, 2]
     assert ids(edges.select_edges(lines, window=(2, 0, 3, 1), way_ids=wanted)) == [2]
     assert ids(edges.delete_edges(lines, wanted)) == [1]
+    assert ids(edges.append_edges(edges.delete_edges(lines, wanted), lines.where("osm_id = 3"))) == [1, 3]
