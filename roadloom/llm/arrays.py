@@ -6,6 +6,7 @@ A batch is held flat: one array of values, and ``offsets`` that say where each r
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -50,6 +51,20 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return starts
 
 
+def gathered(
+    batches: Iterable[pa.RecordBatch], least: int, size: Callable[[pa.RecordBatch], int] = len
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that have at ``least`` this size, but for the last."""
+    held, total = [], 0
+    for batch in filter(len, batches):
+        held.append(batch)
+        if (total := total + size(batch)) >= least:
+            yield pa.concat_batches(held)
+            held, total = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and offsets of strings or binaries without nulls."""
     texts = texts.cast(pa.large_binary())

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from roadloom.llm import arrays
 from roadloom.llm.frames import bound_batches, whole_text
+from roadloom.operators.skew import one_per_key
 
 SHARD_EXAMPLES = 1024
 # A small shard repeats its examples, so as to make about this many updates per epoch.
@@ -120,17 +121,16 @@ def train_classifier(
 
     At most ``max_labels`` labels are used, chosen by a hash of the id, so that they can be broadcast and only
     the labelled texts are shuffled. Null labels and ids are ignored, and several labels of one id count as
-    their mean. A null text counts as empty. Without examples, every score is 0.5. The model depends on the
-    rows alone, not on their order or partitioning.
+    their mean. Of the documents that share an id, one is learned from. A null text counts as empty. Without
+    examples, every score is 0.5. The model depends on the rows alone, not on their order or partitioning.
     """
     known = labels.select(F.col(id_column).alias("id"), F.col(label).cast("double").alias("label")).dropna()
     sample = known.groupBy("id").agg(F.avg("label").alias("label")).orderBy(F.xxhash64("id"), "id").limit(max_labels)
     n_shards = max(math.ceil(sample.count() / SHARD_EXAMPLES), 1)
+    labelled = docs.select(F.col(id_column).alias("id"), whole_text(text).alias("text")).join(F.broadcast(sample), "id")
     examples = (
-        docs.select(F.col(id_column).alias("id"), whole_text(text).alias("text"))
-        .join(F.broadcast(sample), "id")
-        .select("text", "label", F.xxhash64("id", "text").alias("turn"))
-        .withColumn("shard", F.pmod("turn", F.lit(n_shards)))
+        one_per_key(labelled.withColumn("turn", F.xxhash64("id", "text")), "id", "turn")
+        .select("text", "label", "turn", F.pmod("turn", F.lit(n_shards)).alias("shard"))
         .repartition(n_shards, "shard")
         .persist()
     )

@@ -1,9 +1,9 @@
 """Find out which of each text's many fingerprints another text has too.
 
-Most of a corpus is unique, and this pass lets the deduplicating operators set that part aside for
-about seven shuffled bytes per fingerprint. Each batch of texts sends its fingerprints, packed in
-arrays, to buckets of bounded size, and the buckets answer to the batch. A fingerprint that two texts
-of a batch share needs no answer and is sent once, so a common one does not crowd its bucket.
+Most of a corpus is unique, and this pass lets the deduplicating operators set that part aside before
+any text is shuffled. Each batch of texts sends its fingerprints, packed in arrays, to buckets of bounded
+size, and the buckets answer to the batch. A fingerprint that two texts of a batch share needs no answer
+and is sent once. A bucket answers as it reads and keeps a shared fingerprint once, however common it is.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadloom.llm.arrays import flat_lists, offsets_of, owners_of, run_starts, to_lists
+from roadloom.llm.arrays import flat_lists, gathered, offsets_of, owners_of, run_starts, to_lists
 from roadloom.llm.frames import bound_batches
 from roadloom.workspace import measured, parallelism
 
@@ -29,6 +29,8 @@ Fingerprinter = Callable[[pa.RecordBatch], tuple[pa.RecordBatch, np.ndarray, np.
 
 # A question has prints and weights, an answer only places, and a batch's note to itself also its rows.
 _MESSAGES = "bucket long, batch long, places array<int>, prints array<int>, weights array<int>, rows binary"
+# The batch of a fingerprint that a bucket keeps only to recognise it again.
+_ANSWERED = -1
 _INTS = pa.list_(pa.int32())
 _MESSAGE_TYPES = dict(bucket=pa.int64(), batch=pa.int64(), places=_INTS, prints=_INTS, weights=_INTS, rows=pa.binary())
 
@@ -65,7 +67,7 @@ def find_shared(
     numbered = texts.sortWithinPartitions(*texts.columns).withColumn("serial", F.monotonically_increasing_id())
     buckets = numbered.mapInArrow(ask, _MESSAGES).repartitionById(n_buckets, F.col("bucket").cast("int"))
     answers, totals = measured(
-        buckets.mapInArrow(lambda messages: _answers(list(messages), crowd), _MESSAGES),
+        buckets.mapInArrow(lambda messages: _answers(messages, crowd), _MESSAGES),
         n="coalesce(sum(array_size(places)), 0)",
     )
     by_batch = answers.where("batch IS NOT NULL").select("batch", "places", "rows").groupBy("batch")
@@ -116,21 +118,31 @@ def _questions(
     )
 
 
-def _answers(messages: list[pa.RecordBatch], crowd: int | None) -> Iterator[pa.RecordBatch]:
-    if not messages:
-        return
-    bucket = pa.Table.from_batches(messages)
-    yield from bucket.filter(bucket["rows"].is_valid()).to_batches()
-    questions = bucket.filter(bucket["rows"].is_null())
-    prints, offsets = flat_lists(questions["prints"])
-    order, heads, sizes, several = _equal_groups(prints, owners_of(np.diff(offsets)))
-    shared = np.sort(order[np.repeat(several, sizes)])
-    bounds = np.searchsorted(shared, offsets)
-    places = to_lists(flat_lists(questions["places"])[0][shared], bounds)
-    yield _messages(len(places), batch=questions["batch"].to_numpy(), places=places).filter(np.diff(bounds) > 0)
+def _answers(messages: Iterator[pa.RecordBatch], crowd: int | None) -> Iterator[pa.RecordBatch]:
+    held = [np.empty(0, kind) for kind in (np.int32, np.int64, np.int32, np.int64)]
+    for some in gathered(messages, 2 * BUCKET_FINGERPRINTS, size=lambda batch: len(batch["places"].values)):
+        yield some.filter(some["rows"].is_valid())
+        questions = some.filter(some["rows"].is_null())
+        asked = [flat_lists(questions[name])[0] for name in ("prints", "weights", "places")]
+        asked.append(np.repeat(questions["batch"].to_numpy(), questions["prints"].value_lengths().to_numpy()))
+        prints, weights, places, batches = held = [np.concatenate(pair) for pair in zip(held, asked)]
+
+        order, heads, sizes, several = _equal_groups(prints, batches)
+        is_done = np.zeros(len(prints), bool)
+        is_done[order[np.repeat(several, sizes)]] = True
+        due = np.flatnonzero(is_done & (batches != _ANSWERED))
+        firsts = np.flatnonzero(run_starts(batches[due]))
+        by_batch = to_lists(places[due], np.append(firsts, len(due)))
+        yield _messages(len(firsts), batch=batches[due[firsts]], places=by_batch)
+
+        staying = order[heads[several]]
+        weights[staying] = np.add.reduceat(weights[order], heads)[several]
+        batches[staying], is_done[staying] = _ANSWERED, False
+        kept = np.flatnonzero(~is_done)
+        held = [column[kept] for column in held]
     if crowd is not None:
-        totals = np.add.reduceat(flat_lists(questions["weights"])[0][order], heads, dtype=np.int64)
-        yield _messages(1, prints=[prints[order[heads[totals > crowd]]] % CROWD_SLOTS])
+        prints, weights, *_ = held
+        yield _messages(1, prints=[prints[weights > crowd] % CROWD_SLOTS])
 
 
 def _hand_back(answers: pa.Table) -> pa.Table:

@@ -11,7 +11,7 @@ under their first document, and an anchor that is left with a single string has
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -112,7 +112,7 @@ def _repeated_ranges(texts: DataFrame, distinct: DataFrame, n_bytes: int, min_le
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (part for batch in batches for part in _pieces(batch, crowded, min_length))
-        for pieces in _gathered(parts, TASK_PIECES // 4):
+        for pieces in arrays.gathered(parts, TASK_PIECES // 4):
             yield _parcels(pa.concat_batches(_settle_equal(pieces)), n_tasks)
 
     folder = SharedPath(spark, scratch_folder(spark, "transforms")).qualified()
@@ -229,18 +229,6 @@ def _join_runs(windows: pa.RecordBatch) -> pa.RecordBatch:
     return windows.take(order[opens]).set_column(_PIECES.get_field_index("span"), "span", spans)
 
 
-def _gathered(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at least ``n_rows``, but for the last."""
-    held, n_held = [], 0
-    for batch in batches:
-        held.append(batch)
-        if (n_held := n_held + len(batch)) >= n_rows:
-            yield pa.concat_batches(held)
-            held, n_held = [], 0
-    if n_held:
-        yield pa.concat_batches(held)
-
-
 def _distinct_strings(pieces: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The different strings among the pieces, the first document of each, and which one each piece is."""
     encoded = pieces["piece"].dictionary_encode()
@@ -280,7 +268,7 @@ def _mark_repeats(parcels: Iterator[pa.RecordBatch], min_length: int, folder: st
         for size, packed in zip(batch["size"].to_pylist(), batch["packed"])
     )
     pieces = pa.RecordBatch.from_pylist([], _PIECES)
-    for more in _gathered(received, TASK_PIECES):
+    for more in arrays.gathered(received, TASK_PIECES):
         pieces, settled = _settle_equal(pa.concat_batches([pieces, more]))
         yield _per_text(settled)
 
