@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
+WHITE_SPACE = " \t\n\v\f\r"
+WORD = f"[^{WHITE_SPACE}]+"
 # Python tasks work on one Arrow batch at a time, with arrays many times its size.
 BATCH_BYTES = 2 << 20
 
@@ -30,6 +31,11 @@ def text_digest(text: Column) -> Column:
     return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
 
 
+def words_of(name: str) -> Column:
+    """The runs of characters between ASCII white space."""
+    return F.array_remove(F.split(name, f"[{WHITE_SPACE}]"), "")
+
+
 def word_count(name: str) -> Column:
     """The number of words in a text column, 0 for null."""
     return F.coalesce(F.regexp_count(name, F.lit(WORD)), F.lit(0)).cast("long")

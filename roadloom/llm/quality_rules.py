@@ -14,7 +14,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadloom.llm.frames import WORD, bind, unwrap, whole_text, wrap
+from roadloom.llm.frames import WHITE_SPACE, bind, unwrap, whole_text, words_of, wrap
 from roadloom.operators.skew import sized
 from roadloom.workspace import counted, materialize
 
@@ -68,19 +68,21 @@ def learn_references(
 ) -> DataFrame:
     """One row per language: ``name, n_documents, common_words, word_shares, class_shares``.
 
-    They are learned from all documents that have a language and pass the base rules, each with the same
-    weight. Common words are the most frequent of up to ``max_word_length`` characters, as written. Class
-    shares are medians, which junk does not move. A language with under ``min_documents`` gets no row.
+    They are learned from all documents that have a language and enough words, each with the same weight.
+    Texts that repeat a few words, under twice the root of their number, are no prose to learn from.
+    Common words are the most frequent of up to ``max_word_length`` characters, as written. Class shares are
+    medians, which junk does not move. A language with under ``min_documents`` gets no row.
     """
     named = docs.select(F.col(language).cast("string").alias("name"), whole_text(text).alias("text"))
-    sound = _with_class_counts(_with_base_rules(named.where("name IS NOT NULL"), rules).where("NOT base_failed"))
+    is_prose = f"n_words >= greatest({rules.min_words}, 1) AND size(array_distinct(words)) >= 2 * sqrt(n_words)"
+    sound = _with_class_counts(_with_words(named.where("name IS NOT NULL")).where(is_prose))
     tallies = f"""concat(
         transform(filter(words, word -> length(word) <= {max_word_length}),
                   word -> struct(word, -1 AS class, 0L AS permille, {_PARTS} div n_words AS weight)),
         transform(class_counts,
                   (n, class) -> struct('' AS word, class, 1000L * n div n_chars AS permille, 1L AS weight))
     )"""
-    counts = sound.where("n_words > 0").selectExpr("name", f"inline({tallies}) AS (word, class, permille, weight)")
+    counts = sound.selectExpr("name", f"inline({tallies}) AS (word, class, permille, weight)")
     counts = materialize(counts.groupBy("name", "word", "class", "permille").agg(F.sum("weight").alias("weight")))
 
     medians = counts.where("class >= 0").groupBy("name", "class").agg(
@@ -148,15 +150,20 @@ def drop_low_quality(
     return unwrap(judge_quality(rows, learn_references(rows, rules=rules), rules=rules).where("kept"))
 
 
+def _with_words(rows: DataFrame) -> DataFrame:
+    return bind(rows, words=words_of("text")).withColumn("n_words", F.size("words").cast("long"))
+
+
 def _with_base_rules(rows: DataFrame, rules: QualityRules) -> DataFrame:
     """Add ``words`` and the measures taken on words and lines.
 
     Three-word windows are sorted as a hash packed with their position. The few that share a hash with a
     neighbour are sorted again as text, so the count is exact and takes n log n steps.
     """
-    rows = bind(rows, words=F.regexp_extract_all("text", F.lit(WORD), 0))
     packed = "shiftleft(CAST(hash(words[at], words[at + 1], third) AS LONG), 32) + at"
-    rows = bind(rows, hashed=f"sort_array(transform(slice(words, 3, size(words)), (third, at) -> {packed}))")
+    rows = bind(_with_words(rows), packed=f"transform(slice(words, 3, size(words)), (third, at) -> {packed})")
+    # Apart from any lambda, the sort is compiled and works on plain numbers.
+    rows = bind(rows, hashed="sort_array(packed)").drop("packed")
     twinned = "filter(hashed, (own, i) -> own >> 32 = get(hashed, i - 1) >> 32 OR own >> 32 = get(hashed, i + 1) >> 32)"
     positions = f"transform({twinned}, own -> CAST(own & {2**31 - 1} AS INT))"
     spelled = "struct(concat_ws(' ', words[at], words[at + 1], words[at + 2]) AS phrase, at)"
@@ -166,8 +173,8 @@ def _with_base_rules(rows: DataFrame, rules: QualityRules) -> DataFrame:
     newly_covered = "transform(repeated, (at, i) -> least(at - get(repeated, i - 1), 3))"
     rows = bind(rows, n_repeat_words=f"aggregate({newly_covered}, 0L, (total, n) -> total + n)").drop("repeated")
 
-    n_words = F.size("words").cast("long")
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
+    rows = bind(rows, lines=F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != ""))
+    n_words, lines = F.col("n_words"), F.col("lines")
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     return rows.withColumns(
         {
