@@ -3,13 +3,19 @@ WITH RECURSIVE texts AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
     ) AS words
     FROM documents
+), words AS (
+    SELECT doc_id, len(words) AS n_words, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM texts
+), shingles AS MATERIALIZED (
+    SELECT DISTINCT doc_id, concat_ws(
+        ' ', word, lead(word, 1) OVER text, lead(word, 2) OVER text, lead(word, 3) OVER text, lead(word, 4) OVER text
+    ) AS shingle
+    FROM words
+    WINDOW text AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place <= greatest(n_words - 4, 1)
 ), sets AS (
-    SELECT doc_id, list_distinct(list_transform(
-        range(1, greatest(len(words) - 4, least(len(words), 1)) + 1), lambda i: array_to_string(words[i:i + 4], ' ')
-    )) AS shingles
-    FROM texts
+    SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), postings AS (
-    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+    FROM shingles JOIN sets USING (doc_id)
 ), links AS MATERIALIZED (
     SELECT a.doc_id AS here, b.doc_id AS there
     FROM postings a JOIN postings b ON a.shingle = b.shingle AND a.doc_id != b.doc_id
@@ -20,5 +26,5 @@ WITH RECURSIVE texts AS (
     UNION
     SELECT doc_id, there FROM reached JOIN links ON other = here
 )
-SELECT doc_id, len(shingles) AS n_shingles, component_id
+SELECT doc_id, size AS n_shingles, component_id
 FROM sets JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)
