@@ -37,7 +37,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="roadloom-"))
+    folder = tempfile.mkdtemp(prefix="roadloom-")
+    context.setCheckpointDir(folder)
+    SharedPath(spark, folder).delete_on_exit()
     return context.getCheckpointDir()
 
 
