@@ -1,10 +1,10 @@
 """Sort the suffixes of many short strings, one column of symbols at a time.
 
 This is the construction of Bauer, Cox and Rosone, with the common prefixes of Cox, Garofalo, Rosone and
-Sciortino ("Lightweight LCP construction for very large collections of strings", 2016). Step ``d`` inserts
-every string's suffix of ``d`` bytes into the Burrows-Wheeler transform (BWT) and the longest common
-prefix (LCP) array of the shorter suffixes. Both lie in a file that is only ever read and written from
-front to back, a block at a time.
+Sciortino ("Lightweight LCP construction for very large collections of strings", 2016). From the last
+column to the first, a step inserts each string's suffix from that column on into the Burrows-Wheeler
+transform (BWT) and the longest common prefix (LCP) array of the suffixes so far. Both lie in a file that is
+only ever read and written from front to back, a block at a time. Short strings join in late, which keeps it small.
 """
 
 from __future__ import annotations
@@ -18,8 +18,7 @@ import numpy as np
 from roadloom.sources.files import open_system
 
 BLOCK_ROWS = 1 << 17
-# Stands before a string's first byte. UTF-8 has no such byte.
-NO_SYMBOL = 255
+N_SYMBOLS = 256
 # Longer common prefixes are recorded as this long.
 MAX_LCP = 254
 
@@ -68,26 +67,29 @@ def sorted_suffixes(
     common with the suffix before it, of whatever length. A suffix ends where its string ends.
     The working files lie in ``folder`` while the call lasts.
     """
-    lengths, ends = np.diff(offsets), offsets[1:]
-    strings = rows = np.arange(len(lengths))
-    symbols = data[ends - 1]
-    totals = np.zeros(NO_SYMBOL, np.int64)
+    lengths = np.diff(offsets)
+    longest_first = np.argsort(-lengths, kind="stable")
+    # By column, how many strings reach it. A string joins with its empty suffix, and those come first.
+    n_joined = np.cumsum(np.bincount(lengths)[::-1])[::-1]
+    rows = np.arange(n_joined[-1])
+    strings, totals = longest_first[rows], np.zeros(N_SYMBOLS, np.int64)
+    symbols = data[offsets[strings + 1] - 1]
     long_rows = long_positions = np.empty(0, np.int64)
     with closing(_TransformFile(folder)) as transform:
-        transform.rewrite([(symbols, np.zeros(len(symbols), np.uint8))])
-        for depth in range(1, lengths.max(initial=0) + 1):
-            going = symbols != NO_SYMBOL
-            strings, rows, symbols = strings[going], rows[going], symbols[going]
-            totals += np.bincount(symbols, minlength=NO_SYMBOL)
-            rows, changed, lcp = _extend(transform, rows, len(lengths) + np.cumsum(totals) - totals)
-            strings = strings[np.argsort(symbols, kind="stable")]
-            positions = ends[strings] - depth
-            symbols = np.where(lengths[strings] > depth, data[positions - 1], NO_SYMBOL)
-            before = rows - np.arange(len(rows))
+        transform.rewrite([(symbols, np.zeros_like(symbols))])
+        for column in reversed(range(lengths.max())):
+            totals += np.bincount(symbols, minlength=N_SYMBOLS)
+            rows, changed, lcp = _extend(transform, rows, n_joined[column] + np.cumsum(totals) - totals)
+            joining = np.arange(len(strings), n_joined[column])
+            strings = np.concatenate([longest_first[joining], strings[np.argsort(symbols, kind="stable")]])
+            rows, changed, lcp = np.append(joining, rows), np.append(joining, changed), np.pad(lcp, (len(joining), 0))
+
+            positions, before = offsets[strings] + column, rows - np.arange(len(rows))
+            symbols = data[positions - 1]
             transform.rewrite(_insert(transform, before, symbols, changed, lcp))
-            if depth >= min_length:
-                long_rows = np.concatenate([long_rows + np.searchsorted(before, long_rows, "right"), rows])
-                long_positions = np.concatenate([long_positions, positions])
+            is_long = lengths[strings] - column >= min_length
+            long_rows = np.concatenate([long_rows + np.searchsorted(before, long_rows, "right"), rows[is_long]])
+            long_positions = np.concatenate([long_positions, positions[is_long]])
         order = np.argsort(long_rows)
         long_rows = long_rows[order]
         common = [lcp[_within(long_rows, first, len(lcp))] for first, _, lcp in transform.blocks()]
@@ -120,12 +122,12 @@ def _extend(
     successors) with its length. ``next_row`` is where the suffixes that begin with each symbol start.
     Two suffixes that follow the same symbol have in common that symbol and the least LCP between them.
     """
-    least_since = np.full(NO_SYMBOL, -1)
-    last_was_newest = np.zeros(NO_SYMBOL, bool)
+    least_since = np.full(N_SYMBOLS, -1)
+    last_was_newest = np.zeros(N_SYMBOLS, bool)
     found = []
     for first, symbols, lcp in transform.blocks():
         order = np.argsort(symbols, kind="stable")
-        bounds = np.searchsorted(symbols, np.arange(NO_SYMBOL + 1, dtype=np.uint8), sorter=order)
+        bounds = np.append(np.searchsorted(symbols, np.arange(N_SYMBOLS, dtype=np.uint8), sorter=order), len(order))
         present = np.flatnonzero(np.diff(bounds))
         heads, tails = bounds[present], bounds[present + 1] - 1
         newest = np.zeros(len(symbols), bool)
@@ -134,7 +136,7 @@ def _extend(
         successor = np.roll(newest, 1)
         successor[heads] = last_was_newest[present]
 
-        at = np.flatnonzero((newest | successor)[: bounds[NO_SYMBOL]])
+        at = np.flatnonzero(newest | successor)
         here, after_previous = order[at], order[at - 1] + 1
         symbol = symbols[here].astype(np.int64)
         rank = at - bounds[symbol]

@@ -21,8 +21,8 @@ from roadloom.llm.frames import bound_batches
 from roadloom.workspace import measured, parallelism
 
 BUCKET_FINGERPRINTS = 1 << 20
-# Crowded fingerprints are noted by their remainder modulo this number, which bounds their list.
-CROWD_SLOTS = 1 << 20
+# Crowded fingerprints are noted by their remainder modulo this number, in as many bits.
+CROWD_SLOTS = 1 << 24
 
 # From a batch of texts: columns to hand back for each, its number of fingerprints, and all fingerprints.
 Fingerprinter = Callable[[pa.RecordBatch], tuple[pa.RecordBatch, np.ndarray, np.ndarray]]
@@ -43,10 +43,13 @@ class Sharing:
     n_shared: int
     _crowded: DataFrame
 
-    def crowded_slots(self) -> np.ndarray:
-        """The remainders modulo ``CROWD_SLOTS`` of the fingerprints that occur more often than the crowd limit."""
-        slots = self._crowded.select(F.explode("prints").alias("slot")).distinct()
-        return slots.toArrow()["slot"].to_numpy().astype(np.uint64)
+    def crowd_test(self) -> Callable[[np.ndarray], np.ndarray]:
+        """A test that holds for all fingerprints beyond the crowd limit, and for the others in their slots."""
+        slots = self._crowded.select(F.explode("prints").alias("slot")).distinct().toArrow()["slot"].to_numpy()
+        is_crowded = np.zeros(CROWD_SLOTS, bool)
+        is_crowded[slots] = True
+        bits = np.packbits(is_crowded, bitorder="little")
+        return lambda prints: bits[prints % CROWD_SLOTS >> 3] >> (prints & 7) & 1 == 1
 
 
 def find_shared(

@@ -4,14 +4,15 @@ A *window* is a string of ``min_length`` bytes, and its *anchor* the least hash
 it. Equal windows have equal anchors. So texts are cut into overlapping *pieces*, each a run of windows
 with one anchor, and the pieces are dealt out by anchor. That gives the column-wise construction in
 ``bwt`` what it needs, many short strings, and every task a collection that it can judge on its own.
-Pieces whose anchor no other text has cannot hold a repeat and stay behind. Hashes only route the
-pieces; what is equal is decided on the bytes. Equal texts and equal pieces enter a collection once,
-under their first document, and an anchor that is left with a single string has nothing to be sorted against.
+Pieces whose anchor no other text has cannot hold a repeat and stay behind. Anchors only route the
+pieces; which windows are equal is decided on their bytes. Equal texts, known by a digest, and equal pieces
+enter a collection once, under their first document. An anchor that is then left with a single piece has
+nothing to be sorted against.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from roadloom.llm import arrays, bwt
 from roadloom.llm.arrays import flat_bytes, flat_lists, offsets_of, ranges, run_starts
-from roadloom.llm.fingerprints import CROWD_SLOTS, find_shared
+from roadloom.llm.fingerprints import find_shared
 from roadloom.llm.frames import WORD, bind, quoted, text_digest, total_bytes, unwrap, whole_text, wrap
 from roadloom.operators.skew import join_summary, one_per_key
 from roadloom.sources.files import SharedPath
@@ -30,9 +31,9 @@ from roadloom.workspace import materialize, parallelism, scratch_folder, togethe
 
 # The pieces that get one suffix array, and those that get one task.
 COLLECTION_PIECES = 1 << 14
-TASK_PIECES = 1 << 18
+TASK_PIECES = 1 << 17
 # The pieces of a more frequent anchor are cut into single windows, which are dealt out by their own hash.
-CROWD_PIECES = 1 << 12
+CROWD_PIECES = 1 << 14
 
 _HASHED_AT_ONCE = 1 << 15
 _LAST_ID = (1 << 63) - 1
@@ -103,7 +104,7 @@ def _repeated_ranges(texts: DataFrame, distinct: DataFrame, n_bytes: int, min_le
     described = texts.select(*_TEXT_KEY, digest, length, "content")
     sharing = find_shared(described, anchors, "doc long, variant long, digest binary, n int", expected, CROWD_PIECES)
     with_shared = sharing.rows.where("size(shared) > 0")
-    suspects, crowded = together(spark, partial(materialize, with_shared), sharing.crowded_slots)
+    suspects, crowded = together(spark, partial(materialize, with_shared), sharing.crowd_test)
     suspects = join_summary(suspects, suspects.groupBy("digest").agg(F.min("doc").alias("first")), "digest")
     copies = suspects.where("doc > first").selectExpr(*_TEXT_KEY, "array(bigint(n)) AS marks")
     originals = one_per_key(suspects.where("doc = first").select(*_TEXT_KEY, "shared"), ", ".join(_TEXT_KEY))
@@ -112,7 +113,7 @@ def _repeated_ranges(texts: DataFrame, distinct: DataFrame, n_bytes: int, min_le
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (part for batch in batches for part in _pieces(batch, crowded, min_length))
-        for pieces in arrays.gathered(parts, TASK_PIECES // 4):
+        for pieces in arrays.gathered(parts, TASK_PIECES // 2):
             yield _parcels(pa.concat_batches(_settle_equal(pieces)), n_tasks)
 
     folder = SharedPath(spark, scratch_folder(spark, "transforms")).qualified()
@@ -191,7 +192,7 @@ def _merge(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np
     return starts >> 32, starts & 0xFFFFFFFF, ends & 0xFFFFFFFF
 
 
-def _pieces(batch: pa.RecordBatch, crowded: np.ndarray, min_length: int) -> Iterator[pa.RecordBatch]:
+def _pieces(batch: pa.RecordBatch, crowded: Callable, min_length: int) -> Iterator[pa.RecordBatch]:
     """The pieces of a batch of texts whose anchors are ``shared``."""
     data, offsets = flat_bytes(batch["content"])
     all_starts, all_windows, anchors, piece_offsets = _split(data, offsets, min_length)
@@ -201,7 +202,7 @@ def _pieces(batch: pa.RecordBatch, crowded: np.ndarray, min_length: int) -> Iter
     for first in range(0, len(ordinals), COLLECTION_PIECES):
         owners = all_owners[first : first + COLLECTION_PIECES]
         chosen = piece_offsets[owners] + ordinals[first : first + COLLECTION_PIECES]
-        is_crowded = np.isin(anchors[chosen] % CROWD_SLOTS, crowded, kind="table")
+        is_crowded = crowded(anchors[chosen])
         parts = np.where(is_crowded, all_windows[chosen], 1)
         chosen, owners, is_crowded = (np.repeat(column, parts) for column in (chosen, owners, is_crowded))
         starts, routes = all_starts[chosen] + ranges(0, parts), anchors[chosen]
