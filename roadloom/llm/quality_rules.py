@@ -123,7 +123,9 @@ def judge_quality(
     of a language without one, which the base rules alone decide. Repeated rows get the same verdict.
     """
     rows = wrap(docs, name=F.col(language).cast("string"), text=whole_text(text))
-    rows = _with_word_shares(_with_reference(_with_class_counts(_with_base_rules(rows, rules)), references))
+    rows = _with_reference(_with_class_counts(_with_base_rules(rows, rules)), references)
+    share = "(size(short) - size(array_remove(short, word))) / n_words"
+    rows = bind(rows, word_shares=f"transform(chosen.common_words, word -> {share})")
     class_shares = F.expr("transform(class_counts, n -> try_divide(n, n_chars))")
     rows = bind(
         rows,
@@ -160,12 +162,13 @@ def _with_base_rules(rows: DataFrame, rules: QualityRules) -> DataFrame:
     Three-word windows are sorted as a hash packed with their position. The few that share a hash with a
     neighbour are sorted again as text, so the count is exact and takes n log n steps.
     """
-    packed = "shiftleft(CAST(hash(words[at], words[at + 1], third) AS LONG), 32) + at"
+    packed = "shiftleft(CAST(hash(words[at], words[at + 1], third) AS LONG), 31) + at"
     rows = bind(_with_words(rows), packed=f"transform(slice(words, 3, size(words)), (third, at) -> {packed})")
     # Apart from any lambda, the sort is compiled and works on plain numbers.
     rows = bind(rows, hashed="sort_array(packed)").drop("packed")
-    twinned = "filter(hashed, (own, i) -> own >> 32 = get(hashed, i - 1) >> 32 OR own >> 32 = get(hashed, i + 1) >> 32)"
-    positions = f"transform({twinned}, own -> CAST(own & {2**31 - 1} AS INT))"
+    twins = f"transform(slice(hashed, 2, size(hashed)), (next, i) -> if(next - hashed[i] < {2**30}, i, -1))"
+    twinned = f"flatten(transform(array_remove({twins}, -1), i -> array(hashed[i], hashed[i + 1])))"
+    positions = f"transform(array_distinct({twinned}), own -> CAST(own & {2**31 - 1} AS INT))"
     spelled = "struct(concat_ws(' ', words[at], words[at + 1], words[at + 2]) AS phrase, at)"
     rows = bind(rows, windows=f"sort_array(transform({positions}, at -> {spelled}))").drop("hashed")
     equal = "filter(windows, (own, i) -> own.phrase IN (get(windows, i - 1).phrase, get(windows, i + 1).phrase))"
@@ -202,7 +205,7 @@ def _with_class_counts(rows: DataFrame) -> DataFrame:
 
 
 def _with_reference(rows: DataFrame, references: DataFrame) -> DataFrame:
-    """Add ``chosen``, the reference to compare with, if any."""
+    """Add ``chosen``, the reference to compare with, if any. Of the ``words``, only the ``short`` ones stay."""
     references, n_references = counted(references)
     leading = [
         F.struct(*[F.lit(reference[field]).cast(kind).alias(field) for field, kind in _REFERENCE.items()])
@@ -212,21 +215,15 @@ def _with_reference(rows: DataFrame, references: DataFrame) -> DataFrame:
     comparable = F.expr("NOT base_failed AND n_words > 0 AND (name IS NULL OR own IS NOT NULL)")
     rows = rows.join(sized(own, n_references), "name", "left")
     rows = bind(rows, options=F.when(comparable, F.array_compact(F.array("own", *leading))))
-    rows = bind(rows, present="array_intersect(words, flatten(options.common_words))")
+    rows = bind(rows, longest="array_max(transform(flatten(options.common_words), w -> octet_length(w)))")
+    rows = bind(rows, short="filter(words, w -> octet_length(w) <= longest)").drop("words", "longest")
+    rows = bind(rows, present="array_intersect(short, flatten(options.common_words))")
     found = "zip_with(option.common_words, option.word_shares, (w, share) -> if(array_contains(present, w), share, 0))"
     rows = bind(rows, matches=f"transform(options, option -> aggregate({found}, 0D, (total, share) -> total + share))")
     chosen = "get(options, CAST(array_position(matches, array_max(matches)) AS INT) - 1)"
     return bind(rows, chosen=chosen).drop("own", "options", "present", "matches")
 
 
-def _with_word_shares(rows: DataFrame) -> DataFrame:
-    """Replace ``words`` by ``word_shares``, the share of each of the chosen reference's common words."""
-    rows = bind(rows, common="chosen.common_words", longest="array_max(transform(chosen.common_words, w -> len(w)))")
-    rows = bind(rows, bins="transform(filter(words, w -> len(w) <= longest), w -> array_position(common, w))")
-    shares = "transform(common, (w, i) -> (size(bins) - size(array_remove(bins, i + 1L))) / n_words)"
-    return bind(rows.drop("words"), word_shares=shares).drop("common", "longest", "bins")
-
-
 def _sum(values: Column | str) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
