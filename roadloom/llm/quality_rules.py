@@ -166,8 +166,8 @@ def _with_base_rules(rows: DataFrame, rules: QualityRules) -> DataFrame:
     rows = bind(_with_words(rows), packed=f"transform(slice(words, 3, size(words)), (third, at) -> {packed})")
     # Apart from any lambda, the sort is compiled and works on plain numbers.
     rows = bind(rows, hashed="sort_array(packed)").drop("packed")
-    twins = f"transform(slice(hashed, 2, size(hashed)), (next, i) -> if(next - hashed[i] < {2**30}, i, -1))"
-    twinned = f"flatten(transform(array_remove({twins}, -1), i -> array(hashed[i], hashed[i + 1])))"
+    if_twins = "(own, next) -> if((own ^ next) >>> 31 = 0, array(own, next), array())"
+    twinned = f"flatten(zip_with(hashed, slice(hashed, 2, size(hashed)), {if_twins}))"
     positions = f"transform(array_distinct({twinned}), own -> CAST(own & {2**31 - 1} AS INT))"
     spelled = "struct(concat_ws(' ', words[at], words[at + 1], words[at + 2]) AS phrase, at)"
     rows = bind(rows, windows=f"sort_array(transform({positions}, at -> {spelled}))").drop("hashed")
@@ -192,16 +192,20 @@ def _with_base_rules(rows: DataFrame, rules: QualityRules) -> DataFrame:
 def _with_class_counts(rows: DataFrame) -> DataFrame:
     """Replace ``text`` by ``n_chars``, ``class_counts`` and ``n_symbols``.
 
-    Each class is struck from what the classes before it left, so only the first reads the whole text.
+    Each class is struck from what the classes before it left, so only the first reads the whole text. Plain
+    spaces go beforehand, which spares the patterns a match for every word.
     """
-    rows = bind(rows, left_0=F.length("text"))
+    rows = bind(rows, n_chars=F.length("text"), rest=F.replace("text", F.lit(" ")))
+    rows = rows.drop("text").withColumnRenamed("rest", "text").withColumn("left_0", F.length("text"))
     for step, pattern in enumerate(CHARACTER_CLASSES.values(), 1):
         struck = bind(rows, rest=F.regexp_replace("text", f"{pattern}+", ""))
         rows = struck.drop("text").withColumnRenamed("rest", "text").withColumn(f"left_{step}", F.length("text"))
     left = [F.col(f"left_{step}") for step in range(len(CHARACTER_CLASSES) + 1)]
-    counts = F.array(*[before - after for before, after in pairwise(left)], left[-1])
+    counts = {name: before - after for name, (before, after) in zip(CHARACTER_CLASSES, pairwise(left))}
+    counts["white space"] += F.col("n_chars") - left[0]
     n_symbols = F.regexp_count("text", F.lit(SYMBOL)).cast("long")
-    return rows.withColumns({"n_chars": left[0], "class_counts": counts, "n_symbols": n_symbols}).drop("text", *left)
+    totals = {"class_counts": F.array(*counts.values(), left[-1]), "n_symbols": n_symbols}
+    return rows.withColumns(totals).drop("text", *left)
 
 
 def _with_reference(rows: DataFrame, references: DataFrame) -> DataFrame:
