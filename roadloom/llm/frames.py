@@ -33,7 +33,7 @@ def text_digest(text: Column) -> Column:
 
 def words_of(name: str) -> Column:
     """The runs of characters between ASCII white space."""
-    return F.array_remove(F.split(name, f"[{WHITE_SPACE}]"), "")
+    return F.array_remove(F.split(name, r"\s"), "")
 
 
 def word_count(name: str) -> Column:

@@ -33,6 +33,8 @@ LEADING_LANGUAGES = 16
 
 # Shares are summed as whole numbers of this many parts, so that sums do not depend on their order.
 _PARTS = 10_000_000
+# Enough for the position of a word in any array.
+_POSITION_BITS = 31
 _MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 _REFERENCE = {
     "name": "string",
@@ -74,15 +76,8 @@ def learn_references(
     medians, which junk does not move. A language with under ``min_documents`` gets no row.
     """
     named = docs.select(F.col(language).cast("string").alias("name"), whole_text(text).alias("text"))
-    is_prose = f"n_words >= greatest({rules.min_words}, 1) AND size(array_distinct(words)) >= 2 * sqrt(n_words)"
-    sound = _with_class_counts(_with_words(named.where("name IS NOT NULL")).where(is_prose))
-    tallies = f"""concat(
-        transform(filter(words, word -> length(word) <= {max_word_length}),
-                  word -> struct(word, -1 AS class, 0L AS permille, {_PARTS} div n_words AS weight)),
-        transform(class_counts,
-                  (n, class) -> struct('' AS word, class, 1000L * n div n_chars AS permille, 1L AS weight))
-    )"""
-    counts = sound.selectExpr("name", f"inline({tallies}) AS (word, class, permille, weight)")
+    long_enough = _with_words(named.where("name IS NOT NULL")).where(f"n_words >= greatest({rules.min_words}, 1)")
+    counts = _tallies(_with_class_counts(long_enough.where(_is_varied())), max_word_length)
     counts = materialize(counts.groupBy("name", "word", "class", "permille").agg(F.sum("weight").alias("weight")))
 
     medians = counts.where("class >= 0").groupBy("name", "class").agg(
@@ -156,21 +151,49 @@ def _with_words(rows: DataFrame) -> DataFrame:
     return bind(rows, words=words_of("text")).withColumn("n_words", F.size("words").cast("long"))
 
 
+def _is_varied() -> str:
+    """SQL for whether the distinct ``words`` reach twice the root of their number.
+
+    In prose the opening words already prove it. All words are counted only where those do not.
+    """
+    opening = "slice(words, 1, int(4 * sqrt(n_words)))"
+    return " OR ".join(f"size(array_distinct({words})) >= 2 * sqrt(n_words)" for words in (opening, "words"))
+
+
+def _tallies(rows: DataFrame, max_word_length: int) -> DataFrame:
+    """``name, word, class, permille, weight``: per text a row for each class, and of class -1 for each short word."""
+    n_classes = len(CHARACTER_CLASSES) + 1
+    items = f"posexplode(array_repeat('', {n_classes}) || words) AS (at, word)"
+    listed = rows.selectExpr("name", "n_words", "n_chars", "class_counts", items)
+    return listed.where(F.length("word") <= max_word_length).selectExpr(
+        "name",
+        "word",
+        f"if(at < {n_classes}, at, -1) AS class",
+        f"if(at < {n_classes}, 1000L * class_counts[at] div n_chars, 0L) AS permille",
+        f"if(at < {n_classes}, 1L, {_PARTS} div n_words) AS weight",
+    )
+
+
 def _with_base_rules(rows: DataFrame, rules: QualityRules) -> DataFrame:
     """Add ``words`` and the measures taken on words and lines.
 
     Three-word windows are sorted as a hash packed with their position. The few that share a hash with a
     neighbour are sorted again as text, so the count is exact and takes n log n steps.
     """
-    packed = "shiftleft(CAST(hash(words[at], words[at + 1], third) AS LONG), 31) + at"
-    rows = bind(_with_words(rows), packed=f"transform(slice(words, 3, size(words)), (third, at) -> {packed})")
-    # Apart from any lambda, the sort is compiled and works on plain numbers.
+    # Lambdas are interpreted. Slices and sorts are bound apart from them, and so are compiled.
+    rows = bind(_with_words(rows), seconds="slice(words, 2, size(words))", thirds="slice(words, 3, size(words))")
+    packed = f"shiftleft(xxhash64(words[at], seconds[at], third), {_POSITION_BITS}) | at"
+    rows = bind(rows, packed=f"transform(thirds, (third, at) -> {packed})").drop("seconds", "thirds")
     rows = bind(rows, hashed="sort_array(packed)").drop("packed")
-    if_twins = "(own, next) -> if((own ^ next) >>> 31 = 0, array(own, next), array())"
-    twinned = f"flatten(zip_with(hashed, slice(hashed, 2, size(hashed)), {if_twins}))"
-    positions = f"transform(array_distinct({twinned}), own -> CAST(own & {2**31 - 1} AS INT))"
+    rows = bind(rows, following="slice(hashed, 2, size(hashed))")
+    mask, spare_bits = f"{(1 << _POSITION_BITS) - 1}L", 64 - _POSITION_BITS
+    both_positions = f"(own, next) -> if(next <= (own | {mask}), shiftleft(own, {spare_bits}) | (next & {mask}), 0L)"
+    rows = bind(rows, neighbours=f"zip_with(hashed, following, {both_positions})").drop("hashed", "following")
+    rows = bind(rows, twins="array_remove(neighbours, 0L)").drop("neighbours")
+    unpacked = f"pair -> array(int(shiftrightunsigned(pair, {spare_bits})), int(pair & {mask}))"
+    positions = f"array_distinct(flatten(transform(twins, {unpacked})))"
     spelled = "struct(concat_ws(' ', words[at], words[at + 1], words[at + 2]) AS phrase, at)"
-    rows = bind(rows, windows=f"sort_array(transform({positions}, at -> {spelled}))").drop("hashed")
+    rows = bind(rows, windows=f"sort_array(transform({positions}, at -> {spelled}))").drop("twins")
     equal = "filter(windows, (own, i) -> own.phrase IN (get(windows, i - 1).phrase, get(windows, i + 1).phrase))"
     rows = bind(rows, repeated=f"sort_array({equal}.at)").drop("windows")
     newly_covered = "transform(repeated, (at, i) -> least(at - get(repeated, i - 1), 3))"

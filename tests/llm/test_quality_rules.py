@@ -70,6 +70,22 @@ def test_measures_distances_and_verdicts(spark, limits, rows):
         assert row["word_distance"] == pytest.approx(expected)
 
 
+def test_texts_are_learned_from_by_the_variety_of_all_their_words(spark):
+    rng = random.Random(3)
+    late = [(n, "ta " * 300 + prose(rng, 300), "late") for n in range(5)]
+    early = [(n, prose(rng, 30) + " ta" * 900, "early") for n in range(5)]
+    (reference,) = learn_references(spark.createDataFrame(late + early, LABELLED)).collect()
+    assert (reference["name"], reference.n_documents, reference.common_words) == ("late", 5, ["ta"])
+    assert reference.word_shares == pytest.approx([0.5], abs=1e-4)
+
+
+def test_windows_that_only_share_a_hash_are_no_repeats(spark):
+    """Among 400,000 different windows, several pairs have equal hashes."""
+    text = " ".join(map(str, range(400_000))) + " 7 8 9"
+    docs = spark.createDataFrame([(1, text, None)], LABELLED)
+    assert judge_quality(docs, learn_references(docs)).select("n_repeat_words").first()[0] == 6
+
+
 def test_filtering_returns_the_clean_rows_unchanged(spark, rows):
     docs = frame(spark, rows, LABELLED).selectExpr("*", "false AS kept")
     left = drop_low_quality(docs)
