@@ -14,8 +14,8 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadloom.llm.frames import WHITE_SPACE, bind, unwrap, whole_text, words_of, wrap
-from roadloom.operators.skew import sized
+from roadloom.llm.frames import WHITE_SPACE, bind, quoted, text_digest, unwrap, whole_text, words_of, wrap
+from roadloom.operators.skew import one_per_key, sized
 from roadloom.workspace import counted, materialize
 
 SYMBOL = "[#*$%&|<>]"
@@ -30,6 +30,9 @@ CHARACTER_CLASSES = {
 }
 # A document may follow the reference of any of so many leading languages, whatever its own is said to be.
 LEADING_LANGUAGES = 16
+N_COMMON_WORDS = 16
+MAX_WORD_LENGTH = 4
+MIN_DOCUMENTS = 5
 
 # Shares are summed as whole numbers of this many parts, so that sums do not depend on their order.
 _PARTS = 10_000_000
@@ -64,20 +67,26 @@ def learn_references(
     text: str = "text",
     language: str = "lang",
     rules: QualityRules = QualityRules(),
-    n_common_words: int = 16,
-    max_word_length: int = 4,
-    min_documents: int = 5,
+    n_common_words: int = N_COMMON_WORDS,
+    max_word_length: int = MAX_WORD_LENGTH,
+    min_documents: int = MIN_DOCUMENTS,
 ) -> DataFrame:
     """One row per language: ``name, n_documents, common_words, word_shares, class_shares``.
 
-    They are learned from all documents that have a language and enough words, each with the same weight.
-    Texts that repeat a few words, under twice the root of their number, are no prose to learn from.
+    They are learned from all texts that have a language and pass the base rules. Each distinct text of a
+    language counts once, however many copies it has.
     Common words are the most frequent of up to ``max_word_length`` characters, as written. Class shares are
-    medians, which junk does not move. A language with under ``min_documents`` gets no row.
+    medians, which junk does not move. A language with under ``min_documents`` such texts gets no row.
     """
     named = docs.select(F.col(language).cast("string").alias("name"), whole_text(text).alias("text"))
-    long_enough = _with_words(named.where("name IS NOT NULL")).where(f"n_words >= greatest({rules.min_words}, 1)")
-    counts = _tallies(_with_class_counts(long_enough.where(_is_varied())), max_word_length)
+    return _learn(_profiles(named.where("name IS NOT NULL"), rules, max_word_length), n_common_words, min_documents)
+
+
+def _learn(profiles: DataFrame, n_common_words: int, min_documents: int) -> DataFrame:
+    prose = profiles.where("name IS NOT NULL AND NOT base_failed AND n_words > 0")
+    # As one string, the short words take far less room in the shuffle than as an array.
+    prose = prose.selectExpr("name", "digest", "n_words", "n_chars", "class_counts", "array_join(words, ' ') AS words")
+    counts = _tallies(one_per_key(prose, "digest, name").withColumn("words", F.array_remove(F.split("words", " "), "")))
     counts = materialize(counts.groupBy("name", "word", "class", "permille").agg(F.sum("weight").alias("weight")))
 
     medians = counts.where("class >= 0").groupBy("name", "class").agg(
@@ -118,7 +127,11 @@ def judge_quality(
     of a language without one, which the base rules alone decide. Repeated rows get the same verdict.
     """
     rows = wrap(docs, name=F.col(language).cast("string"), text=whole_text(text))
-    rows = _with_reference(_with_class_counts(_with_base_rules(rows, rules)), references)
+    return _judge(_with_class_counts(_with_base_rules(rows, rules)), references, rules)
+
+
+def _judge(rows: DataFrame, references: DataFrame, rules: QualityRules) -> DataFrame:
+    rows = _with_reference(rows, references)
     share = "(size(short) - size(array_remove(short, word))) / n_words"
     rows = bind(rows, word_shares=f"transform(chosen.common_words, word -> {share})")
     class_shares = F.expr("transform(class_counts, n -> try_divide(n, n_chars))")
@@ -139,6 +152,19 @@ def judge_quality(
     return unwrap(verdicts, *_MEASURES, "kept", "reference", "class_distance", "word_distance")
 
 
+def report_quality(
+    docs: DataFrame, text: str = "text", language: str = "lang", rules: QualityRules = QualityRules()
+) -> DataFrame:
+    """The rows of ``judge_quality`` without their text, under references learned from these same documents.
+
+    Each text is measured once. The stored measures serve both for learning and for judging.
+    """
+    rows = wrap(docs, name=F.col(language).cast("string"), text=whole_text(text))
+    rows = rows.select(*map(quoted, wrap(docs.drop(text)).columns), "name", "text")
+    profiles = materialize(_profiles(rows, rules, MAX_WORD_LENGTH))
+    return _judge(profiles, _learn(profiles, N_COMMON_WORDS, MIN_DOCUMENTS), rules)
+
+
 def drop_low_quality(
     docs: DataFrame, text: str = "text", language: str = "lang", rules: QualityRules = QualityRules()
 ) -> DataFrame:
@@ -151,21 +177,19 @@ def _with_words(rows: DataFrame) -> DataFrame:
     return bind(rows, words=words_of("text")).withColumn("n_words", F.size("words").cast("long"))
 
 
-def _is_varied() -> str:
-    """SQL for whether the distinct ``words`` reach twice the root of their number.
-
-    In prose the opening words already prove it. All words are counted only where those do not.
-    """
-    opening = "slice(words, 1, int(4 * sqrt(n_words)))"
-    return " OR ".join(f"size(array_distinct({words})) >= 2 * sqrt(n_words)" for words in (opening, "words"))
+def _profiles(rows: DataFrame, rules: QualityRules, max_word_length: int) -> DataFrame:
+    """Replace ``text`` by its ``digest``, its measures and its ``words`` of up to ``max_word_length`` characters."""
+    rows = _with_class_counts(_with_base_rules(bind(rows, digest=text_digest(F.col("text"))), rules))
+    rows = bind(rows, short=f"filter(words, word -> length(word) <= {max_word_length})")
+    return rows.drop("words", "lines").withColumnRenamed("short", "words")
 
 
-def _tallies(rows: DataFrame, max_word_length: int) -> DataFrame:
+def _tallies(rows: DataFrame) -> DataFrame:
     """``name, word, class, permille, weight``: per text a row for each class, and of class -1 for each short word."""
     n_classes = len(CHARACTER_CLASSES) + 1
     items = f"posexplode(array_repeat('', {n_classes}) || words) AS (at, word)"
     listed = rows.selectExpr("name", "n_words", "n_chars", "class_counts", items)
-    return listed.where(F.length("word") <= max_word_length).selectExpr(
+    return listed.selectExpr(
         "name",
         "word",
         f"if(at < {n_classes}, at, -1) AS class",

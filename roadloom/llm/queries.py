@@ -104,7 +104,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, its distances from its language's prose, and whether the rules keep it."""
     docs = load(spark, data_dir).select("doc_id", "text", "lang")
-    return quality_rules.judge_quality(docs, quality_rules.learn_references(docs)).drop("text", "lang")
+    return quality_rules.report_quality(docs).drop("lang")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,13 @@ import pytest
 import regex
 
 from roadloom.llm import queries
-from roadloom.llm.quality_rules import CHARACTER_CLASSES, drop_low_quality, judge_quality, learn_references
+from roadloom.llm.quality_rules import (
+    CHARACTER_CLASSES,
+    drop_low_quality,
+    judge_quality,
+    learn_references,
+    report_quality,
+)
 from tests.llm.support import bag, collected, frame, prose, words_of
 
 LABELLED = "doc_id bigint, text string, lang string"
@@ -79,6 +85,23 @@ def test_texts_are_learned_from_by_the_variety_of_all_their_words(spark):
     assert reference.word_shares == pytest.approx([0.5], abs=1e-4)
 
 
+def test_repetitive_texts_and_copies_do_not_shape_the_references(spark):
+    rng = random.Random(6)
+    clean = [(n, prose(rng, 200, common=COMMON["ka"]), "ka") for n in range(20)]
+    # Made-up junk: many different words, but every passage comes three times.
+    repetitive = " ".join([prose(rng, 100, common=["buy", "now"])] * 3)
+    docs = spark.createDataFrame(clean + [clean[0]] * 30 + [(-1, repetitive, "ka")] * 200, LABELLED)
+    assert learn_references(docs).collect() == learn_references(spark.createDataFrame(clean, LABELLED)).collect()
+    assert bag(drop_low_quality(docs).collect()) == bag(clean + [clean[0]] * 30)
+
+
+def test_the_report_equals_learning_and_then_judging(spark, rows):
+    docs = frame(spark, rows, LABELLED)
+    report, judged = report_quality(docs), judge_quality(docs, learn_references(docs)).drop("text")
+    assert report.columns == judged.columns
+    assert bag(report.collect()) == bag(judged.collect())
+
+
 def test_windows_that_only_share_a_hash_are_no_repeats(spark):
     """Among 400,000 different windows, several pairs have equal hashes."""
     text = " ".join(map(str, range(400_000))) + " 7 8 9"
