@@ -1,15 +1,17 @@
 """Find licences and licence notices in documents by the Dice coefficient of their word bigrams.
 
 Texts and templates are normalised alike: lower case, only letters and digits, one spelling of each
-variant. A licence is mostly a small part of a document, so templates are compared with *passages*, the
-stretches in which a template's bigrams follow closely on each other. Sets of sizes ``a <= b`` have a
-coefficient of at most ``2a / (a + b)``, and that bound discards nearly all pairs before they are compared.
+variant. A licence is mostly a small part of a document, so templates are compared with *passages*. A *run* is a
+stretch in which a template's bigrams follow closely on each other, and a passage reaches from the start of a run
+to the end of the same or any later one. Sets of sizes ``a <= b`` have a coefficient of at most ``2a / (a + b)``,
+and that bound discards nearly all pairs before they are compared.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator, Sequence
 from importlib import resources
 from typing import NamedTuple
 
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 from roadloom.llm import arrays
 from roadloom.llm.frames import bound_batches, whole_text
 
-# A passage ends after more foreign bigrams than this, enough for a name in place of "the copyright holder".
+# A run ends after more foreign bigrams than this. A passage bridges any gap that the threshold allows.
 MAX_GAP = 12
 # Words that mean the same in a licence notice.
 VARIANTS = {
@@ -54,6 +56,13 @@ class Match(NamedTuple):
     end: int
 
 
+class _Passage(NamedTuple):
+    first: int
+    last: int
+    support: int
+    dice: float
+
+
 def common_templates() -> list[Template]:
     """The templates that come with the library."""
     listing = (resources.files(__package__) / "license_templates.txt").read_text(encoding="utf-8")
@@ -81,7 +90,8 @@ class _Matcher:
         positions, counts = arrays.ngram_positions(word_offsets, 2)
         bigrams, offsets, _ = arrays.distinct_per_row(self._bigrams(words)[positions], arrays.offsets_of(counts))
         self._sets, self._sizes = np.split(bigrams, offsets[1:-1]), np.diff(offsets)
-        self._gaps = np.minimum(self._sizes * (2 - threshold) // threshold - self._sizes, MAX_GAP)
+        self._largest = self._sizes * (2 - threshold) // threshold
+        self._gaps = np.minimum(self._largest - self._sizes, MAX_GAP)
         known, self._n_holders = np.unique(bigrams, return_counts=True)
         self._known, self._holders = pd.Index(known), arrays.owners_of(self._sizes)[np.argsort(bigrams)]
 
@@ -89,8 +99,11 @@ class _Matcher:
         variant = self._variants.get_indexer(words)
         return arrays.hash_ngrams(np.where(variant < 0, words, self._spellings[variant]), 2)
 
-    def _passages(self, bigrams: np.ndarray, word_offsets: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """The text, template, first and last bigram of each passage that is large enough for its template."""
+    def _can_match(self, n_shared: np.ndarray | int, templates: np.ndarray | int) -> np.ndarray:
+        return 2 * n_shared / (n_shared + self._sizes[templates]) >= self._threshold
+
+    def _candidates(self, bigrams: np.ndarray, word_offsets: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+        """Each text and template that share enough bigrams for a match, with the positions of those."""
         positions, _ = arrays.ngram_positions(word_offsets, 2)
         found = self._known.get_indexer(bigrams[positions])
         positions, found = positions[found >= 0], found[found >= 0]
@@ -99,28 +112,62 @@ class _Matcher:
         hits = np.sort(holders << 32 | np.repeat(positions, counts))
         templates, positions = hits >> 32, hits & 0xFFFFFFFF
         texts = np.searchsorted(word_offsets, positions, "right") - 1
-        far = np.diff(positions, prepend=0) > self._gaps[templates] + 1
-        heads = np.flatnonzero(arrays.run_starts(templates, texts) | far)
+        heads = np.flatnonzero(arrays.run_starts(templates, texts))
         n_hits = np.diff(heads, append=len(hits))
-        enough = 2 * n_hits / (n_hits + self._sizes[templates[heads]]) >= self._threshold
-        heads, tails = heads[enough], (heads + n_hits - 1)[enough]
-        return zip(texts[heads], templates[heads], positions[heads], positions[tails])
+        enough = self._can_match(n_hits, templates[heads])
+        for head, end in zip(heads[enough], (heads + n_hits)[enough]):
+            if self._can_match(len(pd.unique(bigrams[positions[head:end]])), templates[head]):
+                yield texts[head], templates[head], positions[head:end]
+
+    def _passages(self, bigrams: np.ndarray, template: int, hits: np.ndarray) -> Iterator[_Passage]:
+        """The passages of one text that reach the threshold, but for those whose last run shares nothing new.
+
+        Going back run by run, ``fresh`` holds where each distinct bigram first occurs from there on. A passage
+        with more of them than the size bound allows cannot match, so the work is linear in the text.
+        """
+        size, too_many = self._sizes[template], int(self._largest[template]) + 2
+        far = np.diff(hits) > self._gaps[template] + 1
+        firsts, lasts = hits[np.append(True, far)], hits[np.append(far, True)]
+        fresh = hits[:0]
+        for first, end in zip(firsts[::-1], np.append(firsts[1:], hits[-1] + 1)[::-1]):
+            fresh = np.concatenate([np.arange(first, end), fresh])
+            fresh = np.sort(fresh[np.unique(bigrams[fresh], return_index=True)[1]])[:too_many]
+            shared = fresh[hits[np.searchsorted(hits, fresh)] == fresh]
+            ends = lasts[np.unique(np.searchsorted(lasts, shared))]
+            n_shared, n_both = np.searchsorted(shared, ends, "right"), np.searchsorted(fresh, ends, "right") + size
+            dice, support = 2 * n_shared / n_both, n_shared - (n_both - 2 * n_shared)
+            for at in np.flatnonzero(dice >= self._threshold):
+                yield _Passage(first, ends[at], support[at], dice[at])
 
     def matches(self, texts: pa.Array) -> list[list[Match]]:
         words, starts, ends, word_offsets = _hashed_words(texts)
         bigrams = self._bigrams(words)
         found: list[list[tuple[int, Match]]] = [[] for _ in range(len(texts))]
-        for text, template, first, last in self._passages(bigrams, word_offsets):
-            passage, size = np.unique(bigrams[first : last + 1]), self._sizes[template]
-            if 2 * min(len(passage), size) / (len(passage) + size) < self._threshold:
-                continue
-            n_shared = len(np.intersect1d(passage, self._sets[template], assume_unique=True))
-            if (dice := 2 * n_shared / (len(passage) + size)) >= self._threshold:
-                support = n_shared - (len(passage) + size - 2 * n_shared)
+        for text, template, hits in self._candidates(bigrams, word_offsets):
+            for first, last, support, dice in _best_disjoint(self._passages(bigrams, template, hits)):
                 found[text].append((support, Match(self._names[template], dice, starts[first], ends[last + 1])))
         return [_best_apart(supported) for supported in found]
 
 
+def _best_disjoint(passages: Iterable[_Passage]) -> Iterator[_Passage]:
+    """The disjoint passages of a template with the most support in all, so that two copies stay two matches."""
+    passages = sorted(passages)
+    firsts = [passage.first for passage in passages]
+    following = [bisect_right(firsts, passage.last) for passage in passages]
+    best = [0.0] * (len(passages) + 1)
+    for at in reversed(range(len(passages))):
+        # Under a low threshold a match can lack support, and is still worth more than none.
+        worth = max(passages[at].support, 0) + passages[at].dice
+        best[at] = max(best[at + 1], worth + best[following[at]])
+    at = 0
+    while at < len(passages):
+        if best[at] > best[at + 1]:
+            yield passages[at]
+            at = following[at]
+        else:
+            at += 1
+
+
 def _best_apart(supported: list[tuple[int, Match]]) -> list[Match]:
     """The matches by falling support, without those that lie mostly within better ones."""
     taken = np.zeros(max((match.end for _, match in supported), default=0), bool)
