@@ -8,18 +8,18 @@ boundary at either end.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadloom.llm import arrays
 from roadloom.llm.arrays import offsets_of, owners_of, ranges
-from roadloom.llm.frames import bound_batches, unwrap, whole_text, wrap
-from roadloom.operators.skew import sized
+from roadloom.llm.frames import bound_batches, text_digest, unwrap, whole_text, wrap
+from roadloom.operators.skew import join_summary, one_per_key, sized
 from roadloom.workspace import counted, materialize
 
 UNDETERMINED = "und"
@@ -73,7 +73,11 @@ def _read_words(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.nd
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """For each known word and n-gram, the languages that have it, with its log frequency above ``UNSEEN``."""
+    """For each known word and n-gram, the languages that have it, with its log frequency above ``UNSEEN``.
+
+    A model too large for memory holds only its frequent words there. ``stored`` then has all its entries, as
+    ``feature, language, gain``.
+    """
 
     languages: list[str]
     max_order: int
@@ -81,12 +85,15 @@ class LanguageModel:
     entry_offsets: np.ndarray
     entry_languages: np.ndarray
     entry_gains: np.ndarray
+    stored: DataFrame | None = None
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """Per text and language, the sum of its words' gains.
 
         An unknown word gains the mean of its known n-grams, of the highest order that has any.
         """
+        if self.stored is not None:
+            raise ValueError("this model is not all in memory; score texts with identify_languages")
         totals = np.zeros((len(texts), len(self.languages)))
         for points, starts, lengths, owners in _read_words(texts):
             found = self.features.get_indexer(_hash_words(points, starts, lengths))
@@ -132,11 +139,10 @@ def count_words(docs: DataFrame, text: str = "text", language: str = "lang") ->
 def train_language_model(
     docs: DataFrame, text: str = "text", language: str = "lang", max_order: int = 5, max_entries: int = 4_000_000
 ) -> LanguageModel:
-    """Count the words and n-grams of all rows that have a language, and keep the frequent ones.
+    """Count the words and n-grams of all rows that have a language.
 
-    Each language has a table of words and one per n-gram order. With ``t`` tables in all, an entry is kept
-    if its relative frequency is at least ``t / max_entries``, so the model has at most ``max_entries``
-    whatever the size of the corpus. Repeated rows count each time; null texts add nothing.
+    Each language has a table of words and one per n-gram order, and every entry is kept. At most ``max_entries``
+    are held in memory; a larger model stays in a stored table. Repeated rows count each time; null texts add nothing.
     """
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,21 +157,32 @@ def train_language_model(
     table = ["language", "order"]
     schema = "language string, order long, feature long, count long"
     counts = count_words(docs, text, language).mapInArrow(features, schema)
-    counts = materialize(counts.groupBy(*table, "feature").agg(F.sum("count").alias("count")))
+    counts, n_entries = counted(counts.groupBy(*table, "feature").agg(F.sum("count").alias("count")))
     totals, n_tables = counted(counts.groupBy(*table).agg(F.sum("count").alias("total")))
-    frequent = counts.join(sized(totals, n_tables), table).where(F.expr("count / total") >= n_tables / max_entries)
-    entries = frequent.toArrow().to_pandas().sort_values(["feature", "language"])
+    sizes = dict(totals.groupBy("language").max("total").collect())
+    languages = sorted(sizes, key=lambda name: (-sizes[name], name))
+    code = F.array_position(F.lit(languages).cast("array<string>"), F.col("language")) - 1
+    gains = counts.join(sized(totals.withColumn("code", code), n_tables), table).selectExpr(
+        "feature", "int(code) AS language", f"float(greatest(log10(count / total) - ({UNSEEN}), 0)) AS gain"
+    )
 
-    sizes = entries.groupby("language")["total"].max()
-    languages = sorted(sizes.index, key=lambda name: (-sizes[name], name))
+    held, fits = gains, n_entries <= max_entries
+    if not fits:
+        # A word is held with all its languages, so there is room for ``max_entries / len(languages)`` words.
+        words = counts.where(F.col("order") == _WHOLE_WORD).groupBy("feature").agg(F.sum("count").alias("count"))
+        n_words = totals.where(F.col("order") == _WHOLE_WORD).agg(F.sum("total")).first()[0]
+        frequent = words.where(F.col("count") / n_words * max_entries >= len(languages))
+        held = gains.join(frequent, "feature", "left_semi")
+    entries = held.toArrow().sort_by([("feature", "ascending"), ("language", "ascending")])
     hashes, heads = np.unique(entries["feature"].to_numpy(), return_index=True)
     return LanguageModel(
         languages,
         max_order,
         features=pd.Index(hashes.view(np.uint64)),
         entry_offsets=np.append(heads, len(entries)),
-        entry_languages=pd.Categorical(entries["language"], languages).codes,
-        entry_gains=np.maximum(np.log10(entries["count"] / entries["total"]) - UNSEEN, 0).to_numpy(np.float32),
+        entry_languages=entries["language"].to_numpy().astype(np.min_scalar_type(len(languages))),
+        entry_gains=entries["gain"].to_numpy(),
+        stored=None if fits else gains,
     )
 
 
@@ -180,23 +197,92 @@ def _sum_counts(words: pa.RecordBatch, rows: np.ndarray, hashes: np.ndarray, ord
     return pa.record_batch(columns, names=["language", "order", "feature", "count"])
 
 
+def _stored_gains(words: DataFrame, stored: DataFrame, max_order: int) -> DataFrame:
+    """``word, language, gain``: a word's own gain, or else the mean of its known n-grams of the highest order."""
+
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for points, starts, lengths, owners in _read_words(batch["word"]):
+                spelled = _Words.gather(points, starts, lengths)
+                whole = _hash_words(points, starts, lengths), np.arange(len(owners))
+                for level, (hashes, word) in enumerate([*map(spelled.ngrams, range(1, max_order + 1)), whole], 1):
+                    columns = [batch["word"].take(owners[word]), np.full(len(word), level), hashes.view(np.int64)]
+                    yield pa.record_batch(columns, names=["word", "level", "feature"])
+
+    parts = words.select("word").distinct().mapInArrow(features, "word string, level long, feature long")
+    entries = stored.groupBy("feature").agg(F.collect_list(F.struct("language", "gain")).alias("entries"))
+    known = join_summary(parts, entries, "feature")
+    best = known.withColumn("rank", F.expr("rank() OVER (PARTITION BY word ORDER BY level DESC)")).where("rank = 1")
+    best = best.withColumn("n", F.expr("count(*) OVER (PARTITION BY word)")).selectExpr("word", "n", "inline(entries)")
+    return best.groupBy("word", "language").agg(_exact_sum("gain / n").alias("gain"))
+
+
+def _stored_likelihoods(texts: DataFrame, held: LanguageModel, stored: DataFrame) -> DataFrame:
+    """``digest, gains``: the log likelihoods of each distinct text, from the words ``held`` and those ``stored``."""
+    names = ["digest", "word", "language", "gain"]
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for points, starts, lengths, owners in _read_words(batch["text"]):
+                found = held.features.get_indexer(_hash_words(points, starts, lengths))
+                known, totals = found >= 0, np.zeros((len(batch), len(held.languages)))
+                held._add(totals, owners[known], found[known], np.ones(known.sum()))
+                rows, codes = np.nonzero(totals)
+                no_words = pa.nulls(len(rows), pa.string())
+                yield pa.record_batch([batch["digest"].take(rows), no_words, codes, totals[rows, codes]], names=names)
+                words = pa.array(_Words.gather(points, starts[~known], lengths[~known]).strings(), pa.string())
+                no_gains = [pa.nulls(len(words), kind) for kind in (pa.int64(), pa.float64())]
+                yield pa.record_batch([batch["digest"].take(owners[~known]), words, *no_gains], names=names)
+
+    schema = "digest binary, word string, language long, gain double"
+    parts = materialize(one_per_key(texts.select("digest", "text"), "digest").mapInArrow(split, schema))
+    words = parts.where("word IS NOT NULL").select("digest", "word")
+    joined = join_summary(words, _stored_gains(words, stored, held.max_order), "word")
+    totals = parts.where("word IS NULL").unionByName(joined).groupBy("digest", "language")
+    totals = totals.agg(_exact_sum("gain").alias("gain"))
+    return totals.groupBy("digest").agg(F.collect_list(F.struct("language", "gain")).alias("gains"))
+
+
+def _exact_sum(sql: str) -> Column:
+    """A sum to 12 places that does not depend on the order of the rows."""
+    return F.sum(F.expr(sql).cast("decimal(28, 12)")).cast("double")
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add ``lang_pred``, the likeliest language of the whole text, and ``score``, its probability.
 
     A null text, a text without a letter and any text under a model without languages get ``und`` and 0.
     Ties, as for an unknown script, go to the language with the most training text.
     """
+    held = replace(model, stored=None)
 
     @F.arrow_udf("lang_pred string, score double")
     def identify(texts: pa.Array) -> pa.Array:
-        best, score = np.full(len(texts), len(model.languages)), np.zeros(len(texts))
-        if model.languages:
-            has_letter = np.array([any(map(str.isalpha, value)) for value in texts.to_pylist()], bool)
-            totals = model.log_likelihoods(texts)[has_letter]
-            best[has_letter] = totals.argmax(axis=1)
-            score[has_letter] = 1 / (10 ** (totals - totals.max(axis=1, keepdims=True))).sum(axis=1)
-        names = pa.array([*model.languages, UNDETERMINED]).take(best)
-        return pa.StructArray.from_arrays([names, score], ["lang_pred", "score"])
+        return _likeliest(texts, held.log_likelihoods(texts), held.languages)
+
+    @F.arrow_udf("lang_pred string, score double")
+    def identify_joined(texts: pa.Array, gains: pa.Array) -> pa.Array:
+        totals = np.zeros((len(texts), len(held.languages)))
+        codes, values = (field.to_numpy() for field in gains.flatten().flatten())
+        totals[owners_of(gains.value_lengths().fill_null(0).to_numpy()), codes] = values
+        return _likeliest(texts, totals, held.languages)
 
     bound_batches(docs.sparkSession)
-    return unwrap(wrap(docs, found=identify(whole_text(text))).select("*", "found.*"), "lang_pred", "score")
+    if model.stored is None:
+        rows = wrap(docs, found=identify(whole_text(text)))
+    else:
+        rows = wrap(docs, text=whole_text(text), digest=text_digest(whole_text(text)))
+        rows = join_summary(rows, _stored_likelihoods(rows, held, model.stored), "digest", "left")
+        rows = rows.withColumn("found", identify_joined("text", "gains"))
+    return unwrap(rows.select("*", "found.*"), "lang_pred", "score")
+
+
+def _likeliest(texts: pa.Array, totals: np.ndarray, languages: list[str]) -> pa.Array:
+    best, score = np.full(len(texts), len(languages)), np.zeros(len(texts))
+    if languages:
+        has_letter = np.array([any(map(str.isalpha, value)) for value in texts.to_pylist()], bool)
+        totals = totals[has_letter]
+        best[has_letter] = totals.argmax(axis=1)
+        score[has_letter] = 1 / (10 ** (totals - totals.max(axis=1, keepdims=True))).sum(axis=1)
+    names = pa.array([*languages, UNDETERMINED]).take(best)
+    return pa.StructArray.from_arrays([names, score], ["lang_pred", "score"])

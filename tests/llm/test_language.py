@@ -78,6 +78,21 @@ def test_the_model_keeps_to_its_bound(spark, rows, model):
     assert 0 < len(small.entry_gains) <= 300 < len(model.entry_gains)
 
 
+def test_a_model_that_fits_is_held_whole(spark, rows, model):
+    exact = train_language_model(frame(spark, rows, LABELLED), max_entries=len(model.entry_gains))
+    assert list(exact.entry_gains) == list(model.entry_gains)
+
+
+@pytest.mark.parametrize("max_entries", [1, 300])
+def test_entries_beyond_the_bound_are_scored_too(spark, rows, model, max_entries):
+    texts = [None, "", "12", "漢字", "mi", "mi", "xmix xmimix", "xzuöx xchx qq", "KALOMI, zuzu ми ми"]
+    docs = frame(spark, list(enumerate(texts + [word for row in rows[:4] for word in row[1].split()])))
+    small = train_language_model(frame(spark, rows, LABELLED), max_entries=max_entries)
+    found, expected = (collected(identify_languages(docs, some)) for some in (small, model))
+    assert bag(found, "doc_id", "lang_pred") == bag(expected, "doc_id", "lang_pred")
+    assert dict(bag(found, "doc_id", "score")) == pytest.approx(dict(bag(expected, "doc_id", "score")), rel=1e-9)
+
+
 def test_without_training_rows_nothing_is_determined(spark):
     found = identify_languages(frame(spark, [(1, "words")]), train_language_model(frame(spark, [], LABELLED)))
     assert bag(collected(found), "lang_pred", "score") == [("und", 0.0)]
