@@ -2,7 +2,7 @@
 
 A document's histograms of character classes and of common words are compared with a language's
 reference histograms by their Jensen-Shannon distance. Only SQL functions are used, and a document is
-judged within its row, so no text is shuffled.
+judged within its row. Whole texts are shuffled only if there are more references than ``LEADING_LANGUAGES``.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from roadloom.llm.frames import WHITE_SPACE, bind, quoted, text_digest, unwrap, whole_text, words_of, wrap
 from roadloom.operators.skew import one_per_key, sized
-from roadloom.workspace import counted, materialize
+from roadloom.workspace import materialize, measured
 
 SYMBOL = "[#*$%&|<>]"
 # A character belongs to the first class that matches it, or else to a last class of symbols.
@@ -28,7 +28,7 @@ CHARACTER_CLASSES = {
     "digits": r"\p{N}",
     "prose punctuation": r"[\p{P}&&[^!#%&*/@\\_\[\]{}]]",
 }
-# A document may follow the reference of any of so many leading languages, whatever its own is said to be.
+# The references of so many leading languages are written into the plan. All others are found by a join.
 LEADING_LANGUAGES = 16
 N_COMMON_WORDS = 16
 MAX_WORD_LENGTH = 4
@@ -120,8 +120,8 @@ def judge_quality(
     - ``n_dup_lines`` counts the lines with a word that equal an earlier line.
     - ``n_repeat_words`` counts the words in any three-word window that occurs more than once.
     - ``base_failed`` says that there are too few words or too many repeated ones.
-    - ``reference`` is the language compared with: of the row's own and the leading ones, that whose common
-      words in the text weigh most, on a tie its own. ``class_distance`` and ``word_distance`` are the distances.
+    - ``reference`` is the language compared with: of all references, that whose common words in the text
+      weigh most, on a tie the row's own. ``class_distance`` and ``word_distance`` are the distances.
 
     A null text counts as empty and fails the base rules. Rows that fail them have no reference. Nor do rows
     of a language without one, which the base rules alone decide. Repeated rows get the same verdict.
@@ -257,22 +257,40 @@ def _with_class_counts(rows: DataFrame) -> DataFrame:
 
 def _with_reference(rows: DataFrame, references: DataFrame) -> DataFrame:
     """Add ``chosen``, the reference to compare with, if any. Of the ``words``, only the ``short`` ones stay."""
-    references, n_references = counted(references)
+    longest = "coalesce(max(array_max(transform(common_words, w -> octet_length(w)))), 0)"
+    references, totals = measured(references, n="count(*)", n_common="sum(size(common_words))", longest=longest)
     leading = [
         F.struct(*[F.lit(reference[field]).cast(kind).alias(field) for field, kind in _REFERENCE.items()])
         for reference in references.orderBy(F.desc("n_documents"), "name").take(LEADING_LANGUAGES)
     ]
     own = references.select("name", F.struct(*_REFERENCE).alias("own"))
     comparable = F.expr("NOT base_failed AND n_words > 0 AND (name IS NULL OR own IS NOT NULL)")
-    rows = rows.join(sized(own, n_references), "name", "left")
-    rows = bind(rows, options=F.when(comparable, F.array_compact(F.array("own", *leading))))
-    rows = bind(rows, longest="array_max(transform(flatten(options.common_words), w -> octet_length(w)))")
-    rows = bind(rows, short="filter(words, w -> octet_length(w) <= longest)").drop("words", "longest")
+    rows = bind(rows, short=f"filter(words, w -> octet_length(w) <= {totals['longest']})").drop("words", "lines")
+    options = ["own", *leading]
+    if totals["n"] > len(leading):
+        rows, options = _with_best_reference(rows, references, totals["n_common"]), [*options, "best"]
+    rows = rows.join(sized(own, totals["n"]), "name", "left")
+    rows = bind(rows, options=F.when(comparable, F.array_compact(F.array(*options))))
     rows = bind(rows, present="array_intersect(short, flatten(options.common_words))")
     found = "zip_with(option.common_words, option.word_shares, (w, share) -> if(array_contains(present, w), share, 0))"
     rows = bind(rows, matches=f"transform(options, option -> aggregate({found}, 0D, (total, share) -> total + share))")
     chosen = "get(options, CAST(array_position(matches, array_max(matches)) AS INT) - 1)"
-    return bind(rows, chosen=chosen).drop("own", "options", "present", "matches")
+    return bind(rows, chosen=chosen).drop("own", "best", "options", "present", "matches")
+
+
+def _with_best_reference(rows: DataFrame, references: DataFrame, n_common: int) -> DataFrame:
+    """Add ``best``, the reference whose common words among the ``short`` ones weigh most, on a tie the largest."""
+    rows = bind(rows, wording=text_digest(F.expr("array_join(sort_array(array_distinct(short)), ' ')")))
+    wordings = one_per_key(rows.where("NOT base_failed").select("wording", "short"), "wording")
+    used = wordings.selectExpr("wording", "explode(array_distinct(short)) AS word")
+    common = references.selectExpr("*", "posexplode(common_words) AS (at, word)")
+    common = common.selectExpr("word", "name", "n_documents", "at", "word_shares[at] AS share")
+    # Summed in the order of the common words, as within a row, so that ties fall alike.
+    weight = "aggregate(sort_array(collect_list(struct(at, share))).share, 0D, (total, share) -> total + share)"
+    matches = used.join(sized(common, n_common), "word").groupBy("wording", "name", "n_documents")
+    best = one_per_key(matches.agg(F.expr(f"{weight} AS weight")), "wording", "weight DESC, n_documents DESC, name")
+    best = best.select("wording", "name").join(sized(references, n_common), "name")
+    return rows.join(materialize(best.select("wording", F.struct(*_REFERENCE).alias("best"))), "wording", "left")
 
 
 def _sum(values: Column | str) -> Column:

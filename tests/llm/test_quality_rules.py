@@ -95,6 +95,22 @@ def test_repetitive_texts_and_copies_do_not_shape_the_references(spark):
     assert bag(drop_low_quality(docs).collect()) == bag(clean + [clean[0]] * 30)
 
 
+def test_small_languages_are_recognised_under_a_missing_or_wrong_label(spark):
+    rng = random.Random(9)
+
+    def text(n):
+        return prose(rng, 200, common=[chr(ord("a") + n) + ending for ending in ("a", "on", "ul")])
+
+    # Twenty invented languages, of which the last four have the fewest documents.
+    labelled = [(n, text(n), f"l{n}") for n in range(20) for _ in range(12 if n < 16 else 5)]
+    strays = [(19, text(19), None), (18, text(18), "l0"), (1, text(1), None)] * 2
+    junk = [(-1, prose(rng, 200), None), (-2, None, "l19")]
+    found = collected(report_quality(frame(spark, labelled + strays + junk, LABELLED)))
+    kept = [row for row in found if row["kept"]]
+    assert len(found) == len(kept) + len(junk)
+    assert bag(kept, "doc_id", "reference") == bag((n, f"l{n}") for n, _, _ in labelled + strays)
+
+
 def test_the_report_equals_learning_and_then_judging(spark, rows):
     docs = frame(spark, rows, LABELLED)
     report, judged = report_quality(docs), judge_quality(docs, learn_references(docs)).drop("text")
