@@ -65,6 +65,17 @@ def gathered(
         yield pa.concat_batches(held)
 
 
+def portions(texts: pa.Array, n_bytes: int) -> Iterator[slice]:
+    """Consecutive slices of strings without nulls, at least one. None exceeds ``n_bytes`` but by its last text."""
+    cuts = np.flatnonzero(np.diff(flat_bytes(texts)[1][:-1] // n_bytes)) + 1
+    return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
+
+
+def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The sum of each row's whole numbers, 0 for an empty row."""
+    return np.diff(offsets_of(values)[offsets])
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and offsets of strings or binaries without nulls."""
     texts = texts.cast(pa.large_binary())

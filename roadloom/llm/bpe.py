@@ -14,11 +14,10 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,7 +67,9 @@ class Vocabulary:
         return {"tokens": self.tokens, "special": self.special}
 
     @cached_property
-    def _merger(self) -> tiktoken.Encoding:
+    def _merger(self) -> Any:
+        import tiktoken
+
         reserved = set(self.special.values())
         ranks = {token: rank for rank, token in enumerate(self.tokens.to_pylist()) if token and rank not in reserved}
         return tiktoken.Encoding("vocabulary", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=self.special)
@@ -81,6 +82,10 @@ class Vocabulary:
         """The ids of a text, taken in one piece."""
         return self._merger.encode_to_numpy(text, allowed_special="all").view(np.int32)
 
+    def encode_plain(self, text: str) -> np.ndarray:
+        """Like ``encode``, but the strings of special tokens are ordinary text."""
+        return self._merger.encode_to_numpy(text, disallowed_special=()).view(np.int32)
+
     def concatenate(self, left: Encoded, right: Encoded) -> Encoded:
         """The encoding of two texts written one after the other."""
         reach = 2 * AGREEING_TOKENS + max((len(token.encode()) for token in self.special), default=0)

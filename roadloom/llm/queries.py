@@ -9,17 +9,33 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadloom.llm import bpe, classifier, language, licenses, mixing, near_duplicates, quality_rules, repeats, search
+from roadloom.llm import (
+    alignment,
+    bpe,
+    classifier,
+    language,
+    lexical,
+    licenses,
+    mixing,
+    near_duplicates,
+    quality_rules,
+    repeats,
+    search,
+    token_counts,
+)
 from roadloom.llm.frames import text_digest, whole_text, word_count
 from roadloom.llm.sharding import assign_shards
 from roadloom.sources.tables import table_path
+from roadloom.workspace import materialize
 
 TABLES = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
+    "benchmark": "item_id bigint, text string",
 }
 VOCABULARY_FILE = "byte_bpe_50k.json"
+PIECES_FILE = "piece_bpe_32k.model"
 # The training mix: sources weigh 3, 1 and 2 in turn, share 150 % of all words, and are read twice at most.
 MIX = {"weights": mixing.cyclic_weights(3, 1, 2), "budget": 1.5, "max_repeats": 2.0}
 
@@ -28,9 +44,18 @@ def load(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFra
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> Path:
+    """A file in ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names."""
+    return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
 def load_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
-    """The vocabulary in ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names."""
-    return bpe.Vocabulary.from_file(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    return bpe.Vocabulary.from_file(tokenizer_file(VOCABULARY_FILE, tokenizer_dir))
+
+
+def load_tokenizer_pair(tokenizer_dir: str | None = None) -> alignment.TokenizerPair:
+    pieces = tokenizer_file(PIECES_FILE, tokenizer_dir).read_bytes()
+    return alignment.TokenizerPair(load_vocabulary(tokenizer_dir), pieces)
 
 
 def _in_fold(fold: int, n_folds: int) -> Column:
@@ -130,6 +155,31 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.similar_groups(load(spark, data_dir))
 
 
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the twenty documents that its terms match best, where leaked items would show."""
+    return lexical.rank_documents(load(spark, data_dir), load(spark, data_dir, "benchmark"), k=20, query_id="item_id")
+
+
+def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies line up in each document, and how usual its links are in the corpus."""
+    docs = load(spark, data_dir).select("doc_id", "text")
+    aligned = alignment.align_texts(docs, load_tokenizer_pair(tokenizer_dir)).drop("text")
+    summaries = materialize(alignment.summarize(aligned).drop("alignment"))
+    scored = alignment.score_links(summaries, alignment.count_links(summaries))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's bytes and tokens, and whether it overflows a context of 1,024 tokens."""
+    merges = token_counts.Merges.from_file(tokenizer_file(VOCABULARY_FILE, tokenizer_dir))
+    return token_counts.count_tokens(load(spark, data_dir), merges).select(
+        "doc_id",
+        F.octet_length(whole_text("text")).cast("long").alias("n_bytes"),
+        "n_tokens",
+        (F.col("n_tokens") > 1024).alias("over_limit"),
+    )
+
+
 def equivalent_sql(name: str) -> str:
     """DuckDB SQL that states what a query returns, over views named after the input tables."""
     return (resources.files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")

@@ -1,15 +1,31 @@
 import pytest
 
-from roadloom.llm import bwt, classifier, components, fingerprints, near_duplicates, repeats, search, sharding
+from roadloom.llm import (
+    alignment,
+    bwt,
+    classifier,
+    components,
+    fingerprints,
+    lexical,
+    near_duplicates,
+    repeats,
+    search,
+    sharding,
+    token_counts,
+)
 from roadloom.operators import ordering, skew
 
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 # The sizes at which work is divided, lowered so that a few rows reach them.
 SMALL_LIMITS = [
+    (alignment, "FAN_IN", 3),
     (bwt, "BLOCK_ROWS", 1500),
     (classifier, "SHARD_EXAMPLES", 50),
     (components, "TASK_LINKS", 60),
     (fingerprints, "BUCKET_FINGERPRINTS", 700),
+    (lexical, "BLOCK_BYTES", 900),
+    (lexical, "PORTION_BYTES", 300),
+    (lexical, "SHARD_POSTINGS", 150),
     (near_duplicates, "BLOCK_SHINGLES", 900),
     (ordering, "BLOCK_ROWS", 7),
     (repeats, "COLLECTION_PIECES", 150),
@@ -20,6 +36,7 @@ SMALL_LIMITS = [
     (sharding, "PAGE_GROUPS", 2),
     (sharding, "PAGES_PER_READ", 9),
     (skew, "BROADCAST_ROWS", 1),
+    (token_counts, "PORTION_BYTES", 300),
 ]
 
 

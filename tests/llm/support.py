@@ -10,6 +10,11 @@ from roadloom.llm import queries
 DOCS = "doc_id bigint, text string"
 # Names that the operators use for their own working columns, and names that need quoting.
 CLASHING = "doc variant content digest component node row given_text words name position marks a.b b`c".split()
+# Scraps of text at whose borders tokenizers have rules of their own.
+TRICKY = [
+    *" \n\r\t\x00\x1c\x85\xa0\u3000'!.1½aAsé中😀",
+    *("  ", "'s", "'re", "'ll", "'l", " the", "ing", ");\r", "e\u0301", "<s>", "<0x41>", "<|endoftext|>", "<|endof"),
+]
 
 
 def words_of(text):
