@@ -9,13 +9,14 @@ import pkgutil
 import re
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadloom import schemas
 from roadloom.graph.arcs import links_of, two_way_arcs, vertices_of
 from roadloom.operators.edges import standard_edges
 from roadloom.operators.integrity import check_network
-from roadloom.plans import build, exports, feed, imports, replication, updates
+from roadloom.plans import build, exports, feed, imports, lookups, periods, replication, resync, retention, updates
 from roadloom.queries.catalog import all_queries
 from roadloom.routing.hierarchy import Hierarchy, build_hierarchy
 from roadloom.routing.routes import distinct_requests, request_paths
@@ -63,6 +64,13 @@ OPTIONS = {
     "hierarchy": dict(help="folder in which the contract command has saved this graph's hierarchy"),
     "interval": dict(type=_interval, help="such as 1m or 24h; without it, catch up and end"),
     "files-per-batch": dict(type=int, help="the most files to apply in one release"),
+    "per-file": dict(action="store_true", help="log the roads that each file changes, not each batch"),
+    "batch-by": dict(help="SQL for the period that is one batch of the edge feed, such as to_date(arrived_at)"),
+    "open-periods": dict(type=int, default=1, help="how many of the newest periods wait for more rows"),
+    "keep-releases": dict(type=int, default=retention.KEPT_RELEASES, help="how many releases stay readable"),
+    "new-rule": dict(type=pkgutil.resolve_name, required=True, help="edge rule, as module:name"),
+    "windows": dict(required=True, help="Parquet table of window_id, xmin, ymin, xmax, ymax"),
+    "save": dict(help="new folder for the result as Parquet; without it, show some rows"),
 }
 QUERY_OPTIONS = {
     "output": "folder to publish the query's tables in",
@@ -71,10 +79,17 @@ QUERY_OPTIONS = {
 
 
 def _describe(store: Store) -> None:
-    tables = {name: store.paths(name) for name in store.names()}
+    tables = {name: store.folders(name) for name in store.names()}
     print(json.dumps({"release": store.release, "tables": tables}, indent=2))
 
 
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        result.show(truncate=40)
+
+
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the graph of PBF extracts."""
     if list_extracts(spark, args.extracts).isEmpty():
@@ -109,16 +124,32 @@ def _update(spark: SparkSession, args: argparse.Namespace) -> None:
     _describe(updates.update_import(Store(spark, args.state), records, args.mode, args.rule))
 
 
+def _resync(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Catch a stored graph up with a newer table of road lines, keeping the ids of all that is unchanged."""
+    _describe(resync.resync_graph(Store(spark, args.state), spark.read.schema(schemas.WAYS).parquet(args.ways)))
+
+
+def _replace_rule(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Make the edges of a stored graph anew under another rule."""
+    _describe(build.replace_rule(Store(spark, args.state), args.new_rule))
+
+
 def _maintain(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a stored graph current from a stream of way upserts and deletes."""
     mutations = watch_folder(spark, args.stream, schemas.WAY_MUTATIONS, args.files_per_batch)
-    network.maintain_network(mutations, args.state, args.interval, args.mode, args.rule).awaitTermination()
+    batching = args.batch_by and F.expr(args.batch_by), args.open_periods, args.keep_releases
+    network.maintain_network(mutations, args.state, args.interval, args.mode, args.rule, *batching).awaitTermination()
     _tables(spark, args)
 
 
+def _close(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply the mutations that wait for their period to end."""
+    _describe(periods.close_periods(Store(spark, args.state)))
+
+
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep an import current from a folder of change files."""
-    settings = args.interval, args.files_per_batch, args.mode, args.rule
+    settings = args.interval, args.files_per_batch, args.mode, args.rule, args.per_file, args.keep_releases
     network.follow_change_files(spark, args.changes, args.state, *settings).awaitTermination()
     _tables(spark, args)
 
@@ -131,6 +162,12 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> int:
     return int(any(violations.values()))
 
 
+def _windows(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Find the current edges in each of some map windows."""
+    windows = spark.read.schema(schemas.WINDOWS).parquet(args.windows)
+    _deliver(lookups.edges_in_windows(Store(spark, args.state), windows), args)
+
+
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the edges of a stored graph for another system."""
     store = Store(spark, args.state)
@@ -180,12 +217,24 @@ def _tables(spark: SparkSession, args: argparse.Namespace) -> None:
     _describe(Store(spark, args.state))
 
 
+def _fold(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite each table that updates have left in several parts as one plain Parquet folder."""
+    store = Store(spark, args.state)
+    divided = [name for name in store.names() if len(store.folders(name)) > 1]
+    for name in divided:
+        store.fold(name)
+    _describe(store.publish() if divided else store)
+
+
+def _expired(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders that no recent release needs, one per line, for you to remove."""
+    for folder in retention.expired_folders(Store(spark, args.state), args.keep_releases):
+        print(folder)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     result = args.query(spark, args.data, **{name: getattr(args, name) for name in QUERY_OPTIONS if name in args})
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show(truncate=40)
+    _deliver(result, args)
 
 
 COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], int | None], str]] = {
@@ -194,8 +243,12 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], int | Non
     "build": (_build, "ways output split rule feed"),
     "refresh": (_refresh, "log state mode rule"),
     "update": (_update, "records state mode rule"),
-    "maintain": (_maintain, "stream state interval files-per-batch mode rule"),
-    "follow": (_follow, "changes state interval files-per-batch mode rule"),
+    "resync": (_resync, "ways state"),
+    "replace-rule": (_replace_rule, "state new-rule"),
+    "maintain": (_maintain, "stream state interval files-per-batch mode rule batch-by open-periods keep-releases"),
+    "close": (_close, "state"),
+    "follow": (_follow, "changes state interval files-per-batch mode rule per-file keep-releases"),
+    "windows": (_windows, "state windows save"),
     "check": (_check, "state"),
     "gaps": (_gaps, "state"),
     "export": (_export, "state format output"),
@@ -203,6 +256,8 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], int | Non
     "contract": (_contract, "state output"),
     "route": (_route, "state requests output hierarchy"),
     "tables": (_tables, "state"),
+    "fold": (_fold, "state"),
+    "expired": (_expired, "state keep-releases"),
 }
 
 
@@ -221,7 +276,7 @@ def _parser() -> argparse.ArgumentParser:
         command = names.add_parser(name, help=function.__doc__, description=function.__doc__)
         command.set_defaults(run=_query, query=function)
         command.add_argument("--data", required=True, help="folder of input tables")
-        command.add_argument("--save", help="new folder for the result as Parquet; without it, show some rows")
+        command.add_argument("--save", **OPTIONS["save"])
         for option in QUERY_OPTIONS.keys() & inspect.signature(function).parameters:
             command.add_argument(f"--{option}", help=QUERY_OPTIONS[option])
     return parser

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadloom.functions.geometry import is_finite
 from roadloom.functions.projection import tile_of
+from roadloom.functions.tags import tag_set
 from roadloom.operators.lines import clean_lines, segments_of
 from roadloom.operators.ordering import with_position, with_shifted
 from roadloom.operators.patch import Patch
@@ -86,6 +88,28 @@ def line_patch(net_changes: DataFrame) -> Patch:
     return Patch(clean_lines(new_versions(net_changes)), net_changes.select("osm_id"))
 
 
+def diff_ways(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The net changes that lead from one table of ways to another. A way with a null geometry counts as absent."""
+    old, new = (
+        ways.where("geometry IS NOT NULL").selectExpr("osm_id", f"geometry AS {age}_geometry", f"tags AS {age}_tags")
+        for age, ways in (("old", before), ("new", after))
+    )
+    return differing(old.join(new, "osm_id", "full")).drop("old_tags")
+
+
+def differing(images: DataFrame) -> DataFrame:
+    """The rows whose old and new line differ in any point, or whose old and new tags differ as sets."""
+    return images.where(~(F.expr("old_geometry <=> new_geometry") & tag_set("old_tags").eqNullSafe(tag_set("new_tags"))))
+
+
+def edit_windows(log: DataFrame, margin: float) -> DataFrame:
+    """``window_id, xmin, ymin, xmax, ymax``: per way, the box around all finite points of its log rows, widened."""
+    images = log.selectExpr("osm_id AS window_id", "explode(array(old_geometry, new_geometry)) AS geometry")
+    points = images.selectExpr("window_id", "inline(geometry)").where(is_finite("x") & is_finite("y"))
+    lows = [(F.min(axis) - margin).alias(f"{axis}min") for axis in "xy"]
+    return points.groupBy("window_id").agg(*lows, *[(F.max(axis) + margin).alias(f"{axis}max") for axis in "xy"])
+
+
 def audit_log(ways: DataFrame, log: DataFrame) -> DataFrame:
     """The log rows whose old image is not what the previous row, or the stored way, left behind."""
     rows, _ = with_position(log.drop("new_tags"), "osm_id", "seq")

@@ -7,10 +7,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from roadloom.functions.costs import CostRule, forward_cost, is_valid_speed, length_cost, reverse_cost
 from roadloom.functions.geometry import bbox, bbox_overlaps, curve_key, first_point, last_point
 from roadloom.functions.tags import tag
+from roadloom.operators.costing import DEFAULT_CLASS
 from roadloom.operators.junctions import DRAWING_ORDER, Split, passages
 from roadloom.operators.ordering import id_lane, serial_id
 
@@ -92,16 +94,20 @@ def with_costs_and_tags(pieces: DataFrame, attributes: Sequence[str], costs: Map
     return edge_attributes(pieces, attributes).drop("tags")
 
 
-def edges_by_speed(
-    pieces: DataFrame, speeds: Mapping[str, float | None], default: float | None, attributes: Sequence[str]
-) -> DataFrame:
+def edges_by_speed(pieces: DataFrame, speeds: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """Edges with ``speed_kmh`` by road class and length over speed as cost. Bind the arguments to make a rule.
 
-    Unlisted classes get the ``default``. A piece without a finite, positive speed becomes no edge.
+    ``speeds`` has ``highway, speed_kmh``, and its class ``road`` stands for all that it does not list. A piece
+    without a finite, positive speed becomes no edge.
     """
-    listed = F.array_position(F.lit(list(speeds)).cast("array<string>"), tag("tags", "highway"))
-    options = F.array(*[F.lit(kmh).cast("double") for kmh in [default, *speeds.values()]])
-    rated = pieces.withColumn("speed_kmh", options[F.coalesce(listed, F.lit(0))]).where(is_valid_speed("speed_kmh"))
+    listed = speeds.selectExpr("highway AS _class", "speed_kmh AS _listed")
+    default = speeds.where(F.col("highway") == DEFAULT_CLASS).select(F.max("speed_kmh")).scalar()
+    rated = (
+        pieces.join(listed, tag("tags", "highway") == F.col("_class"), "left")
+        .withColumn("speed_kmh", F.when(F.isnull("_class"), default).otherwise(F.col("_listed")))
+        .where(is_valid_speed("speed_kmh"))
+        .drop(*listed.columns)
+    )
     return with_costs_and_tags(rated, attributes, {"cost": lambda *road: length_cost(*road) / F.col("speed_kmh")})
 
 
@@ -144,7 +150,7 @@ def select_edges(
 ) -> DataFrame:
     """The edges whose box overlaps ``window`` (xmin, ymin, xmax, ymax) and whose way is in ``way_ids``.
 
-    If the table has box columns (see ``cluster_edges``), the window reaches the Parquet scan.
+    If the table has box columns, as a stored graph's edges do, the window reaches the Parquet scan.
     """
     columns = edges.columns
     if window is not None:
@@ -156,7 +162,13 @@ def select_edges(
     return edges.select(*columns)
 
 
+def with_boxes(edges: DataFrame) -> DataFrame:
+    """Set the ``BOX_COLUMNS`` of edges that have a line as their ``geometry``."""
+    if "geometry" not in edges.columns or not isinstance(edges.schema["geometry"].dataType, ArrayType):
+        return edges
+    return edges.withColumns({name: F.expr(f"array_{name[1:]}(geometry.{name[0]})") for name in BOX_COLUMNS})
+
+
 def cluster_edges(edges: DataFrame) -> DataFrame:
     """Add box columns and sort along a space-filling curve, so that each file covers a small area."""
-    boxed = edges.withColumn("box", bbox("geometry")).select(*edges.columns, "box.*")
-    return boxed.orderBy(curve_key(F.col("xmin"), F.col("ymin")), "edge_id")
+    return with_boxes(edges).orderBy(curve_key(F.col("xmin"), F.col("ymin")), "edge_id")

@@ -9,7 +9,8 @@ SIGMOD 1996). One cell size cannot fit a whole map, so the join measures its inp
 * A cell that is crowded on both sides is subdivided for as long as that saves comparisons, and
   salted across tasks when it no longer does.
 
-Either way every pair is found; the grid only decides how much work that takes.
+Either way every pair is found; the grid only decides how much work that takes. A caller that has the
+``Footprint`` of a small side can spare the join its measuring.
 """
 
 from __future__ import annotations
@@ -39,6 +40,11 @@ SLACK = 1e-5
 # A shape is large above this many cells, and a cell is crowded above this many shapes of each side.
 LARGE_SHAPE_CELLS = 256
 CROWD = 1024
+# The most cells in a footprint, and the most rows on the grid with which a side still counts as small.
+FOOTPRINT_CELLS = 1 << 16
+FEW_SHAPES = 1 << 17
+# A cell off the map, in which large shapes can meet all shapes of a small side.
+POOL = 1 << 40
 
 
 def cell_index(value: str, size: float) -> str:
@@ -92,15 +98,15 @@ class Shapes:
         columns, rows = self.span(size)
         return f"({columns} + {rows} - 1)" if self.kind == "segment" else f"({columns} * {rows})"
 
-    def on_grid(self, size: float) -> Shapes:
-        """One row per shape and cell that it touches."""
-        return self._cover(size, None)
+    def on_grid(self, size: float, most_cells: int | None = None) -> Shapes:
+        """One row per shape and cell that it touches. One that has more than ``most_cells`` lies in the ``POOL``."""
+        return self._cover(size, None, most_cells)
 
     def refined(self, size: float, fanout: int = FANOUT) -> Shapes:
         """Move rows from a grid that is ``fanout`` times coarser to the cells of ``size`` inside their own cell."""
         return self._cover(size, fanout)
 
-    def _cover(self, size: float, fanout: int | None) -> Shapes:
+    def _cover(self, size: float, fanout: int | None, most_cells: int | None = None) -> Shapes:
         if self.kind == "point":
             cells = {"cell_x": cell_index(self.ax, size), "cell_y": cell_index(self.ay, size)}
             return self.over(self.rows.withColumns({name: F.expr(sql) for name, sql in cells.items()}))
@@ -109,7 +115,10 @@ class Shapes:
             ends = [cell_index(bound, size) for bound in bounds]
             if fanout:
                 ends = [f"least(greatest({end}, {name} * {fanout}), {name} * {fanout} + {fanout - 1})" for end in ends]
-            return F.expr(f"explode(sequence({', '.join(ends)}))")
+            cells = f"sequence({', '.join(ends)})"
+            if most_cells:
+                cells = f"if({self.cell_count(size)} > {most_cells}, array({POOL}L), {cells})"
+            return F.expr(f"explode({cells})")
 
         ax, ay, bx, by = self.ax, self.ay, self.bx, self.by
         columns = self.rows.withColumn("cell_x", cells_between("cell_x", ax, bx))
@@ -130,14 +139,40 @@ class Shapes:
         return [(f"least({a}, {b})", f"greatest({a}, {b})") for a, b in axes] if self.kind == "segment" else axes
 
 
-def spatial_join(left: Shapes, right: Shapes, condition: str = "true", size: float = CELL_SIZE) -> DataFrame:
+class Footprint(NamedTuple):
+    """The cells of ``CELL_SIZE`` that some shapes touch, how many rows that makes, and the most in one cell."""
+
+    cells: list[tuple[int, int]]
+    n_placed: int
+    fullest: int
+
+    @classmethod
+    def of(cls, shapes: Shapes) -> Footprint | None:
+        """None if the shapes touch more than ``FOOTPRINT_CELLS``."""
+        placed = shapes.on_grid(CELL_SIZE, FOOTPRINT_CELLS).rows
+        loads = {(x, y): n for x, y, n in placed.groupBy(*CELL).count().take(FOOTPRINT_CELLS + 1)}
+        if len(loads) > FOOTPRINT_CELLS or (POOL, POOL) in loads:
+            return None
+        return cls(list(loads), sum(loads.values()), max(loads.values(), default=0))
+
+
+def spatial_join(
+    left: Shapes, right: Shapes, condition: str = "true", size: float = CELL_SIZE, known: Footprint | None = None
+) -> DataFrame:
     """The pairs of rows whose shapes may meet and that satisfy the SQL ``condition``.
 
     The two sides must have different column names; pass the smaller one as ``right``. Boxes and
     points are tested for overlap, borders included, and each such pair comes once. For a segment
     only its bounding box is tested, and unless its partner is a point, a pair may come repeatedly.
+    If the ``known`` footprint of ``right`` shows few shapes and no crowd, nothing more is measured.
     """
-    return _join(left, right, _Pairing(condition, "inner"), size)
+    pairing = _Pairing(condition, "inner")
+    if known is None or known.fullest > CROWD or known.n_placed > FEW_SHAPES:
+        return _join(left, right, pairing, size)
+    few = right.on_grid(CELL_SIZE).rows
+    if left.kind != "point":
+        few = few.unionByName(right.rows.withColumns({name: F.lit(POOL) for name in CELL}))
+    return pairing.pairs(left.on_grid(CELL_SIZE, LARGE_SHAPE_CELLS), right.over(few), CELL_SIZE, 2 * known.n_placed)
 
 
 def spatial_filter(left: Shapes, right: Shapes, size: float = CELL_SIZE) -> DataFrame:
@@ -282,7 +317,7 @@ class _Pairing:
             tests.append(f"{left_low} <= {right_high} AND {right_low} <= {left_high}")
             if left.kind == right.kind == "box" and self.how == "inner":
                 # Two boxes share many cells. Only the one with the corner of their overlap reports them.
-                tests.append(f"{name} = " + cell_index(f"greatest({left_low}, {right_low})", size))
+                tests.append(f"{name} IN ({cell_index(f'greatest({left_low}, {right_low})', size)}, {POOL}L)")
         on = F.expr(" AND ".join([*tests, f"({self.condition})"]))
         joined = left.rows.join(right.rows.withColumnsRenamed(renamed), on, self.how)
         return joined.drop(*keys, *renamed.values())

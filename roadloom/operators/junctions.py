@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from roadloom.functions.collinear import EXACTLY_IN_LINE, NEARLY_IN_LINE
 from roadloom.functions.geometry import way_endpoints
-from roadloom.operators.grid import Shapes, spatial_join
+from roadloom.operators.grid import Footprint, Shapes, spatial_join
 from roadloom.operators.lines import interior_points_of, points_of, segments_of
 from roadloom.operators.ordering import assign_ids
 
@@ -72,7 +72,13 @@ def register_junctions(junctions: DataFrame, points: DataFrame, start: int) -> D
     return junctions.unionByName(absent_junctions(junctions, points, start))
 
 
-def passages(lines: DataFrame, points: DataFrame, split: Split = "geometric", few_lines: bool = False) -> DataFrame:
+def passages(
+    lines: DataFrame,
+    points: DataFrame,
+    split: Split = "geometric",
+    few_lines: bool = False,
+    known: Footprint | None = None,
+) -> DataFrame:
     """One row for each time that a way passes exactly through one of the distinct ``points``.
 
     Besides ``osm_id`` and the columns of ``points``, a passage has:
@@ -84,7 +90,7 @@ def passages(lines: DataFrame, points: DataFrame, split: Split = "geometric", fe
     * ``progress``: a value that orders the passages on one segment without any rounding.
 
     With ``split="vertex"`` only listed points count. ``few_lines`` says that the lines, not the
-    points, are the smaller side; it affects speed only.
+    points, are the smaller side, and ``known`` is that side's footprint. Both affect speed only.
     """
     if split == "vertex":
         hits = points_of(lines, "osm_id").join(points, POINT)
@@ -96,7 +102,7 @@ def passages(lines: DataFrame, points: DataFrame, split: Split = "geometric", fe
     # A listed point belongs to the segment that it starts; only a way's last point starts none.
     on_segment = f"if({at_b}, is_last, {at_a} OR {NEARLY_IN_LINE})"
     sides = [Shapes.segments(segments_of(lines, "osm_id")), Shapes.points(points)]
-    close = spatial_join(*(reversed(sides) if few_lines else sides), on_segment)
+    close = spatial_join(*(reversed(sides) if few_lines else sides), on_segment, known=known)
     # As a filter, the exact test would move into the join and keep that from being compiled.
     exact = f"{at_a} OR {at_b} OR ax = bx OR ay = by OR {EXACTLY_IN_LINE}"
     hits = close.selectExpr("*", f"explode(if({exact}, array(true), NULL)) AS _exact")

@@ -1,47 +1,65 @@
-"""Coarse map tiles, by which an update finds the few stored ways and junctions around a change."""
+"""Numbers for places, by which stored ways, edges and junctions are sorted and found again.
+
+The map is tiled at a few sizes, and the tiles of each size are numbered along a Z-order curve, so near numbers
+mean near places. A way has one place: the tile of its box's lower left corner, at the smallest size that is no
+smaller than the box. It can then reach only into the next tiles to the right and above. All ways around a point
+therefore lie in four tiles of each size, whatever their ids and however long they are.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from itertools import product
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from roadloom.functions.geometry import bbox, bbox_overlaps
-from roadloom.operators.grid import CELL, Shapes, cell_index
-from roadloom.operators.lines import segments_of
+from roadloom.operators.grid import CELL_SIZE, REACH, cell_index
+
+# A tile is two to these powers grid cells wide. The last holds the whole map.
+LEVELS = (2, 5, 8, 11, 25)
+_ORIGIN = int(REACH / CELL_SIZE)
+_LEVEL_BITS = 56
+
+Cells = Iterable[tuple[int, int]]
+
+
+def _place_sql(level: int | str, cell_x: str, cell_y: str) -> str:
+    """Reading binary digits as base four puts a zero between every two bits."""
+    x, y = (f"bigint(conv(bin(shiftright({cell} + {_ORIGIN}, {level})), 4, 10))" for cell in (cell_x, cell_y))
+    return f"shiftleft(bigint({level}), {_LEVEL_BITS}) + {x} + 2 * {y}"
+
 
-TILE_SIZE = 4096.0
-# SQL for the tile of a point, and for the key of a row that is listed under a tile.
-TILE_OF_POINT = f"{cell_index('x', TILE_SIZE)}, {cell_index('y', TILE_SIZE)}"
-TILE = ", ".join(CELL)
-# A way whose box covers more tiles than this is listed once, under a tile that every search looks at.
-LONG_WAY_TILES = 64
+def _place(level: int, tile_x: int, tile_y: int) -> int:
+    return (level << _LEVEL_BITS) + int(f"{tile_x:b}", 4) + 2 * int(f"{tile_y:b}", 4)
 
 
-def _everywhere(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit(1 << 62) for name in CELL})
+def _tiles(cells: Cells, level: int) -> set[tuple[int, int]]:
+    return {((x + _ORIGIN) >> level, (y + _ORIGIN) >> level) for x, y in cells}
 
 
-def list_by_tile(lines: DataFrame) -> DataFrame:
-    """``osm_id, box, cell_x, cell_y``: each way under every tile that its box covers."""
-    boxes = Shapes.boxes(lines.select("osm_id", bbox("geometry").alias("box")))
-    is_long = F.expr(boxes.cell_count(TILE_SIZE)) > LONG_WAY_TILES
-    listed = boxes.over(boxes.rows.where(~is_long)).on_grid(TILE_SIZE).rows
-    return listed.unionByName(_everywhere(boxes.rows.where(is_long)))
+PLACE_OF_POINT = _place_sql(LEVELS[0], cell_index("x", CELL_SIZE), cell_index("y", CELL_SIZE))
 
 
-def search_windows(points: DataFrame) -> DataFrame:
-    """``cell_x, cell_y, window``: the tiles that list the ways through some points, and the box around those."""
-    placed = Shapes.points(points).on_grid(TILE_SIZE).rows
-    window = F.expr("struct(min(x) AS xmin, min(y) AS ymin, max(x) AS xmax, max(y) AS ymax) AS window")
-    return placed.unionByName(_everywhere(points)).groupBy(*CELL).agg(window)
+def with_place(lines: DataFrame, name: str) -> DataFrame:
+    """Add the place of each clean line."""
+    corners = [
+        f"{cell_index(f'array_{end}(geometry.{axis})', CELL_SIZE)} AS _{axis}{end}"
+        for axis, end in product("xy", ("min", "max"))
+    ]
+    fits = " ".join(f"WHEN greatest(_xmax - _xmin, _ymax - _ymin) <= {1 << n} THEN {n}" for n in LEVELS[:-1])
+    sized = lines.selectExpr("*", *corners).selectExpr("*", f"CASE {fits} ELSE {LEVELS[-1]} END AS _level")
+    return sized.selectExpr(*lines.columns, f"{_place_sql('_level', '_xmin', '_ymin')} AS {name}")
 
 
-def ways_in_windows(listing: DataFrame, windows: DataFrame) -> DataFrame:
-    """The ``osm_id`` of each listed way whose box reaches into a window, possibly repeated."""
-    return listing.join(windows, CELL).where(bbox_overlaps(F.col("box"), F.col("window"))).select("osm_id")
+def places_of_points(cells: Cells) -> set[int]:
+    """The places of all points in some grid cells."""
+    return {_place(LEVELS[0], *tile) for tile in _tiles(cells, LEVELS[0])}
 
 
-def tiles_along(lines: DataFrame) -> DataFrame:
-    """A point ``x, y`` in every tile that the lines touch, possibly repeated."""
-    crossed = Shapes.segments(segments_of(lines)).on_grid(TILE_SIZE).rows
-    return crossed.selectExpr(f"cell_x * {TILE_SIZE}D AS x", f"cell_y * {TILE_SIZE}D AS y")
+def places_of_lines(cells: Cells) -> set[int]:
+    """The places of all lines whose boxes can reach into some grid cells."""
+    return {
+        _place(level, max(x - left, 0), max(y - down, 0))
+        for level in LEVELS
+        for (x, y), left, down in product(_tiles(cells, level), (0, 1), (0, 1))
+    }

@@ -1,19 +1,20 @@
-"""Building a graph from road lines and storing it."""
+"""Building a graph from road lines and storing it, and making its edges anew under another rule."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from roadloom.operators.edges import EdgeRule, build_network, standard_edges
+from roadloom.operators.edges import EdgeRule, build_network, standard_edges, with_boxes
 from roadloom.operators.integrity import require_sound
 from roadloom.operators.junctions import Split, build_junctions
 from roadloom.operators.lines import clean_lines
-from roadloom.operators.tiles import TILE_OF_POINT
-from roadloom.plans.feed import start_feed
+from roadloom.operators.tiles import PLACE_OF_POINT
+from roadloom.plans.feed import FEED, feed_all_edges
 from roadloom.plans.rules import record_rule
-from roadloom.plans.stored import BY_WAY, list_ways_by_tile
-from roadloom.sources.store import Store, buckets_for
-from roadloom.workspace import scratch_scope, together
+from roadloom.plans.stored import BY_WAY, at_places, placed
+from roadloom.sources.parts import BLOCK
+from roadloom.sources.store import Store
+from roadloom.workspace import materialize, measured, scratch_scope, together
 
 
 def build_graph(
@@ -23,42 +24,67 @@ def build_graph(
     rule: EdgeRule | None = standard_edges,
     feed: bool = False,
 ) -> Store:
-    """Publish the tables ``ways``, ``junctions`` and ``edges`` in place of whatever ``output`` held.
+    """Publish the tables ``ways``, ``lines``, ``junctions`` and ``edges`` in place of whatever ``output`` held.
 
     ``rule`` chooses the columns and costs of the edges, now and in all updates; with None, no edges are
     built. With ``feed``, the build and all updates log their edges in ``edge_feed``.
     """
     store = Store(ways.sparkSession, output).clear()
     with scratch_scope(store.spark):
-        lines = clean_lines(ways.select("osm_id", "geometry", "tags"))
-        stage_graph(store, lines, buckets_for(ways.count()), split, rule, feed)
+        stage_graph(store, ways.select("osm_id", "geometry", "tags"), split, rule, feed)
     return store.publish()
 
 
 def stage_graph(
     store: Store,
-    lines: DataFrame,
-    buckets: int,
+    ways: DataFrame,
     split: Split = "geometric",
     rule: EdgeRule | None = standard_edges,
     feed: bool = False,
 ) -> None:
-    """Write and check the graph of clean lines, leaving it to the caller to publish."""
-    ways = store.write("ways", lines, BY_WAY, buckets)
-    last_vertex = "coalesce(max(vertex_id), 0)"
-    (junctions, ids), _ = together(
-        store.spark,
-        lambda: store.write_measured("junctions", build_junctions(ways), TILE_OF_POINT, buckets, last=last_vertex),
-        lambda: list_ways_by_tile(store),
-    )
-    store.notes.update(split=split, next_vertex_id=ids["last"] + 1, next_edge_id=1)
-    edges = None
-    if rule is not None:
-        edges = build_network(ways, junctions, split, rule)
-        edge_id = "edge_id" if "edge_id" in edges.columns else "0"
-        edges, ids = store.write_measured("edges", edges, BY_WAY, buckets, last=f"coalesce(max({edge_id}), 0)")
-        store.notes["next_edge_id"] = ids["last"] + 1
-        record_rule(store, rule)
-    require_sound(junctions, edges)
+    """Write and check the graph of some ways, leaving it to the caller to publish.
+
+    Each table is sorted into the store while the next is being computed.
+    """
+    spark, rule = store.spark, rule and record_rule(store, rule)
+    lines = materialize(placed(clean_lines(ways)))
+
+    def stage_topology() -> None:
+        junctions, ids = measured(build_junctions(lines), last="coalesce(max(vertex_id), 0)")
+        store.notes.update(split=split, next_vertex_id=ids["last"] + 1, next_edge_id=1)
+        together(
+            spark,
+            lambda: _stage_all_edges(store, lines, junctions, rule) if rule else require_sound(junctions),
+            lambda: store.write("junctions", junctions, PLACE_OF_POINT),
+        )
+
+    together(spark, stage_topology, lambda: store.write("ways", ways, BY_WAY), lambda: store.write("lines", lines, BLOCK))
     if feed:
-        start_feed(store)
+        feed_all_edges(store)
+
+
+def replace_rule(store: Store, rule: EdgeRule) -> Store:
+    """Make all edges of a stored graph anew under another rule, and publish that rule and the edges together.
+
+    Ways and junctions stay as they are, and later updates use the new rule. A rule that fails or breaks a
+    constraint leaves the old rule and edges in place. In an edge feed, this is one batch that replaces every edge.
+    """
+
+    def stage() -> bool:
+        before = store.snapshot()
+        _stage_all_edges(store, placed(store.read("lines")), store.read("junctions"), record_rule(store, rule))
+        if FEED in store:
+            store.notes["batch_no"] = store.notes.get("batch_no", 0) + 1
+            feed_all_edges(store, before.read("edges"))
+        return True
+
+    return store.update(stage)
+
+
+def _stage_all_edges(store: Store, lines: DataFrame, junctions: DataFrame, rule: EdgeRule) -> None:
+    start = store.notes["next_edge_id"]
+    edges = with_boxes(build_network(lines, junctions, store.notes["split"], rule, start))
+    following = f"greatest(max({'edge_id' if 'edge_id' in edges.columns else 0}) + 1, {start}L)"
+    edges, ids = measured(at_places(edges, lines.select("osm_id", BLOCK)), following=following)
+    store.notes["next_edge_id"] = ids["following"]
+    together(store.spark, lambda: require_sound(junctions, edges), lambda: store.write("edges", edges, BLOCK))

@@ -16,10 +16,13 @@ from roadloom.sources.store import Store
 FEED = "edge_feed"
 
 
-def start_feed(store: Store) -> None:
-    edges = store.read("edges")
-    tagged = edges.drop("tags").join(store.read("ways").select("osm_id", "tags"), "osm_id")
-    store.append(FEED, _entries(tagged, "0", "add"))
+def feed_all_edges(store: Store, replaced: DataFrame | None = None) -> None:
+    """Log that the store's latest batch adds all its edges, in place of the ``replaced`` ones."""
+    batch_no = str(store.notes.get("batch_no", 0))
+    tagged = store.read("edges").drop("tags").join(store.read("ways").select("osm_id", "tags"), "osm_id")
+    if replaced is not None:
+        store.append(FEED, _entries(replaced.drop("tags"), batch_no, "delete"))
+    store.append(FEED, _entries(tagged, batch_no, "add"))
 
 
 def extend_feed(store: Store, replaced: DataFrame, edges: DataFrame, rewrites: DataFrame) -> None:
@@ -48,10 +51,7 @@ def follow_feed(feed: DataFrame, copy: Store) -> Store:
     def stage() -> bool:
         if (newest := unseen.agg(F.max("batch_no")).collect()[0][0]) is None:
             return False
-        if "edges" in copy:
-            copy.merge("edges", added, unseen.select("osm_id"))
-        else:
-            copy.write("edges", added, BY_WAY)
+        copy.merge("edges", added, unseen.select("osm_id"), BY_WAY)
         copy.notes["batch_no"] = newest
         return True
 

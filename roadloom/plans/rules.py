@@ -1,80 +1,46 @@
-"""Recording a graph's edge rule with it, so that every update applies the rule of the build.
+"""Storing a graph's edge rule with it, so that every update applies the rule of the build.
 
-A rule is recorded as JSON: the name under which a function can be imported, and for a
-``functools.partial`` its arguments too. A lambda or nested function cannot be restored from that. Only
-a digest of its plan is kept, and each update must name it again.
+The rule's code and the values that it captures go into the folder ``rule``, and each DataFrame that it
+captures into a table ``rule_table_<n>``. Builds and updates run that stored copy, so they need none of the caller's
+code. A rule that an update names is only compared with it.
 """
 
 from __future__ import annotations
 
-import hashlib
-import json
-import pkgutil
-import re
-from collections.abc import Mapping
-from functools import partial
-from typing import Any
+import sys
 
-from pyspark.sql import SparkSession
-
-from roadloom import schemas
 from roadloom.operators.edges import EdgeRule
+from roadloom.plans.rule_code import CapturedCode, restore
+from roadloom.sources.files import SharedPath
 from roadloom.sources.store import Store
 
-
-class _NotRestorable(Exception):
-    """A part of a rule is neither plain data nor importable."""
+_TABLE = "rule_table_"
 
 
-def record_rule(store: Store, rule: EdgeRule) -> None:
-    store.notes["rule"] = _description(store.spark, rule)
+def record_rule(store: Store, rule: EdgeRule) -> EdgeRule:
+    """Write a rule into a store, in place of any other, and return the stored copy."""
+    code = CapturedCode(rule)
+    content, tables = code.pack()
+    for name in store.names():
+        if name.startswith(_TABLE):
+            store.forget(name)
+    for number, table in enumerate(tables):
+        store.write(f"{_TABLE}{number}", table)
+    store.reserve("rule")
+    _code_file(store).create(content)
+    store.notes["rule"] = {"fingerprint": code.fingerprint, "python": sys.implementation.cache_tag}
+    return rule_for_update(store, None)
 
 
 def rule_for_update(store: Store, named: EdgeRule | None) -> EdgeRule:
-    """The recorded rule. Raises ``ValueError`` if ``named`` is another one, or is needed and missing."""
+    """The stored rule. Raises ``ValueError`` if ``named`` differs from it in code or values."""
     recorded = store.notes["rule"]
-    if named is None:
-        if "plan" in recorded:
-            raise ValueError(f"the edge rule of {store.folder} cannot be imported by name; pass it to the update")
-        return _restore(recorded)
-    if json.dumps(_description(store.spark, named), sort_keys=True) != json.dumps(recorded, sort_keys=True):
-        raise ValueError(f"{store.folder} was built under another edge rule; build it again to change the rule")
-    return named
-
-
-def _description(spark: SparkSession, rule: EdgeRule) -> dict[str, Any]:
-    try:
-        return _describe(rule)
-    except _NotRestorable:
-        plan = rule(spark.createDataFrame([], schemas.PIECES))._jdf.queryExecution().analyzed().toString()
-        # Columns and lambda variables carry serial numbers that differ from call to call.
-        return {"plan": hashlib.sha256(re.sub(r"(_\d+)?#\d+", "", plan).encode()).hexdigest()}
-
-
-def _describe(value: Any) -> Any:
-    if value is None or isinstance(value, (str, int, float)):
-        return value
-    if isinstance(value, (list, tuple)):
-        return [_describe(item) for item in value]
-    if isinstance(value, Mapping) and all(isinstance(key, str) for key in value):
-        return {"mapping": {key: _describe(item) for key, item in value.items()}}
-    if isinstance(value, partial):
-        return {"partial": _describe([value.func, value.args, value.keywords])}
-    module, name = getattr(value, "__module__", "__main__"), getattr(value, "__qualname__", "")
-    if module == "__main__" or not name.isidentifier():
-        raise _NotRestorable
-    return {"function": f"{module}:{name}"}
+    if recorded["python"] != sys.implementation.cache_tag:
+        raise ValueError(f"the edge rule of {store.folder} was compiled by {recorded['python']}; use replace_rule")
+    if named is not None and CapturedCode(named).fingerprint != recorded["fingerprint"]:
+        raise ValueError(f"{store.folder} was built under another edge rule; use replace_rule to change it")
+    return restore(_code_file(store).read(), store.spark, lambda number: store.read(f"{_TABLE}{number}"))
 
 
-def _restore(described: Any) -> Any:
-    match described:
-        case list():
-            return [_restore(item) for item in described]
-        case {"mapping": items}:
-            return {key: _restore(item) for key, item in items.items()}
-        case {"partial": parts}:
-            function, arguments, keywords = _restore(parts)
-            return partial(function, *arguments, **keywords)
-        case {"function": name}:
-            return pkgutil.resolve_name(name)
-    return described
+def _code_file(store: Store) -> SharedPath:
+    return SharedPath(store.spark, f"{store.folders('rule')[0]}/code.pickle")

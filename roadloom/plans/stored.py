@@ -1,8 +1,8 @@
-"""A stored map as updates see it: tables that are read and rewritten only around the changes.
+"""A stored map as updates and lookups see it: tables that are read only around what is asked for.
 
-Ways and edges are bucketed by way, nodes by node and junctions by map tile. Two narrow listings lead the
-other way: ``way_tiles`` from a tile to its ways, and ``node_ways`` from a node to the ways that use it. A
-map that fits into one bucket has no need of them.
+``ways``, ``raw_ways`` and ``nodes`` are sorted by id, and ``node_ways`` leads from a node to the ways that use it.
+``lines``, the usable ways once more, and ``junctions`` are sorted by place. So is ``edges``: an edge lies at the
+place of its way, which serves lookups by window and by way alike.
 """
 
 from __future__ import annotations
@@ -11,65 +11,85 @@ from pyspark.sql import DataFrame
 
 from roadloom.operators import tiles
 from roadloom.operators.assembly import mapped_ways
+from roadloom.operators.changes import new_versions
 from roadloom.operators.elements import ElementUpdate, node_uses
-from roadloom.operators.grid import CELL
-from roadloom.operators.refresh import BEFORE, final_lines
+from roadloom.operators.grid import Footprint
+from roadloom.operators.lines import clean_lines
+from roadloom.operators.refresh import BEFORE, CURRENT, EdgeUpdate
+from roadloom.operators.skew import one_per_key
 from roadloom.sources.mapping import Mapping
+from roadloom.sources.parts import BLOCK
 from roadloom.sources.store import Store
-from roadloom.workspace import materialize, together
+from roadloom.workspace import together
 
-# Elements drawn together get neighbouring ids, so runs of ids share a bucket.
-BY_WAY, BY_NODE = "shiftright(osm_id, 4)", "shiftright(node_id, 8)"
+# Elements drawn together get neighbouring ids, so runs of ids share a block.
+BY_WAY, BY_NODE = "shiftright(osm_id, 8)", "shiftright(node_id, 8)"
+
+
+def placed(lines: DataFrame) -> DataFrame:
+    """Clean lines as they are stored by place."""
+    return tiles.with_place(lines.select("osm_id", "geometry", "tags").where("geometry IS NOT NULL"), BLOCK)
+
+
+def place_keys(lines: DataFrame) -> DataFrame:
+    """The keys under which clean lines and their edges are stored."""
+    return placed(lines).select("osm_id", BLOCK)
+
+
+def at_places(edges: DataFrame, keys: DataFrame) -> DataFrame:
+    """Edges as they are stored, given the ``place_keys`` of their ways."""
+    return edges.join(keys, "osm_id", "left").select(*[edges[f"`{name}`"] for name in edges.columns], BLOCK)
 
 
 class StoredGraph:
-    """The ``Graph`` that a store holds at this moment."""
+    """The ``Graph`` that a store holds at this moment, for a change to the ways ``way_ids``.
 
-    def __init__(self, store: Store):
+    Their blocks are found once, as ``way_blocks``, and serve every table that is sorted by way.
+    """
+
+    def __init__(self, store: Store, way_ids: DataFrame):
         self._store, self._before = store, store.snapshot()
+        self.way_blocks = store.blocks_of("ways", way_ids)
         self.split = store.notes["split"]
         self.next_vertex_id, self.next_edge_id = store.notes["next_vertex_id"], store.notes["next_edge_id"]
 
     def ways_named(self, ids: DataFrame) -> DataFrame:
-        return self._before.lookup("ways", ids)
+        return clean_lines(self._before.read_blocks("ways", self.way_blocks).join(ids, "osm_id", "left_semi"))
 
-    def ways_around(self, points: DataFrame) -> DataFrame:
-        if "way_tiles" not in self._before:
-            return self._before.read("ways")
-        windows = materialize(tiles.search_windows(points))
-        ids = materialize(tiles.ways_in_windows(self._before.read_around("way_tiles", windows), windows))
-        return materialize(self.ways_named(ids))
+    def ways_around(self, area: Footprint | None) -> DataFrame:
+        return self._before.read_blocks("lines", area and tiles.places_of_lines(area.cells))
 
-    def junctions_around(self, points: DataFrame) -> DataFrame:
-        return self._before.read_around("junctions", points)
+    def junctions_around(self, area: Footprint | None) -> DataFrame:
+        return self._before.read_blocks("junctions", area and tiles.places_of_points(area.cells))
 
-    def stage_ways(self, versions: DataFrame) -> None:
-        """Store the last of the ``way_versions``."""
-        store, changed = self._store, final_lines(versions)
-        store.merge("ways", *changed)
-        if "way_tiles" in store:
-            stale = tiles.list_by_tile(versions.where(f"since = {BEFORE}")).select(*CELL, "osm_id")
-            store.merge("way_tiles", tiles.list_by_tile(changed.rows), stale)
-        else:
-            list_ways_by_tile(store)
+    def edges_of(self, lines: DataFrame) -> DataFrame:
+        """The edges that were cut from these clean lines."""
+        return self._before.lookup("edges", place_keys(lines))
+
+    def stage_ways(self, changes: DataFrame) -> None:
+        """Store the last change of each way as it was written."""
+        last = one_per_key(changes, "osm_id", "batch_no DESC")
+        self._store.merge("ways", new_versions(last), changes.select("osm_id"))
 
+    def stage_lines(self, versions: DataFrame) -> None:
+        """Store the last of the ``way_versions``."""
+        self._store.merge("lines", placed(versions.where(CURRENT)), place_keys(versions.where(f"since = {BEFORE}")))
 
-def list_ways_by_tile(store: Store) -> None:
-    if store.n_buckets("ways") > 1:
-        store.write("way_tiles", tiles.list_by_tile(store.read("ways")), tiles.TILE, store.n_buckets("ways"))
+    def stage_edges(self, edges: DataFrame, update: EdgeUpdate) -> None:
+        """Store edges in place of those that the rewritten ways had."""
+        new_keys = place_keys(update.rewrites.where(CURRENT))
+        self._store.merge("edges", at_places(edges, new_keys), place_keys(update.former_lines))
 
 
 class StoredElements:
-    """The ``Elements`` of an updatable import."""
+    """The ``Elements`` of an updatable import, as they are at this moment."""
 
     def __init__(self, store: Store):
-        self._store, self.lookup = store, store.lookup
+        self._store, self.lookup = store, store.snapshot().lookup
         self.mapping = Mapping.parse(store.notes["mapping"])
 
     def ways_using(self, node_ids: DataFrame) -> DataFrame:
-        if "node_ways" in self._store:
-            return self.lookup("node_ways", node_ids).select("osm_id")
-        return self._uses(self._store.read("raw_ways")).join(node_ids, "node_id", "left_semi").select("osm_id")
+        return self.lookup("node_ways", node_ids).select("osm_id")
 
     def stage(self, update: ElementUpdate) -> None:
         """Store the new versions of nodes and raw ways."""
@@ -77,17 +97,13 @@ class StoredElements:
         if update.n_nodes:
             steps.append(lambda: store.merge("nodes", *update.nodes))
         if update.n_ways:
-            steps.append(lambda: store.merge("raw_ways", *update.raw_ways))
-        if update.n_ways and "node_ways" in store:
             stale = self._uses(self.lookup("raw_ways", update.raw_ways.replaced))
-            steps.append(lambda: store.merge("node_ways", self._uses(update.raw_ways.rows), materialize(stale)))
+            steps.append(lambda: store.merge("raw_ways", *update.raw_ways))
+            steps.append(lambda: store.merge("node_ways", self._uses(update.raw_ways.rows), stale))
         together(store.spark, *steps)
-        if "node_ways" not in store:
-            self.list_ways_by_node()
 
-    def list_ways_by_node(self) -> None:
-        if (buckets := self._store.n_buckets("raw_ways")) > 1:
-            self._store.write("node_ways", self._uses(self._store.read("raw_ways")), BY_NODE, buckets)
+    def list_ways_by_node(self, raw_ways: DataFrame) -> None:
+        self._store.write("node_ways", self._uses(raw_ways), BY_NODE)
 
     def _uses(self, raw_ways: DataFrame) -> DataFrame:
         return node_uses(mapped_ways(raw_ways.where("NOT deleted"), self.mapping))

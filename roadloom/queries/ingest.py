@@ -10,6 +10,7 @@ from roadloom.functions import tags
 from roadloom.operators import assembly, elements, reports
 from roadloom.operators.skew import one_per_key
 from roadloom.plans import imports, replication, updates
+from roadloom.plans.stored import BY_NODE
 from roadloom.queries.layouts import edge_rows, way_rows
 from roadloom.sources import change_files, extracts
 from roadloom.sources.mapping import ROADS, Mapping
@@ -124,7 +125,8 @@ def rejected_ways(spark: SparkSession, data_dir: str, output: str | None = None)
 def merge_node_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the nodes, upsert the change feed into them by version, and list the survivors."""
     store = Store(spark, output).clear()
-    store.write("nodes", elements.as_stored(assembly.distinct_nodes(load(spark, data_dir, "map_nodes")), elements.NODE))
+    nodes = assembly.distinct_nodes(load(spark, data_dir, "map_nodes"))
+    store.write("nodes", elements.as_stored(nodes, elements.NODE), BY_NODE)
     updates.merge_nodes(store.publish(), load(spark, data_dir, "element_changes"))
     surviving = store.read("nodes").where("NOT deleted")
     return surviving.selectExpr("node_id", "lon_e7", "lat_e7", "version", "origin IS NOT NULL AS changed")

@@ -23,7 +23,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_junctions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Find, number and store the graph's vertices, and count the ways and way ends at each."""
     store = build_graph(_roads(spark, data_dir), output, rule=None)
-    used = store.read("junctions").join(junctions.count_junction_use(store.read("ways")), junctions.POINT)
+    used = store.read("junctions").join(junctions.count_junction_use(store.read("lines")), junctions.POINT)
     return used.select("vertex_id", "x", "y", "n_ways", "n_ends")
 
 

@@ -12,12 +12,13 @@ from roadloom.functions.tags import tag, tag_count
 from roadloom.graph.connectivity import main_network_changes
 from roadloom.learning.anomalies import score_edits
 from roadloom.operators import changes, history, proximity, refresh
-from roadloom.operators.costing import DEFAULT_CLASS
-from roadloom.operators.edges import edges_by_speed, split_ways, standard_edges
+from roadloom.operators.edges import BOX_COLUMNS, EdgeRule, edges_by_speed, split_ways, standard_edges
 from roadloom.operators.junctions import POINT, build_junctions
 from roadloom.operators.lines import clean_lines
 from roadloom.operators.patch import Patch
-from roadloom.plans.build import build_graph
+from roadloom.plans.build import build_graph, replace_rule
+from roadloom.plans.lookups import edges_in_windows
+from roadloom.plans.stored import BY_WAY
 from roadloom.plans.updates import merge_mutations, refresh_graph
 from roadloom.queries.layouts import CLASS_AND_NAME, EDGE_IDS, edge_rows, end_coordinates, image_sizes
 from roadloom.routing.detours import detours
@@ -66,6 +67,11 @@ def _flagged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(flagged.apply(lines).drop("tags"))
 
 
+def _speed_rule(spark: SparkSession, data_dir: str, profile: str) -> EdgeRule:
+    speeds = load(spark, data_dir, "speed_profiles").where(F.col("profile") == profile).drop("profile")
+    return partial(edges_by_speed, speeds=speeds, attributes=["name", "surface"])
+
+
 def refresh_junctions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the junctions, apply the log, and say of each whether it was kept, added or retired."""
     store = build_graph(_roads(spark, data_dir), output, rule=None)
@@ -89,14 +95,34 @@ def refresh_network_append(spark: SparkSession, data_dir: str, output: str | Non
 
 def refresh_with_stored_rule(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the graph for cars, with costs by speed, and apply the log under the rule that the store recalls."""
-    by_class = load(spark, data_dir, "speed_profiles").where("profile = 'car'").select("highway", "speed_kmh")
-    speeds = dict(by_class.collect())
-    for_cars = partial(edges_by_speed, speeds=speeds, default=speeds.get(DEFAULT_CLASS), attributes=["name", "surface"])
-    folder = build_graph(_roads(spark, data_dir), output, rule=for_cars).folder
+    folder = build_graph(_roads(spark, data_dir), output, rule=_speed_rule(spark, data_dir, "car")).folder
     edges = refresh_graph(Store(spark, folder), _log(spark, data_dir)).read("edges")
     return edges.selectExpr(*EDGE_IDS, *end_coordinates("source", "target"), "speed_kmh", "cost", "name", "surface")
 
 
+def replace_stored_rule(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Turn a maintained graph for cars into one for bikes, without a new import, and compare every edge."""
+    store = build_graph(_roads(spark, data_dir), output, rule=_speed_rule(spark, data_dir, "car"))
+    before = refresh_graph(store, _log(spark, data_dir)).read("edges")
+    after = replace_rule(store, _speed_rule(spark, data_dir, "bike")).read("edges")
+    ends = f"struct(source_vertex_id, target_vertex_id, {', '.join(end_coordinates('source', 'target'))})"
+    old, new = (
+        edges.selectExpr("osm_id", "seg_no", f"{ends} AS {age}", f"speed_kmh AS {age}_speed_kmh", f"cost AS {age}_cost")
+        for age, edges in (("old", before), ("new", after))
+    )
+    op = "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'kept' END AS op"
+    both = old.join(new, ["osm_id", "seg_no"], "full").selectExpr("*", op, "coalesce(new, old) AS ends")
+    return both.select("osm_id", "seg_no", "op", "ends.*", "old_speed_kmh", "old_cost", "new_speed_kmh", "new_cost")
+
+
+def live_graph_windows(spark: SparkSession, data_dir: str, output: str | None = None, margin: float = 50.0) -> DataFrame:
+    """Store and refresh the graph, and serve the surroundings of every edit straight from its edges."""
+    log = _log(spark, data_dir)
+    store = refresh_graph(build_graph(_roads(spark, data_dir), output), log)
+    shown = edges_in_windows(store, changes.edit_windows(log, margin))
+    return shown.select("window_id", "osm_id", "seg_no", "edge_id", *BOX_COLUMNS, "cost", "highway")
+
+
 def edges_of_changed_ways(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges that the pending log will retract, so that routes over them can be invalidated."""
     fate = F.expr("max_by(if(new_geometry IS NULL, 'deleted', 'replaced'), seq) AS fate")
@@ -181,7 +207,7 @@ def classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_way_mutations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the roads, merge a batch of upserts and deletes into them, and list the survivors."""
     store = Store(spark, output).clear()
-    store.write("ways", _roads(spark, data_dir))
+    store.write("ways", _roads(spark, data_dir), BY_WAY)
     merge_mutations(store.publish(), _mutations(spark, data_dir))
     ways = store.read("ways").withColumns({"length": checked_length("geometry"), "n_tags": tag_count("tags")})
     if "way_versions" in store:

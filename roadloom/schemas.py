@@ -26,6 +26,7 @@ EDGES = (
     f"edge_id bigint, osm_id bigint, source_vertex_id bigint, target_vertex_id bigint, geometry {LINE}, "
     "cost double, highway string, name string, oneway string"
 )
+WINDOWS = "window_id bigint, xmin double, ymin double, xmax double, ymax double"
 ROUTE_REQUESTS = (
     "request_id bigint, requested_at timestamp, profile string, source_vertex_id bigint, "
     "target_vertex_id bigint, device_x double, device_y double, travel_s double"

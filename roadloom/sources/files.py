@@ -30,6 +30,10 @@ class SharedPath:
         """The bytes in this file, or in all files below this folder."""
         return self._system.getContentSummary(self._path).getLength()
 
+    def children(self) -> list[str]:
+        """The names in this folder, in order."""
+        return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
@@ -39,19 +43,32 @@ class SharedPath:
     def delete_on_exit(self) -> None:
         self._system.deleteOnExit(self._path)
 
-    def read_text(self) -> str:
+    def move(self, target: str, modified_ms: int) -> None:
+        """Rename this file and give it a modification time."""
+        moved = SharedPath(self._spark, target)._path
+        if not self._system.rename(self._path, moved):
+            raise OSError(f"cannot move {self.qualified()} to {target}")
+        self._system.setTimes(moved, modified_ms, -1)
+
+    def read(self) -> bytes:
         stream = self._system.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        return self.read().decode()
+
     def create_text(self, text: str) -> None:
+        self.create(text.encode())
+
+    def create(self, content: bytes) -> None:
         """Make the file appear whole, by a rename. Raises ``FileExistsError`` if it is there already."""
         pending = self._path.suffix(f".{uuid.uuid4().hex}.pending")
         stream = self._system.create(pending, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         try:

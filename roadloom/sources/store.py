@@ -2,10 +2,7 @@
 
 Every write goes to a new folder. A numbered JSON file in ``releases/`` then says which folders are
 current, so readers never see a mix of old and new, and a job that dies halfway leaves no trace in
-what they read. Nothing is overwritten or deleted.
-
-A large table that gets updates is partitioned into hash buckets. A lookup reads, and a merge rewrites,
-only the buckets of its keys.
+what they read. Nothing is overwritten or deleted. ``sources.parts`` says how a table's folders add up.
 """
 
 from __future__ import annotations
@@ -14,34 +11,29 @@ import copy
 import json
 import uuid
 from collections.abc import Callable
+from dataclasses import asdict, replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadloom.sources.files import SharedPath
-from roadloom.workspace import scratch_folder, scratch_scope, together, write_parquet
-
-BUCKET_ROWS = 1 << 14
-# Beyond this number, which bounds the size of a release file, buckets get larger instead.
-MAX_BUCKETS = 1 << 16
-# A table is divided anew when its buckets have grown to this many times ``BUCKET_ROWS``.
-OUTGROWN = 32
-# This many appended folders are joined into one, and so on upward.
-APPENDS_PER_FOLDER = 32
-
-
-def buckets_for(n_rows: int) -> int:
-    return min(max(n_rows // BUCKET_ROWS, 1), MAX_BUCKETS)
+from roadloom.sources.parts import BLOCK, GONE, PART, Blocks, Part, Scan, Table, write_part
+from roadloom.workspace import scratch_folder, scratch_scope, together
 
 
 class ConcurrentPublish(RuntimeError):
     """Another job published to the same store first."""
 
 
+def hashed(*columns: str) -> str:
+    """SQL for the block of a table whose keys have no useful order."""
+    return f"xxhash64({', '.join(columns)})"
+
+
 class Store:
-    """The latest release of a folder, plus whatever this object has written since.
+    """The latest release of a folder, or an earlier ``release``, plus whatever this object has written since.
 
     ``write``, ``merge`` and ``append`` change only this object's view; ``publish`` makes that view everyone's.
     ``notes`` is a small JSON document that is published with the tables, for counters and progress.
@@ -49,13 +41,13 @@ class Store:
     shared scratch space until the application ends.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str | None = None, release: int | None = None):
         self.spark = spark
         self.folder = SharedPath(spark, folder or scratch_folder(spark, "store")).qualified()
-        self.release = self._latest_release()
+        self.release = self._latest_release() if release is None else release
         manifest = json.loads(self._manifest(self.release).read_text()) if self.release else {}
         self.notes: dict[str, Any] = manifest.get("notes", {})
-        self._tables: dict[str, dict[str, Any]] = manifest.get("tables", {})
+        self._tables = {name: Table.from_json(table) for name, table in manifest.get("contents", {}).items()}
         self.written: list[str] = []
 
     def __contains__(self, name: str) -> bool:
@@ -65,30 +57,29 @@ class Store:
         return sorted(self._tables)
 
     def folders(self, name: str) -> list[str]:
-        """The written folders of which a table uses all or a part."""
-        return [self._resolve(folder) for folder in self._table(name)["parts"]]
-
-    def paths(self, name: str, buckets: set[int] | None = None) -> list[str]:
-        """The folders whose files are the table's current rows, or those of some of its buckets."""
-        found = []
-        for folder, held in self._table(name)["parts"].items():
-            below = [""] if held is None else [f"/_bucket={n}" for n in held if buckets is None or n in buckets]
-            found += [self._resolve(folder) + path for path in below]
-        return found
-
-    def n_buckets(self, name: str) -> int:
-        return self._table(name).get("buckets", 1)
+        """A table's parts, the oldest first. After ``fold`` there is one, which any Parquet reader can use."""
+        return [f"{self.folder}/{part.folder}" for part in self._table(name).parts]
 
     def read(self, name: str) -> DataFrame:
-        return self._read(name, self.paths(name))
+        return self._scan(name).rows().drop(BLOCK)
 
-    def read_around(self, name: str, keys: DataFrame) -> DataFrame:
-        """The rows of the buckets in which these keys lie. ``keys`` has the columns that the table is bucketed by."""
-        return self._read(name, self.paths(name, self._buckets_of(name, keys)))
+    def read_blocks(self, name: str, blocks: Blocks) -> DataFrame:
+        """At least the rows of some blocks, for the caller to join with the keys that it wants."""
+        scan = self._scan(name, blocks)
+        return scan.rows(in_one_task=scan.is_small()).drop(BLOCK)
+
+    def blocks_of(self, name: str, keys: DataFrame) -> Blocks:
+        """The blocks of a table in which these keys lie, or None if there are too many for a filter to help."""
+        table = self._table(name)
+        if not table.most_useful_blocks:
+            return None
+        blocks = _typed_like(table, keys).selectExpr(table.by).dropna().distinct().take(table.most_useful_blocks + 1)
+        return {block for (block,) in blocks} if len(blocks) <= table.most_useful_blocks else None
 
     def lookup(self, name: str, keys: DataFrame) -> DataFrame:
         """The rows that match a row of ``keys`` on all its columns."""
-        return self.read_around(name, keys).join(keys, keys.columns, "left_semi")
+        rows = self.read_blocks(name, self.blocks_of(name, keys))
+        return rows.join(keys, keys.drop(BLOCK).columns, "left_semi")
 
     def snapshot(self) -> Store:
         """This view as it is now, for reading while it is being changed."""
@@ -101,60 +92,58 @@ class Store:
         self.notes, self._tables = {}, {}
         return self
 
+    def forget(self, name: str) -> None:
+        """Leave a table out of the next release."""
+        del self._tables[name]
+
     def reserve(self, name: str, schema: StructType | None = None) -> str:
         """A new folder for the caller to fill, say with a model. Given a ``schema``, it reads as a Parquet table."""
-        self._tables[name] = {"parts": {self._new_folder(name): None}, "schema": schema and schema.jsonValue()}
+        self._tables[name] = Table(schema and schema.jsonValue(), parts=[Part(self._new_folder(name))])
         return self.folders(name)[0]
 
-    def write(self, name: str, rows: DataFrame, by: str | None = None, buckets: int = 1) -> DataFrame:
-        """Replace a table and return its stored rows. ``by`` is the SQL whose hash chooses a row's bucket."""
-        return self.write_measured(name, rows, by, buckets)[0]
+    def write(self, name: str, rows: DataFrame, by: str | None = None) -> DataFrame:
+        """Replace a table and return its stored rows. ``by`` is SQL for the block number that lookups go by."""
+        return self.write_measured(name, rows, by)[0]
 
     def write_measured(
-        self, name: str, rows: DataFrame, by: str | None = None, buckets: int = 1, **measures: str
+        self, name: str, rows: DataFrame, by: str | None = None, **measures: str
     ) -> tuple[DataFrame, dict[str, Any]]:
         """Like ``write``, and also return the named aggregates over the rows."""
-        table = {"schema": rows.schema.jsonValue(), "by": by, "buckets": buckets}
-        table["parts"], totals = self._write_part(name, table, rows, measures)
-        self._tables[name] = table
+        part, totals = write_part(rows, self.folder, self._new_folder(name), by, True, measures)
+        self._tables[name] = Table(rows.schema.jsonValue(), by, parts=[part])
         return self.read(name), totals
 
-    def merge(self, name: str, rows: DataFrame, replaced: DataFrame) -> None:
+    def merge(self, name: str, rows: DataFrame, replaced: DataFrame, by: str | None = None) -> None:
         """Drop the stored rows that match a row of ``replaced`` on all its columns, then add ``rows``.
 
-        Unless the table was written ``by`` something else, those columns choose the buckets once it is large.
+        Only these rows and keys are written. The key columns must be the same in every merge, and must decide
+        a row's block. A new table gets its blocks ``by`` the given SQL, or else by their hash.
         """
-        if name not in self:
-            self._tables[name] = {"parts": {}, "schema": rows.schema.jsonValue()}
-        table, keys = self._tables[name], replaced.columns
-        touched = self._buckets_of(name, rows.select(*keys).union(replaced))
-        staying = self._read(name, self.paths(name, touched)).join(replaced, keys, "left_anti")
-        parts, totals = self._write_part(name, table, rows.unionByName(staying), {"n": "count(*)"})
-        if touched is not None:
-            untouched = {folder: sorted(set(held) - touched) for folder, held in table["parts"].items()}
-            parts |= {folder: held for folder, held in untouched.items() if held}
-        self._tables[name] = {**table, "parts": parts}
-
-        # A few buckets may be large by skew alone, so only a count can say that all are.
-        if totals["n"] >= OUTGROWN * BUCKET_ROWS * len(touched or [0]) and self.n_buckets(name) < MAX_BUCKETS:
-            if (buckets := buckets_for(self.read(name).count())) >= min(OUTGROWN * self.n_buckets(name), MAX_BUCKETS):
-                self.write(name, self.read(name), table.get("by") or ", ".join(keys), buckets)
-
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a log. Its folders stay few, and a row is copied only a logarithmic number of times."""
-        table = self._tables.get(name) or {"parts": {}, "schema": rows.schema.jsonValue()}
-        kept = sorted(table["parts"])
-        number = n_appends = table.get("appends", 0) + 1
-        while number % APPENDS_PER_FOLDER == 0:
-            kept, joined = kept[: 1 - APPENDS_PER_FOLDER], kept[1 - APPENDS_PER_FOLDER :]
-            rows = rows.unionByName(self._read(name, [self._resolve(folder) for folder in joined]))
-            number //= APPENDS_PER_FOLDER
-        parts = dict.fromkeys(kept) | self._write_part(name, table, rows, {})[0]
-        self._tables[name] = {**table, "parts": parts, "appends": n_appends}
+        table = self._tables.get(name) or Table(rows.schema.jsonValue(), by or hashed(*replaced.columns))
+        if table.keys and set(table.keys) != set(replaced.columns):
+            raise ValueError(f"the rows of {name!r} are replaced by {table.keys}, not by {replaced.columns}")
+        table = replace(_widened(table, rows), keys=replaced.columns)
+        if table.parts:
+            retractions = _typed_like(table, replaced).distinct().withColumn(GONE, F.lit(True))
+            rows = rows.unionByName(retractions, allowMissingColumns=True)
+        self._extend(name, table, rows)
+
+    def append(self, name: str, rows: DataFrame) -> int:
+        """Add rows to a log and say how many. Columns that only some rows have are null in the others."""
+        return self._extend(name, _widened(self._tables.get(name) or Table(rows.schema.jsonValue()), rows), rows)
+
+    def fold(self, name: str, first: int = 0) -> None:
+        """Rewrite a table's parts from number ``first`` on as one."""
+        table, scan = self._table(name), self._scan(name, first=first)
+        rows = scan.rows() if table.by else scan.rows().drop(BLOCK)
+        if first and table.keys:
+            retractions = scan.retractions().drop(PART).distinct().withColumn(GONE, F.lit(True))
+            rows = rows.unionByName(retractions, allowMissingColumns=True)
+        self._add_part(name, replace(table, parts=table.parts[:first]), rows, sort_across=True)
 
     def update(self, stage: Callable[[], bool]) -> Store:
         """Run ``stage``, and publish what it wrote if it returns true. If it fails, this view stays as it was."""
-        before = copy.deepcopy((self.notes, self._tables))
+        before = copy.deepcopy(self.notes), dict(self._tables)
         try:
             with scratch_scope(self.spark):
                 return self.publish() if stage() else self
@@ -163,57 +152,44 @@ class Store:
             raise
 
     def publish(self) -> Store:
-        manifest = json.dumps({"notes": self.notes, "tables": self._tables}, sort_keys=True)
+        contents = {name: asdict(table) for name, table in self._tables.items()}
         try:
-            self._manifest(self.release + 1).create_text(manifest)
+            self._manifest(self.release + 1).create_text(json.dumps({"notes": self.notes, "contents": contents}))
         except FileExistsError as error:
             raise ConcurrentPublish(f"{self.folder} has moved on from release {self.release}") from error
         self.release += 1
         return self
 
-    def _write_part(
-        self, name: str, table: dict[str, Any], rows: DataFrame, measures: dict[str, str]
-    ) -> tuple[dict[str, list[int] | None], dict[str, Any]]:
-        """Write to a new folder. Returns that folder with the buckets that it holds, and the aggregates."""
-        folder = self._new_folder(name)
-        if table.get("buckets", 1) == 1:
-            return {folder: None}, write_parquet(rows, self._resolve(folder), measures)
-        dealt = rows.withColumn("_bucket", _bucket(table)).hint("rebalance", "_bucket")
-        measures = {**measures, "_held": "collect_set(_bucket)"}
-        totals = write_parquet(dealt, self._resolve(folder), measures, partition_by=["_bucket"])
-        return {folder: sorted(totals.pop("_held"))}, totals
-
-    def _buckets_of(self, name: str, keys: DataFrame) -> set[int] | None:
-        if self.n_buckets(name) == 1:
-            return None
-        # Equal numbers of different types have different hashes.
-        stored = [field for field in StructType.fromJson(self._table(name)["schema"]) if field.name in keys.columns]
-        typed = keys.select(*[F.col(field.name).cast(field.dataType) for field in stored])
-        return set(typed.agg(F.collect_set(_bucket(self._table(name)))).collect()[0][0])
+    def _extend(self, name: str, table: Table, rows: DataFrame) -> int:
+        n_rows = self._add_part(name, table, rows, sort_across=False)
+        if (first := self._table(name).first_to_fold()) is not None:
+            self.fold(name, first)
+        return n_rows
 
-    def _table(self, name: str) -> dict[str, Any]:
+    def _add_part(self, name: str, table: Table, rows: DataFrame, sort_across: bool) -> int:
+        if table.keys and table.parts:
+            rows = rows.withColumn(PART, F.lit(len(table.parts)))
+        part, _ = write_part(rows, self.folder, self._new_folder(name), table.by, sort_across, {})
+        self._tables[name] = replace(table, parts=[*table.parts, part]) if part.n_rows else table
+        return part.n_rows
+
+    def _table(self, name: str) -> Table:
         if name not in self:
             raise LookupError(f"{self.folder} has no table {name!r}")
         return self._tables[name]
 
-    def _read(self, name: str, paths: list[str]) -> DataFrame:
-        if not self._table(name)["schema"]:
+    def _scan(self, name: str, blocks: Blocks = None, first: int = 0) -> Scan:
+        if not self._table(name).schema:
             raise LookupError(f"{name!r} in {self.folder} is not a Parquet table")
-        schema = StructType.fromJson(self._table(name)["schema"])
-        if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+        return Scan(self.spark, self.folder, self._table(name), blocks, first)
 
     def _new_folder(self, name: str) -> str:
         folder = f"{name}/{self.release + 1:08d}-{uuid.uuid4().hex[:12]}"
-        self.written.append(self._resolve(folder))
+        self.written.append(f"{self.folder}/{folder}")
         return folder
 
-    def _resolve(self, folder: str) -> str:
-        return f"{self.folder}/{folder}"
-
     def _manifest(self, release: int) -> SharedPath:
-        return SharedPath(self.spark, self._resolve(f"releases/{release:08d}.json"))
+        return SharedPath(self.spark, f"{self.folder}/releases/{release:08d}.json")
 
     def _latest_release(self) -> int:
         """Releases are numbered without gaps, so a binary search finds the last without a listing."""
@@ -226,8 +202,21 @@ class Store:
         return present
 
 
-def _bucket(table: dict[str, Any]) -> Column:
-    return F.expr(f"pmod(xxhash64({table['by']}), {table['buckets']})")
+def _typed_like(table: Table, keys: DataFrame) -> DataFrame:
+    """Equal numbers of different types have different hashes."""
+    stored = StructType.fromJson(table.schema)
+    return keys.selectExpr(*[f"CAST({key} AS {stored[key].dataType.simpleString()}) AS {key}" for key in keys.columns])
+
+
+def _widened(table: Table, rows: DataFrame) -> Table:
+    """The table with the columns that only ``rows`` have. Raises ``ValueError`` if a column changes its type."""
+    schema = StructType.fromJson(table.schema)
+    for field in rows.schema:
+        if field.name not in schema.names:
+            schema.add(field)
+        elif (stored := schema[field.name].dataType.simpleString()) != field.dataType.simpleString():
+            raise ValueError(f"{field.name} is stored as {stored} and cannot become {field.dataType.simpleString()}")
+    return replace(table, schema=schema.jsonValue())
 
 
 def publish_tables(folder: str | None, tables: dict[str, DataFrame]) -> Store:

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roadloom.functions.geometry import is_finite
 from roadloom.operators.history import count_reverts, state_fingerprint
 from roadloom.operators.patch import Patch
-from roadloom.sources.store import Store
+from roadloom.sources.store import Store, hashed
 from roadloom.streaming.runner import BatchStep, run_into_store
 
 CHANGE_KEY = ["kind", "element_id", "version"]
@@ -28,11 +28,8 @@ def _upsert(table: str, *keys: str) -> BatchStep:
 
 
 def _merge_and_regroup(store: Store, table: str, patch: Patch, groups: DataFrame) -> DataFrame:
-    """Patch a table that is bucketed by group, and return all its rows of the given groups."""
-    if table in store:
-        store.merge(table, *patch)
-    else:
-        store.write(table, patch.rows, by=", ".join(groups.columns))
+    """Patch a table that is sorted by group, and return all its rows of the given groups."""
+    store.merge(table, *patch, by=hashed(*groups.columns))
     return store.lookup(table, groups)
 
 

@@ -23,6 +23,11 @@ from roadloom.sources.files import SharedPath
 # Spark decides on broadcasts by file size. Tables of ids and flags can compress a hundredfold, which
 # would pass a huge one off as small, so they are written unpacked.
 _UNPACKED = {"compression": "none", "parquet.enable.dictionary": "false"}
+# Nobody learns of these folders before they are complete.
+_UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
+# Up to this size, one task works through a table sooner than many can exchange it.
+ONE_TASK_BYTES = 512 << 10
 
 _RUN = f"roadloom-{uuid.uuid4().hex}"
 _made: set[str] = set()
@@ -71,23 +76,33 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def write_parquet(
-    rows: DataFrame,
-    path: str,
-    measures: dict[str, str],
-    options: dict[str, str] | None = None,
-    partition_by: list[str] | None = None,
+    rows: DataFrame, path: str, measures: dict[str, str], options: dict[str, Any] | None = None
 ) -> dict[str, Any]:
     """Write to a new folder. Returns the named aggregates over the rows, taken in the same pass."""
     observation = Observation()
     if measures:
         rows = rows.observe(observation, *[F.expr(f"{sql} AS {name}") for name, sql in measures.items()])
-    rows.write.options(**options or {}).parquet(path, partitionBy=partition_by)
+    rows.write.options(**_UNMARKED, **options or {}).parquet(path)
     return observation.get if measures else {}
 
 
 def measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize``, and also return the named aggregates over the rows."""
+    return _stored_at(scratch_folder(rows.sparkSession, "table"), rows, measures)
+
+
+def settled(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``measured``, but a table that turns out tiny is one partition, which groups and windows need not shuffle."""
     path = scratch_folder(rows.sparkSession, "table")
+    rows, totals = _stored_at(path, rows, measures)
+    return rows.coalesce(1) if fits_one_task(SharedPath(rows.sparkSession, path).size()) else rows, totals
+
+
+def fits_one_task(n_bytes: int) -> bool:
+    return n_bytes <= ONE_TASK_BYTES
+
+
+def _stored_at(path: str, rows: DataFrame, measures: dict[str, str]) -> tuple[DataFrame, dict[str, Any]]:
     totals = write_parquet(rows, path, measures, None if "string" in rows.schema.simpleString() else _UNPACKED)
     return rows.sparkSession.read.schema(rows.schema).parquet(path), totals
 

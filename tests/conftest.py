@@ -3,12 +3,13 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from roadloom import workspace
 from roadloom.graph import peeling, regions
 from roadloom.operators import grid, ordering, skew
 from roadloom.queries.catalog import all_queries
 from roadloom.routing import relaxation, search
 from roadloom.session import get_session
-from roadloom.sources import store
+from roadloom.sources import parts, replay
 from tests.support.awkward import awkward_tables
 from tests.support.tables import Dataset, rows_of, write_tables
 
@@ -23,9 +24,12 @@ TIGHT_LIMITS = [
     (search, "MAX_LABELS_PER_TASK", 100),
     (relaxation, "CELLS_PER_BATCH", 256),
     (peeling, "PASSES_PER_LEVEL", 3),
-    (store, "BUCKET_ROWS", 30),
-    (store, "OUTGROWN", 2),
-    (store, "APPENDS_PER_FOLDER", 2),
+    (parts, "GROUP_ROWS", 4),
+    (parts, "FILE_ROWS", 60),
+    (parts, "FOLDED_PARTS", 2),
+    (parts, "FEW_BLOCKS", 2),
+    (replay, "BYTES_PER_FILE", 2000),
+    (workspace, "ONE_TASK_BYTES", 0),
 ]
 
 

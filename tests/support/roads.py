@@ -115,6 +115,34 @@ def edge_rows(roads, cut_at=None, between=True):
     ]
 
 
+def written_ways(ways, mutations):
+    """The ways after the mutations, with their lines as they were written."""
+    rows = ways + sorted(mutations, key=lambda row: row["seq"])
+    state = {row["osm_id"]: {name: row[name] for name in ("osm_id", "geometry", "tags")} for row in rows}
+    return [way for way in state.values() if way["geometry"] is not None]
+
+
+def resync_rows(before, after):
+    """How each way differs between two tables of ways."""
+
+    def shape(way):
+        return repr(way["geometry"]).replace("-0.0,", "0.0,").replace("-0.0}", "0.0}")
+
+    old, new = ({way["osm_id"]: way for way in ways} for ways in (before, after))
+    old_pieces, new_pieces = (pieces(state, junctions(state)) for state in map(road_map, (before, after)))
+    found = []
+    for osm_id in old.keys() | new.keys():
+        were, are = old_pieces.get(osm_id, []), new_pieces.get(osm_id, [])
+        if osm_id not in old or osm_id not in new:
+            op = "insert" if osm_id in new else "delete"
+        elif shape(old[osm_id]) != shape(new[osm_id]):
+            op = "reshape"
+        else:
+            op = "retag" if old[osm_id]["tags"] != new[osm_id]["tags"] else "recut" if were != are else None
+        found += [dict(osm_id=osm_id, op=op, old_edges=len(were), new_edges=len(are))] if op else []
+    return found
+
+
 def assert_one_to_one(pairs):
     pairs = set(pairs)
     assert len(pairs) == len({a for a, _ in pairs} - {None}) == len({b for _, b in pairs})

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from roadloom import schemas
 
 ROAD = {"highway": "residential"}
+STREET = [(0, 0), (130, 0), (260, 0)]
 
 
 @dataclass(frozen=True)
@@ -52,6 +53,11 @@ def ways_frame(spark, *drawings):
     return spark.createDataFrame([(n, line(*points), ROAD) for n, points in enumerate(drawings, 1)], schemas.WAYS)
 
 
+def side_road(spark, seq=1, x=130):
+    """A log that draws way 9 northward from the ``STREET``."""
+    return spark.createDataFrame([(seq, 9, None, line((x, 0), (x, 260)), ROAD)], schemas.WAY_CHANGES)
+
+
 def rows_of(frame):
     return frame.toArrow().to_pylist(maps_as_pydicts="strict")
 

@@ -10,7 +10,7 @@ import pytest
 from roadloom import schemas
 from roadloom.operators.assembly import apply_mapping
 from roadloom.plans.exports import export_tiles
-from roadloom.sources import change_files, store, wkt_csv
+from roadloom.sources import change_files, wkt_csv
 from roadloom.sources.extracts import read_extract
 from roadloom.sources.files import from_folder_name, to_folder_name
 from roadloom.sources.mapping import ROADS, Mapping, MappingError
@@ -155,24 +155,38 @@ def test_the_second_of_two_writers_fails(spark, tmp_path):
         second.publish()
 
 
-def test_a_merge_rewrites_only_the_buckets_of_its_keys_and_divides_a_grown_table(spark, tmp_path, tight_limits):
+def test_merges_write_only_their_rows_and_keys_and_are_folded_in(spark, tmp_path, tight_limits):
     tables, expected = Store(spark, str(tmp_path)), {}
 
     def merge(value, written, replaced):
-        tables.merge("t", spark.range(*written).selectExpr("id", f"'{value}' AS value"), spark.range(*replaced))
+        rows = spark.range(*written).selectExpr("id", f"'{value}' AS value")
+        tables.merge("t", rows, spark.range(*replaced), by="id div 4")
         for key in range(*replaced):
             expected.pop(key, None)
         expected.update(dict.fromkeys(range(*written), value))
         assert sorted(read_table(spark, tables.publish().folder, "t").collect()) == sorted(expected.items())
-        return set(tables.paths("t"))
-
-    assert len(merge("a", (0, 5), (0, 5))) == 1
-    grown = merge("b", (3, 300), (2, 300))
-    assert len(grown) == tables.n_buckets("t") == store.buckets_for(299) > 5
-    assert len(merge("c", (7, 8), (7, 8)) - grown) == 1
-    assert tables.lookup("t", spark.range(7, 8)).collect() == [(7, "c")]
-    assert tables.read_around("t", spark.range(7, 8)).count() < 60
-    assert merge("d", (0, 0), (0, 300)) == set()
+        return [spark.read.parquet(folder).count() for folder in tables.folders("t")]
+
+    assert merge("a", (0, 5), (0, 5)) == [5]
+    assert merge("b", (3, 300), (2, 300)) == [299]
+    assert merge("c", (7, 8), (7, 10)) == [299, 4]
+    assert merge("d", (8, 9), (8, 9)) == [299, 4, 2]
+    assert merge("e", (7, 8), (7, 8)) == [299, 5]
+    assert sorted(tables.lookup("t", spark.range(7, 10)).collect()) == [(7, "e"), (8, "d")]
+    around = tables.read_blocks("t", {50})
+    assert around.count() == 4 and len(around.inputFiles()) < len(tables.read("t").inputFiles()) / 2
+    with pytest.raises(ValueError, match="replaced by"):
+        tables.merge("t", tables.read("t"), tables.read("t"))
+    assert merge("f", (0, 0), (0, 300)) == []
+
+
+def test_a_log_gains_columns_but_keeps_their_types(spark):
+    tables = Store(spark)
+    tables.append("log", spark.range(1))
+    tables.append("log", spark.range(1, 2).selectExpr("'new' AS note", "id"))
+    assert sorted(tables.read("log").collect()) == [(0, None), (1, "new")]
+    with pytest.raises(ValueError, match="stored as string"):
+        tables.append("log", spark.range(1).selectExpr("id AS note"))
 
 
 def test_appended_folders_are_joined_up(spark, tmp_path, tight_limits):

@@ -15,6 +15,7 @@ from roadloom.operators.integrity import END_IDS, BrokenGraph, check_network, re
 from roadloom.plans import replication, updates, upkeep
 from roadloom.plans.build import build_graph
 from roadloom.plans.imports import import_extract, import_ways
+from roadloom.plans.resync import resync_graph, resync_report
 from roadloom.queries import equivalent_sql, ingest, network
 from roadloom.queries.layouts import edge_rows
 from roadloom.queries.updates import merge_way_mutations
@@ -23,9 +24,9 @@ from roadloom.sources.mapping import ROADS
 from roadloom.sources.store import Store
 from roadloom.sources.tables import load
 from tests.support import osm_files, roads
-from tests.support.tables import ROAD, assert_same_rows, line, rows_of, ways_frame, write_rows
+from tests.support.tables import ROAD, STREET, assert_same_rows, line, rows_of, side_road, ways_frame, write_rows
 
-STREET, FAR_STREET = [(0, 0), (130, 0), (260, 0)], [(0, 900), (5, 900)]
+FAR_STREET = [(0, 900), (5, 900)]
 
 
 def test_a_second_build_replaces_the_first_and_a_broken_one_replaces_nothing(spark, tmp_path):
@@ -87,10 +88,6 @@ def test_refreshes_keep_ids_never_reuse_them_and_ignore_a_consumed_log(spark, tm
     assert store.read("edges").where("osm_id = 2").collect() == untouched
 
 
-def side_road(spark, seq=1, x=130):
-    return spark.createDataFrame([(seq, 9, None, line((x, 0), (x, 260)), ROAD)], schemas.WAY_CHANGES)
-
-
 def test_an_update_recalls_the_rule_of_the_build_and_refuses_another(spark, tmp_path):
     by_speed = edge_rule(["highway", "name", "oneway"], cost=partial(speed_cost, speeds={"residential": 130}))
     build_graph(ways_frame(spark, STREET), str(tmp_path), rule=by_speed)
@@ -113,8 +110,6 @@ def test_an_update_that_breaks_a_constraint_stays_pending(spark, tmp_path, colum
         return standard_edges(pieces).withColumn(column, F.expr(value))
 
     store = build_graph(ways_frame(spark, STREET, FAR_STREET), str(tmp_path), rule=rule)
-    with pytest.raises(ValueError, match="cannot be imported"):
-        updates.refresh_graph(store, side_road(spark))
     with pytest.raises(BrokenGraph, match=message):
         updates.refresh_graph(store, side_road(spark), rule=rule)
     assert Store(spark, str(tmp_path)).release == 1 and "way_versions" not in store
@@ -129,16 +124,26 @@ def test_a_graph_that_has_drifted_is_not_passed_off_as_repaired(spark, tmp_path)
     assert rebuilt.read("edges").count() == 3 and updates.update_settings(rebuilt, None, None)[0] == "repair"
 
 
-def test_a_small_change_reads_and_rewrites_few_buckets(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("roadloom.sources.store.BUCKET_ROWS", 10)
-    streets = [[(x + 10_000 * n, y) for x, y in STREET] for n in range(400)]
-    store = build_graph(ways_frame(spark, *streets).withColumn("osm_id", F.col("osm_id") * 100), str(tmp_path))
-    before, read, paths = {name: set(store.paths(name)) for name in store.names()}, set(), store.paths
-    monkeypatch.setattr(store, "paths", lambda *table: read.update(found := paths(*table)) or found)
-    updates.refresh_graph(store, side_road(spark))
-    for name, buckets in before.items():
-        assert len(buckets) > 30 and len(buckets & read) <= 3 and len(buckets - set(paths(name))) <= 2, name
-    assert store.read("edges").count() == 402
+def test_a_resync_equals_a_build_keeps_ids_and_is_done_once(spark, awkward, tmp_path):
+    ways, state, snapshot = awkward.rows("road_ways"), str(tmp_path / "state"), str(tmp_path / "snapshot.parquet")
+    newer = roads.written_ways(ways, awkward.rows("way_mutations"))
+    write_rows(snapshot, schemas.WAYS, newer)
+    before = build_graph(load(spark, awkward.folder, "road_ways"), state)
+    main(["resync", "--ways", snapshot, "--state", state])
+    after = Store(spark, state)
+    roads.assert_network(rows_of(edge_rows(after.read("edges"))), roads.edge_rows(roads.road_map(newer)))
+    report = rows_of(resync_report(before, after))
+    assert_same_rows(report, roads.resync_rows(ways, newer))
+
+    untouched = ~F.col("osm_id").isin([row["osm_id"] for row in report])
+    assert_same_rows(*[rows_of(graph.read("edges").where(untouched)) for graph in (before, after)])
+    junctions = before.read("junctions").union(after.read("junctions")).collect()
+    roads.assert_one_to_one((row.vertex_id, (row.x, row.y)) for row in junctions)
+    assert resync_graph(after, spark.read.parquet(snapshot)).release == 2
+
+    main(["fold", "--state", state])
+    (folder,) = Store(spark, state).folders("edges")
+    assert_same_rows(rows_of(spark.read.parquet(folder)), rows_of(after.read("edges")))
 
 
 def test_stored_costs_and_relinked_edges_can_be_read_back(spark, awkward, tmp_path):

@@ -1,10 +1,16 @@
 """Streams resume after a stop, and a batch that is delivered twice changes nothing."""
 
+from datetime import UTC, datetime
+
 import pytest
+from pyspark.sql import functions as F
 
 from roadloom import schemas
+from roadloom.cli import main
 from roadloom.plans.build import build_graph
 from roadloom.plans.feed import FEED, follow_feed
+from roadloom.plans.periods import close_periods, stage_periods
+from roadloom.plans.retention import expired_folders
 from roadloom.queries import equivalent_sql
 from roadloom.queries.layouts import edge_rows
 from roadloom.sources.replay import watch_folder
@@ -13,7 +19,7 @@ from roadloom.sources.tables import load
 from roadloom.streaming import monitors, runner
 from roadloom.streaming.network import maintain_network
 from tests.support import roads
-from tests.support.tables import ROAD, assert_same_rows, line, rows_of, ways_frame, write_rows
+from tests.support.tables import ROAD, STREET, assert_same_rows, line, rows_of, ways_frame, write_rows
 
 
 def lose_last_commit(state):
@@ -84,8 +90,60 @@ def test_a_late_write_does_not_revive_a_way_that_was_deleted_before_a_restart(sp
     roads.assert_network(rows_of(edge_rows(run().read("edges"))), expected)
 
 
-def test_a_running_stream_clears_away_only_its_own_old_folders(spark, tmp_path, landing, monkeypatch):
-    monkeypatch.setattr(runner, "KEPT_RELEASES", 2)
+def daily_write(seq, day):
+    """A new road of its own, which arrives on a day in March."""
+    arrived_at = day and datetime(2025, 3, day, 9, tzinfo=UTC)
+    return dict(seq=seq, osm_id=seq, geometry=line((seq, 5), (seq, 9)), tags=ROAD, arrived_at=arrived_at)
+
+
+def batches_of(store):
+    return dict(store.read(FEED).where("batch_no > 0")["osm_id", "batch_no"].collect())
+
+
+def test_a_day_is_one_batch_though_micro_batches_and_restarts_divide_it(spark, tmp_path, landing):
+    state = build_graph(ways_frame(spark, STREET), str(tmp_path / "state"), feed=True).folder
+    for number, writes in enumerate([[(10, 1), (11, 2)], [(12, 2)], [(13, 2), (14, 5), (10, 1)]]):
+        write_rows(landing / f"{number}.parquet", schemas.WAY_MUTATIONS, [daily_write(*write) for write in writes])
+        main(["maintain", "--stream", str(landing), "--state", state, "--batch-by", "to_date(arrived_at)"])
+    assert batches_of(Store(spark, state)) == {10: 1, 11: 2, 12: 2, 13: 2}
+    main(["close", "--state", state])
+    store = Store(spark, state)
+    assert batches_of(store) == {10: 1, 11: 2, 12: 2, 13: 2, 14: 3}
+    assert store.release == close_periods(store).release
+
+
+def test_open_periods_take_rows_out_of_order_and_later_rows_join_the_next_batch(spark):
+    store = build_graph(ways_frame(spark, STREET), None, feed=True)
+
+    def take(*writes, period="to_date(arrived_at)"):
+        mutations = spark.createDataFrame([daily_write(*write) for write in writes], schemas.WAY_MUTATIONS)
+        store.update(lambda: stage_periods(store, mutations, F.expr(period), n_open=2))
+
+    take((10, 2))
+    take((11, 1), (12, 3))
+    take((13, 2), (14, 1), (15, None))
+    close_periods(store)
+    take((16, 1))
+    assert batches_of(close_periods(store)) == {11: 1, 10: 2, 13: 2, 14: 2, 15: 2, 12: 3, 16: 4}
+    with pytest.raises(ValueError, match="a period must be"):
+        take((17, 9), period="string(arrived_at)")
+
+
+def test_expired_folders_are_known_after_a_restart_and_left_to_their_owner(spark, tmp_path, capsys):
+    written = []
+    for number in range(4):
+        store = Store(spark, str(tmp_path))
+        store.write("steady" if number == 0 else "last", spark.range(number))
+        written += store.publish().written
+    store.write("last", spark.range(9))
+    assert expired_folders(Store(spark, str(tmp_path)), 9) == []
+    assert expired_folders(Store(spark, str(tmp_path)), 2) == written[1:2]
+    main(["expired", "--state", str(tmp_path), "--keep-releases", "1"])
+    assert capsys.readouterr().out.split() == written[1:3]
+    assert Store(spark, str(tmp_path), release=2).read("last").count() == 1
+
+
+def test_a_running_stream_clears_away_only_its_own_old_folders(spark, tmp_path, landing):
     earlier = Store(spark, str(tmp_path / "state"))
     earlier.write("last", spark.range(1))
     earlier.publish()
@@ -94,7 +152,7 @@ def test_a_running_stream_clears_away_only_its_own_old_folders(spark, tmp_path,
         return store.write("last", batch) is not None
 
     query = runner.run_into_store(
-        watch_folder(spark, str(landing), "id bigint"), earlier.folder, "ids", step, "0 seconds"
+        watch_folder(spark, str(landing), "id bigint"), earlier.folder, "ids", step, "0 seconds", kept_releases=2
     )
     try:
         for number in range(4):
