@@ -29,8 +29,9 @@ SHAPE_MARKS = {
     "linked_ends": (0, 1),
     "linked_between": (0, 2, 5),
 }
-# A word is a feature if this share of the training ways has it.
+# A word is a feature if this share of all training ways has it, or this share of those with one label, however rare.
 MIN_WORD_SHARE = 0.001
+MIN_LABEL_SHARE = 0.02
 
 
 def way_features(ways: DataFrame, hidden_key: str) -> DataFrame:
@@ -68,15 +69,22 @@ def _examples(ways: DataFrame, hidden_key: str, label: Column) -> DataFrame:
     return materialize(with_fold(labelled, "osm_id", "label"))
 
 
+def _telling_words(train: DataFrame, n_ways: int) -> list[str]:
+    """The features. Their number is bounded by the labels and the words per way, whatever the size of the map."""
+    sizes = train.groupBy("label").agg(F.count("*").alias("size"))
+    counts = train.selectExpr("label", "explode(words) AS word").groupBy("label", "word").count().join(sizes, "label")
+    is_telling = F.expr(f"sum(count) >= {MIN_WORD_SHARE * n_ways} OR max(count / size) >= {MIN_LABEL_SHARE} AS telling")
+    return sorted(row.word for row in counts.groupBy("word").agg(is_telling).where("telling").collect())
+
+
 def _fit_forest(train: DataFrame, classes: list, decoded: str) -> PipelineModel:
     """Learn ``label``, one of the ``classes``. The model ends by adding the SQL ``decoded`` as a column.
 
     Yes-or-no features need no sampled split points and the trees see all rows, so the model does not
     depend on how the rows are partitioned.
     """
-    counts = train.selectExpr("explode(words) AS word").groupBy("word").count()
     n_ways = train.count()
-    vocabulary = sorted(row.word for row in counts.where(F.col("count") >= MIN_WORD_SHARE * n_ways).collect())
+    vocabulary = _telling_words(train, n_ways)
     if n_ways == 1:
         # A tree needs at least as many rows as a feature has values.
         train = train.union(train)

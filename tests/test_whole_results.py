@@ -23,6 +23,16 @@ def test_a_telling_tag_is_learned_behind_hundreds_of_commoner_ones(spark):
     assert len(rows) == 80 and all(row["predicted"] == row["label"] for row in rows)
 
 
+def test_a_rare_class_is_learned_from_a_tag_that_few_ways_have(spark):
+    tags = "if(id < 25, map('highway', 'steps', 'step_count', string(id)), map('highway', 'residential')) AS tags"
+    geometry = "array(struct(double(id) AS x, 0D AS y), struct(double(id) AS x, 9D AS y)) AS geometry"
+    predicted = predict_road_classes(spark.range(30_000).selectExpr("id AS osm_id", geometry, tags))
+    assert dict(predicted.where("predicted = label").groupBy("label").count().collect()) == {
+        "steps": 25,
+        "residential": 29_975,
+    }
+
+
 def test_every_one_of_many_profiles_gets_its_speed(spark):
     edges = spark.createDataFrame([(1, "track")], "edge_id bigint, highway string")
     speeds = spark.range(1, 1501).selectExpr("string(id) AS profile", "'road' AS highway", "double(id) AS speed_kmh")
