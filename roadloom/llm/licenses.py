@@ -5,12 +5,16 @@ variant. A licence is mostly a small part of a document, so templates are compar
 stretch in which a template's bigrams follow closely on each other, and a passage reaches from the start of a run
 to the end of the same or any later one. Sets of sizes ``a <= b`` have a coefficient of at most ``2a / (a + b)``,
 and that bound discards nearly all pairs before they are compared.
+
+Related licences differ in a word or a digit, which hardly moves the coefficient. So where a template states a
+family or a version, a passage must state exactly the same.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from importlib import resources
 from typing import NamedTuple
@@ -40,8 +44,18 @@ VARIANTS = {
     "owner": "holder",
     "owners": "holders",
 }
+# Words that tell a licence from its relatives.
+FAMILY_WORDS = (
+    "mit apache mozilla eclipse bsd gnu lesser affero later nc nd sa noncommercial noderivatives sharealike"
+).split()
 
-_MATCH = pa.struct({"license": pa.string(), "dice": pa.float64(), "start": pa.int32(), "end": pa.int32()})
+_FAMILY = re.compile(rf"(?<![^\W\d_])(?:{'|'.join(FAMILY_WORDS)}|library(?=\W+general))(?![^\W\d_])")
+_VERSION = re.compile(r"\b(?:version|v)\W*(\d+(?:\.\d+)*)|(\d+(?:\.\d+)+)")
+# What may follow a passage and still belong to its version.
+_QUALIFIER = re.compile(r"(?:\.\d+)*(?:\+|\W+or\W+(?:at\W+your\W+option\W+)?(?:any\W+)?later)?", re.IGNORECASE)
+_MATCH = pa.struct(
+    {"license": pa.string(), "dice": pa.float64(), "start": pa.int32(), "end": pa.int32(), "ambiguous": pa.bool_()}
+)
 
 
 class Template(NamedTuple):
@@ -54,6 +68,7 @@ class Match(NamedTuple):
     dice: float
     start: int
     end: int
+    ambiguous: bool = False
 
 
 class _Passage(NamedTuple):
@@ -73,17 +88,25 @@ def common_templates() -> list[Template]:
 def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Each word's hash, its start and end in the characters of its text, and the texts' offsets among the words."""
     points, offsets = arrays.folded_characters(texts, "LMN")
-    starts, ends, word_offsets = arrays.find_words(points != 0, offsets)
+    is_digit = (points >= ord("0")) & (points <= ord("9"))
+    starts, ends, word_offsets = arrays.find_words((points != 0).view(np.uint8) + is_digit, offsets)
     origins = np.repeat(offsets[:-1], np.diff(word_offsets))
     hashes = arrays.hash_spans(points.view(np.uint8), 4 * starts, 4 * ends)
     return hashes, starts - origins, ends - origins, word_offsets
 
 
+def _identity(text: str) -> set[str]:
+    """The family words and version numbers that a text states."""
+    text = re.sub(r"(?<=\d)\+", " later", text.lower())
+    return {*_FAMILY.findall(text), *["".join(found).removesuffix(".0") for found in _VERSION.findall(text)]}
+
+
 class _Matcher:
     """The templates' bigram sets, and for each bigram the templates that have it."""
 
     def __init__(self, templates: Sequence[Template], threshold: float):
         self._names, self._threshold = [template.license for template in templates], threshold
+        self._identities = [_identity(template.text) for template in templates]
         self._variants = pd.Index(_hashed_words(pa.array(list(VARIANTS)))[0])
         self._spellings = _hashed_words(pa.array(list(VARIANTS.values())))[0]
         words, _, _, word_offsets = _hashed_words(pa.array([template.text for template in templates], pa.string()))
@@ -139,12 +162,18 @@ class _Matcher:
             for at in np.flatnonzero(dice >= self._threshold):
                 yield _Passage(first, ends[at], support[at], dice[at])
 
+    def _agrees(self, template: int, text: str, start: int, end: int) -> bool:
+        wanted = self._identities[template]
+        return not wanted or wanted == _identity(text[start : _QUALIFIER.match(text, end).end()])
+
     def matches(self, texts: pa.Array) -> list[list[Match]]:
         words, starts, ends, word_offsets = _hashed_words(texts)
         bigrams = self._bigrams(words)
         found: list[list[tuple[int, Match]]] = [[] for _ in range(len(texts))]
         for text, template, hits in self._candidates(bigrams, word_offsets):
-            for first, last, support, dice in _best_disjoint(self._passages(bigrams, template, hits)):
+            content, passages = texts[text].as_py(), self._passages(bigrams, template, hits)
+            named = [own for own in passages if self._agrees(template, content, starts[own.first], ends[own.last + 1])]
+            for first, last, support, dice in _best_disjoint(named):
                 found[text].append((support, Match(self._names[template], dice, starts[first], ends[last + 1])))
         return [_best_apart(supported) for supported in found]
 
@@ -171,11 +200,13 @@ def _best_disjoint(passages: Iterable[_Passage]) -> Iterator[_Passage]:
 def _best_apart(supported: list[tuple[int, Match]]) -> list[Match]:
     """The matches by falling support, without those that lie mostly within better ones."""
     taken = np.zeros(max((match.end for _, match in supported), default=0), bool)
-    best = []
-    for _, match in sorted(supported, key=lambda pair: (-pair[0], pair[1].license, pair[1].start)):
+    best, rivals = [], defaultdict(set)
+    for support, match in supported:
+        rivals[support, match.start, match.end].add(match.license)
+    for support, match in sorted(supported, key=lambda pair: (-pair[0], pair[1].license, pair[1].start)):
         if taken[match.start : match.end].mean() < 0.5:
             taken[match.start : match.end] = True
-            best.append(match)
+            best.append(match._replace(ambiguous=len(rivals[support, match.start, match.end]) > 1))
     return best
 
 
@@ -186,14 +217,15 @@ def scan_licenses(
 
     A match has ``license``, ``dice``, and ``start`` and ``end`` in characters. Matches are ordered by support,
     the shared bigrams less the differing ones, then by licence and place. One that lies mostly
-    within those before it is left out. A null or empty text has no matches, and a template of under two words
-    never matches. Each row is scanned on its own, without a shuffle.
+    within those before it is left out. A match is ``ambiguous`` if another licence fits its passage equally well.
+    A null or empty text has no matches, and a template of under two words never matches. Each row, repeated or
+    not, is scanned on its own, without a shuffle. A column ``licenses`` is replaced; an empty table stays empty.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     matcher = _Matcher(common_templates() if templates is None else templates, threshold)
 
-    @F.arrow_udf("array<struct<license: string, dice: double, start: int, end: int>>")
+    @F.arrow_udf("array<struct<license: string, dice: double, start: int, end: int, ambiguous: boolean>>")
     def scan(texts: pa.Array) -> pa.Array:
         return pa.array(matcher.matches(texts), pa.list_(_MATCH))
 

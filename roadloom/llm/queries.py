@@ -104,6 +104,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id",
         "best.license",
         "best.dice",
+        "best.ambiguous",
         "best.start AS match_start",
         "best.end AS match_end",
         "size(licenses) AS n_matches",
