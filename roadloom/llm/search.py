@@ -1,92 +1,127 @@
 """Exact top-k search by integer inner product, over impact-ordered indexes.
 
-The vectors are dealt into shards of bounded size. A shard's index has one posting list per dimension and
-sign, cut into segments of equal quantised impact, highest first. A query adds up segments score-at-a-time,
-those that can contribute most first. It stops once the bounds on the unread rest prove that only a few
-vectors can still be among the best, and rescores those exactly.
+Each task indexes the vectors that it holds, once, in shards of bounded size; no candidate is shuffled. An index
+has one posting list per dimension and sign, cut into segments of equal quantised impact. Queries add up the segments
+score-at-a-time, the highest impacts first, and a block of queries shares each reading of a posting. A query stops
+once the bounds on the unread rest prove that only a few vectors can still be among its best, and rescores those
+exactly.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
+from typing import NamedTuple
+from urllib.parse import unquote
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import IntegralType
 
-from roadloom.llm.arrays import flat_lists, offsets_of, owners_of, ranges
+from roadloom.llm.arrays import flat_lists, gathered, owners_of, ranges
 from roadloom.llm.frames import bind
-from roadloom.workspace import parallelism
+from roadloom.sources.files import open_system
+from roadloom.workspace import materialize
 
-# A task meets one shard of about this many vector components with one block of queries.
+# A shard has about this many vector components, and a block of queries this many running sums.
 SHARD_COMPONENTS = 1 << 20
-BLOCK_QUERIES = 512
+BLOCK_SUMS = 1 << 20
 IMPACT_LEVELS = 64
+# The proof is tried when all segments down to each of these levels have been read.
+PROOF_LEVELS = (32, 16, 8, 0)
 # Reading stops when at most this share of a shard can still be among the best.
-RESCORED_SHARE = 1 / 8
-# The proof is tried after these shares of the postings.
-CHECKPOINTS = (0.55, 0.7, 0.85, 1.0)
+RESCORED_SHARE = 1 / 32
 
-_SCORES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
+# ``score`` is null where it does not fit a long, and ``overflow`` is then its sign.
+_SCORES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64(), "overflow": pa.int64()})
 
 
 def quantize(vector: str, scale: int) -> Column:
-    """``floor(scale * x)`` for each component ``x``; null for one that is null, not finite or beyond 2 ** 62."""
+    """``floor(scale * x)`` for each component ``x``, as a double, which holds any; null unless it is finite."""
 
     def component(value: Column) -> Column:
         scaled = value.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled))
+        return F.when(F.abs(scaled) < 2.0**52, F.floor(scaled).cast("double")).when(F.abs(scaled) < np.inf, scaled)
 
     return F.transform(vector, component)
 
 
+class _Hidden(NamedTuple):
+    """Bounds on what unread segments and quantisation still hide: its range per dimension, its length per vector."""
+
+    highest: np.ndarray
+    lowest: np.ndarray
+    lengths: np.ndarray
+
+
 class ImpactIndex:
-    """The index of one shard. Level ``l`` holds the magnitudes from ``l * step + 1`` to ``(l + 1) * step``."""
+    """The index of one shard. Level ``l`` holds the magnitudes from ``l * step + 1`` to ``(l + 1) * step``.
+
+    The levels between two proofs make a *band*. ``n_read`` counts the postings that queries have passed.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self.ids, self.vectors = ids, vectors
-        rows, dimensions = np.nonzero(vectors)
-        values = vectors[rows, dimensions]
-        step = -(-int(np.abs(values).max(initial=1)) // IMPACT_LEVELS)
-        levels = (np.abs(values) - 1) // step
-        segments = (2 * dimensions + (values < 0)) * IMPACT_LEVELS + IMPACT_LEVELS - 1 - levels
-        self._postings = np.sort(segments << 32 | rows) & 0xFFFFFFFF
-        self._sizes = np.bincount(segments, minlength=2 * vectors.shape[1] * IMPACT_LEVELS).reshape(-1, IMPACT_LEVELS)
-        self._list_starts = offsets_of(self._sizes.sum(axis=1))[:-1]
-        self._impacts = np.arange(IMPACT_LEVELS)[::-1] * step + (step + 1) / 2
-        self._impact_error = (step - 1) / 2
-
-    def search(self, query: np.ndarray, k: int, excluded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the ``k`` best rows that are not ``excluded``, ties to the smaller id."""
-        weights = np.column_stack([query, -query]).ravel().astype(float)
-        gains = weights[:, None] * self._impacts
-        reach = np.where(self._sizes > 0, np.abs(gains), 0)
-        by_reach = np.argsort(-reach, axis=None)[: np.count_nonzero(reach)]
-        n_postings = np.cumsum(self._sizes.take(by_reach))
-        # What quantisation can hide, and a margin for the rounding of sums.
-        error = np.abs(query).sum() * self._impact_error + 1e-9 * reach.sum()
-
-        sums = np.where(excluded, -np.inf, 0.0)
-        possible, unread = np.flatnonzero(~excluded), reach > 0
-        n_wanted = min(k, len(possible))
-        for share in CHECKPOINTS if n_wanted and len(by_reach) else ():
-            least_reach = reach.take(by_reach[np.searchsorted(n_postings, share * n_postings[-1])])
-            self._accumulate(sums, gains, done=~unread, now=unread & (reach >= least_reach))
-            unread &= reach < least_reach
-            leaders = np.argpartition(sums, -n_wanted)[-n_wanted:]
-            to_come = np.where(unread, gains, 0).max(axis=1, initial=0).sum()
-            possible = np.flatnonzero(sums + (to_come + error) >= (self.vectors[leaders] @ query).min())
-            if len(possible) <= max(k, RESCORED_SHARE * len(sums)):
-                break
-        ids, scores = self.ids[possible], self.vectors[possible] @ query
-        best = np.lexsort([ids, -scores])[:k]
-        return ids[best], scores[best]
-
-    def _accumulate(self, sums: np.ndarray, gains: np.ndarray, done: np.ndarray, now: np.ndarray) -> None:
-        """Add the segments ``now``, which in each list directly follow those that are ``done``."""
-        counts = (self._sizes * now).sum(axis=1)
-        starts = self._list_starts + (self._sizes * done).sum(axis=1)
-        parts = [self._postings[start : start + count] for start, count in zip(starts.tolist(), counts.tolist())]
-        np.add.at(sums, np.concatenate(parts), np.repeat(gains[now], self._sizes[now]))
+        self.ids, self.vectors, self.n_read = ids, vectors, 0
+        rest = vectors.astype(float)
+        self._norms = np.linalg.norm(rest, axis=1)
+        rows, dimensions = np.nonzero(rest)
+        values = rest[rows, dimensions]
+        step = np.ceil(np.abs(values).max(initial=1) / IMPACT_LEVELS)
+        levels = np.minimum((np.abs(values) - 1) // step, IMPACT_LEVELS - 1)
+        impacts = np.copysign(levels * step + (step + 1) / 2, values)
+        by_impact = np.argsort(-levels.astype(np.int8), kind="stable")
+        self._bands = []
+        for start, end in pairwise([0, *[np.count_nonzero(levels >= level) for level in PROOF_LEVELS]]):
+            band = by_impact[start:end]
+            rest[rows[band], dimensions[band]] -= impacts[band]
+            hidden = _Hidden(rest.max(axis=0, initial=0), rest.min(axis=0, initial=0), np.linalg.norm(rest, axis=1))
+            self._bands.append(((dimensions[band], rows[band], impacts[band]), hidden))
+
+    def search(self, queries: np.ndarray, k: int, excluded: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Each query's number with the id and score of its ``k`` best rows, in order, but for the ``excluded``."""
+        active, sums = np.arange(len(queries)), np.where(excluded, -np.inf, 0.0)
+        for number, (postings, hidden) in enumerate(self._bands, 1):
+            weights = queries[active].astype(float)
+            sums += self._gains(weights, *postings)
+            possible = self._possible(weights, sums, min(k, len(self.ids)), hidden)
+            is_proven = (possible.sum(axis=1) <= max(k, RESCORED_SHARE * len(self.ids))) | (number == len(self._bands))
+            for query, rows in zip(active[is_proven].tolist(), map(np.flatnonzero, possible[is_proven])):
+                yield from ((query, *hit) for hit in self._rescored(queries[query], rows, k))
+            active, sums = active[~is_proven], sums[~is_proven]
+            if not len(active):
+                return
+
+    def _gains(self, weights: np.ndarray, dimensions: np.ndarray, rows: np.ndarray, impacts: np.ndarray) -> np.ndarray:
+        """What a band's postings add to each query's sum for each row."""
+        self.n_read += len(weights) * len(rows)
+        lists = np.zeros(self.vectors.shape[::-1])
+        lists[dimensions, rows] = impacts
+        return weights @ lists
+
+    def _possible(self, weights: np.ndarray, sums: np.ndarray, k: int, hidden: _Hidden) -> np.ndarray:
+        """Whether each row can still reach the score that a query's ``k`` leading rows are sure of."""
+        norms = np.linalg.norm(weights, axis=1, keepdims=True)
+        leaders = np.argpartition(sums, -k, axis=1)[:, -k:]
+        reached = np.einsum("qkd,qd->qk", self.vectors[leaders], weights)
+        reached[np.isneginf(np.take_along_axis(sums, leaders, axis=1))] = -np.inf
+        by_list = np.maximum(weights * hidden.highest, weights * hidden.lowest).sum(axis=1, keepdims=True)
+        rounding = 1e-9 * norms * self._norms.max() + 0.5
+        return sums + np.minimum(by_list, norms * hidden.lengths) > reached.min(axis=1, keepdims=True) - rounding
+
+    def _rescored(self, query: np.ndarray, rows: np.ndarray, k: int) -> Iterator[tuple[int, int]]:
+        """Exact scores, in Python's unbounded integers where a long might overflow. Ties go to the smaller id."""
+        is_vast = (self._norms[rows] + 1) * (np.linalg.norm(query.astype(float)) + 1) >= 2.0**62
+        scores = np.zeros(len(rows), object if is_vast.any() else np.int64)
+        if not is_vast.all():
+            scores[~is_vast] = self.vectors[rows[~is_vast]].astype(np.int64) @ query.astype(np.int64)
+        scores[is_vast] = [sum(int(a) * int(b) for a, b in zip(own, query)) for own in self.vectors[rows[is_vast]]]
+        by_id = np.argsort(self.ids[rows])
+        best = by_id[np.argsort(-scores[by_id], kind="stable")[:k]]
+        return zip(self.ids[rows[best]].tolist(), scores[best].tolist())
 
 
 def top_k(
@@ -99,51 +134,52 @@ def top_k(
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``k`` highest inner products, or all if there are fewer.
 
-    Vectors are arrays of integers; see ``quantize``. Ties go to the smaller id. With ``skip_own``, no row
-    with the query's id is a candidate. A row takes no part if its id, its vector or a component is null, or
-    if the vector is so long, 2 ** 31, that scores could overflow. A shorter array goes on with zeros.
-    Repeated candidates are ranked each on its own, and queries with the same id share one ranking.
+    Vectors are arrays of whole numbers of any size; see ``quantize``. The job fails only if a score that it would
+    return does not fit a long. Ties go to the smaller id. With ``skip_own``, no row with the query's id is a
+    candidate. A row takes no part if its id, its vector or a component is null. A shorter array goes on with
+    zeros. Repeated candidates are ranked each on its own, and queries with the same id share one ranking. Other
+    columns are ignored, and an empty table on either side gives no rows.
+
+    The queries are stored in the shared folder, from which each task reads them block by block.
     """
-    candidates, queries = (_usable(rows, id_column, vector) for rows in (candidates, queries))
-    n_components = candidates.agg(F.sum(F.size("vector") + 1)).first()[0] or 1
-    n_shards, n_blocks = -(-n_components // SHARD_COMPONENTS), queries.count() // BLOCK_QUERIES + 1
-    n_tasks = max(min(4 * n_shards * n_blocks, 64 * parallelism(queries.sparkSession)), 1)
-
-    def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int):
-        home = F.pmod(F.xxhash64("id", "vector"), F.lit(n_own)).cast("int").alias(own)
-        copies = rows.select("*", home, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other))
-        return copies.repartition(n_tasks, "shard", "block").groupBy("shard", "block")
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not len(shard) or not len(block):
-            return _SCORES.empty_table()
-        index = ImpactIndex(shard["id"].to_numpy(), _matrix(shard["vector"]))
-        query_ids = block["id"].to_numpy()
-        found = [
-            index.search(query, k, excluded=(index.ids == query_id) & skip_own)
-            for query_id, query in zip(query_ids, _matrix(block["vector"], index.vectors.shape[1]))
-        ]
-        ids, scores = zip(*found)
-        columns = [np.repeat(query_ids, [len(best) for best in ids]), np.concatenate(ids), np.concatenate(scores)]
-        return pa.table(columns, schema=_SCORES)
-
-    shards = dealt(candidates, "shard", n_shards, "block", n_blocks)
-    blocks = dealt(queries, "block", n_blocks, "shard", n_shards)
-    scores = shards.cogroup(blocks).applyInArrow(search, "query_id long, vec_id long, score long")
-    rank = F.expr("row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)")
-    return scores.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    query_files = [unquote(file) for file in materialize(_usable(queries, id_column, vector)).inputFiles()]
+
+    def blocks(n_queries: int) -> Iterator[pa.RecordBatch]:
+        for system, path in map(open_system, query_files):
+            with pq.ParquetFile(path, filesystem=system) as file:
+                yield from file.iter_batches(n_queries, use_threads=False)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in gathered(batches, SHARD_COMPONENTS, lambda batch: len(batch) + len(batch["vector"].flatten())):
+            index = ImpactIndex(shard["id"].to_numpy(), _matrix(shard["vector"]))
+            n_queries = max(BLOCK_SUMS // max(index.vectors.shape), 1)
+            for block in gathered(blocks(n_queries), n_queries):
+                ids, vectors = block["id"].to_numpy(), _matrix(block["vector"], index.vectors.shape[1])
+                found = index.search(vectors, k, excluded=(ids[:, None] == index.ids) & skip_own)
+                hits = [(ids[query], vec_id, *_as_long(score)) for query, vec_id, score in found]
+                yield pa.RecordBatch.from_struct_array(pa.array(hits, pa.struct(_SCORES)))
+
+    hits = _usable(candidates, id_column, vector).mapInArrow(search, from_arrow_schema(_SCORES))
+    rank = "row_number() OVER (PARTITION BY query_id ORDER BY overflow DESC, score DESC, vec_id) AS rank"
+    score = "coalesce(score, raise_error(concat('the score of ', query_id, ' and ', vec_id, ' overflows'))) AS score"
+    return hits.selectExpr("*", rank).where(f"rank <= {k}").selectExpr("query_id", "rank", "vec_id", score)
+
+
+def _as_long(score: int) -> tuple[int | None, int]:
+    return (score, 0) if -(2**63) <= score < 2**63 else (None, 1 if score > 0 else -1)
 
 
 def _usable(rows: DataFrame, id_column: str, vector: str) -> DataFrame:
-    own = F.struct(F.col(id_column).cast("long").alias("id"), F.col(vector).cast("array<long>").alias("vector"))
+    kind = "long" if isinstance(rows.select(vector).schema[0].dataType.elementType, IntegralType) else "double"
+    own = F.struct(F.col(id_column).cast("long").alias("id"), F.col(vector).cast(f"array<{kind}>").alias("vector"))
     rows = bind(rows.select(own.alias("given")), own="given").select("own.*")
-    return rows.where(f"id IS NOT NULL AND aggregate(vector, 0D, (total, x) -> total + x * double(x)) < {2.0**62}")
+    return rows.where("id IS NOT NULL AND forall(vector, x -> abs(double(x)) < double('inf'))")
 
 
-def _matrix(vectors: pa.ChunkedArray, width: int | None = None) -> np.ndarray:
+def _matrix(vectors: pa.Array, width: int | None = None) -> np.ndarray:
     """The vectors as rows, filled up with zeros or cut to ``width``."""
     values, offsets = flat_lists(vectors)
     lengths = np.diff(offsets)
-    matrix = np.zeros((len(lengths), max(lengths.max(), width or 0)), np.int64)
+    matrix = np.zeros((len(lengths), max(lengths.max(), width or 0)), values.dtype)
     matrix[owners_of(lengths), ranges(0, lengths)] = values
     return matrix[:, :width]

@@ -32,7 +32,7 @@ SMALL_LIMITS = [
     (repeats, "TASK_PIECES", 400),
     (repeats, "CROWD_PIECES", 12),
     (search, "SHARD_COMPONENTS", 700),
-    (search, "BLOCK_QUERIES", 12),
+    (search, "BLOCK_SUMS", 1200),
     (sharding, "PAGE_GROUPS", 2),
     (sharding, "PAGES_PER_READ", 9),
     (skew, "BROADCAST_ROWS", 1),
