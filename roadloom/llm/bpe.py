@@ -150,7 +150,7 @@ def encode_texts(
     """Add ``ids``, the tokens of each whole text. A null text counts as empty and has none.
 
     Texts of up to ``leaf_bytes`` are encoded where they lie. Of longer ones, equal texts are encoded once;
-    every row, repeated or not, comes back.
+    every row, repeated or not, comes back. A column ``ids`` is replaced, and an empty table stays empty.
     """
 
     @F.arrow_udf("array<int>")
@@ -185,6 +185,7 @@ def decode_ids(rows: DataFrame, vocabulary: Vocabulary, ids: str = "ids") -> Dat
     """Add ``decoded``, the text of each list of ids, special tokens included.
 
     A null list gives the empty text. Null and unknown ids are skipped, and broken characters become U+FFFD.
+    Every row comes back, a column ``decoded`` is replaced, and an empty table stays empty.
     """
 
     @F.arrow_udf("string")

@@ -167,7 +167,10 @@ def _epoch(examples: DataFrame, state: np.ndarray, features: Features, ftrl: Ftr
 
 
 def score_texts(docs: DataFrame, classifier: Classifier, text: str = "text") -> DataFrame:
-    """Add ``score``, the probability of label 1. A null or empty text is scored by the bias alone."""
+    """Add ``score``, the probability of label 1. A null or empty text is scored by the bias alone.
+
+    Every row comes back, repeated or not, a column ``score`` is replaced, and an empty table stays empty.
+    """
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:

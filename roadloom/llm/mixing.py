@@ -56,6 +56,7 @@ def plan_mix(
     The draw is a hash of the seed, id and source, so reruns agree and repeated rows draw alike; a row
     without an id draws by its size. Null is a source like any other. A null or negative size counts as 0,
     and a source without size or weight gets no copies.
+    The added columns replace their namesakes, and an empty table stays empty.
     """
     size = F.greatest(size.cast("long"), F.lit(0))
     draw = F.xxhash64(F.lit(seed), id_column, source, F.when(F.isnull(id_column), size))

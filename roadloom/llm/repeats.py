@@ -58,7 +58,8 @@ def remove_repeats(
 
     Every row comes back. A null text counts as empty, and a text under ``min_length`` bytes stays whole.
     Rows with equal ids, repeated rows among them, remove nothing from each other. A null id counts as
-    the largest. Repeats within one document stay.
+    the largest. Repeats within one document stay. The added columns replace their namesakes, and an empty
+    table stays empty.
     """
     if not 8 <= min_length <= bwt.MAX_LCP:
         raise ValueError(f"min_length must be from 8 to {bwt.MAX_LCP}")

@@ -91,6 +91,7 @@ def assign_shards(rows: DataFrame, n_shards: int, size: Column, group: Column, o
     that group outweighs an even share; the last shards may then stay empty, as they do when there are few
     groups. A null or negative size counts as 0. Rows that tie, repeated rows among them, get adjacent
     slots. A large group is sorted by many tasks, as long as ``order`` tells its rows apart.
+    The added columns replace their namesakes, and an empty table stays empty.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be positive")

@@ -1,12 +1,15 @@
 import math
 import random
+import re
 import zlib
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from roadloom.llm import queries
+from roadloom.llm import classifier, queries
 from roadloom.llm.classifier import Features, Ftrl, score_texts, train_classifier
 from tests.llm.support import bag, collected, frame, prose
 
@@ -53,6 +56,40 @@ def test_word_order_is_learned_whatever_the_partitioning(spark, limits):
     assert 0 < null == empty < 1
 
 
+def plain_vector(text):
+    """A text's features by their words instead of their hashes."""
+    words, previous = [], None
+    for word in re.findall(r"[^\W_]+|[!-/:-@\[-`{-~]+", text):
+        words.append("ditto mark" if word == previous else word)
+        previous = word if word.isalnum() else previous
+    counts = Counter([*words, *pairwise(words)])
+    return {"the bias": 1.0} | {ngram: math.sqrt(count / counts.total()) for ngram, count in counts.items()}
+
+
+def test_training_and_scores_equal_a_plain_version(spark, monkeypatch):
+    monkeypatch.setattr(classifier, "MIN_UPDATES", 1)
+    rng, ftrl, z, n = random.Random(7), Ftrl(), Counter(), Counter()
+    texts = [" ".join(rng.choices(["dog", "Dog", "bites", "é", "?!"], k=rng.randrange(9))) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+
+    def weight(feature):
+        excess = math.copysign(max(abs(z[feature]) - ftrl.l1, 0), z[feature])
+        return -excess / ((ftrl.beta + math.sqrt(n[feature])) / ftrl.alpha + ftrl.l2)
+
+    def score(text):
+        return 1 / (1 + math.exp(-sum(weight(feature) * value for feature, value in plain_vector(text).items())))
+
+    labelled = docs.where("doc_id < 40").selectExpr("*", "int(contains(text, 'dog')) AS good")
+    for _, text, label, _ in labelled.selectExpr("*", "xxhash64(doc_id, text) AS turn").orderBy("turn").collect() * 2:
+        error = score(text) - label
+        for feature, value in plain_vector(text).items():
+            gradient, grown = error * value, n[feature] + (error * value) ** 2
+            z[feature] += gradient - (math.sqrt(grown) - math.sqrt(n[feature])) / ftrl.alpha * weight(feature)
+            n[feature] = grown
+    found = score_texts(docs, train_classifier(docs, labelled, "good", epochs=2)).orderBy("doc_id").collect()
+    assert [row.score for row in found] == pytest.approx(list(map(score, texts)), abs=1e-5)
+
+
 def test_no_examples_and_no_documents(spark):
     model = train_classifier(frame(spark, []), spark.createDataFrame([], LABELS), "good", epochs=1)
     assert bag(collected(score_texts(frame(spark, [(1, "text")]), model)), "score") == [(0.5,)]

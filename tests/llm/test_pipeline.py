@@ -2,11 +2,12 @@ import random
 from collections import Counter
 
 import pyarrow as pa
+import pytest
 
 import corpus_pipeline
 from roadloom.llm import queries
 from roadloom.workspace import materialize
-from tests.llm.support import bag, prose
+from tests.llm.support import bag, collected, frame, prose
 from tests.support.tables import write_rows
 
 
@@ -44,6 +45,26 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert bag(zip([row.doc_id for row in tokenized], decoded)) == bag(mixed, "doc_id", "text")
 
 
+@pytest.mark.parametrize(
+    "name, expected",
+    [
+        ("quality_rules", [3, 3, 4, None]),
+        ("near_duplicates", [1, 2, 3, 4, None]),
+        ("repeated_passages", [1, 2, 3, 3, 4, None]),
+        ("source_mix", [1, 2, 3, 3, 4, None]),
+        ("tokens", [1, 2, 3, 3, 4, None]),
+    ],
+)
+def test_each_stage_takes_odd_rows_and_further_columns(spark, name, expected):
+    rng = random.Random(13)
+    twice, long_text, without_id = (prose(rng, n_words, common=["ta", "on"]) for n_words in (80, 40_000, 80))
+    texts = [(1, None), (2, ""), (3, twice), (3, twice), (4, long_text), (None, without_id)]
+    docs = frame(spark, [(doc, text, None, None, None) for doc, text in texts], queries.TABLES["documents"])
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "")
+    found = Counter(row["doc_id"] for row in (result.collect() if name == "tokens" else collected(result)))
+    assert Counter(expected) <= found <= Counter(expected * (2 if name == "source_mix" else 1))
+
+
 def test_no_documents(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_documents(tmp_path, []))
     assert result.columns == ["doc_id", "lang", "source", "n_tokens", "ids"] and result.count() == 0

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from roadloom.llm import queries
 from roadloom.llm.sharding import assign_shards, write_shards
 from tests.llm.support import bag, collected, frame
+from tests.support.tables import write_rows
 
 SIZED = "doc_id bigint, unit int, size bigint"
 
@@ -67,3 +68,12 @@ def test_query_on_the_given_documents(spark, larger):
     assert len({(texts[row.doc_id], row.shard) for row in found}) == len(set(texts.values()))
     sizes = [sum(row.size for row in found if row.shard == shard) for shard in range(8)]
     assert max(sizes) < 1.1 * min(sizes)
+
+
+def test_the_query_takes_null_empty_and_very_long_texts(spark, tmp_path):
+    texts = [None, "", "é" * 2_000_000, "same", "same"]
+    docs = [{"doc_id": number, "text": text} for number, text in enumerate(texts)]
+    write_rows(tmp_path / "documents.parquet", queries.TABLES["documents"], docs)
+    found = queries.balanced_shards(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.size for row in found] == [1, 1, 4_000_001, 5, 5] and found[3].shard == found[4].shard
+    assert [row.shard for row in found].count(found[2].shard) == 1
