@@ -1,7 +1,8 @@
 """From raw documents to a tokenized training mix, in five stages.
 
 Each stage takes ``(spark, docs, data_dir)`` and works on all that the stage before it kept. All but the
-last return the columns of ``documents``.
+last return the columns of ``documents``, and pass any further ones on unchanged, whatever their names. Texts
+are taken whole, however long, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -20,27 +21,43 @@ from roadloom.workspace import materialize
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that are short, repetitive or unlike their language's prose."""
+    """Drop the documents that are short, repetitive or unlike their language's prose.
+
+    Null and empty texts go. A null id, language or source is no fault, and repeated rows share their verdict.
+    """
     return drop_low_quality(docs)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates.
+
+    Of repeated rows one stays, and a null id comes last. Texts that are null or have no word all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut out the passages that an earlier document has too. A document that loses all its words goes."""
+    """Cut out the passages that an earlier document has too. A document that loses all its words goes.
+
+    A null id counts as the last. Rows with equal ids, repeated ones among them, cut nothing from each other.
+    Null and empty texts stay as they are.
+    """
     return drop_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat and sample the documents so that each source has its share of the words."""
+    """Repeat and sample the documents so that each source has its share of the words.
+
+    Null is a source like any other, and null and empty texts have no words. Repeated rows are taken alike.
+    """
     return mix_sources(docs, size=word_count("text"), **MIX)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One row per document of the mix, copies included, with its token ``ids`` in place of the text."""
+    """One row per document of the mix, copies included, with its token ``ids`` in place of the text.
+
+    Null and empty texts have no tokens, other nulls stay, and further columns are left behind.
+    """
     encoded = encode_texts(docs, load_vocabulary())
     return encoded.select("doc_id", "lang", "source", F.size("ids").cast("long").alias("n_tokens"), "ids")
 
