@@ -99,7 +99,8 @@ def diff_ways(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def differing(images: DataFrame) -> DataFrame:
     """The rows whose old and new line differ in any point, or whose old and new tags differ as sets."""
-    return images.where(~(F.expr("old_geometry <=> new_geometry") & tag_set("old_tags").eqNullSafe(tag_set("new_tags"))))
+    same_tags = tag_set("old_tags").eqNullSafe(tag_set("new_tags"))
+    return images.where(~(F.expr("old_geometry <=> new_geometry") & same_tags))
 
 
 def edit_windows(log: DataFrame, margin: float) -> DataFrame:

@@ -58,7 +58,9 @@ def stage_graph(
             lambda: store.write("junctions", junctions, PLACE_OF_POINT),
         )
 
-    together(spark, stage_topology, lambda: store.write("ways", ways, BY_WAY), lambda: store.write("lines", lines, BLOCK))
+    together(
+        spark, stage_topology, lambda: store.write("ways", ways, BY_WAY), lambda: store.write("lines", lines, BLOCK)
+    )
     if feed:
         feed_all_edges(store)
 

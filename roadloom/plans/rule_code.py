@@ -148,7 +148,7 @@ def _checksum(rows: DataFrame) -> str:
 
 
 def _recipe(value: Any) -> tuple[Callable, tuple] | None:
-    """How to make a UDF or a cached function, which cannot be copied, from the plain function. The cache is left off."""
+    """UDFs and caches cannot be copied. A UDF is made anew from its plain function, and a cache is left off."""
     udf = vars(value).get("_unwrapped") if isinstance(value, FunctionType) else value
     if isinstance(udf, UserDefinedFunction):
         return _make_udf, (udf.func, udf.returnType.simpleString(), udf.evalType, udf.deterministic)

@@ -115,7 +115,7 @@ def replace_stored_rule(spark: SparkSession, data_dir: str, output: str | None =
     return both.select("osm_id", "seg_no", "op", "ends.*", "old_speed_kmh", "old_cost", "new_speed_kmh", "new_cost")
 
 
-def live_graph_windows(spark: SparkSession, data_dir: str, output: str | None = None, margin: float = 50.0) -> DataFrame:
+def live_graph_windows(spark: SparkSession, data_dir: str, output: str | None = None, margin: float = 50) -> DataFrame:
     """Store and refresh the graph, and serve the surroundings of every edit straight from its edges."""
     log = _log(spark, data_dir)
     store = refresh_graph(build_graph(_roads(spark, data_dir), output), log)

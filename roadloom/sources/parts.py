@@ -50,7 +50,8 @@ class Part:
         if blocks is None or not self.has_ranges:
             return [folder]
         wanted, ranges = sorted(blocks), json.loads(_ranges_file(spark, folder).read_text())
-        return [f"{folder}/{file}" for file, low, high in ranges if bisect_left(wanted, low) < bisect_right(wanted, high)]
+        files = [file for file, low, high in ranges if bisect_left(wanted, low) < bisect_right(wanted, high)]
+        return [f"{folder}/{file}" for file in files]
 
 
 @dataclass(frozen=True)
@@ -109,7 +110,8 @@ class Scan:
         return (rows.hint("merge") if in_one_task else rows).drop(PART, GONE)
 
     def retractions(self) -> DataFrame:
-        return self._read([part for part in self._parts if part.n_retracted]).where(GONE).select(*self._table.keys, PART)
+        retracting = [part for part in self._parts if part.n_retracted]
+        return self._read(retracting).where(GONE).select(*self._table.keys, PART)
 
     def is_small(self) -> bool:
         paths = [path for own in self._paths.values() for path in own]

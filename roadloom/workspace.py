@@ -92,7 +92,7 @@ def measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any
 
 
 def settled(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Like ``measured``, but a table that turns out tiny is one partition, which groups and windows need not shuffle."""
+    """Like ``measured``, but a tiny table is one partition, which groups and windows need not shuffle."""
     path = scratch_folder(rows.sparkSession, "table")
     rows, totals = _stored_at(path, rows, measures)
     return rows.coalesce(1) if fits_one_task(SharedPath(rows.sparkSession, path).size()) else rows, totals

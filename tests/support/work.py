@@ -20,4 +20,5 @@ def work_of(spark):
     known = [number for number in {number for job in jobs for number in job.stageIds} if tracker.getStageInfo(number)]
     stages = [records.lastStageAttempt(number) for number in known]
     work.jobs = len(jobs)
-    work.read, work.written = sum(stage.inputRecords() for stage in stages), sum(stage.outputRecords() for stage in stages)
+    work.read = sum(stage.inputRecords() for stage in stages)
+    work.written = sum(stage.outputRecords() for stage in stages)
