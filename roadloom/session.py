@@ -12,8 +12,9 @@ SETTINGS = {
     # Streams and graph passes run the same plans again and again; keep their generated code.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.artifact.isolation.enabled": "false",
-    # Small updates spend much of their time on describing their plans, to no one.
+    # Small updates would spend much of their time on describing plans and inspecting closures.
     "spark.sql.ui.explainMode": "simple",
+    "spark.sql.execution.usePartitionEvaluator": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
