@@ -68,6 +68,7 @@ OPTIONS = {
     "batch-by": dict(help="SQL for the period that is one batch of the edge feed, such as to_date(arrived_at)"),
     "open-periods": dict(type=int, default=1, help="how many of the newest periods wait for more rows"),
     "keep-releases": dict(type=int, default=retention.KEPT_RELEASES, help="how many releases stay readable"),
+    "as-of-seq": dict(type=int, help="the last write that the table holds; later updates skip all up to it"),
     "new-rule": dict(type=pkgutil.resolve_name, required=True, help="edge rule, as module:name"),
     "windows": dict(required=True, help="Parquet table of window_id, xmin, ymin, xmax, ymax"),
     "save": dict(help="new folder for the result as Parquet; without it, show some rows"),
@@ -126,7 +127,8 @@ def _update(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _resync(spark: SparkSession, args: argparse.Namespace) -> None:
     """Catch a stored graph up with a newer table of road lines, keeping the ids of all that is unchanged."""
-    _describe(resync.resync_graph(Store(spark, args.state), spark.read.schema(schemas.WAYS).parquet(args.ways)))
+    snapshot = spark.read.schema(schemas.WAYS).parquet(args.ways)
+    _describe(resync.resync_graph(Store(spark, args.state), snapshot, args.as_of_seq))
 
 
 def _replace_rule(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -243,7 +245,7 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], int | Non
     "build": (_build, "ways output split rule feed"),
     "refresh": (_refresh, "log state mode rule"),
     "update": (_update, "records state mode rule"),
-    "resync": (_resync, "ways state"),
+    "resync": (_resync, "ways state as-of-seq"),
     "replace-rule": (_replace_rule, "state new-rule"),
     "maintain": (_maintain, "stream state interval files-per-batch mode rule batch-by open-periods keep-releases"),
     "close": (_close, "state"),

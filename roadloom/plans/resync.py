@@ -20,11 +20,12 @@ from roadloom.workspace import settled, together
 _REPORT = "osm_id bigint, op string, old_edges bigint, new_edges bigint"
 
 
-def resync_graph(store: Store, snapshot: DataFrame) -> Store:
+def resync_graph(store: Store, snapshot: DataFrame, as_of_seq: int | None = None) -> Store:
     """Make a stored graph equal to a build of ``snapshot``, which has one row ``osm_id, geometry, tags`` per way.
 
     The differences are added to the log ``way_changes`` and published with the graph. Without any, nothing
-    is published. An updatable import is refused, because its nodes would no longer fit its ways.
+    is written. If the snapshot holds all writes up to ``as_of_seq``, later updates skip those, so that a lost
+    one that turns up after all cannot undo it. An updatable import is refused: its nodes would no longer fit.
     """
     if "nodes" in store:
         raise ValueError(f"the ways of {store.folder} rest on its nodes; import a newer extract instead")
@@ -37,7 +38,9 @@ def resync_graph(store: Store, snapshot: DataFrame) -> Store:
             store.notes["batch_no"] = next_batch(store)
             refresh = partial(stage_refresh, store, StoredGraph(store, log.select("osm_id")), log, mode, rule)
             together(store.spark, refresh, partial(store.append, "way_changes", log))
-        return totals["n"] > 0
+        if moves_on := as_of_seq not in (None, store.notes.get("resynced_to")):
+            store.notes["resynced_to"] = as_of_seq
+        return totals["n"] > 0 or moves_on
 
     return store.update(stage)
 

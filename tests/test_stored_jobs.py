@@ -146,6 +146,12 @@ def test_a_resync_equals_a_build_keeps_ids_and_is_done_once(spark, awkward, tmp_
     assert_same_rows(rows_of(spark.read.parquet(folder)), rows_of(after.read("edges")))
 
 
+def test_a_write_that_a_snapshot_has_overtaken_is_skipped(spark):
+    store = resync_graph(build_graph(ways_frame(spark, STREET), None), ways_frame(spark, STREET), as_of_seq=5)
+    assert updates.refresh_graph(Store(spark, store.folder), side_road(spark, seq=5)).release == store.release
+    assert updates.refresh_graph(store, side_road(spark, seq=6)).read("edges").count() == 3
+
+
 def test_stored_costs_and_relinked_edges_can_be_read_back(spark, awkward, tmp_path):
     network.speed_cost_edges(spark, awkward.folder, str(tmp_path))
     corrections = rows_of(network.relink_edge_ends(spark, awkward.folder, str(tmp_path)))
