@@ -102,6 +102,10 @@ class Shapes:
         """One row per shape and cell that it touches. One that has more than ``most_cells`` lies in the ``POOL``."""
         return self._cover(size, None, most_cells)
 
+    def cells(self) -> DataFrame:
+        """The cell of ``CELL_SIZE`` for each row on the grid. A shape that would overflow a footprint is pooled."""
+        return self.on_grid(CELL_SIZE, FOOTPRINT_CELLS).rows.select(*CELL)
+
     def refined(self, size: float, fanout: int = FANOUT) -> Shapes:
         """Move rows from a grid that is ``fanout`` times coarser to the cells of ``size`` inside their own cell."""
         return self._cover(size, fanout)
@@ -149,8 +153,7 @@ class Footprint(NamedTuple):
     @classmethod
     def of(cls, shapes: Shapes) -> Footprint | None:
         """None if the shapes touch more than ``FOOTPRINT_CELLS``."""
-        placed = shapes.on_grid(CELL_SIZE, FOOTPRINT_CELLS).rows
-        loads = {(x, y): n for x, y, n in placed.groupBy(*CELL).count().take(FOOTPRINT_CELLS + 1)}
+        loads = {(x, y): n for x, y, n in shapes.cells().groupBy(*CELL).count().take(FOOTPRINT_CELLS + 1)}
         if len(loads) > FOOTPRINT_CELLS or (POOL, POOL) in loads:
             return None
         return cls(list(loads), sum(loads.values()), max(loads.values(), default=0))

@@ -8,33 +8,34 @@ therefore lie in four tiles of each size, whatever their ids and however long th
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from dataclasses import dataclass
 from itertools import product
 
 from pyspark.sql import DataFrame
 
-from roadloom.operators.grid import CELL_SIZE, REACH, cell_index
+from roadloom.operators.grid import CELL, CELL_SIZE, POOL, REACH, Footprint, Shapes, cell_index
+from roadloom.workspace import measured, settled
 
 # A tile is two to these powers grid cells wide. The last holds the whole map.
 LEVELS = (2, 5, 8, 11, 25)
 _ORIGIN = int(REACH / CELL_SIZE)
 _LEVEL_BITS = 56
 
-Cells = Iterable[tuple[int, int]]
+# Where the points and the lines lie that can touch a cell: a level, and how many tiles to the left and down.
+Homes = list[tuple[int, int, int]]
+POINT_HOMES, LINE_HOMES = [(LEVELS[0], 0, 0)], list(product(LEVELS, (0, 1), (0, 1)))
 
 
-def _place_sql(level: int | str, cell_x: str, cell_y: str) -> str:
+def _place(level: int, cell_x: int, cell_y: int) -> int:
     """Reading binary digits as base four puts a zero between every two bits."""
-    x, y = (f"bigint(conv(bin(shiftright({cell} + {_ORIGIN}, {level})), 4, 10))" for cell in (cell_x, cell_y))
-    return f"shiftleft(bigint({level}), {_LEVEL_BITS}) + {x} + 2 * {y}"
-
-
-def _place(level: int, tile_x: int, tile_y: int) -> int:
-    return (level << _LEVEL_BITS) + int(f"{tile_x:b}", 4) + 2 * int(f"{tile_y:b}", 4)
+    x, y = (int(f"{max(cell + _ORIGIN, 0) >> level:b}", 4) for cell in (cell_x, cell_y))
+    return (level << _LEVEL_BITS) + x + 2 * y
 
 
-def _tiles(cells: Cells, level: int) -> set[tuple[int, int]]:
-    return {((x + _ORIGIN) >> level, (y + _ORIGIN) >> level) for x, y in cells}
+def _place_sql(level: int | str, cell_x: str, cell_y: str) -> str:
+    tiles = (f"shiftright(greatest({cell} + {_ORIGIN}, 0), {level})" for cell in (cell_x, cell_y))
+    x, y = (f"bigint(conv(bin({tile}), 4, 10))" for tile in tiles)
+    return f"shiftleft(bigint({level}), {_LEVEL_BITS}) + {x} + 2 * {y}"
 
 
 PLACE_OF_POINT = _place_sql(LEVELS[0], cell_index("x", CELL_SIZE), cell_index("y", CELL_SIZE))
@@ -51,15 +52,30 @@ def with_place(lines: DataFrame, name: str) -> DataFrame:
     return sized.selectExpr(*lines.columns, f"{_place_sql('_level', '_xmin', '_ymin')} AS {name}")
 
 
-def places_of_points(cells: Cells) -> set[int]:
-    """The places of all points in some grid cells."""
-    return {_place(LEVELS[0], *tile) for tile in _tiles(cells, LEVELS[0])}
-
-
-def places_of_lines(cells: Cells) -> set[int]:
-    """The places of all lines whose boxes can reach into some grid cells."""
-    return {
-        _place(level, max(x - left, 0), max(y - down, 0))
-        for level in LEVELS
-        for (x, y), left, down in product(_tiles(cells, level), (0, 1), (0, 1))
-    }
+@dataclass(frozen=True)
+class Area:
+    """The part of the map that some shapes touch, with their footprint if that is small."""
+
+    shapes: Shapes
+    footprint: Footprint | None
+
+    @classmethod
+    def of(cls, shapes: Shapes) -> Area:
+        return cls(shapes, Footprint.of(shapes))
+
+    def few_places(self, homes: Homes, most: int) -> set[int] | None:
+        """The places of all that can touch the area, if the footprint tells them and they are at ``most`` so many."""
+        if self.footprint is None:
+            return None
+        corners = {n: {(x >> n << n, y >> n << n) for x, y in self.footprint.cells} for n in LEVELS}
+        places = {_place(n, x - (left << n), y - (down << n)) for n, left, down in homes for x, y in corners[n]}
+        return places if len(places) <= most else None
+
+    def all_places(self, homes: Homes) -> DataFrame | None:
+        """The same places as a table of any size, or None if one shape alone covers a large part of the map."""
+        cells, found = measured(self.shapes.cells().distinct(), vast=f"bool_or(cell_x = {POOL})")
+        if found["vast"]:
+            return None
+        around = cells.selectExpr(*CELL, f"inline(array({', '.join(map(str, homes))})) AS (n, left, down)")
+        place = _place_sql("n", "cell_x - shiftleft(left, n)", "cell_y - shiftleft(down, n)")
+        return settled(around.selectExpr(f"{place} AS place").distinct())[0]

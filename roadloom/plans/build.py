@@ -44,22 +44,18 @@ def stage_graph(
 ) -> None:
     """Write and check the graph of some ways, leaving it to the caller to publish.
 
-    Each table is sorted into the store while the next is being computed.
+    The other tables are sorted into the store while the edges are being cut.
     """
-    spark, rule = store.spark, rule and record_rule(store, rule)
+    rule = rule and record_rule(store, rule)
     lines = materialize(placed(clean_lines(ways)))
-
-    def stage_topology() -> None:
-        junctions, ids = measured(build_junctions(lines), last="coalesce(max(vertex_id), 0)")
-        store.notes.update(split=split, next_vertex_id=ids["last"] + 1, next_edge_id=1)
-        together(
-            spark,
-            lambda: _stage_all_edges(store, lines, junctions, rule) if rule else require_sound(junctions),
-            lambda: store.write("junctions", junctions, PLACE_OF_POINT),
-        )
-
+    junctions, ids = measured(build_junctions(lines), last="coalesce(max(vertex_id), 0)")
+    store.notes.update(split=split, next_vertex_id=ids["last"] + 1, next_edge_id=1)
     together(
-        spark, stage_topology, lambda: store.write("ways", ways, BY_WAY), lambda: store.write("lines", lines, BLOCK)
+        store.spark,
+        lambda: _stage_all_edges(store, lines, junctions, rule) if rule else require_sound(junctions),
+        lambda: store.write("ways", ways, BY_WAY),
+        lambda: store.write("lines", lines, BLOCK),
+        lambda: store.write("junctions", junctions, PLACE_OF_POINT),
     )
     if feed:
         feed_all_edges(store)

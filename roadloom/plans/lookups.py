@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadloom.operators.edges import BOX_COLUMNS, select_edges
-from roadloom.operators.grid import Footprint, Shapes, spatial_join
-from roadloom.operators.tiles import places_of_lines
-from roadloom.plans.stored import StoredGraph
+from roadloom.operators.edges import BOX_COLUMNS
+from roadloom.operators.grid import Shapes, spatial_join
+from roadloom.operators.tiles import Area
+from roadloom.plans.stored import StoredGraph, read_around
 from roadloom.sources.store import Store
 from roadloom.workspace import settled
 
@@ -21,19 +21,17 @@ def edges_in_windows(store: Store, windows: DataFrame) -> DataFrame:
     """``window_id`` and the columns of each edge whose box overlaps that window, borders included.
 
     ``windows`` has ``window_id, xmin, ymin, xmax, ymax``. One whose bounds are null, NaN or reversed is empty.
-    Only the places around the windows are read; if those are very many, the box around them all.
+    Only the edges at the places around the windows are compared with them.
     """
     if not set(BOX_COLUMNS) <= set(store.read("edges").columns):
         raise ValueError(f"the edges of {store.folder} have no boxes, because their rule keeps no line as geometry")
     box = F.struct(*[F.col(name).cast("double").alias(name) for name in BOX_COLUMNS])
     proper = windows.where("xmin <= xmax AND ymin <= ymax AND NOT isnan(xmax) AND NOT isnan(ymax)")
-    extremes = {name: f"coalesce({name[1:]}(_window.{name}), 0)" for name in BOX_COLUMNS}
-    windows, hull = settled(proper.select("window_id", box.alias("_window")), **extremes)
-    wanted = Shapes.boxes(windows, "_window")
-    area = Footprint.of(wanted)
-    edges = store.read_blocks("edges", area and places_of_lines(area.cells))
-    nearby = select_edges(edges, tuple(hull[name] for name in BOX_COLUMNS)).withColumn("_box", box)
-    return spatial_join(Shapes.boxes(nearby, "_box"), wanted, known=area).select("window_id", *edges.columns)
+    windows, _ = settled(proper.select("window_id", box.alias("_window")))
+    area = Area.of(Shapes.boxes(windows, "_window"))
+    edges = read_around(store, "edges", area)
+    boxes = Shapes.boxes(edges.withColumn("_box", box), "_box")
+    return spatial_join(boxes, area.shapes, known=area.footprint).select("window_id", *edges.columns)
 
 
 def edges_of_ways(store: Store, way_ids: DataFrame) -> DataFrame:

@@ -13,14 +13,13 @@ from roadloom.operators import tiles
 from roadloom.operators.assembly import mapped_ways
 from roadloom.operators.changes import new_versions
 from roadloom.operators.elements import ElementUpdate, node_uses
-from roadloom.operators.grid import Footprint
 from roadloom.operators.lines import clean_lines
 from roadloom.operators.refresh import BEFORE, CURRENT, EdgeUpdate
 from roadloom.operators.skew import one_per_key
 from roadloom.sources.mapping import Mapping
-from roadloom.sources.parts import BLOCK
+from roadloom.sources.parts import BLOCK, MAX_BLOCKS
 from roadloom.sources.store import Store
-from roadloom.workspace import together
+from roadloom.workspace import materialize, together
 
 # Elements drawn together get neighbouring ids, so runs of ids share a block.
 BY_WAY, BY_NODE = "shiftright(osm_id, 8)", "shiftright(node_id, 8)"
@@ -41,6 +40,18 @@ def at_places(edges: DataFrame, keys: DataFrame) -> DataFrame:
     return edges.join(keys, "osm_id", "left").select(*[edges[f"`{name}`"] for name in edges.columns], BLOCK)
 
 
+def read_around(store: Store, name: str, area: tiles.Area) -> DataFrame:
+    """At least the ``lines``, ``junctions`` or ``edges`` that touch an area.
+
+    A few places are pushed into the scan. Many are joined with it once, so that only the area goes any further.
+    """
+    homes = tiles.POINT_HOMES if name == "junctions" else tiles.LINE_HOMES
+    if (few := area.few_places(homes, MAX_BLOCKS)) is not None:
+        return store.read_blocks(name, few)
+    places = area.all_places(homes)
+    return store.read(name) if places is None else materialize(store.lookup(name, places.toDF(BLOCK)))
+
+
 class StoredGraph:
     """The ``Graph`` that a store holds at this moment, for a change to the ways ``way_ids``.
 
@@ -56,11 +67,11 @@ class StoredGraph:
     def ways_named(self, ids: DataFrame) -> DataFrame:
         return clean_lines(self._before.read_blocks("ways", self.way_blocks).join(ids, "osm_id", "left_semi"))
 
-    def ways_around(self, area: Footprint | None) -> DataFrame:
-        return self._before.read_blocks("lines", area and tiles.places_of_lines(area.cells))
+    def ways_around(self, area: tiles.Area) -> DataFrame:
+        return read_around(self._before, "lines", area)
 
-    def junctions_around(self, area: Footprint | None) -> DataFrame:
-        return self._before.read_blocks("junctions", area and tiles.places_of_points(area.cells))
+    def junctions_around(self, area: tiles.Area) -> DataFrame:
+        return read_around(self._before, "junctions", area)
 
     def edges_of(self, lines: DataFrame) -> DataFrame:
         """The edges that were cut from these clean lines."""

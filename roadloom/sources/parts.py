@@ -29,6 +29,8 @@ GROUP_ROWS = 1 << 10
 FILE_ROWS = 1 << 18
 # This many parts are folded once the later ones weigh as much as the first, which keeps rewriting logarithmic.
 FOLDED_PARTS = 8
+# The most blocks in a filter. More are found by a join.
+MAX_BLOCKS = 1 << 15
 # One task reads up to this many blocks, provided that their files are as few and small as this.
 FEW_BLOCKS, FEW_FILES, FEW_BYTES = 64, 32, 128 << 20
 
@@ -74,7 +76,7 @@ class Table:
     @property
     def most_useful_blocks(self) -> int:
         """A filter on more blocks than this would cost more to plan than it is likely to save."""
-        return min(4 * (self.n_rows // GROUP_ROWS), 1 << 15) if self.by else 0
+        return min(4 * (self.n_rows // GROUP_ROWS), MAX_BLOCKS) if self.by else 0
 
     def first_to_fold(self) -> int | None:
         """From which part on the table is due to be rewritten, if at all."""

@@ -73,13 +73,15 @@ class Store:
         table = self._table(name)
         if not table.most_useful_blocks:
             return None
-        blocks = _typed_like(table, keys).selectExpr(table.by).dropna().distinct().take(table.most_useful_blocks + 1)
+        numbered = keys.select(BLOCK) if BLOCK in keys.columns else _typed_like(table, keys).selectExpr(table.by)
+        blocks = numbered.dropna().distinct().take(table.most_useful_blocks + 1)
         return {block for (block,) in blocks} if len(blocks) <= table.most_useful_blocks else None
 
     def lookup(self, name: str, keys: DataFrame) -> DataFrame:
-        """The rows that match a row of ``keys`` on all its columns."""
-        rows = self.read_blocks(name, self.blocks_of(name, keys))
-        return rows.join(keys, keys.drop(BLOCK).columns, "left_semi")
+        """The rows that match a row of ``keys`` on all its columns, among which may be ``BLOCK`` itself."""
+        scan = self._scan(name, self.blocks_of(name, keys))
+        rows = scan.rows(in_one_task=scan.is_small())
+        return rows.join(keys, [rows[key] == keys[key] for key in keys.columns], "left_semi").drop(BLOCK)
 
     def snapshot(self) -> Store:
         """This view as it is now, for reading while it is being changed."""
@@ -205,7 +207,7 @@ class Store:
 def _typed_like(table: Table, keys: DataFrame) -> DataFrame:
     """Equal numbers of different types have different hashes."""
     stored = StructType.fromJson(table.schema)
-    return keys.selectExpr(*[f"CAST({key} AS {stored[key].dataType.simpleString()}) AS {key}" for key in keys.columns])
+    return keys.select(*[keys[key].cast(stored[key].dataType.simpleString()) for key in keys.columns])
 
 
 def _widened(table: Table, rows: DataFrame) -> Table:

@@ -6,6 +6,7 @@ import pytest
 from roadloom import workspace
 from roadloom.graph import peeling, regions
 from roadloom.operators import grid, ordering, skew
+from roadloom.plans import stored
 from roadloom.queries.catalog import all_queries
 from roadloom.routing import relaxation, search
 from roadloom.session import get_session
@@ -19,6 +20,8 @@ TIGHT_LIMITS = [
     (skew, "SLICE_ROWS", 3),
     (skew, "BROADCAST_ROWS", 3),
     (grid, "CROWD", 40),
+    (grid, "FOOTPRINT_CELLS", 5000),
+    (stored, "MAX_BLOCKS", 40),
     (regions, "MIN_REGION_ROWS", 16),
     (regions, "REGION_ROWS", 160),
     (search, "MAX_LABELS_PER_TASK", 100),

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 
 @contextmanager
 def work_of(spark):
-    """After the block, has the ``jobs`` that it ran and the rows that they have ``read`` and ``written``."""
+    """After the block, has the ``jobs`` that it ran and the rows that they ``read``, ``shuffled`` and have ``written``."""
     context, group, work = spark.sparkContext, uuid.uuid4().hex, SimpleNamespace()
     context.setJobGroup(group, "measured")
     try:
@@ -21,4 +21,5 @@ def work_of(spark):
     stages = [records.lastStageAttempt(number) for number in known]
     work.jobs = len(jobs)
     work.read = sum(stage.inputRecords() for stage in stages)
+    work.shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
     work.written = sum(stage.outputRecords() for stage in stages)
