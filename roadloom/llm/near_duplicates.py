@@ -27,7 +27,7 @@ from roadloom.llm.components import connected_components
 from roadloom.llm.fingerprints import find_shared
 from roadloom.llm.frames import text_digest, total_bytes, unwrap, whole_text, wrap
 from roadloom.llm.sketches import Similarity, folded_sketches
-from roadloom.operators.skew import join_summary, one_per_key, sized
+from roadloom.operators.skew import join_many_to_many, join_summary, one_per_key, sized
 from roadloom.workspace import counted, materialize, measured, parallelism
 
 # A tile holds two blocks of about this many shingles. A set counts as SET_WEIGHT more than it has.
@@ -48,7 +48,7 @@ def similar_groups(
 
     A null text and a text without words have no shingles and link with nothing. Rows are judged by their
     text alone, so repeated rows link, and rows that merely share an id do not. A null id is never the
-    least, unless its group has no other.
+    least, unless its group has no other. Other columns are ignored, and an empty table gives no rows.
     """
     members, groups = _find_groups(docs, id_column, text, similarity)
     linked = members.join(groups, "digest", "left")
@@ -142,8 +142,10 @@ def _likely_pairs(postings: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    for end in "ba":
-        pairs = pairs.join(sets.selectExpr(f"node AS {end}", f"shingles AS in_{end}").hint("merge"), end)
+    """The similar ones among some pairs. All near copies of a text choose the same ``b``, so that key is salted."""
+    pivots = sets.selectExpr("node AS b", "shingles AS in_b")
+    pairs = join_many_to_many(materialize(pairs), pivots, ["b"], spread_by="a")
+    pairs = pairs.join(sets.selectExpr("node AS a", "shingles AS in_a").hint("merge"), "a")
     both_sizes = F.size("in_a").cast("long") + F.size("in_b")
     difference = both_sizes - 2 * F.size(F.array_intersect("in_a", "in_b"))
     return pairs.where(similarity.allows(difference, both_sizes)).select("a", "b")
@@ -186,8 +188,8 @@ def _open_tiles(postings: DataFrame, sets: DataFrame, components: DataFrame) ->
     return (
         sets.join(sized(placed, totals["n_sets"]), "node")
         .selectExpr("*", "explode(array_remove(sequence(0L, reach - 1), block)) AS other")
-        .selectExpr("node", "component", "shingles", f"{tile} AS tile", f"pmod({tile}, {n_tasks}) AS task")
-        .repartition(n_tasks, "task")
+        .selectExpr("node", "component", "shingles", f"{tile} AS tile", f"int(pmod({tile}, {n_tasks})) AS task")
+        .repartitionById(n_tasks, "task")
     )
 
 

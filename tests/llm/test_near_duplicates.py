@@ -5,10 +5,12 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from roadloom.llm import components, queries
+from roadloom.llm import components, near_duplicates, queries
 from roadloom.llm.near_duplicates import drop_near_duplicates, similar_groups
 from roadloom.llm.sketches import Similarity, folded_sketches
+from roadloom.operators.skew import join_many_to_many
 from tests.llm.support import bag, collected, frame, prose, rows_by_sql, words_of
 
 
@@ -110,3 +112,18 @@ def test_components_of_long_chains_and_hubs(spark, monkeypatch):
 def test_query_equals_its_sql(spark, given):
     found = queries.near_duplicate_groups(spark, given.folder).collect()
     assert bag(found) == bag(rows_by_sql(given, "near_duplicate_groups"))
+
+
+def test_the_near_copies_of_one_text_meet_it_in_many_tasks(spark, monkeypatch):
+    rng, joins = random.Random(9), []
+    text = prose(rng, 200)
+
+    def watched(*sides, **options):
+        joins.append(join_many_to_many(*sides, **options))
+        return joins[-1]
+
+    monkeypatch.setattr(near_duplicates, "join_many_to_many", watched)
+    groups = similar_groups(frame(spark, [(number, f"{text} w{number}") for number in range(3000)]))
+    assert groups.groupBy("component_id").count().collect() == [(0, 3000)]
+    per_task = [count for _, count in joins[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) >= 2999 and max(per_task) < sum(per_task) / 3
