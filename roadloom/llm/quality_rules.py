@@ -3,6 +3,10 @@
 A document's histograms of character classes and of common words are compared with a language's
 reference histograms by their Jensen-Shannon distance. Only SQL functions are used, and a document is
 judged within its row. Whole texts are shuffled only if there are more references than ``LEADING_LANGUAGES``.
+
+The *pooled* reference is the median of all languages over broader classes, in which scripts do not differ. It
+judges the texts of a language that has no reference, and it judges the references, so that junk under a label of
+its own does not become its own standard.
 """
 
 from __future__ import annotations
@@ -28,6 +32,10 @@ CHARACTER_CLASSES = {
     "digits": r"\p{N}",
     "prose punctuation": r"[\p{P}&&[^!#%&*/@\\_\[\]{}]]",
 }
+# The places in a histogram that make up each broad class, and its usual share in prose. In the pooled reference,
+# usual prose weighs as much as a language of so many texts, so that it prevails in a very small corpus.
+BROAD_CLASSES = {(0, 1, 3): 0.94, (2,): 0.025, (4,): 0.005, (5,): 0.028, (6,): 0.002}
+USUAL_WEIGHT = 100
 # The references of so many leading languages are written into the plan. All others are found by a join.
 LEADING_LANGUAGES = 16
 N_COMMON_WORDS = 16
@@ -124,20 +132,24 @@ def judge_quality(
       weigh most, on a tie the row's own. ``class_distance`` and ``word_distance`` are the distances.
 
     A null text counts as empty and fails the base rules. Rows that fail them have no reference. Nor do rows
-    of a language without one, which the base rules alone decide. Repeated rows get the same verdict.
+    of a language without a credible one; their ``class_distance`` from the pooled reference decides. Repeated
+    rows get the same verdict, the added columns replace their namesakes, and an empty table stays empty.
     """
     rows = wrap(docs, name=F.col(language).cast("string"), text=whole_text(text))
     return _judge(_with_class_counts(_with_base_rules(rows, rules)), references, rules)
 
 
 def _judge(rows: DataFrame, references: DataFrame, rules: QualityRules) -> DataFrame:
+    references, pooled = _credible(references, rules)
     rows = _with_reference(rows, references)
     share = "(size(short) - size(array_remove(short, word))) / n_words"
     rows = bind(rows, word_shares=f"transform(chosen.common_words, word -> {share})")
     class_shares = F.expr("transform(class_counts, n -> try_divide(n, n_chars))")
+    broad_shares = F.array(*[F.expr(f"try_divide({count}, n_chars)") for count in _broadly("class_counts")])
+    from_own = F.when(F.isnotnull("chosen"), _distance(class_shares, F.col("chosen.class_shares")))
     rows = bind(
         rows,
-        class_distance=_distance(class_shares, F.col("chosen.class_shares")),
+        class_distance=from_own.when(~F.col("base_failed"), _distance(broad_shares, pooled)),
         word_distance=_distance(_with_remainder("word_shares"), _with_remainder("chosen.word_shares")),
     )
 
@@ -147,11 +159,26 @@ def _judge(rows: DataFrame, references: DataFrame, rules: QualityRules) -> DataF
 
     classes_alike = within("class_distance", rules.max_class_distance, F.lit(len(CHARACTER_CLASSES)), "n_chars")
     words_alike = within("word_distance", rules.max_word_distance, F.size("word_shares"), "n_words")
-    kept = ~F.col("base_failed") & (F.isnull("chosen") | classes_alike & words_alike)
+    kept = ~F.col("base_failed") & classes_alike.eqNullSafe(True) & (F.isnull("chosen") | words_alike)
     verdicts = rows.withColumns({"kept": kept, "reference": F.col("chosen.name")})
     return unwrap(verdicts, *_MEASURES, "kept", "reference", "class_distance", "word_distance")
 
 
+def _broadly(histogram: str) -> list[str]:
+    """SQL for each of the ``BROAD_CLASSES`` of a histogram of character classes."""
+    return [" + ".join(f"{histogram}[{at}]" for at in places) for places in BROAD_CLASSES]
+
+
+def _credible(references: DataFrame, rules: QualityRules) -> tuple[DataFrame, Column]:
+    """The references that lie near the pooled one, and that."""
+    shares = _broadly("class_shares")
+    usual = references.sparkSession.sql(f"VALUES {USUAL_WEIGHT, *BROAD_CLASSES.values()}")
+    voices = references.selectExpr("n_documents", *[f"{sql} AS p{at}" for at, sql in enumerate(shares)]).union(usual)
+    weights = voices.select(*[F.expr(f"percentile({name}, 0.5, n_documents)") for name in voices.columns[1:]]).first()
+    pooled = F.lit([weight / sum(weights) for weight in weights])
+    return references.where(_distance(F.array(*map(F.expr, shares)), pooled) <= rules.max_class_distance), pooled
+
+
 def report_quality(
     docs: DataFrame, text: str = "text", language: str = "lang", rules: QualityRules = QualityRules()
 ) -> DataFrame:
@@ -170,7 +197,7 @@ def drop_low_quality(
 ) -> DataFrame:
     """The rows, unchanged, that ``judge_quality`` keeps under references learned from these same documents."""
     rows = wrap(docs, text=F.col(text), lang=F.col(language))
-    return unwrap(judge_quality(rows, learn_references(rows, rules=rules), rules=rules).where("kept"))
+    return unwrap(report_quality(rows, rules=rules).where("kept"))
 
 
 def _with_words(rows: DataFrame) -> DataFrame:

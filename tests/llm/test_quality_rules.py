@@ -111,6 +111,16 @@ def test_small_languages_are_recognised_under_a_missing_or_wrong_label(spark):
     assert bag(kept, "doc_id", "reference") == bag((n, f"l{n}") for n, _, _ in labelled + strays)
 
 
+@pytest.mark.parametrize("n_clean", [2, 12])
+def test_symbol_junk_is_rejected_under_any_label(spark, n_clean):
+    rng = random.Random(2)
+    clean = [(n, prose(rng, 200, common=COMMON["ka"]), "ka") for n in range(n_clean)]
+    clean += [(20, prose(rng, 200, "אבגדהוזח"), "uncased"), (21, prose(rng, 200, common=COMMON["ka"]), "KA")]
+    # Made-up junk, with enough of it under one label to make a reference.
+    junk = [(-1, prose(rng, 200, "#*$%&0123456789"), name) for name in ["ka", "KA", "it", None, *["xx"] * 6]]
+    assert bag(drop_low_quality(spark.createDataFrame(clean + junk, LABELLED)).collect()) == bag(clean)
+
+
 def test_the_report_equals_learning_and_then_judging(spark, rows):
     docs = frame(spark, rows, LABELLED)
     report, judged = report_quality(docs), judge_quality(docs, learn_references(docs)).drop("text")
