@@ -7,7 +7,7 @@ from types import SimpleNamespace
 
 @contextmanager
 def work_of(spark):
-    """After the block, has the ``jobs`` that it ran and the rows that they ``read``, ``shuffled`` and have ``written``."""
+    """After the block, has the number of its ``jobs`` and of the rows ``read``, ``shuffled`` and ``written``."""
     context, group, work = spark.sparkContext, uuid.uuid4().hex, SimpleNamespace()
     context.setJobGroup(group, "measured")
     try:
