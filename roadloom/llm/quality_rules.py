@@ -2,7 +2,7 @@
 
 A document's histograms of character classes and of common words are compared with a language's
 reference histograms by their Jensen-Shannon distance. Only SQL functions are used, and a document is
-judged within its row. Whole texts are shuffled only if there are more references than ``LEADING_LANGUAGES``.
+judged within its row. To judge them, texts are shuffled only if there are more references than ``LEADING_LANGUAGES``.
 
 The *pooled* reference is the median of all languages over broader classes, in which scripts do not differ. It
 judges the texts of a language that has no reference, and it judges the references, so that junk under a label of
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from roadloom.llm.frames import WHITE_SPACE, bind, quoted, text_digest, unwrap, whole_text, words_of, wrap
 from roadloom.operators.skew import one_per_key, sized
-from roadloom.workspace import materialize, measured
+from roadloom.workspace import counted, materialize, measured
 
 SYMBOL = "[#*$%&|<>]"
 # A character belongs to the first class that matches it, or else to a last class of symbols.
@@ -195,9 +195,15 @@ def report_quality(
 def drop_low_quality(
     docs: DataFrame, text: str = "text", language: str = "lang", rules: QualityRules = QualityRules()
 ) -> DataFrame:
-    """The rows, unchanged, that ``judge_quality`` keeps under references learned from these same documents."""
-    rows = wrap(docs, text=F.col(text), lang=F.col(language))
-    return unwrap(report_quality(rows, rules=rules).where("kept"))
+    """The rows, unchanged, that ``judge_quality`` keeps under references learned from these same documents.
+
+    Each text is measured once. Only the digests of the rejected ones are stored, and the rows are joined with those.
+    """
+    label = F.coalesce(text_digest(F.col(language).cast("string")), F.lit(b""))
+    rows = wrap(docs, text=F.col(text), lang=F.col(language), case=F.concat(text_digest(whole_text(text)), label))
+    verdicts = report_quality(rows.select("text", "lang", "case"), rules=rules)
+    rejected = sized(*counted(verdicts.where("NOT kept").select("case").distinct()))
+    return unwrap(rows.join(rejected, "case", "left_anti"))
 
 
 def _with_words(rows: DataFrame) -> DataFrame:
