@@ -15,11 +15,12 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from roadloom.llm import arrays
 from roadloom.llm.arrays import offsets_of, owners_of, ranges
 from roadloom.llm.frames import bound_batches, text_digest, unwrap, whole_text, wrap
-from roadloom.operators.skew import join_summary, one_per_key, sized
+from roadloom.operators.skew import join_summary, sized
 from roadloom.workspace import counted, materialize
 
 UNDETERMINED = "und"
@@ -28,6 +29,9 @@ UNSEEN = -7.0
 
 _WHOLE_WORD = 0
 _WORDS_AT_ONCE = 1 << 16
+_TOTALS = pa.list_(pa.float64())
+# A row is either a word that a text has ``n`` times, or the totals of the text's words that are held in memory.
+_PARTS = pa.schema(dict(digest=pa.binary(), feature=pa.int64(), word=pa.string(), n=pa.int64(), totals=_TOTALS))
 
 
 @dataclass(frozen=True)
@@ -198,49 +202,57 @@ def _sum_counts(words: pa.RecordBatch, rows: np.ndarray, hashes: np.ndarray, ord
 
 
 def _stored_gains(words: DataFrame, stored: DataFrame, max_order: int) -> DataFrame:
-    """``word, language, gain``: a word's own gain, or else the mean of its known n-grams of the highest order."""
+    """``feature, language, gain``: each word's own gain, or else the mean of its known n-grams of the highest order."""
 
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for points, starts, lengths, owners in _read_words(batch["word"]):
                 spelled = _Words.gather(points, starts, lengths)
-                whole = _hash_words(points, starts, lengths), np.arange(len(owners))
-                for level, (hashes, word) in enumerate([*map(spelled.ngrams, range(1, max_order + 1)), whole], 1):
-                    columns = [batch["word"].take(owners[word]), np.full(len(word), level), hashes.view(np.int64)]
-                    yield pa.record_batch(columns, names=["word", "level", "feature"])
+                for order in range(1, max_order + 1):
+                    hashes, word = spelled.ngrams(order)
+                    columns = [batch["feature"].take(owners[word]), np.full(len(word), order), hashes.view(np.int64)]
+                    yield pa.record_batch(columns, names=["whole", "level", "feature"])
 
-    parts = words.select("word").distinct().mapInArrow(features, "word string, level long, feature long")
+    unknown = words.select("feature", "word").distinct().join(stored, "feature", "left_anti")
     entries = stored.groupBy("feature").agg(F.collect_list(F.struct("language", "gain")).alias("entries"))
-    known = join_summary(parts, entries, "feature")
-    best = known.withColumn("rank", F.expr("rank() OVER (PARTITION BY word ORDER BY level DESC)")).where("rank = 1")
-    best = best.withColumn("n", F.expr("count(*) OVER (PARTITION BY word)")).selectExpr("word", "n", "inline(entries)")
-    return best.groupBy("word", "language").agg(_exact_sum("gain / n").alias("gain"))
+    known = join_summary(unknown.mapInArrow(ngrams, "whole long, level long, feature long"), entries, "feature")
+    best = known.withColumn("rank", F.expr("rank() OVER (PARTITION BY whole ORDER BY level DESC)")).where("rank = 1")
+    best = best.selectExpr("*", "count(*) OVER (PARTITION BY whole) AS n").selectExpr("whole", "n", "inline(entries)")
+    backed_off = best.groupBy(F.col("whole").alias("feature"), "language").agg(_exact_sum("gain / n").alias("gain"))
+    return stored.unionByName(backed_off)
 
 
 def _stored_likelihoods(texts: DataFrame, held: LanguageModel, stored: DataFrame) -> DataFrame:
-    """``digest, gains``: the log likelihoods of each distinct text, from the words ``held`` and those ``stored``."""
-    names = ["digest", "word", "language", "gain"]
+    """Per distinct text with a letter: ``digest``, the ``totals`` of its words ``held`` and the ``gains`` of the rest.
+
+    No text is shuffled, only each of its other words once, with a count. So ``gains`` is a sum over all ``copies``.
+    """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (batch.filter(_have_letters(batch["text"])) for batch in batches):
+            totals = np.zeros((len(batch), len(held.languages)))
             for points, starts, lengths, owners in _read_words(batch["text"]):
-                found = held.features.get_indexer(_hash_words(points, starts, lengths))
-                known, totals = found >= 0, np.zeros((len(batch), len(held.languages)))
+                hashes = _hash_words(points, starts, lengths)
+                found = held.features.get_indexer(hashes)
+                known, others = found >= 0, np.flatnonzero(found < 0)
                 held._add(totals, owners[known], found[known], np.ones(known.sum()))
-                rows, codes = np.nonzero(totals)
-                no_words = pa.nulls(len(rows), pa.string())
-                yield pa.record_batch([batch["digest"].take(rows), no_words, codes, totals[rows, codes]], names=names)
-                words = pa.array(_Words.gather(points, starts[~known], lengths[~known]).strings(), pa.string())
-                no_gains = [pa.nulls(len(words), kind) for kind in (pa.int64(), pa.float64())]
-                yield pa.record_batch([batch["digest"].take(owners[~known]), words, *no_gains], names=names)
-
-    schema = "digest binary, word string, language long, gain double"
-    parts = materialize(one_per_key(texts.select("digest", "text"), "digest").mapInArrow(split, schema))
-    words = parts.where("word IS NOT NULL").select("digest", "word")
-    joined = join_summary(words, _stored_gains(words, stored, held.max_order), "word")
-    totals = parts.where("word IS NULL").unionByName(joined).groupBy("digest", "language")
-    totals = totals.agg(_exact_sum("gain").alias("gain"))
-    return totals.groupBy("digest").agg(F.collect_list(F.struct("language", "gain")).alias("gains"))
+                keys = hashes[others] + owners[others].astype(np.uint64)
+                _, firsts, counts = np.unique(keys, return_index=True, return_counts=True)
+                others, counts = others[np.sort(firsts)], counts[np.argsort(firsts)]
+                words = _Words.gather(points, starts[others], lengths[others]).strings()
+                columns = [hashes[others].view(np.int64), words, counts, pa.nulls(len(others), _TOTALS)]
+                yield pa.record_batch([batch["digest"].take(owners[others]), *columns], _PARTS)
+            by_text = arrays.to_lists(totals.ravel(), np.arange(len(batch) + 1) * len(held.languages))
+            blanks = [pa.nulls(len(batch), kind) for kind in _PARTS.types[1:-1]]
+            yield pa.record_batch([batch["digest"], *blanks, by_text], _PARTS)
+
+    parts = materialize(texts.select("digest", "text").mapInArrow(split, from_arrow_schema(_PARTS)))
+    words = parts.where("feature IS NOT NULL")
+    joined = join_summary(words.drop("word", "totals"), _stored_gains(words, stored, held.max_order), "feature")
+    sums = joined.groupBy("digest", "language").agg(_exact_sum("gain * double(n)").alias("gain"))
+    gains = sums.groupBy("digest").agg(F.collect_list(F.struct("language", "gain")).alias("gains"))
+    by_text = parts.where("feature IS NULL").groupBy("digest")
+    return by_text.agg(F.expr("min(totals) AS totals"), F.expr("count(*) AS copies")).join(gains, "digest", "left")
 
 
 def _exact_sum(sql: str) -> Column:
@@ -252,20 +264,24 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     """Add ``lang_pred``, the likeliest language of the whole text, and ``score``, its probability.
 
     A null text, a text without a letter and any text under a model without languages get ``und`` and 0.
-    Ties, as for an unknown script, go to the language with the most training text.
+    Ties, as for an unknown script, go to the language with the most training text. Every row comes back, repeated
+    or not, the added columns replace their namesakes, and an empty table stays empty.
     """
-    held = replace(model, stored=None)
+    held, languages = replace(model, stored=None), model.languages
 
     @F.arrow_udf("lang_pred string, score double")
     def identify(texts: pa.Array) -> pa.Array:
-        return _likeliest(texts, held.log_likelihoods(texts), held.languages)
+        has_letter = _have_letters(texts)
+        return _likeliest(has_letter, held.log_likelihoods(texts)[has_letter], languages)
 
     @F.arrow_udf("lang_pred string, score double")
-    def identify_joined(texts: pa.Array, gains: pa.Array) -> pa.Array:
-        totals = np.zeros((len(texts), len(held.languages)))
+    def identify_joined(held_totals: pa.Array, gains: pa.Array, copies: pa.Array) -> pa.Array:
+        has_letter = copies.is_valid().to_numpy(zero_copy_only=False)
+        totals = arrays.flat_lists(held_totals)[0].reshape(has_letter.sum(), len(languages)).copy()
+        owners = owners_of(gains.value_lengths().fill_null(0).to_numpy()[has_letter])
         codes, values = (field.to_numpy() for field in gains.flatten().flatten())
-        totals[owners_of(gains.value_lengths().fill_null(0).to_numpy()), codes] = values
-        return _likeliest(texts, totals, held.languages)
+        totals[owners, codes] += values / copies.drop_null().to_numpy()[owners]
+        return _likeliest(has_letter, totals, languages)
 
     bound_batches(docs.sparkSession)
     if model.stored is None:
@@ -273,15 +289,18 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     else:
         rows = wrap(docs, text=whole_text(text), digest=text_digest(whole_text(text)))
         rows = join_summary(rows, _stored_likelihoods(rows, held, model.stored), "digest", "left")
-        rows = rows.withColumn("found", identify_joined("text", "gains"))
+        rows = rows.withColumn("found", identify_joined("totals", "gains", "copies"))
     return unwrap(rows.select("*", "found.*"), "lang_pred", "score")
 
 
-def _likeliest(texts: pa.Array, totals: np.ndarray, languages: list[str]) -> pa.Array:
-    best, score = np.full(len(texts), len(languages)), np.zeros(len(texts))
+def _have_letters(texts: pa.Array) -> np.ndarray:
+    return np.array([any(map(str.isalpha, value)) for value in texts.to_pylist()], bool)
+
+
+def _likeliest(has_letter: np.ndarray, totals: np.ndarray, languages: list[str]) -> pa.Array:
+    """The answer for each text, given the ``totals`` of those that have a letter."""
+    best, score = np.full(len(has_letter), len(languages)), np.zeros(len(has_letter))
     if languages:
-        has_letter = np.array([any(map(str.isalpha, value)) for value in texts.to_pylist()], bool)
-        totals = totals[has_letter]
         best[has_letter] = totals.argmax(axis=1)
         score[has_letter] = 1 / (10 ** (totals - totals.max(axis=1, keepdims=True))).sum(axis=1)
     names = pa.array([*languages, UNDETERMINED]).take(best)
