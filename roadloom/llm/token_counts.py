@@ -3,6 +3,9 @@
 The distinct pre-tokens of a batch lie end to end in one ragged array of symbols. In each pass, every
 sequence finds its own pair of lowest rank, and all those pairs are merged at once. A sequence that has no
 pair left retires with the number of its surviving symbols. Texts are counted where they lie, without a shuffle.
+
+A sequence needs a pass for each distinct merge in it, and every pass costs its length. So pre-tokens are first
+parted between bytes that no merge joins, which changes no count and breaks up long runs without spaces.
 """
 
 from __future__ import annotations
@@ -31,11 +34,15 @@ NO_MERGE = np.iinfo(np.uint32).max
 
 @dataclass(frozen=True)
 class Merges:
-    """The symbol of each byte, and by rank the ``pairs`` of symbols that merge and what they ``become``."""
+    """The symbol of each byte, and by rank the ``pairs`` of symbols that merge and what they ``become``.
+
+    ``joins[a, b]`` says whether any pair has a left half that ends in byte ``a`` and a right that begins with ``b``.
+    """
 
     byte_symbols: np.ndarray
     pairs: pd.Index
     become: np.ndarray
+    joins: np.ndarray
     special: tuple[str, ...]
 
     @classmethod
@@ -48,7 +55,9 @@ class Merges:
         byte_symbols = pc.index_in(pa.array([bytes([byte]) for byte in range(256)]), vocabulary.tokens)
         if byte_symbols.null_count or (np.maximum(left, right) >= merged).any():
             raise ValueError(f"{path} lacks a byte, or has a merge that comes before those of its halves")
-        return cls(byte_symbols.to_numpy(), pd.Index(_pair_keys(left, right)), merged, tuple(vocabulary.special))
+        (spelled, offsets), joins = flat_bytes(vocabulary.tokens), np.zeros((256, 256), bool)
+        joins[spelled[offsets[left + 1] - 1], spelled[offsets[right]]] = True
+        return cls(byte_symbols.to_numpy(), pd.Index(_pair_keys(left, right)), merged, joins, tuple(vocabulary.special))
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each of some strings without nulls."""
@@ -64,8 +73,17 @@ class Merges:
         cuts = pretoken_offsets(data, offsets)
         pretokens = to_binaries(data, cuts).dictionary_encode()
         spelled, ends = flat_bytes(pretokens.dictionary)
-        survivors = self.surviving_symbols(self.byte_symbols[spelled], np.diff(ends))
-        return row_sums(survivors[pretokens.indices.to_numpy()], np.searchsorted(cuts, offsets))
+        borders = self.sequence_offsets(spelled, ends)
+        survivors = self.surviving_symbols(self.byte_symbols[spelled], np.diff(borders))
+        n_tokens = row_sums(survivors, np.searchsorted(borders, ends))
+        return row_sums(n_tokens[pretokens.indices.to_numpy()], np.searchsorted(cuts, offsets))
+
+    def sequence_offsets(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The ``offsets`` of pre-tokens, and among them every place that no token can span."""
+        is_border = np.ones(len(data) + 1, bool)
+        is_border[1:-1] = ~self.joins[data[:-1], data[1:]]
+        is_border[offsets] = True
+        return np.flatnonzero(is_border)
 
     def surviving_symbols(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Merge non-empty sequences, which lie end to end, as far as they go. Returns their final lengths."""
