@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -28,6 +30,7 @@ UNDETERMINED = "und"
 UNSEEN = -7.0
 
 _WHOLE_WORD = 0
+_IS_WORD = f"`order` = {_WHOLE_WORD}"
 _WORDS_AT_ONCE = 1 << 16
 _TOTALS = pa.list_(pa.float64())
 # A row is either a word that a text has ``n`` times, or the totals of the text's words that are held in memory.
@@ -79,8 +82,8 @@ def _read_words(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.nd
 class LanguageModel:
     """For each known word and n-gram, the languages that have it, with its log frequency above ``UNSEEN``.
 
-    A model too large for memory holds only its frequent words there. ``stored`` then has all its entries, as
-    ``feature, language, gain``.
+    A model too large for memory holds as many of its most frequent words there as fit. ``stored`` then has all
+    its entries, as ``feature, language, gain`` and the n-gram's ``order``, which is 0 for a word.
     """
 
     languages: list[str]
@@ -141,7 +144,7 @@ def count_words(docs: DataFrame, text: str = "text", language: str = "lang") ->
 
 
 def train_language_model(
-    docs: DataFrame, text: str = "text", language: str = "lang", max_order: int = 5, max_entries: int = 4_000_000
+    docs: DataFrame, text: str = "text", language: str = "lang", max_order: int = 5, max_entries: int = 1_000_000
 ) -> LanguageModel:
     """Count the words and n-grams of all rows that have a language.
 
@@ -167,17 +170,12 @@ def train_language_model(
     languages = sorted(sizes, key=lambda name: (-sizes[name], name))
     code = F.array_position(F.lit(languages).cast("array<string>"), F.col("language")) - 1
     gains = counts.join(sized(totals.withColumn("code", code), n_tables), table).selectExpr(
-        "feature", "int(code) AS language", f"float(greatest(log10(count / total) - ({UNSEEN}), 0)) AS gain"
+        "feature", "int(code) AS language", f"float(greatest(log10(count / total) - ({UNSEEN}), 0)) AS gain", "`order`"
     )
 
-    held, fits = gains, n_entries <= max_entries
-    if not fits:
-        # A word is held with all its languages, so there is room for ``max_entries / len(languages)`` words.
-        words = counts.where(F.col("order") == _WHOLE_WORD).groupBy("feature").agg(F.sum("count").alias("count"))
-        n_words = totals.where(F.col("order") == _WHOLE_WORD).agg(F.sum("total")).first()[0]
-        frequent = words.where(F.col("count") / n_words * max_entries >= len(languages))
-        held = gains.join(frequent, "feature", "left_semi")
-    entries = held.toArrow().sort_by([("feature", "ascending"), ("language", "ascending")])
+    fits = n_entries <= max_entries
+    held = gains if fits else gains.where(_IS_WORD).join(_frequent_words(counts, max_entries), "feature", "left_semi")
+    entries = held.drop("order").toArrow().sort_by([("feature", "ascending"), ("language", "ascending")])
     hashes, heads = np.unique(entries["feature"].to_numpy(), return_index=True)
     return LanguageModel(
         languages,
@@ -190,6 +188,20 @@ def train_language_model(
     )
 
 
+def _frequent_words(counts: DataFrame, max_entries: int) -> DataFrame:
+    """The ``feature`` of the most frequent words whose entries, in all their languages, fit ``max_entries``.
+
+    Words are graded by the logarithm of their count, and equal grades are divided by hash. That leaves under
+    10,000 grades for any corpus, and only their sizes are collected.
+    """
+    grade = F.expr("floor(8 * log2(sum(count))) * 16 + pmod(feature, 16) AS grade")
+    words = materialize(counts.where(_IS_WORD).groupBy("feature").agg(grade, F.expr("count(*) AS n_entries")))
+    sizes = sorted(words.groupBy("grade").sum("n_entries").collect(), reverse=True)
+    filled = zip(sizes, accumulate(size for _, size in sizes))
+    first_left_out = next((grade for (grade, _), n_entries in filled if n_entries > max_entries), -1)
+    return words.where(F.col("grade") > first_left_out).select("feature")
+
+
 def _sum_counts(words: pa.RecordBatch, rows: np.ndarray, hashes: np.ndarray, order: int) -> pa.RecordBatch:
     """The counts of the words in ``rows``, summed per language and feature."""
     codes = words["language"].dictionary_encode().indices.to_numpy().astype(np.uint64)
@@ -202,24 +214,34 @@ def _sum_counts(words: pa.RecordBatch, rows: np.ndarray, hashes: np.ndarray, ord
 
 
 def _stored_gains(words: DataFrame, stored: DataFrame, max_order: int) -> DataFrame:
-    """``feature, language, gain``: each word's own gain, or else the mean of its known n-grams of the highest order."""
+    """``feature, language, gain``: each word's own gain, or else the mean of its known n-grams of the highest order.
 
-    def ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Each distinct unknown word is looked up once, and goes on to shorter n-grams only if it has no known longer one.
+    """
+
+    def ngrams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for points, starts, lengths, owners in _read_words(batch["word"]):
-                spelled = _Words.gather(points, starts, lengths)
-                for order in range(1, max_order + 1):
-                    hashes, word = spelled.ngrams(order)
-                    columns = [batch["feature"].take(owners[word]), np.full(len(word), order), hashes.view(np.int64)]
-                    yield pa.record_batch(columns, names=["whole", "level", "feature"])
-
-    unknown = words.select("feature", "word").distinct().join(stored, "feature", "left_anti")
-    entries = stored.groupBy("feature").agg(F.collect_list(F.struct("language", "gain")).alias("entries"))
-    known = join_summary(unknown.mapInArrow(ngrams, "whole long, level long, feature long"), entries, "feature")
-    best = known.withColumn("rank", F.expr("rank() OVER (PARTITION BY whole ORDER BY level DESC)")).where("rank = 1")
-    best = best.selectExpr("*", "count(*) OVER (PARTITION BY whole) AS n").selectExpr("whole", "n", "inline(entries)")
-    backed_off = best.groupBy(F.col("whole").alias("feature"), "language").agg(_exact_sum("gain / n").alias("gain"))
-    return stored.unionByName(backed_off)
+                hashes, word = _Words.gather(points, starts, lengths).ngrams(order)
+                _, firsts, counts = np.unique(hashes + word.astype(np.uint64), return_index=True, return_counts=True)
+                columns = [batch["feature"].take(owners[word[firsts]]), hashes[firsts].view(np.int64), counts]
+                yield pa.record_batch(columns, names=["whole", "feature", "n"])
+
+    gains = stored.where(_IS_WORD).drop("order")
+    unknown, n_unknown = counted(words.select("feature", "word").join(gains, "feature", "left_anti").distinct())
+    for order in range(max_order, 0, -1):
+        if not n_unknown:
+            break
+        table = stored.where(F.col("order") == order).groupBy("feature")
+        entries = table.agg(F.collect_list(F.struct("language", "gain")).alias("entries"))
+        parts = unknown.mapInArrow(partial(ngrams, order), "whole long, feature long, n long")
+        known = join_summary(parts, entries, "feature").selectExpr("*", "sum(n) OVER (PARTITION BY whole) AS n_known")
+        by_language = known.selectExpr("whole AS feature", "n", "n_known", "inline(entries)")
+        mean = F.expr("sum(double(gain) * n) / max(n_known) AS gain")
+        backed_off = materialize(by_language.groupBy("feature", "language").agg(mean))
+        gains = gains.unionByName(backed_off)
+        unknown, n_unknown = counted(unknown.join(backed_off, "feature", "left_anti"))
+    return gains
 
 
 def _stored_likelihoods(texts: DataFrame, held: LanguageModel, stored: DataFrame) -> DataFrame:
@@ -256,8 +278,8 @@ def _stored_likelihoods(texts: DataFrame, held: LanguageModel, stored: DataFrame
 
 
 def _exact_sum(sql: str) -> Column:
-    """A sum to 12 places that does not depend on the order of the rows."""
-    return F.sum(F.expr(sql).cast("decimal(28, 12)")).cast("double")
+    """A sum to 36 binary places. Up to 2^17 no addition rounds, so that the order of the rows does not matter."""
+    return F.sum(F.rint(F.expr(sql) * 2.0**36)) / 2.0**36
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:

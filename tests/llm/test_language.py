@@ -2,6 +2,8 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
+from dataclasses import replace
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -78,6 +80,15 @@ def test_the_model_keeps_to_its_bound(spark, rows, model):
     assert 0 < len(small.entry_gains) <= 300 < len(model.entry_gains)
 
 
+def test_a_large_model_fills_its_memory_with_the_most_frequent_words(spark):
+    rare = ["".join(letters) for letters in product("abcdefghij", repeat=3)]
+    docs = frame(spark, [(1, " ".join(["often"] * 50 + rare), "ka"), (2, "often", "zu")], LABELLED)
+    small = train_language_model(docs, max_entries=500)
+    assert 400 < len(small.entry_gains) <= 500
+    expected = [math.log10(50 / 1050) - UNSEEN, -UNSEEN]
+    assert list(replace(small, stored=None).log_likelihoods(pa.array(["often"]))[0]) == pytest.approx(expected)
+
+
 def test_a_model_that_fits_is_held_whole(spark, rows, model):
     exact = train_language_model(frame(spark, rows, LABELLED), max_entries=len(model.entry_gains))
     assert list(exact.entry_gains) == list(model.entry_gains)
