@@ -15,7 +15,6 @@ from roadloom.operators.changes import new_versions
 from roadloom.operators.elements import ElementUpdate, node_uses
 from roadloom.operators.lines import clean_lines
 from roadloom.operators.refresh import BEFORE, CURRENT, EdgeUpdate
-from roadloom.operators.skew import one_per_key
 from roadloom.sources.mapping import Mapping
 from roadloom.sources.parts import BLOCK, MAX_BLOCKS
 from roadloom.sources.store import Store
@@ -77,14 +76,14 @@ class StoredGraph:
         """The edges that were cut from these clean lines."""
         return self._before.lookup("edges", place_keys(lines))
 
-    def stage_ways(self, changes: DataFrame) -> None:
-        """Store the last change of each way as it was written."""
-        last = one_per_key(changes, "osm_id", "batch_no DESC")
-        self._store.merge("ways", new_versions(last), changes.select("osm_id"))
+    def stage_ways(self, last: DataFrame) -> None:
+        """Store the ``last`` change of each way as it was written."""
+        self._store.merge("ways", new_versions(last), last.select("osm_id"), unique=True)
 
     def stage_lines(self, versions: DataFrame) -> None:
         """Store the last of the ``way_versions``."""
-        self._store.merge("lines", placed(versions.where(CURRENT)), place_keys(versions.where(f"since = {BEFORE}")))
+        old, new = versions.where(f"since = {BEFORE}"), versions.where(CURRENT)
+        self._store.merge("lines", placed(new), place_keys(old), unique=True)
 
     def stage_edges(self, edges: DataFrame, update: EdgeUpdate) -> None:
         """Store edges in place of those that the rewritten ways had."""

@@ -115,18 +115,21 @@ class Store:
         self._tables[name] = Table(rows.schema.jsonValue(), by, parts=[part])
         return self.read(name), totals
 
-    def merge(self, name: str, rows: DataFrame, replaced: DataFrame, by: str | None = None) -> None:
+    def merge(
+        self, name: str, rows: DataFrame, replaced: DataFrame, by: str | None = None, unique: bool = False
+    ) -> None:
         """Drop the stored rows that match a row of ``replaced`` on all its columns, then add ``rows``.
 
         Only these rows and keys are written. The key columns must be the same in every merge, and must decide
-        a row's block. A new table gets its blocks ``by`` the given SQL, or else by their hash.
+        a row's block. A new table gets its blocks ``by`` the given SQL, or else by their hash. ``unique`` says
+        that ``replaced`` has no row twice, which spares a shuffle.
         """
         table = self._tables.get(name) or Table(rows.schema.jsonValue(), by or hashed(*replaced.columns))
         if table.keys and set(table.keys) != set(replaced.columns):
             raise ValueError(f"the rows of {name!r} are replaced by {table.keys}, not by {replaced.columns}")
         table = replace(_widened(table, rows), keys=replaced.columns)
         if table.parts:
-            retractions = _typed_like(table, replaced).distinct().withColumn(GONE, F.lit(True))
+            retractions = _typed_like(table, replaced if unique else replaced.distinct()).withColumn(GONE, F.lit(True))
             rows = rows.unionByName(retractions, allowMissingColumns=True)
         self._extend(name, table, rows)
 
