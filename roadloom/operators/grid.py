@@ -20,11 +20,12 @@ from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Literal, NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadloom.operators.skew import SLICE_ROWS, sized
-from roadloom.workspace import counted, materialize, parallelism, together
+from roadloom.workspace import counted, materialize, parallelism, together, totals_of
 
 CELL = ["cell_x", "cell_y"]
 
@@ -144,19 +145,20 @@ class Shapes:
 
 
 class Footprint(NamedTuple):
-    """The cells of ``CELL_SIZE`` that some shapes touch, how many rows that makes, and the most in one cell."""
+    """The cells of ``CELL_SIZE`` that some shapes touch, as pairs; how many rows that makes; the most in one cell."""
 
-    cells: list[tuple[int, int]]
+    cells: np.ndarray
     n_placed: int
     fullest: int
 
     @classmethod
     def of(cls, shapes: Shapes) -> Footprint | None:
         """None if the shapes touch more than ``FOOTPRINT_CELLS``."""
-        loads = {(x, y): n for x, y, n in shapes.cells().groupBy(*CELL).count().take(FOOTPRINT_CELLS + 1)}
-        if len(loads) > FOOTPRINT_CELLS or (POOL, POOL) in loads:
+        found = shapes.cells().groupBy(*CELL).count().limit(FOOTPRINT_CELLS + 1).toArrow()
+        x, y, loads = (column.to_numpy() for column in found.columns)
+        if len(loads) > FOOTPRINT_CELLS or POOL in x:
             return None
-        return cls(list(loads), sum(loads.values()), max(loads.values(), default=0))
+        return cls(np.column_stack([x, y]), int(loads.sum()), int(loads.max(initial=0)))
 
 
 def spatial_join(
@@ -187,13 +189,13 @@ def _join(left: Shapes, right: Shapes, pairing: _Pairing, size: float) -> DataFr
     """Pair small shapes with all others on this grid, and large ones with each other on a coarser one."""
     (small_left, large_left), (small_right, large_right) = left.by_size(size), right.by_size(size)
     loads = small_right.on_grid(size).rows.groupBy(*CELL).count()
-    left_sizes, right_sizes, (fullest, n_small) = together(
+    left_sizes, right_sizes, load = together(
         left.rows.sparkSession,
         lambda: _Sizes.of(left, size),
         lambda: _Sizes.of(right, size),
-        lambda: loads.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").collect()[0],
+        lambda: totals_of(loads, fullest="coalesce(max(count), 0)", n="coalesce(sum(count), 0)"),
     )
-    pairing = replace(pairing, crowded=fullest + right_sizes.large > CROWD)
+    pairing, n_small = replace(pairing, crowded=load["fullest"] + right_sizes.large > CROWD), load["n"]
     if not left_sizes.sprawl and not right_sizes.sprawl:
         return pairing.pairs(left.on_grid(size), right.on_grid(size), size, max(n_small, right_sizes.cells))
 
@@ -225,14 +227,9 @@ class _Sizes(NamedTuple):
         if shapes.kind == "point":
             return cls()
         cells, span = shapes.cell_count(size), f"greatest({', '.join(shapes.span(size))})"
-        totals = [
-            "count(*)",
-            f"count_if({cells} > {LARGE_SHAPE_CELLS})",
-            f"sum({cells})",
-            f"max({cells})",
-            f"max({span})",
-        ]
-        return cls(*[value or 0 for value in shapes.rows.selectExpr(*totals).collect()[0]])
+        sizes = shapes.rows.selectExpr(f"{cells} AS cells", f"{span} AS span")
+        totals = "count(*)", f"count_if(cells > {LARGE_SHAPE_CELLS})", "sum(cells)", "max(cells)", "max(span)"
+        return cls(*[value or 0 for value in sizes.selectExpr(*totals).collect()[0]])
 
     @property
     def sprawl(self) -> bool:

@@ -13,6 +13,7 @@ from roadloom.functions.geometry import first_point, is_usable_line, last_point,
 from roadloom.operators.edges import attach_vertex_ids
 from roadloom.operators.junctions import POINT
 from roadloom.operators.skew import join_summary
+from roadloom.workspace import totals_of
 
 SIDES = ("source", "target")
 END_IDS = ["source_vertex_id", "target_vertex_id"]
@@ -60,13 +61,11 @@ def require_sound(junctions: DataFrame, edges: DataFrame | None = None) -> tuple
                 made.append(F.when(~is_usable(field.name), claim(field.name, "0", declared=0)))
         claims = claims.union(edges.select(F.inline(F.array(*made))).where("what IS NOT NULL"))
     counts = claims.groupBy("what", "id", *POINT).agg(F.sum("declared").alias("times"))
-    total, example, lowest, highest = counts.selectExpr(
-        "count_if(times != 1)",
-        "min(struct(what, id, x, y, times)) FILTER (WHERE times != 1)",
-        *[f"{extreme}(id) FILTER (WHERE what = 'edge id')" for extreme in ("min", "max")],
-    ).collect()[0]
-    if not total:
-        return lowest, highest
+    edge_id = "if(what = 'edge id', id, NULL)"
+    found = totals_of(counts, broken="count_if(times != 1)", lowest=f"min({edge_id})", highest=f"max({edge_id})")
+    if not (total := found["broken"]):
+        return found["lowest"], found["highest"]
+    example = counts.where("times != 1").orderBy("what", "id", *POINT).first()
     if example.what in ("osm_id", "geometry"):
         raise BrokenGraph(f"an edge has no usable {example.what}")
     value = (example.x, example.y) if example.what == "point" else example.id

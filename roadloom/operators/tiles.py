@@ -9,12 +9,14 @@ therefore lie in four tiles of each size, whatever their ids and however long th
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import product
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from roadloom.operators.grid import CELL, CELL_SIZE, POOL, REACH, Footprint, Shapes, cell_index
-from roadloom.workspace import measured, settled
+from roadloom.workspace import settled
 
 # A tile is two to these powers grid cells wide. The last holds the whole map.
 LEVELS = (2, 5, 8, 11, 25)
@@ -26,13 +28,16 @@ Homes = list[tuple[int, int, int]]
 POINT_HOMES, LINE_HOMES = [(LEVELS[0], 0, 0)], list(product(LEVELS, (0, 1), (0, 1)))
 
 
-def _place(level: int, cell_x: int, cell_y: int) -> int:
-    """Reading binary digits as base four puts a zero between every two bits."""
-    x, y = (int(f"{max(cell + _ORIGIN, 0) >> level:b}", 4) for cell in (cell_x, cell_y))
-    return (level << _LEVEL_BITS) + x + 2 * y
+def _places(level: int, cells: np.ndarray) -> list[int]:
+    """The distinct places of one level that hold some cells."""
+    x, y = (np.maximum(cells + _ORIGIN, 0) >> level).T
+    tiles, bits = np.unique(x << 32 | y)[:, None], np.arange(_LEVEL_BITS // 2)
+    digits = (tiles >> 32 + bits & 1) + 2 * (tiles >> bits & 1)
+    return ((level << _LEVEL_BITS) + digits @ 4**bits).tolist()
 
 
 def _place_sql(level: int | str, cell_x: str, cell_y: str) -> str:
+    """Reading binary digits as base four puts a zero between every two bits."""
     tiles = (f"shiftright(greatest({cell} + {_ORIGIN}, 0), {level})" for cell in (cell_x, cell_y))
     x, y = (f"bigint(conv(bin({tile}), 4, 10))" for tile in tiles)
     return f"shiftleft(bigint({level}), {_LEVEL_BITS}) + {x} + 2 * {y}"
@@ -54,7 +59,10 @@ def with_place(lines: DataFrame, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Area:
-    """The part of the map that some shapes touch, with their footprint if that is small."""
+    """The part of the map that some shapes touch, with their footprint if that is small.
+
+    A wide area stores its cells when they are first needed, and all lookups around it share them.
+    """
 
     shapes: Shapes
     footprint: Footprint | None
@@ -67,15 +75,19 @@ class Area:
         """The places of all that can touch the area, if the footprint tells them and they are at ``most`` so many."""
         if self.footprint is None:
             return None
-        corners = {n: {(x >> n << n, y >> n << n) for x, y in self.footprint.cells} for n in LEVELS}
-        places = {_place(n, x - (left << n), y - (down << n)) for n, left, down in homes for x, y in corners[n]}
+        shifted = ((n, np.subtract(self.footprint.cells, (left << n, down << n))) for n, left, down in homes)
+        places = {place for n, cells in shifted for place in _places(n, cells)}
         return places if len(places) <= most else None
 
     def all_places(self, homes: Homes) -> DataFrame | None:
         """The same places as a table of any size, or None if one shape alone covers a large part of the map."""
-        cells, found = measured(self.shapes.cells().distinct(), vast=f"bool_or(cell_x = {POOL})")
-        if found["vast"]:
+        if self._cells is None:
             return None
-        around = cells.selectExpr(*CELL, f"inline(array({', '.join(map(str, homes))})) AS (n, left, down)")
+        around = self._cells.selectExpr(*CELL, f"inline(array({', '.join(map(str, homes))})) AS (n, left, down)")
         place = _place_sql("n", "cell_x - shiftleft(left, n)", "cell_y - shiftleft(down, n)")
         return settled(around.selectExpr(f"{place} AS place").distinct())[0]
+
+    @cached_property
+    def _cells(self) -> DataFrame | None:
+        cells, found = settled(self.shapes.cells().distinct(), vast=f"bool_or(cell_x = {POOL})")
+        return None if found["vast"] else cells

@@ -15,7 +15,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from roadloom.sources.files import SharedPath
@@ -79,10 +79,19 @@ def write_parquet(
     rows: DataFrame, path: str, measures: dict[str, str], options: dict[str, Any] | None = None
 ) -> dict[str, Any]:
     """Write to a new folder. Returns the named aggregates over the rows, taken in the same pass."""
+    return _observed(rows, measures, lambda writer: writer.options(**_UNMARKED, **options or {}).parquet(path))
+
+
+def totals_of(rows: DataFrame, **measures: str) -> dict[str, Any]:
+    """The named aggregates over the rows. Tasks report them as they end, which spares a last shuffle."""
+    return _observed(rows, measures, lambda writer: writer.format("noop").mode("append").save())
+
+
+def _observed(rows: DataFrame, measures: dict[str, str], save: Callable[[DataFrameWriter], None]) -> dict[str, Any]:
     observation = Observation()
     if measures:
         rows = rows.observe(observation, *[F.expr(f"{sql} AS {name}") for name, sql in measures.items()])
-    rows.write.options(**_UNMARKED, **options or {}).parquet(path)
+    save(rows.write)
     return observation.get if measures else {}
 
 
