@@ -7,7 +7,10 @@ from types import SimpleNamespace
 
 @contextmanager
 def work_of(spark):
-    """After the block, has the number of its ``jobs`` and of the rows ``read``, ``shuffled`` and ``written``."""
+    """After the block, has the number of its ``jobs`` and of the rows ``read``, ``shuffled`` and ``written``.
+
+    ``disk_bytes`` is all that was shuffled, spilled and written.
+    """
     context, group, work = spark.sparkContext, uuid.uuid4().hex, SimpleNamespace()
     context.setJobGroup(group, "measured")
     try:
@@ -23,3 +26,4 @@ def work_of(spark):
     work.read = sum(stage.inputRecords() for stage in stages)
     work.shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
     work.written = sum(stage.outputRecords() for stage in stages)
+    work.disk_bytes = sum(s.shuffleWriteBytes() + s.diskBytesSpilled() + s.outputBytes() for s in stages)
