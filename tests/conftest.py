@@ -63,6 +63,16 @@ def tight_limits(monkeypatch):
         monkeypatch.setattr(module, name, value)
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    """Joins run as they do on large tables."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, -1)
+    yield
+    spark.conf.set(setting, before)
+
+
 @pytest.fixture(scope="session")
 def given(request):
     return Dataset(os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--scale")))
