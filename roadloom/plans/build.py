@@ -9,7 +9,7 @@ from roadloom.operators.integrity import require_sound
 from roadloom.operators.junctions import Split, build_junctions
 from roadloom.operators.lines import clean_lines
 from roadloom.operators.tiles import PLACE_OF_POINT
-from roadloom.plans.feed import FEED, feed_all_edges
+from roadloom.plans.feed import FEED, WAY_TAGS, feed_all_edges
 from roadloom.plans.rules import record_rule
 from roadloom.plans.stored import BY_WAY, at_places, placed
 from roadloom.sources.parts import BLOCK
@@ -46,19 +46,19 @@ def stage_graph(
 
     The other tables are sorted into the store while the edges are being cut.
     """
+    if feed and not rule:
+        raise LookupError("a graph without an edge rule has no table 'edges' to feed")
     rule = rule and record_rule(store, rule)
     lines = materialize(placed(clean_lines(ways)))
     junctions, ids = measured(build_junctions(lines), last="coalesce(max(vertex_id), 0)")
     store.notes.update(split=split, next_vertex_id=ids["last"] + 1, next_edge_id=1)
     together(
         store.spark,
-        lambda: _stage_all_edges(store, lines, junctions, rule) if rule else require_sound(junctions),
+        lambda: _stage_all_edges(store, lines, junctions, rule, feed) if rule else require_sound(junctions),
         lambda: store.write("ways", ways, BY_WAY),
         lambda: store.write("lines", lines, BLOCK),
         lambda: store.write("junctions", junctions, PLACE_OF_POINT),
     )
-    if feed:
-        feed_all_edges(store)
 
 
 def replace_rule(store: Store, rule: EdgeRule) -> Store:
@@ -69,20 +69,24 @@ def replace_rule(store: Store, rule: EdgeRule) -> Store:
     """
 
     def stage() -> bool:
-        before = store.snapshot()
-        _stage_all_edges(store, placed(store.read("lines")), store.read("junctions"), record_rule(store, rule))
-        if FEED in store:
+        if feed := FEED in store:
             store.notes["batch_no"] = store.notes.get("batch_no", 0) + 1
-            feed_all_edges(store, before.read("edges"))
+        _stage_all_edges(store, placed(store.read("lines")), store.read("junctions"), record_rule(store, rule), feed)
         return True
 
     return store.update(stage)
 
 
-def _stage_all_edges(store: Store, lines: DataFrame, junctions: DataFrame, rule: EdgeRule) -> None:
-    start = store.notes["next_edge_id"]
+def _stage_all_edges(store: Store, lines: DataFrame, junctions: DataFrame, rule: EdgeRule, feed: bool) -> None:
+    """For a ``feed``, edges get their way's tags along with its place, while they are still partitioned by way."""
+    start, replaced = store.notes["next_edge_id"], store.read("edges") if feed and "edges" in store else None
+    of_way = lines.selectExpr("osm_id", BLOCK, *([f"tags AS {WAY_TAGS}"] if feed else []))
     edges = with_boxes(build_network(lines, junctions, store.notes["split"], rule, start))
     following = f"greatest(max({'edge_id' if 'edge_id' in edges.columns else 0}) + 1, {start}L)"
-    edges, ids = measured(at_places(edges, lines.select("osm_id", BLOCK)), following=following)
+    cut, ids = measured(at_places(edges, of_way), following=following)
     store.notes["next_edge_id"] = ids["following"]
-    together(store.spark, lambda: require_sound(junctions, edges), lambda: store.write("edges", edges, BLOCK))
+    edges = cut.drop(WAY_TAGS)
+    steps = [lambda: require_sound(junctions, edges), lambda: store.write("edges", edges, BLOCK)]
+    if feed:
+        steps.append(lambda: feed_all_edges(store, cut.dropna(subset=[BLOCK]).drop(BLOCK), replaced))
+    together(store.spark, *steps)

@@ -10,16 +10,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadloom.operators.refresh import CURRENT
+from roadloom.operators.skew import unmatched
 from roadloom.plans.stored import BY_WAY
+from roadloom.sources import parts
 from roadloom.sources.store import Store
+from roadloom.workspace import counted
 
 FEED = "edge_feed"
+WAY_TAGS = "_way_tags"
 
 
-def feed_all_edges(store: Store, replaced: DataFrame | None = None) -> None:
-    """Log that the store's latest batch adds all its edges, in place of the ``replaced`` ones."""
+def feed_all_edges(store: Store, edges: DataFrame, replaced: DataFrame | None = None) -> None:
+    """Log that the store's latest batch adds all its ``edges``, which carry ``WAY_TAGS``, in place of ``replaced``."""
     batch_no = str(store.notes.get("batch_no", 0))
-    tagged = store.read("edges").drop("tags").join(store.read("ways").select("osm_id", "tags"), "osm_id")
+    others = [f"`{name}`" for name in edges.drop("osm_id", "tags", WAY_TAGS).columns]
+    tagged = edges.selectExpr("osm_id", *others, f"{WAY_TAGS} AS tags")
     if replaced is not None:
         store.append(FEED, _entries(replaced.drop("tags"), batch_no, "delete"))
     store.append(FEED, _entries(tagged, batch_no, "add"))
@@ -45,13 +50,15 @@ def follow_feed(feed: DataFrame, copy: Store) -> Store:
     seen, only the adds of each way's last one count.
     """
     unseen = feed.where(F.col("batch_no") > copy.notes.get("batch_no", -1))
-    last_batches = unseen.groupBy("osm_id").agg(F.max("batch_no").alias("batch_no"))
-    added = unseen.where("op = 'add'").join(last_batches, ["osm_id", "batch_no"], "left_semi").drop("batch_no", "op")
 
     def stage() -> bool:
-        if (newest := unseen.agg(F.max("batch_no")).collect()[0][0]) is None:
+        oldest, newest, n_adds = unseen.selectExpr("min(batch_no)", "max(batch_no)", "count_if(op = 'add')").first()
+        if newest is None:
             return False
-        copy.merge("edges", added, unseen.select("osm_id"), BY_WAY)
+        later = unseen.where(F.col("batch_no") > oldest).groupBy("osm_id").agg(F.max("batch_no").alias("_last"))
+        added = unmatched(unseen.where("op = 'add'"), *counted(later), ["osm_id"], "batch_no < _last")
+        is_large = n_adds > parts.FILE_ROWS
+        copy.merge("edges", added.drop("batch_no", "op"), unseen.select("osm_id"), BY_WAY, large=is_large)
         copy.notes["batch_no"] = newest
         return True
 

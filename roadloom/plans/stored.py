@@ -35,8 +35,9 @@ def place_keys(lines: DataFrame) -> DataFrame:
 
 
 def at_places(edges: DataFrame, keys: DataFrame) -> DataFrame:
-    """Edges as they are stored, given the ``place_keys`` of their ways."""
-    return edges.join(keys, "osm_id", "left").select(*[edges[f"`{name}`"] for name in edges.columns], BLOCK)
+    """Edges as they are stored, given the ``place_keys`` of their ways. Further columns of those are passed on."""
+    own = [edges[f"`{name}`"] for name in edges.columns]
+    return edges.join(keys, "osm_id", "left").select(*own, *keys.drop("osm_id").columns)
 
 
 def read_around(store: Store, name: str, area: tiles.Area) -> DataFrame:
@@ -64,7 +65,7 @@ class StoredGraph:
         self.next_vertex_id, self.next_edge_id = store.notes["next_vertex_id"], store.notes["next_edge_id"]
 
     def ways_named(self, ids: DataFrame) -> DataFrame:
-        return clean_lines(self._before.read_blocks("ways", self.way_blocks).join(ids, "osm_id", "left_semi"))
+        return clean_lines(self._before.read_blocks("ways", self.way_blocks, ids).join(ids, "osm_id", "left_semi"))
 
     def ways_around(self, area: tiles.Area) -> DataFrame:
         return read_around(self._before, "lines", area)
