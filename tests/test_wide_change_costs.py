@@ -60,3 +60,13 @@ def test_a_new_copy_of_the_edges_is_shuffled_and_written_once(spark, edited, no_
     edges = edited.read("edges")
     assert sorted(copy.select(*edges.columns).collect()) == sorted(edges.collect())
     assert copy.where("tags['highway'] = highway").count() == N_EDGES
+
+
+def test_scattered_edits_do_not_shuffle_the_stored_tables(spark, edited, no_broadcasts):
+    store, log = Store(spark, edited.folder), edits(spark, seq=2)
+    with work_of(spark) as work:
+        refresh_graph(store, log)
+    assert work.shuffled < roads(spark).selectExpr("explode(geometry)").count()
+    pieces = "osm_id", "seg_no", "geometry", "highway"
+    rebuilt = sorted(build_graph(store.read("ways"), None).read("edges").select(*pieces).collect())
+    assert sorted(store.read("edges").select(*pieces).collect()) == rebuilt and len(rebuilt) == N_EDGES + N_EDITS
