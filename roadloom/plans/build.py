@@ -12,7 +12,7 @@ from roadloom.operators.tiles import PLACE_OF_POINT
 from roadloom.plans.feed import FEED, WAY_TAGS, feed_all_edges
 from roadloom.plans.rules import record_rule
 from roadloom.plans.stored import BY_WAY, at_places, placed
-from roadloom.sources.parts import BLOCK
+from roadloom.sources.parts import BLOCK, stored_order
 from roadloom.sources.store import Store
 from roadloom.workspace import materialize, measured, scratch_scope, together
 
@@ -81,12 +81,13 @@ def _stage_all_edges(store: Store, lines: DataFrame, junctions: DataFrame, rule:
     """For a ``feed``, edges get their way's tags along with its place, while they are still partitioned by way."""
     start, replaced = store.notes["next_edge_id"], store.read("edges") if feed and "edges" in store else None
     of_way = lines.selectExpr("osm_id", BLOCK, *([f"tags AS {WAY_TAGS}"] if feed else []))
-    edges = with_boxes(build_network(lines, junctions, store.notes["split"], rule, start))
+    edges = build_network(lines, junctions, store.notes["split"], rule, start)
     following = f"greatest(max({'edge_id' if 'edge_id' in edges.columns else 0}) + 1, {start}L)"
     cut, ids = measured(at_places(edges, of_way), following=following)
     store.notes["next_edge_id"] = ids["following"]
-    edges = cut.drop(WAY_TAGS)
-    steps = [lambda: require_sound(junctions, edges), lambda: store.write("edges", edges, BLOCK)]
+    # Boxes follow from the lines, so they are added only after the shuffle that sorts the edges into the store.
+    edges = with_boxes(cut.drop(WAY_TAGS).repartitionByRange(*stored_order(cut)))
+    steps = [lambda: require_sound(junctions, cut), lambda: store.write("edges", edges, BLOCK)]
     if feed:
-        steps.append(lambda: feed_all_edges(store, cut.dropna(subset=[BLOCK]).drop(BLOCK), replaced))
+        steps.append(lambda: feed_all_edges(store, with_boxes(cut.dropna(subset=[BLOCK]).drop(BLOCK)), replaced))
     together(store.spark, *steps)

@@ -1,9 +1,13 @@
 """Changes that lie all over a map move the rows that they concern, not whole tables."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from roadloom.operators import grid, skew
-from roadloom.plans.build import build_graph
+from roadloom.operators.edges import directed_edges
+from roadloom.plans.build import build_graph, replace_rule
 from roadloom.plans.feed import FEED, follow_feed
 from roadloom.plans.updates import refresh_graph
 from roadloom.sources import parts
@@ -70,3 +74,13 @@ def test_scattered_edits_do_not_shuffle_the_stored_tables(spark, edited, no_broa
     pieces = "osm_id", "seg_no", "geometry", "highway"
     rebuilt = sorted(build_graph(store.read("ways"), None).read("edges").select(*pieces).collect())
     assert sorted(store.read("edges").select(*pieces).collect()) == rebuilt and len(rebuilt) == N_EDGES + N_EDITS
+
+
+def test_a_new_rule_stores_tightly_packed_edges_with_their_boxes(spark, no_broadcasts):
+    store = build_graph(roads(spark), None)
+    with work_of(spark) as work:
+        edges = replace_rule(store, directed_edges).read("edges")
+    assert work.shuffled < 21 * N_ROADS and work.written == 2 * N_ROADS
+    assert edges.where("xmin = xmax AND ymax = ymin + 40 AND reverse_cost IS NOT NULL").count() == N_ROADS
+    files = Path(store.folders("edges")[0].removeprefix("file:")).glob("*.parquet")
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
