@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadloom.operators.changes import diff_ways
+from roadloom.operators.skew import sieved
 from roadloom.plans.stored import StoredGraph
 from roadloom.plans.updates import next_batch, stage_refresh, update_settings
 from roadloom.sources.store import Store
-from roadloom.workspace import settled, together
+from roadloom.workspace import materialize, settled, together
 
 _REPORT = "osm_id bigint, op string, old_edges bigint, new_edges bigint"
 
@@ -58,11 +59,15 @@ def resync_report(before: Store, after: Store) -> DataFrame:
     logged = after.read("way_changes").where(F.col("batch_no") == after.notes["batch_no"]).selectExpr("osm_id", op)
 
     # A way that is cut again gets new ids for all its edges, so only the lines of those need comparing.
+    stores = {"old": before, "new": after}
+    old_ids, new_ids = (own.read("edges").selectExpr("edge_id", f"{own is after} AS is_new") for own in stores.values())
+    sides = old_ids.union(new_ids).groupBy("edge_id").agg(F.expr("min(is_new) = max(is_new) AS on_one_side"))
+    unshared = materialize(sides.where("on_one_side OR edge_id IS NULL").select("edge_id"))
     old, new = (
-        own.read("edges")
-        .join(other.read("edges").select("edge_id"), "edge_id", "left_anti")
+        sieved(own.read("edges"), own.n_rows("edges"), unshared)
+        .join(unshared.toDF("_unshared"), F.expr("edge_id <=> _unshared"), "left_semi")
         .selectExpr("osm_id", "seg_no", f"geometry AS {age}")
-        for age, own, other in (("old", before, after), ("new", after, before))
+        for age, own in stores.items()
     )
     counts = ["count(old) AS old_edges", "count(new) AS new_edges", "bool_or(NOT old <=> new) AS differs"]
     rewritten = old.join(new, ["osm_id", "seg_no"], "full").groupBy("osm_id").agg(*map(F.expr, counts))

@@ -9,8 +9,9 @@ from roadloom.operators import grid, skew
 from roadloom.operators.edges import directed_edges
 from roadloom.plans.build import build_graph, replace_rule
 from roadloom.plans.feed import FEED, follow_feed
+from roadloom.plans.resync import resync_report
 from roadloom.plans.updates import refresh_graph
-from roadloom.sources import parts
+from roadloom.sources import parts, tables
 from roadloom.sources.store import Store
 from roadloom.workspace import materialize
 from tests.support.work import work_of
@@ -84,3 +85,26 @@ def test_a_new_rule_stores_tightly_packed_edges_with_their_boxes(spark, no_broad
     assert edges.where("xmin = xmax AND ymax = ymin + 40 AND reverse_cost IS NOT NULL").count() == N_ROADS
     files = Path(store.folders("edges")[0].removeprefix("file:")).glob("*.parquet")
     assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+def test_a_table_in_enough_files_is_not_dealt_out_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "SPREAD_BYTES", 100)
+    roads(spark).repartition(4).write.parquet(tables.table_path(tmp_path, "road_ways"))
+    with work_of(spark) as work:
+        assert len(tables.load_spread(spark, tmp_path, "road_ways").select("osm_id").collect()) == N_ROADS
+    assert work.shuffled == 0
+
+
+def test_a_resync_report_shuffles_the_lines_of_rewritten_edges_only(spark, no_broadcasts):
+    line = "transform(sequence(1, 40), n -> struct(double(xxhash64(id, n)) AS x, 0D AS y)) AS geometry"
+    edges = spark.range(N_ROADS).selectExpr("id AS edge_id", "id AS osm_id", "0 AS seg_no", line)
+    store = Store(spark)
+    store.write("edges", edges)
+    before = store.publish().snapshot()
+    store.write("edges", edges.union(edges.where("osm_id = 7").selectExpr("-1L", "osm_id", "1", "geometry")))
+    log = edges.where("osm_id = 9").selectExpr("osm_id", "geometry AS old_geometry", "geometry AS new_geometry")
+    store.write("way_changes", log.selectExpr("*", "1 AS batch_no"))
+    store.notes["batch_no"] = 1
+    with work_of(spark) as work:
+        report = resync_report(before, store.publish()).collect()
+    assert sorted(report) == [(7, "recut", 0, 1), (9, "retag", 0, 0)] and work.disk_bytes < 50 * N_ROADS
