@@ -45,12 +45,15 @@ def read_around(store: Store, name: str, area: tiles.Area) -> DataFrame:
     """At least the ``lines``, ``junctions`` or ``edges`` that touch an area.
 
     A few places are pushed into the scan. Many are joined with it once, so that only the area goes any further.
+    Places all over the table would only make a copy of it, so the caller then gets the table itself.
     """
     homes = tiles.POINT_HOMES if name == "junctions" else tiles.LINE_HOMES
     if (few := area.few_places(homes, MAX_BLOCKS)) is not None:
         return store.read_blocks(name, few)
     places = area.all_places(homes)
-    return store.read(name) if places is None else materialize(store.lookup(name, places.toDF(BLOCK)))
+    if places is None or not store.is_selective(name, places.count()):
+        return store.read(name)
+    return materialize(store.lookup(name, places.toDF(BLOCK)))
 
 
 class StoredGraph:

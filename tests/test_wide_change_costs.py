@@ -9,6 +9,7 @@ from roadloom.operators import grid, skew
 from roadloom.operators.edges import directed_edges
 from roadloom.plans.build import build_graph, replace_rule
 from roadloom.plans.feed import FEED, follow_feed
+from roadloom.plans.lookups import edges_in_windows
 from roadloom.plans.resync import resync_report
 from roadloom.plans.updates import refresh_graph
 from roadloom.sources import parts, tables
@@ -108,3 +109,12 @@ def test_a_resync_report_shuffles_the_lines_of_rewritten_edges_only(spark, no_br
     with work_of(spark) as work:
         report = resync_report(before, store.publish()).collect()
     assert sorted(report) == [(7, "recut", 0, 1), (9, "retag", 0, 0)] and work.disk_bytes < 50 * N_ROADS
+
+
+def test_windows_all_over_the_map_make_no_copy_of_the_edges(spark, edited, no_broadcasts):
+    x, y = "id % 200 * 300D", "id div 200 * 300D"
+    box = f"{x} AS xmin", f"{y} + 20 AS ymin", f"{x} + 1 AS xmax", f"{y} + 21 AS ymax"
+    windows = spark.range(0, N_ROADS, 10).selectExpr("id AS window_id", *box)
+    with work_of(spark) as work:
+        found = edges_in_windows(edited, windows).select("window_id", "osm_id").collect()
+    assert sorted(found) == [(way, way) for way in range(0, N_ROADS, 10)] and work.written < N_ROADS / 2
