@@ -8,13 +8,14 @@ N_EDGES = 60_000
 
 
 def most_shuffled_rows_in_a_task(spark, group):
-    """The highest average among the stages of a job group."""
     context = spark.sparkContext
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, records = context.statusTracker(), context._jsc.sc().statusStore()
     numbers = {number for job in tracker.getJobIdsForGroup(group) for number in tracker.getJobInfo(job).stageIds}
     stages = [records.lastStageAttempt(number) for number in numbers if tracker.getStageInfo(number)]
-    return max(stage.shuffleReadRecords() / max(stage.numTasks(), 1) for stage in stages)
+    listed = [records.taskList(stage.stageId(), stage.attemptId(), 1000) for stage in stages]
+    metrics = [tasks.apply(index).taskMetrics() for tasks in listed for index in range(tasks.size())]
+    return max(own.get().shuffleReadMetrics().recordsRead() for own in metrics if own.isDefined())
 
 
 def test_no_task_of_a_check_takes_a_whole_table(spark, no_broadcasts):
